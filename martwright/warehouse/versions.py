@@ -1,0 +1,102 @@
+"""Refreshes that may overlap, on storage without renames, while readers query the table.
+
+Every run writes a folder of its own, ``<root>/<table>/<version>``, and registers it as an external
+table in the database ``<database>_versions``. The published name is a view of the newest version,
+and redefining a view is a single step in the catalog. So no file is ever moved or overwritten, no
+lock can be left behind, and a reader sees one whole version, even if the schema changes and even
+if its query outlasts several refreshes.
+"""
+
+import logging
+import re
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.functions.names import quote_name
+from martwright.sources.filesystem import FileSystem
+from martwright.warehouse import catalog
+from martwright.warehouse.datamart import Datamart, Table
+
+log = logging.getLogger(__name__)
+
+
+def publish_version(df: DataFrame, table: Table, scheduled_at: datetime | None = None) -> Table:
+    """Add ``df`` as a version of the table, and return the external table that holds it.
+
+    The version with the latest ``scheduled_at``, by default the time of this call, is the one
+    that readers get. A slow run that finishes after its successor does not displace it.
+    """
+    spark = df.sparkSession
+    moment = (scheduled_at or datetime.now()).astimezone(timezone.utc)
+    if catalog.table_exists(spark, table) and not is_versioned(spark, table):
+        raise catalog.ForeignTableError(f"{table} exists and is not a versioned table")
+    name = f"{table.name.lower()}_{moment:%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
+    version = _store_of(table).table(name)
+    df.write.parquet(version.location)
+    catalog.ensure_database(spark, table.database)
+    catalog.ensure_database(spark, version.database)
+    location = FileSystem(spark, table.root).qualified(version.location)
+    catalog.register(spark, version, catalog.Entry(location, catalog.column_list(df), []))
+    _show_newest(spark, table)
+    return version
+
+
+def list_versions(spark: SparkSession, table: Table) -> list[Table]:
+    """The table's complete versions, oldest first. Each can be queried like any table."""
+    store = _store_of(table)
+    if not spark.catalog.databaseExists(quote_name(store.database)):
+        return []
+    own = re.compile(rf"{table.name.lower()}_[0-9]{{20}}_[0-9a-f]{{8}}")
+    names = catalog.table_names(spark, store.database)
+    return [store.table(name) for name in names if own.fullmatch(name)]
+
+
+def is_versioned(spark: SparkSession, table: Table) -> bool:
+    """Whether the name is that of a view with versions behind it."""
+    return (
+        catalog.table_exists(spark, table)
+        and spark.catalog.getTable(table.sql_name).tableType == "VIEW"
+        and bool(list_versions(spark, table))
+    )
+
+
+def withdraw_newest(spark: SparkSession, table: Table) -> None:
+    """Send readers back to the previous version and unregister the newest. Its files stay."""
+    versions = list_versions(spark, table)
+    if len(versions) < 2:
+        raise LookupError(f"{table} has no earlier version")
+    _show(spark, table, versions[-2])
+    catalog.drop_table(spark, versions[-1])
+    _show_newest(spark, table)
+
+
+def _store_of(table: Table) -> Datamart:
+    return Datamart(f"{table.database}_versions", table.location)
+
+
+def _show_newest(spark: SparkSession, table: Table) -> None:
+    """Point the view at the newest version.
+
+    Another run may register a newer one between the listing and the change, so the listing is
+    repeated afterwards. Whichever run changes the view last has thus seen that it is right.
+    """
+    shown = None
+    while (newest := list_versions(spark, table)[-1]) != shown:
+        _show(spark, table, newest)
+        shown = newest
+    log.info("%s now shows %s", table, shown)
+
+
+def _show(spark: SparkSession, table: Table, version: Table) -> None:
+    definition = f"{table.sql_name} AS SELECT * FROM {version.sql_name}"
+    try:
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {definition}")
+    except AnalysisException:
+        # The statement fails if another run creates the view between its check and its change.
+        if not catalog.table_exists(spark, table):
+            raise
+    # CREATE OR REPLACE would drop the view first, and leave readers without it for a moment.
+    spark.sql(f"ALTER VIEW {definition}")
