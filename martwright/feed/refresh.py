@@ -15,7 +15,7 @@ from martwright.warehouse.write import (
     replace_partitions,
     replace_table,
 )
-from martwright.workspace import cached
+from martwright.workspace import temporary_table
 
 
 def publish_daily(export: DataFrame, table: Table) -> DataFrame:
@@ -47,7 +47,7 @@ def refresh_monthly(export: DataFrame, feed: DataFrame, table: Table) -> DataFra
 
     ``feed`` must hold all messages so far on those months. Other months' files are left alone.
     """
-    with cached(latest_changes(feed)) as changes:
+    with temporary_table(latest_changes(feed)) as changes:
         months = partition_values(changes, MONTH)
         years = sorted({int(month.rsplit("-", 2)[0]) for month in months})
         # The condition on the year is the one that lets the scan skip files.

@@ -29,8 +29,9 @@ def filter_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings that are not missing, ordered and numbered from coldest to warmest."""
-    columns = ["avgtemperature", "city_id", "obs_year", "obs_month", "obs_day"]
-    return number_rows(filter_sentinel(spark, data_dir).select(columns), "avgtemperature")
+    tiebreak = ["city_id", "obs_year", "obs_month", "obs_day"]
+    readings = filter_sentinel(spark, data_dir).select("avgtemperature", *tiebreak)
+    return number_rows(readings, "avgtemperature", tiebreak)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

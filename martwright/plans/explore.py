@@ -1,5 +1,6 @@
 """An analyst's first session with a new file: publish it, look around, find its lowest values."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,9 @@ def explore_csv(
     measure: str,
     k: int = PAGE_ROWS,
     sentinel: float = MISSING,
+    tiebreak: Sequence[str] = (),
 ) -> Exploration:
     """Publish a source, then ask the table for its ``k`` lowest measures that are not missing."""
     report = publish_csv(spark, request)
-    table = catalog.read_table(spark, request.target)
-    return Exploration(report, catalog.list_databases(spark), lowest(table, measure, k, sentinel))
+    page = lowest(catalog.read_table(spark, request.target), measure, k, sentinel, tiebreak)
+    return Exploration(report, catalog.list_databases(spark), page)

@@ -16,7 +16,7 @@ from martwright.warehouse.datamart import Table
 from martwright.warehouse.merge import stored_rows
 from martwright.warehouse.swap import FolderSwap
 from martwright.warehouse.write import partition_values, replace_partitions
-from martwright.workspace import cached
+from martwright.workspace import temporary_table
 
 LONGEST_PAUSE = timedelta(hours=48)
 # The table has a folder per month in which spells end, so those that ended long ago are left alone.
@@ -57,7 +57,7 @@ def keep_spells(
     """Keep a table with the first and last time and the ``message_count`` of every spell."""
 
     def update(messages: DataFrame, label: str) -> None:
-        with cached(message_bursts(messages, pause)) as bursts:
+        with temporary_table(message_bursts(messages, pause)) as bursts:
             earliest = month_start((F.min("first_sent_at") - F.lit(pause)).cast("date"))
             (first_month,) = bursts.agg(earliest.cast("string")).first()
             stored = stored_rows(table, like=bursts)

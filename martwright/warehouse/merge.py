@@ -13,7 +13,7 @@ from martwright.warehouse.write import (
     replace_partitions,
     stored_partitions,
 )
-from martwright.workspace import cached
+from martwright.workspace import temporary_table
 
 # The optional boolean column of a set of changes that marks a key for deletion.
 DELETED = "deleted"
@@ -37,7 +37,7 @@ def merge_rows(
     """
     if DELETED not in changes.columns:
         changes = changes.withColumn(DELETED, F.lit(False))
-    with cached(changes):
+    with temporary_table(changes) as changes:
         touched = partition_values(changes, partition_by)
         stored = stored_rows(table, like=changes.drop(DELETED))
         merged = apply_changes(stored.where(in_partitions(partition_by, touched)), changes, key)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.sources.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,15 +46,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table is compressed, can be read column by column and has a known
     size, which lets Spark decide whether it is small enough to broadcast.
     """
-    folder = fresh_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _written(df, fresh_folder(df.sparkSession, label))
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions of a ``with`` block. The lineage stays, so lost blocks return."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that nothing needs after the ``with`` block."""
+    parent = shared_folder(df.sparkSession)
+    with FileSystem(df.sparkSession, parent).temporary_folder(parent) as folder:
+        yield _written(df, f"{folder}/rows")
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
