@@ -6,22 +6,27 @@ from martwright.climate import countries
 from martwright.climate.extremes import find_heat_waves, find_records
 from martwright.climate.monthly import normals_table, with_anomaly, year_on_year
 from martwright.climate.trends import decadal_trend, rolling_summary
-from martwright.quality.queries import load_daily
+from martwright.quality.daily import load_daily
 from martwright.sources.datasets import load
+from martwright.warehouse.datamart import Table
 from martwright.warehouse.scratch import scratch_table
 from martwright.warehouse.write import replace_table
 
 
-def monthly_city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_city_climate(
+    spark: SparkSession, data_dir: str, table: Table | None = None
+) -> DataFrame:
     """Publish each city's monthly summary beside the mean of the same month a year earlier."""
+    table = table or scratch_table(spark, "monthly_city_climate")
     summary = year_on_year(load_daily(spark, data_dir))
-    return replace_table(summary, scratch_table(spark, "monthly_city_climate"))
+    return replace_table(summary, table)
 
 
-def month_normals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_normals_wide(spark: SparkSession, data_dir: str, table: Table | None = None) -> DataFrame:
     """Publish the classic climate table: a row per city and a column per calendar month."""
+    table = table or scratch_table(spark, "month_normals")
     normals = normals_table(load_daily(spark, data_dir))
-    return replace_table(normals, scratch_table(spark, "month_normals"))
+    return replace_table(normals, table)
 
 
 def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +84,10 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.estimate_distinct(load(spark, data_dir, "city_temps"))
 
 
-def population_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_degree_days(
+    spark: SparkSession, data_dir: str, table: Table | None = None
+) -> DataFrame:
     """Publish each country's daily heating and cooling degrees, weighted by where people live."""
+    table = table or scratch_table(spark, "degree_days")
     demand = countries.degree_days(load_daily(spark, data_dir), load(spark, data_dir, "cities"))
-    return replace_table(demand, scratch_table(spark, "degree_days"))
+    return replace_table(demand, table)

@@ -6,26 +6,31 @@ from martwright.feed.history import reading_versions
 from martwright.feed.messages import MONTH
 from martwright.feed.refresh import merge_feed, publish_daily, publish_monthly, refresh_monthly
 from martwright.sources.datasets import load
+from martwright.warehouse.datamart import Table
 from martwright.warehouse.scratch import scratch_table
 from martwright.warehouse.write import replace_table
 
 
-def upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_feed(spark: SparkSession, data_dir: str, table: Table | None = None) -> DataFrame:
     """Publish the daily values, then merge new days, corrections and withdrawals into them."""
-    table = scratch_table(spark, "daily")
+    table = table or scratch_table(spark, "daily")
     publish_daily(load(spark, data_dir, "city_temps"), table)
     return merge_feed(load(spark, data_dir, "temp_feed"), table).drop(MONTH)
 
 
-def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_changed_months(
+    spark: SparkSession, data_dir: str, table: Table | None = None
+) -> DataFrame:
     """Publish the monthly summary, then rewrite only the months that messages touch."""
-    export, table = load(spark, data_dir, "city_temps"), scratch_table(spark, "monthly")
+    table = table or scratch_table(spark, "monthly")
+    export = load(spark, data_dir, "city_temps")
     publish_monthly(export, table)
     refreshed = refresh_monthly(export, load(spark, data_dir, "temp_feed"), table)
     return refreshed.select("city_id", MONTH, "day_count", "mean_temp", "rewritten")
 
 
-def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_history(spark: SparkSession, data_dir: str, table: Table | None = None) -> DataFrame:
     """Publish every version of each reading with its period of validity."""
+    table = table or scratch_table(spark, "reading_history")
     versions = reading_versions(load(spark, data_dir, "temp_feed"))
-    return replace_table(versions, scratch_table(spark, "reading_history"))
+    return replace_table(versions, table)

@@ -9,12 +9,8 @@ from martwright.quality.daily import DAY_KEY, daily_values
 from martwright.warehouse.catalog import read_table
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.merge import apply_changes, merge_rows
-from martwright.warehouse.write import (
-    in_partitions,
-    partition_values,
-    replace_partitions,
-    replace_table,
-)
+from martwright.warehouse.partitions import in_partitions, partition_values, replace_partitions
+from martwright.warehouse.write import replace_table
 from martwright.workspace import temporary_table
 
 

@@ -8,9 +8,9 @@ from martwright.models.forecast import forecast_next_day
 from martwright.models.homogenize import homogenize
 from martwright.models.infill import estimate_daily
 from martwright.models.seasonal import fit_cycles
-from martwright.quality.queries import load_daily
+from martwright.quality.daily import load_daily
 from martwright.sources.datasets import load
-from martwright.spatial.queries import load_neighbourhoods
+from martwright.spatial.neighbourhoods import load_neighbourhoods
 
 
 def seasonal_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,11 @@ class Running:
         """This kind of total over the rows of an aggregation."""
         return _TOTALS[self.total][0](value)
 
-    def combine(self, one: Column, other: Column) -> Column:
-        """The total of two disjoint sets of rows, from the total of each."""
-        return _TOTALS[self.total][1](one, other)
+    def combine(self, within_slice: Column, across_slices: Column) -> Column:
+        """A row's result from its two totals; the second is null unless its group was cut."""
+        if self.rows == "all":
+            return F.coalesce(across_slices, within_slice)
+        return _TOTALS[self.total][1](within_slice, across_slices)
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         """This kind of total as an ordinary window function."""
@@ -71,21 +73,21 @@ def with_running(
         for name, measure in measures.items()
     }
     whole = {
-        name: measure.combine(F.col(name), F.col("_others")[name])
+        name: measure.combine(F.col(name), F.col("_across")[name])
         for name, measure in measures.items()
     }
     # Only a slice's first and last group can reach beyond it: at most two rows per partition.
-    others = F.broadcast(_from_other_slices(sliced, measures))
+    others = F.broadcast(_across_slices(sliced, measures))
     return (
         sliced.withColumns(within_slice)
         .join(others, [_GROUP, _SLICE], "left")
         .withColumns(whole)
-        .drop(_GROUP, _SLICE, "_others")
+        .drop(_GROUP, _SLICE, "_across")
     )
 
 
-def _from_other_slices(sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
-    """For each piece of a group that was cut, the totals that its other pieces contribute."""
+def _across_slices(sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
+    """For each piece of a group that was cut, the measures over the group's pieces."""
     pieces = sliced.groupBy(_GROUP, _SLICE).agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
@@ -95,7 +97,7 @@ def _from_other_slices(sliced: DataFrame, measures: dict[str, Running]) -> DataF
     )
     is_cut = F.count("*").over(Window.partitionBy(_GROUP)) > 1
     return (
-        pieces.select(_GROUP, _SLICE, F.struct(*others).alias("_others"), is_cut.alias("_is_cut"))
+        pieces.select(_GROUP, _SLICE, F.struct(*others).alias("_across"), is_cut.alias("_is_cut"))
         .where("_is_cut")
         .drop("_is_cut")
     )

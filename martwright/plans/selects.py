@@ -111,19 +111,22 @@ def with_json_integer(columns: list[str], json_column: str, member: str) -> str:
     """
     text, name = f"string({quote_name(json_column)})", quote_name(member)
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    # The parser overlooks whatever follows a complete value, but not inside an array. Read as a
-    # string, the member is the last of its name; read as a variant, it tells 7 from "7".
+    # The parser overlooks whatever follows a complete value. So the text is put in an array before
+    # an object with its own checksum, which comes second only if the text is exactly one value.
+    seal = f"to_json(named_struct({quote_text(member)}, md5({text})))"
+    # Read as a string, the member is the last of its name; read as a variant, it tells 7 from "7".
     as_text = quote_text(f"array<struct<{name}: string>>")
     as_variant = quote_text(f"{name} variant")
     kept = ", ".join(map(quote_name, columns))
     return f"""
         WITH parsed AS (
-            SELECT {kept}, from_json('[' || {text} || ',{{}}]', {as_text}, {strict}) AS _objects,
+            SELECT {kept}, md5({text}) AS _checksum,
+                   from_json('[' || {text} || ',' || {seal} || ']', {as_text}, {strict}) AS _pair,
                    from_json({text}, {as_variant}, {strict}).{name} AS _member
             FROM _src_
         )
         SELECT {kept},
-               CASE WHEN array_size(_objects) = 2 AND schema_of_variant(_member) = 'BIGINT'
-                    THEN try_cast(get(_objects, 0).{name} AS bigint) END AS {name}
+               CASE WHEN get(_pair, 1).{name} = _checksum AND schema_of_variant(_member) = 'BIGINT'
+                    THEN try_cast(get(_pair, 0).{name} AS bigint) END AS {name}
         FROM parsed
     """

@@ -5,11 +5,12 @@ calendar has days. That is why later steps may put a whole city into one window,
 of the export the city held.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import is_real_date
 from martwright.functions.readings import is_measured
+from martwright.sources.datasets import load
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.write import replace_with_quarantine
 
@@ -69,6 +70,11 @@ def daily_values(export: DataFrame) -> DataFrame:
     return clean_daily(export).select(*DAY_KEY, "avgtemperature")
 
 
+def load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily values of a data folder's export."""
+    return daily_values(load(spark, data_dir, "city_temps"))
+
+
 def publish_clean(export: DataFrame, table: Table) -> DataFrame:
     """Publish :func:`clean_daily`, with the rejected rows in the table's quarantine."""
     return replace_with_quarantine(

@@ -3,41 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.quality.completeness import fill_gaps, find_gaps, yearly_coverage
-from martwright.quality.daily import daily_values, publish_clean
+from martwright.quality.daily import load_daily, publish_clean
 from martwright.quality.faults import with_fault
 from martwright.quality.lines import line_ledger, publish_lines
 from martwright.quality.register import check_against_register
 from martwright.sources.csv_lines import parse_lines
 from martwright.sources.datasets import CITY_TEMPS_SCHEMA, load
 from martwright.warehouse.catalog import read_table
+from martwright.warehouse.datamart import Table
 from martwright.warehouse.health import log_row_count
 from martwright.warehouse.scratch import scratch_table
 from martwright.warehouse.write import quarantine_of, replace_table
 
 
-def load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One value per city and day, from the data folder's export."""
-    return daily_values(load(spark, data_dir, "city_temps"))
-
-
-def publish_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_raw_files(spark: SparkSession, data_dir: str, table: Table | None = None) -> DataFrame:
     """Publish dirty exports as they come, under a declared schema, without losing a line."""
-    table = scratch_table(spark, "raw_readings")
+    table = table or scratch_table(spark, "raw_readings")
     rows = replace_table(parse_lines(load(spark, data_dir, "temp_lines"), CITY_TEMPS_SCHEMA), table)
     log_row_count(spark, table)
     return rows
 
 
-def publish_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_with_quarantine(
+    spark: SparkSession, data_dir: str, table: Table | None = None
+) -> DataFrame:
     """Publish the good lines of raw exports, set the rest aside, and tell what became of each."""
-    table = scratch_table(spark, "readings")
+    table = table or scratch_table(spark, "readings")
     published = publish_lines(load(spark, data_dir, "temp_lines"), table)
     return line_ledger(published, read_table(spark, quarantine_of(table)))
 
 
-def publish_clean_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_clean_daily(
+    spark: SparkSession, data_dir: str, table: Table | None = None
+) -> DataFrame:
     """Publish one valid reading per city and day, and set the invalid rows aside."""
-    return publish_clean(load(spark, data_dir, "city_temps"), scratch_table(spark, "daily"))
+    table = table or scratch_table(spark, "daily")
+    return publish_clean(load(spark, data_dir, "city_temps"), table)
 
 
 def register_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Opening a session for the command line, and changing a setting for a moment."""
+"""The session belongs to the caller, so the library changes its settings only for a moment."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -6,12 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def open_session(app_name: str, catalog: str = "hive") -> SparkSession:
-    """Return the application's session; everything but the catalog comes from the launcher."""
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config("spark.sql.catalogImplementation", catalog).getOrCreate()
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and put the earlier ones back after it."""

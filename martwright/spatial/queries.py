@@ -2,18 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.quality.queries import load_daily
+from martwright.quality.daily import load_daily
 from martwright.sources.datasets import load
 from martwright.spatial.agreement import correlate_neighbours, find_outliers
 from martwright.spatial.frost import find_frost_events
 from martwright.spatial.grid import anomaly_grid
 from martwright.spatial.nearest import nearest_cities, reporting_cities
-from martwright.spatial.neighbourhoods import Neighbourhoods
-
-
-def load_neighbourhoods(spark: SparkSession, data_dir: str) -> Neighbourhoods:
-    """The cities of the data folder's register that are within 50 km of each other."""
-    return Neighbourhoods.within(load(spark, data_dir, "cities"))
+from martwright.spatial.neighbourhoods import load_neighbourhoods
 
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:

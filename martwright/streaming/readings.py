@@ -8,15 +8,10 @@ from martwright.operators.inspection import PAGE_ROWS, first_per_group, lowest
 from martwright.quality.daily import DAY_KEY
 from martwright.quality.lines import accepted_lines, judge_lines, rejected_lines
 from martwright.streaming.sinks import append_to_table, for_each_batch, merge_into_table
-from martwright.warehouse.catalog import read_table
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.merge import merge_rows
-from martwright.warehouse.write import (
-    in_partitions,
-    quarantine_of,
-    replace_partitions,
-    replace_table,
-)
+from martwright.warehouse.partitions import read_partitions, replace_partitions
+from martwright.warehouse.write import quarantine_of, replace_table
 
 
 def append_lines(
@@ -55,7 +50,7 @@ def keep_lowest_readings(
 
     def update(changes: DataFrame, _: str) -> None:
         months = merge_rows(changes, readings, DAY_KEY, MONTH)
-        changed = read_table(changes.sparkSession, readings).where(in_partitions(MONTH, months))
+        changed = read_partitions(readings, months, like=changes.select(*order, MONTH))
         coldest = first_per_group(changed, [MONTH], order, k).select(*order, MONTH)
         contenders = replace_partitions(coldest, by_month, MONTH, months).drop(MONTH)
         replace_table(lowest(contenders, "avgtemperature", k, tiebreak=DAY_KEY), table)

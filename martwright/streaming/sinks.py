@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.session import session_settings
-from martwright.sources.filesystem import FileSystem
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.merge import merge_rows
@@ -25,8 +24,7 @@ def append_to_table(stream: DataFrame, table: Table, every: str | None = None) -
     """Append each row exactly once: Spark reads only the files that its sink has committed."""
     spark = stream.sparkSession
     catalog.ensure_database(spark, table.database)
-    location = FileSystem(spark, table.root).qualified(table.location)
-    entry = catalog.Entry(location, catalog.column_list(stream), [])
+    entry = catalog.entry_for(stream, table)
     catalog.check_replaceable(spark, table)
     if catalog.look_up(spark, table) not in (None, entry):
         raise catalog.ForeignTableError(f"{table} exists with other columns or in another folder")

@@ -13,9 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.dates import microseconds, month_start
 from martwright.streaming.sinks import for_each_batch
 from martwright.warehouse.datamart import Table
-from martwright.warehouse.merge import stored_rows
+from martwright.warehouse.partitions import read_partitions, replace_partitions, stored_partitions
 from martwright.warehouse.swap import FolderSwap
-from martwright.warehouse.write import partition_values, replace_partitions
 from martwright.workspace import temporary_table
 
 LONGEST_PAUSE = timedelta(hours=48)
@@ -57,16 +56,17 @@ def keep_spells(
     """Keep a table with the first and last time and the ``message_count`` of every spell."""
 
     def update(messages: DataFrame, label: str) -> None:
+        spark = messages.sparkSession
         with temporary_table(message_bursts(messages, pause)) as bursts:
-            earliest = month_start((F.min("first_sent_at") - F.lit(pause)).cast("date"))
-            (first_month,) = bursts.agg(earliest.cast("string")).first()
-            stored = stored_rows(table, like=bursts)
+            stored = stored_partitions(spark, table)
             # Counts are added up, so a batch that is run again must not be merged again.
-            if FolderSwap(messages.sparkSession, table).was_installed(label):
+            if FolderSwap(spark, table).was_installed(label):
                 return
-            in_reach = stored.where(F.col(END_MONTH) >= F.lit(first_month).cast("date"))
+            earliest = month_start((F.min("first_sent_at") - F.lit(pause)).cast("date"))
+            (first_month,) = bursts.agg(earliest.cast("string")).first()
+            months = [month for month in stored if first_month and month >= first_month]
+            in_reach = read_partitions(table, months, like=bursts)
             merged = join_spells(in_reach.unionByName(bursts), pause)
-            months = partition_values(in_reach, END_MONTH)
             replace_partitions(merged, table, END_MONTH, months, label)
 
     messages = feed.select("message_id", "city_id", "sent_at").dropna(subset="city_id")

@@ -8,6 +8,7 @@ from martwright.uploads.counts import check_counts
 from martwright.uploads.headers import column_names, header_drift
 from martwright.uploads.inference import infer_types
 from martwright.uploads.union import uploaded_temperatures
+from martwright.warehouse.datamart import Table
 from martwright.warehouse.scratch import scratch_table
 from martwright.warehouse.write import replace_table
 
@@ -26,10 +27,13 @@ def csv_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_names(load(spark, data_dir, "upload_lines"))
 
 
-def union_uploads_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_uploads_by_name(
+    spark: SparkSession, data_dir: str, table: Table | None = None
+) -> DataFrame:
     """Publish all uploaded temperatures as one table, matching columns by their header names."""
+    table = table or scratch_table(spark, "uploaded_temperatures")
     rows = uploaded_temperatures(load(spark, data_dir, "upload_lines"))
-    return replace_table(rows, scratch_table(spark, "uploaded_temperatures"))
+    return replace_table(rows, table)
 
 
 def upload_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

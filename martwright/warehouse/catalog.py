@@ -1,13 +1,16 @@
-"""Reading and changing the session's catalog. Nothing here touches a table's files."""
+"""Reading and changing the session's catalog. Nothing here changes a table's files."""
 
 import json
 from dataclasses import dataclass
 from itertools import takewhile
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from martwright.functions.names import check_name, quote_name, quote_text
+from martwright.sources.filesystem import FileSystem
 from martwright.sources.local_rows import local_rows
 from martwright.warehouse.datamart import Table
 
@@ -25,9 +28,10 @@ class Entry:
     partition_by: list[str]
 
 
-def column_list(df: DataFrame) -> str:
-    """The schema as it stands in ``CREATE TABLE``; Parquet columns are always nullable."""
-    return df.schema.toNullable().toDDL()
+def entry_for(df: DataFrame, table: Table, partition_by: str | None = None) -> Entry:
+    """The entry that a table has when it holds these rows."""
+    location = FileSystem(df.sparkSession, table.root).qualified(table.location)
+    return Entry(location, _column_list(df), [partition_by] if partition_by else [])
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -102,15 +106,8 @@ def look_up(spark: SparkSession, table: Table) -> Entry | None:
     if details is None:
         return None
     spark.catalog.refreshTable(table.sql_name)
-    columns = column_list(read_table(spark, table))
-    return Entry(details["location"], columns, details.get("partition_columns", []))
-
-
-def _details(spark: SparkSession, table: Table) -> dict | None:
-    if not table_exists(spark, table):
-        return None
-    (answer,) = spark.sql(f"DESCRIBE TABLE EXTENDED {table.sql_name} AS JSON").collect()
-    return json.loads(answer[0])
+    partition_by = details.get("partition_columns", [])
+    return Entry(details["location"], _column_list(read_table(spark, table)), partition_by)
 
 
 def register(spark: SparkSession, table: Table, entry: Entry) -> None:
@@ -122,5 +119,27 @@ def register(spark: SparkSession, table: Table, entry: Entry) -> None:
         f"USING PARQUET {partitioning} LOCATION {quote_text(entry.location)}"
     )
     if keys:
-        spark.sql(f"REPAIR TABLE {table.sql_name} SYNC PARTITIONS")
+        # The repair opens every partition, so it is saved for when folders have come or gone.
+        known = {name for (name,) in spark.sql(f"SHOW PARTITIONS {table.sql_name}").collect()}
+        if known != set(partition_folders(spark, entry.location).values()):
+            spark.sql(f"REPAIR TABLE {table.sql_name} SYNC PARTITIONS")
     spark.catalog.refreshTable(table.sql_name)
+
+
+def partition_folders(spark: SparkSession, location: str) -> dict[str, str]:
+    """Map the value of each partition below a folder to the name of its sub-folder."""
+    names = FileSystem(spark, location).names_in(location, "*=*")
+    return {unquote(name.partition("=")[2]): name for name in names}
+
+
+def _details(spark: SparkSession, table: Table) -> dict | None:
+    if not table_exists(spark, table):
+        return None
+    (answer,) = spark.sql(f"DESCRIBE TABLE EXTENDED {table.sql_name} AS JSON").collect()
+    return json.loads(answer[0])
+
+
+def _column_list(df: DataFrame) -> str:
+    """Names and types as they stand in ``CREATE TABLE``; Parquet columns are always nullable."""
+    bare = StructType([StructField(field.name, field.dataType) for field in df.schema])
+    return bare.toNullable().toDDL()

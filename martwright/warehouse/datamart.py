@@ -27,6 +27,8 @@ def storage_root(bucket: str, folder: str) -> str:
 
     ``bucket`` is the name of an S3 bucket, or any URI or absolute path that stands in for one.
     """
+    if not (bucket.strip() and folder.strip()):
+        raise ValueError("Neither the bucket nor the datamart folder may be blank")
     start = _URI_START.match(bucket)
     prefix, rest = (start.group(), bucket[start.end() :]) if start else (BUCKET_SCHEME, bucket)
     return prefix + "/".join(part for part in f"{rest}/{folder}".split("/") if part)

@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.warehouse.datamart import Table
-from martwright.warehouse.swap import FolderSwap
-from martwright.warehouse.write import (
-    in_partitions,
-    partition_values,
-    replace_partitions,
-    stored_partitions,
-)
+from martwright.warehouse.partitions import partition_values, read_partitions, replace_partitions
 from martwright.workspace import temporary_table
 
 # The optional boolean column of a set of changes that marks a key for deletion.
@@ -21,7 +15,8 @@ DELETED = "deleted"
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key has no change, together with the changes that are not deletions."""
-    upserts = changes.where(~F.col(DELETED)).select(*rows.columns)
+    is_deletion = F.col(DELETED).eqNullSafe(True) if DELETED in changes.columns else F.lit(False)
+    upserts = changes.where(~is_deletion).select(*rows.columns)
     return upserts.unionByName(rows.join(changes, list(key), "left_anti"))
 
 
@@ -35,23 +30,8 @@ def merge_rows(
     a change are read and written. Merging the same changes again changes nothing, and a failure
     leaves the table as it was. Merges into one table must not overlap.
     """
-    if DELETED not in changes.columns:
-        changes = changes.withColumn(DELETED, F.lit(False))
-    with temporary_table(changes) as changes:
-        touched = partition_values(changes, partition_by)
-        stored = stored_rows(table, like=changes.drop(DELETED))
-        merged = apply_changes(stored.where(in_partitions(partition_by, touched)), changes, key)
-        replace_partitions(merged, table, partition_by, touched)
+    with temporary_table(changes) as fixed:
+        touched = partition_values(fixed, partition_by)
+        stored = read_partitions(table, touched, like=fixed.drop(DELETED))
+        replace_partitions(apply_changes(stored, fixed, key), table, partition_by, touched)
     return touched
-
-
-def stored_rows(table: Table, like: DataFrame) -> DataFrame:
-    """The rows that a change of a partitioned table starts from; none before its first change.
-
-    They are read from the table's folder, so a catalog that has lost the entry loses no rows.
-    """
-    spark = like.sparkSession
-    FolderSwap(spark, table).recover()
-    if not stored_partitions(spark, table):
-        return like.limit(0)
-    return spark.read.schema(like.schema).parquet(table.location).select(*like.columns)

@@ -16,7 +16,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.names import quote_name
-from martwright.sources.filesystem import FileSystem
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Datamart, Table
 
@@ -38,8 +37,7 @@ def publish_version(df: DataFrame, table: Table, scheduled_at: datetime | None =
     df.write.parquet(version.location)
     catalog.ensure_database(spark, table.database)
     catalog.ensure_database(spark, version.database)
-    location = FileSystem(spark, table.root).qualified(version.location)
-    catalog.register(spark, version, catalog.Entry(location, catalog.column_list(df), []))
+    catalog.register(spark, version, catalog.entry_for(df, version))
     _show_newest(spark, table)
     return version
 

@@ -1,78 +1,27 @@
-"""Creating and refreshing external Parquet tables.
-
-Rows are always written to a staging folder first. The table changes only after the write has
-succeeded, so a failing query, a lost executor or a killed run leaves the last good table in place.
-"""
-
-import logging
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from urllib.parse import unquote
+"""Creating and fully refreshing external Parquet tables. A failure leaves the table as it was."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from martwright.functions.names import named
-from martwright.sources.filesystem import FileSystem
-from martwright.warehouse import catalog
+from martwright.warehouse import catalog, versions
 from martwright.warehouse.datamart import Table
-from martwright.warehouse.swap import WHOLE_TABLE, FolderSwap
-
-log = logging.getLogger(__name__)
+from martwright.warehouse.staging import stage
+from martwright.warehouse.swap import FolderSwap
 
 
 class RowsLostError(RuntimeError):
     """The published and the quarantined rows do not add up to the input."""
 
 
-@dataclass(frozen=True)
-class _Staged:
-    """Rows that are completely written but not yet part of their table."""
-
-    spark: SparkSession
-    table: Table
-    folder: str
-    schema: StructType
-    entry: catalog.Entry
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder)
-
-    def install(self, folders: Collection[str] = (WHOLE_TABLE,), label: str | None = None) -> None:
-        catalog.ensure_database(self.spark, self.table.database)
-        FolderSwap(self.spark, self.table).install(self.folder, self.entry, sorted(folders), label)
-        log.info("Published %s at %s", self.table, self.table.location)
-
-
-@contextmanager
-def _stage(df: DataFrame, table: Table, partition_by: str | None = None) -> Iterator[_Staged]:
-    spark = df.sparkSession
-    FolderSwap(spark, table).recover()
-    catalog.check_replaceable(spark, table)
-    keys = [partition_by] if partition_by else []
-    if keys:
-        # Rebalancing gives a small partition one file and splits a large one among tasks.
-        order = [name for name in df.columns if name not in keys] + keys
-        df = df.select(*map(named, order)).hint("rebalance", *map(named, keys))
-    files = FileSystem(spark, table.root)
-    entry = catalog.Entry(files.qualified(table.location), catalog.column_list(df), keys)
-    with files.temporary_folder(table.staging_folder) as parent:
-        folder = f"{parent}/rows"
-        df.write.parquet(folder, partitionBy=keys or None)
-        yield _Staged(spark, table, folder, df.schema, entry)
-
-
 def replace_table(df: DataFrame, table: Table, partition_by: str | None = None) -> DataFrame:
     """Make ``df`` the table's rows and schema, whatever was there, and return the table."""
-    with _stage(df, table, partition_by) as staged:
+    with stage(df, table, partition_by) as staged:
         staged.install()
     return catalog.read_table(df.sparkSession, table)
 
 
 def create_table(df: DataFrame, table: Table, partition_by: str | None = None) -> DataFrame:
-    """Publish ``df`` unless the table exists, in which case ``df`` is never run. Return the table."""
+    """Publish ``df`` unless the table exists, in which case it is never run. Return the table."""
     spark = df.sparkSession
     FolderSwap(spark, table).recover()
     if catalog.table_exists(spark, table):
@@ -82,7 +31,10 @@ def create_table(df: DataFrame, table: Table, partition_by: str | None = None) -
 
 def restore_previous(spark: SparkSession, table: Table) -> None:
     """Bring back the rows and schema that the table had before its latest change."""
-    FolderSwap(spark, table).restore_previous()
+    if versions.is_versioned(spark, table):
+        versions.withdraw_newest(spark, table)
+    else:
+        FolderSwap(spark, table).restore_previous()
 
 
 def quarantine_of(table: Table) -> Table:
@@ -102,7 +54,7 @@ def replace_with_quarantine(
     The counts come from the written files, and neither table changes unless they add up.
     ``stands_for`` is the number of input rows behind an accepted row.
     """
-    with _stage(accepted, table) as good, _stage(rejected, quarantine_of(table)) as bad:
+    with stage(accepted, table) as good, stage(rejected, quarantine_of(table)) as bad:
         (kept,) = good.read().agg(F.zeroifnull(F.sum(F.lit(stands_for)))).first()
         set_aside = bad.read().count()
         if kept + set_aside != input_rows:
@@ -110,47 +62,3 @@ def replace_with_quarantine(
         bad.install()
         good.install()
     return catalog.read_table(accepted.sparkSession, table)
-
-
-def partition_values(df: DataFrame, column: str) -> list[str]:
-    """The partitions that rows belong to, as text: one value per folder, never null."""
-    values = df.select(named(column).cast("string")).distinct().collect()
-    if any(value is None for (value,) in values):
-        raise ValueError(f"The partition column {column} holds nulls")
-    return sorted(value for (value,) in values)
-
-
-def stored_partitions(spark: SparkSession, table: Table) -> list[str]:
-    """The values of a table's partitions, as text; none if the table does not exist yet."""
-    return sorted(_partition_folders(FileSystem(spark, table.root), table.location))
-
-
-def in_partitions(column: str, values: Collection[str]) -> Column:
-    """The condition that restricts a scan to the folders of these partitions."""
-    return named(column).cast("string").isin(list(values))
-
-
-def replace_partitions(
-    df: DataFrame, table: Table, column: str, values: Collection[str], label: str | None = None
-) -> DataFrame:
-    """Make ``df`` the rows of some partitions, leave all others alone, and return the table.
-
-    A partition in ``values`` for which ``df`` has no rows disappears. ``df`` may add partitions,
-    and creates the table if need be. ``label`` names the change for ``FolderSwap.was_installed``.
-    """
-    spark = df.sparkSession
-    files = FileSystem(spark, table.root)
-    with _stage(df, table, column) as staged:
-        if catalog.look_up(spark, table) not in (None, staged.entry):
-            raise ValueError(f"The new rows do not have the columns and partitioning of {table}")
-        old = _partition_folders(files, table.location)
-        new = _partition_folders(files, staged.folder)
-        if strays := (new.keys() & old.keys()) - set(values):
-            raise ValueError(f"The new rows reach into other partitions: {sorted(strays)}")
-        staged.install({*new.values(), *(old[value] for value in values if value in old)}, label)
-    return catalog.read_table(spark, table)
-
-
-def _partition_folders(files: FileSystem, folder: str) -> dict[str, str]:
-    """Map each partition's value to the name of its sub-folder."""
-    return {unquote(name.partition("=")[2]): name for name in files.names_in(folder, "*=*")}

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from martwright import Datamart
+from martwright.session import session_settings
 from martwright.warehouse.datamart import unique_name
 from tests.made_up import write_awkward_data
 
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         # A zone with summer time exposes any code that lets wall-clock times pass through it.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -40,9 +43,18 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
+    if request.param == "awkward":
+        request.getfixturevalue("many_partitions")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from merging a small shuffle into one task, which would hide boundary errors."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def mart(tmp_path):
     return Datamart(unique_name("test"), str(tmp_path / "mart"))

@@ -1,14 +1,17 @@
-"""Comparing results, and looking at plans."""
+"""Building small inputs, comparing results, and looking at plans."""
 
 import math
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.definitions import sql_definition
+from martwright.sources.local_rows import local_rows
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -58,6 +61,23 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted((tuple(map(plain, row)) for row in df.collect()), key=order)
 
 
+def daily_from(spark: SparkSession, series: Mapping[int, Sequence[float]]) -> DataFrame:
+    """Daily values from 1 January 2019 on, by city; NaN stands for a missing day."""
+    records = [
+        (city_id, date(2019, 1, 1) + timedelta(day), float(value))
+        for city_id, values in series.items()
+        for day, value in enumerate(values)
+        if not math.isnan(value)
+    ]
+    return local_rows(spark, records, "city_id bigint, obs_date date, avgtemperature double")
+
+
+def register_of(spark: SparkSession, places: Sequence[Sequence[float]]) -> DataFrame:
+    """Cities at given latitudes and longitudes, numbered from zero."""
+    records = [(city_id, *place) for city_id, place in enumerate(places)]
+    return local_rows(spark, records, "city_id bigint, latitude double, longitude double")
+
+
 def final_plan(df: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     df.collect()
