@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.climate.monthly import has_all_months, monthly_normals
+from martwright.functions.numbers import array_sum
 from martwright.operators.ordering import number_rows
 from martwright.workspace import checkpoint
 
@@ -74,8 +75,7 @@ def _distances(centres: Centres) -> Column:
     """A profile's squared distance from each centre."""
 
     def squared_distance(centre: Column) -> Column:
-        squares = F.zip_with("normals", centre, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return array_sum(F.zip_with("normals", centre, lambda a, b: (a - b) * (a - b)))
 
     constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
     return F.transform(constant, squared_distance)

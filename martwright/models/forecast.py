@@ -11,12 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.numbers import clamp
 from martwright.models.seasonal import cycle_value, fit_cycles
-from martwright.workspace import materialize
+from martwright.workspace import checkpoint, materialize
 
 FIRST_TEST_DAY = datetime.date(2023, 1, 1)
 
-_MEAN_DAYS = (3, 7, 30)
+_MEAN_DAYS = (3, 14)
 # Weather rarely moves farther in a day. What goes beyond is mostly a faulty reading: as an input
 # it gets a coefficient of its own, and as a target it is cut off.
 _ORDINARY_DEGREES = 20.0
@@ -30,18 +31,17 @@ def forecast_next_day(daily: DataFrame, test_from: datetime.date = FIRST_TEST_DA
     Returns ``actual``, ``previous_temp`` and ``predicted`` per city and date. A forecast uses no
     value of its own date or later. Without training cases it is yesterday's value.
     """
-    is_training = F.col("obs_date") < F.lit(test_from)
-    history = materialize(_with_recent_past(daily), "forecast")
-    cases = history.dropna(subset="previous_temp").join(
-        fit_cycles(history.where(is_training)), "city_id", "left"
-    )
-    features = _features()
-    described = cases.withColumns({"has_cycle": F.col("mean_level").isNotNull(), **features})
+    date, stored = F.col("obs_date"), materialize(daily, "daily")
+    training = stored.where(date < F.lit(test_from))
+    cycles = checkpoint(fit_cycles(training))
+    features = list(_features())
     change = F.lit(0.0)
-    for has_cycle, weights in _fit(described.where(is_training), list(features)).items():
+    for has_cycle, weights in _fit(_cases(training, cycles), features).items():
         fitted = sum(F.col(name) * float(weight) for name, weight in zip(features, weights))
         change = F.when(F.col("has_cycle") == has_cycle, fitted).otherwise(change)
-    return described.where(~is_training).select(
+    recent = stored.where(date >= F.date_sub(F.lit(test_from), max(_MEAN_DAYS)))
+    cases = _cases(recent, cycles).where(date >= F.lit(test_from))
+    return cases.select(
         "city_id",
         "obs_date",
         F.col("avgtemperature").alias("actual"),
@@ -50,38 +50,39 @@ def forecast_next_day(daily: DataFrame, test_from: datetime.date = FIRST_TEST_DA
     )
 
 
-def _with_recent_past(daily: DataFrame) -> DataFrame:
-    """Add yesterday's value and the means of the periods that end yesterday."""
+def _cases(daily: DataFrame, cycles: DataFrame) -> DataFrame:
+    """The days that have a yesterday, with that day's value and all features."""
     timeline = Window.partitionBy("city_id").orderBy("day")
     periods = {"previous_temp": 1, **{f"mean_{days}": days for days in _MEAN_DAYS}}
     means = {
         name: F.avg("avgtemperature").over(timeline.rangeBetween(-days, -1))
         for name, days in periods.items()
     }
-    return daily.withColumn("day", F.unix_date("obs_date")).withColumns(means).drop("day")
-
-
-def _limit(degrees: Column, bound: float) -> Column:
-    """Keep a difference within a bound; an unknown one counts as zero."""
-    return F.greatest(F.least(F.zeroifnull(degrees), F.lit(bound)), F.lit(-bound))
+    return (
+        daily.withColumn("day", F.unix_date("obs_date"))
+        .withColumns(means)
+        .dropna(subset="previous_temp")
+        .join(cycles, "city_id", "left")
+        .withColumns({"has_cycle": F.col("mean_level").isNotNull(), **_features()})
+    )
 
 
 def _features() -> dict[str, Column]:
     yesterday = F.col("previous_temp")
     usual_yesterday = cycle_value(F.date_sub("obs_date", 1))
-    above_week = yesterday - F.col("mean_7")
+    above_recent = yesterday - F.col(f"mean_{max(_MEAN_DAYS)}")
     features = {
         **{f"above_mean_{days}": yesterday - F.col(f"mean_{days}") for days in _MEAN_DAYS},
-        "spike": above_week - _limit(above_week, _ORDINARY_DEGREES),
+        "spike": above_recent - clamp(above_recent, _ORDINARY_DEGREES),
         "above_cycle": yesterday - usual_yesterday,
         "cycle_step": cycle_value(F.col("obs_date")) - usual_yesterday,
     }
-    return {name: _limit(feature, _ABSURD_DEGREES) for name, feature in features.items()}
+    return {name: clamp(feature, _ABSURD_DEGREES) for name, feature in features.items()}
 
 
 def _fit(cases: DataFrame, features: list[str]) -> dict[bool, np.ndarray]:
     """Least-squares weights for cities with and without a cycle; only their sums are collected."""
-    target = _limit(F.col("avgtemperature") - F.col("previous_temp"), _ORDINARY_DEGREES)
+    target = clamp(F.col("avgtemperature") - F.col("previous_temp"), _ORDINARY_DEGREES)
     terms = [*features, "target"]
     upper = np.triu_indices(len(terms))
     sums = F.array(*(F.sum(F.col(terms[i]) * F.col(terms[j])) for i, j in zip(*upper)))

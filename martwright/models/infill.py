@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.numbers import array_sum, clamp
 from martwright.quality.daily import DAY_KEY
-from martwright.spatial.agreement import compare_with_sites
+from martwright.spatial.agreement import compare_with_sites, site_totals
+from martwright.spatial.blocks import BLOCK_DAYS, pack, unpack
 from martwright.spatial.neighbourhoods import Neighbourhoods
+from martwright.workspace import materialize
 
 # What is assumed of a neighbour before any common day is seen, and how many days that is worth:
 # no offset, and errors of this variance, in square degrees.
 _PRIOR_DAYS = 2
 _PRIOR_VARIANCE = 25.0
+# No single day's difference counts for more than this, so that a faulty value teaches little.
+_LARGEST_DIFFERENCE = 100.0
 
 
 def estimate_daily(daily: DataFrame, hoods: Neighbourhoods) -> DataFrame:
@@ -20,26 +25,58 @@ def estimate_daily(daily: DataFrame, hoods: Neighbourhoods) -> DataFrame:
     site, and how reliably. The estimate is the mean of the sites' values plus those offsets,
     weighted by the inverse of their variance. ``actual`` is null on the city's missing days.
     """
-    pair = Window.partitionBy("city_id", "near_site_id")
-    difference = F.col("own") - F.col("other")
-    days = F.count(difference).over(pair)
-    offset = F.zeroifnull(F.sum(difference).over(pair)) / (days + _PRIOR_DAYS)
-    scatter = F.zeroifnull(F.var_pop(difference).over(pair)) * days
-    weight = (days + _PRIOR_DAYS) / (scatter + _PRIOR_DAYS * _PRIOR_VARIANCE)
-    opinions = (
-        compare_with_sites(daily, hoods.neighbouring_sites(), hoods.members)
-        .repartition("city_id")
-        .select(*DAY_KEY, "own", (F.col("other") + offset).alias("opinion"), weight.alias("weight"))
+    blocks = materialize(pack(daily), "blocks")
+    comparisons = compare_with_sites(
+        _whole_spans(blocks), hoods.neighbouring_sites(), site_totals(blocks, hoods.members)
     )
-    estimates = opinions.groupBy(DAY_KEY).agg(
-        F.max("own").alias("actual"),
-        (F.sum(F.col("opinion") * F.col("weight")) / F.sum("weight")).alias("estimate"),
+    opinions = unpack(_with_relation(comparisons.repartition("city_id")), "own", "other")
+    weight = F.col("weight")
+    return (
+        opinions.dropna(subset="other")
+        .where(F.col("obs_date").between(F.col("first_date"), F.col("last_date")))
+        .groupBy(DAY_KEY)
+        .agg(
+            F.max("own").alias("actual"),
+            (F.sum((F.col("other") + F.col("offset")) * weight) / F.sum(weight)).alias("estimate"),
+        )
     )
-    spans = daily.groupBy("city_id").agg(
-        F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")
+
+
+def _whole_spans(blocks: DataFrame) -> DataFrame:
+    """Add empty blocks in a city's long gaps, and its ``first_date`` and ``last_date`` to all."""
+    start = F.col("block_start")
+    in_time = Window.partitionBy("city_id").orderBy(start)
+    city = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dates = F.transform("temps", lambda temp, day: F.when(temp.isNotNull(), F.date_add(start, day)))
+    spans = blocks.select(
+        "*",
+        F.min(F.array_min(dates)).over(city).alias("first_date"),
+        F.max(F.array_max(dates)).over(city).alias("last_date"),
+        F.zeroifnull(F.datediff(F.lead(start).over(in_time), start) - BLOCK_DAYS).alias("gap"),
     )
+    shift = F.explode(F.sequence(F.lit(0), "gap", F.lit(BLOCK_DAYS)))
     return (
-        estimates.join(spans, "city_id")
-        .where(F.col("obs_date").between(F.col("first_date"), F.col("last_date")))
-        .select(*estimates.columns)
+        spans.withColumn("shift", shift)
+        .withColumn("temps", F.when(F.col("shift") == 0, F.col("temps")))
+        .withColumn("block_start", F.date_add(start, "shift"))
+        .drop("gap", "shift")
+    )
+
+
+def _with_relation(comparisons: DataFrame) -> DataFrame:
+    """Add each city's ``offset`` from each site, and the ``weight`` that the site deserves."""
+    differences = F.transform(
+        F.array_compact(F.zip_with("own", "other", lambda own, other: own - other)),
+        lambda difference: clamp(difference, _LARGEST_DIFFERENCE),
+    )
+    pair = Window.partitionBy("city_id", "near_site_id")
+    seen = F.col("differences")
+    days = F.sum(F.zeroifnull(F.array_size(seen))).over(pair) + _PRIOR_DAYS
+    total = F.sum(array_sum(seen)).over(pair)
+    squares = F.sum(array_sum(F.transform(seen, lambda each: each * each))).over(pair)
+    scatter = squares - total * total / days + _PRIOR_DAYS * _PRIOR_VARIANCE
+    return (
+        comparisons.withColumn("differences", differences)
+        .withColumns({"offset": total / days, "weight": days / scatter})
+        .drop("differences")
     )

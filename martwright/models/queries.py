@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.models.clusters import cluster_cities
 from martwright.models.country_levels import country_levels
 from martwright.models.forecast import forecast_next_day
-from martwright.models.homogenize import homogenize
+from martwright.models.homogenize import find_jumps, homogenize
 from martwright.models.infill import estimate_daily
 from martwright.models.seasonal import fit_cycles
 from martwright.quality.daily import load_daily
@@ -38,6 +38,11 @@ def estimate_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_daily(load_daily(spark, data_dir), load_neighbourhoods(spark, data_dir))
 
 
+def series_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date and size of each lasting jump, for checking against a station's records."""
+    return find_jumps(load_daily(spark, data_dir), load_neighbourhoods(spark, data_dir))
+
+
 def homogenize_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's series with its lasting jumps adjusted away."""
     return homogenize(load_daily(spark, data_dir), load_neighbourhoods(spark, data_dir))

@@ -44,12 +44,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the lowest-hashed among itself and its neighbours."""
-    bids = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("bidder"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*bids).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["bidder"].alias("component"))
+    a_wins = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
+    winner = F.when(a_wins, F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(winner.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
+    best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
+    return offers.groupBy("node").agg(best.alias("component"))
 
 
 def _rename(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.running import Running, with_running
+from martwright.workspace import materialize
 
 
 def cumulative_counts(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -52,4 +53,6 @@ def with_rank(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         (lower + 1).alias("rank"),
         ((lower + F.col("equal_rows")) / F.col("group_rows")).alias("share_at_or_below"),
     )
-    return df.join(ranks, [*keys, column]).select(*df.columns, "rank", "share_at_or_below")
+    # Once its size is known, a short table of ranks is broadcast and the rows need no shuffle.
+    ranked = df.join(materialize(ranks, "ranks"), [*keys, column], "left")
+    return ranked.select(*df.columns, "rank", "share_at_or_below")

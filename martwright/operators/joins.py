@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Make the next join of these rows a sort-merge join.
+
+    Spark takes the size of well-compressed Parquet files for that of their rows, and would
+    broadcast millions of readings to a few thousand cities.
+    """
+    return df.hint("merge")
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping keys with rows that may be skewed.
 

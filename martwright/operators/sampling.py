@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from martwright.functions.names import named
-from martwright.operators.inspection import first_per_group
+from martwright.functions.numbers import array_sum
+from martwright.operators.top import Cutoffs, first_per_group
 
 
 def sample_per_group(df: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
@@ -19,15 +20,22 @@ def sample_per_group(df: DataFrame, key: str, size: int, seed: int = 0) -> DataF
     columns = [named(name) for name in df.columns]
     # The hash skips nulls, so it is also told where they are.
     content = F.xxhash64(F.lit(seed), *columns, *(column.isNull() for column in columns))
-    copies, turn = F.col("_copies"), F.col("_turn")
-    entrants = _count_copies(df).select(
-        "*",
-        content.alias("_content"),
-        F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))).alias("_turn"),
+    first, copies = F.lit(1), F.col("_copies")
+    # Copies only shorten a row's first wait, so cutoffs found as if it had none still hold.
+    lone_wait = _until_next(content, F.lit(1), first)
+    contenders = Cutoffs(df, named(key), lone_wait, content, size).apply(
+        _count_copies(df), _until_next(content, copies, first)
     )
-    waits = entrants.select(*columns, _nth_wait(F.col("_content"), copies, turn).alias("_wait"))
-    packed = waits.select(named(key).alias("key"), "_wait", F.struct(*columns).alias("row"))
-    return first_per_group(packed, ["key"], ["_wait", "row"], size).select("row.*")
+    turns = contenders.select(
+        named(key).alias("key"),
+        F.struct(*columns).alias("row"),
+        content.alias("content"),
+        copies,
+        F.explode(F.sequence(first, F.least(copies, F.lit(size)).cast("int"))).alias("turn"),
+    )
+    gaps = F.transform(F.sequence(first, "turn"), lambda n: _until_next(F.col("content"), copies, n))
+    drawn = first_per_group(turns.withColumn("wait", array_sum(gaps)), ["key"], ["wait", "row"], size)
+    return drawn.select("row.*")
 
 
 def _count_copies(df: DataFrame) -> DataFrame:
@@ -46,16 +54,11 @@ def _count_copies(df: DataFrame) -> DataFrame:
     return counted.withColumns(restored).drop(*zeros.values())
 
 
-def _nth_wait(content: Column, copies: Column, turn: Column) -> Column:
-    """The ``turn``-th shortest of ``copies`` independent exponential waits.
+def _until_next(content: Column, copies: Column, turn: Column) -> Column:
+    """The time between one copy's turn and the turn before it.
 
-    While m copies are still waiting, the time until the next one is exponential with rate m
-    (Rényi's representation of order statistics).
+    While m copies with exponential waits are left, the time until the next one is exponential with
+    rate m (Rényi's representation of order statistics).
     """
-
-    def until_next(step: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(content, step), 11) + 1) / float(2**53)
-        return -F.log(uniform) / (copies - step + 1)
-
-    steps = F.sequence(F.lit(1), turn)
-    return F.aggregate(steps, F.lit(0.0), lambda waited, step: waited + until_next(step))
+    uniform = (F.shiftrightunsigned(F.xxhash64(content, turn), 11) + 1) / float(2**53)
+    return -F.log(uniform) / (copies - turn + 1)

@@ -50,24 +50,15 @@ CELSIUS_READINGS = f"""
     FROM dated WHERE valid
 """
 
-# One row per city and month, with its readings as an array and its row counts as a map. Copies
-# of a reading cross the shuffle as one row with a count, and are repeated only in the result.
+# One row per city and month, with its readings as an array and its row counts as a map.
 CITY_MONTHS = f"""
-    WITH {_DATED_READINGS}, counted AS (
-        SELECT city_id, month_start, if(valid, obs_day, NULL) AS obs_day,
-               if(valid, avgtemperature, NULL) AS avgtemperature, count(*) AS copies
-        FROM dated GROUP BY 1, 2, 3, 4
-    )
+    WITH {_DATED_READINGS}
     SELECT city_id, month_start,
-           flatten(transform(
-               sort_array(collect_list(struct(struct(obs_day, avgtemperature) AS reading, copies))
-                          FILTER (WHERE obs_day IS NOT NULL)),
-               item -> array_repeat(item.reading, int(item.copies))
-           )) AS readings,
-           try_cast(min(avgtemperature) AS decimal(9, 1)) AS lowest,
-           map('valid', sum(if(obs_day IS NULL, 0, copies)),
-               'missing', sum(if(obs_day IS NULL, copies, 0))) AS row_counts
-    FROM counted GROUP BY city_id, month_start
+           sort_array(collect_list(struct(obs_day, avgtemperature)) FILTER (WHERE valid))
+               AS readings,
+           try_cast(min(avgtemperature) FILTER (WHERE valid) AS decimal(9, 1)) AS lowest,
+           map('valid', count_if(valid), 'missing', count_if(valid IS NOT TRUE)) AS row_counts
+    FROM dated GROUP BY city_id, month_start
 """
 
 # A function for the session, used by ``folder_activity``.

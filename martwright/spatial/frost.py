@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_components
+from martwright.operators.joins import never_broadcast, splittable
 from martwright.quality.daily import unbroken_run
 from martwright.spatial.neighbourhoods import Neighbourhoods
 from martwright.workspace import checkpoint
@@ -20,9 +21,11 @@ def find_frost_events(
     neighbours. The links through time are settled first, by a window, so the graph whose
     components are sought has one node per cold spell instead of one per day.
     """
-    spells = checkpoint(_cold_spells(daily, freezing))
+    # The checkpoint fixes the spells' numbers, which depend on how they are partitioned.
+    numbered = _cold_spells(daily, freezing).withColumn("node", F.monotonically_increasing_id())
+    spells = checkpoint(numbered)
     labels = connected_components(_shared_days(spells, hoods))
-    first = F.min("node")
+    first = F.min(F.struct("start_date", "city_id"))
     return (
         spells.join(labels, "node", "left")
         .groupBy(F.coalesce("component", "node").alias("event"))
@@ -49,7 +52,6 @@ def _cold_spells(daily: DataFrame, freezing: float) -> DataFrame:
             F.count("*").alias("frost_days"),
             F.min("avgtemperature").alias("lowest"),
         )
-        .withColumn("node", F.struct("start_date", "city_id"))
         .drop("run")
     )
 
@@ -60,7 +62,7 @@ def _shared_days(spells: DataFrame, hoods: Neighbourhoods) -> DataFrame:
     On each date, one spell speaks for its site. Linking to it connects exactly what linking all
     pairs would, since the spells of one site on that date are all linked to it themselves.
     """
-    days = spells.select(
+    days = never_broadcast(spells).select(
         "city_id", "node", F.explode(F.sequence("start_date", "end_date")).alias("obs_date")
     )
     speakers = (
@@ -71,6 +73,6 @@ def _shared_days(spells: DataFrame, hoods: Neighbourhoods) -> DataFrame:
     one_way = hoods.neighbouring_sites().where(F.col("near_site_id") <= F.col("site_id"))
     return (
         days.join(one_way, "city_id")
-        .join(speakers, ["near_site_id", "obs_date"])
+        .join(never_broadcast(splittable(speakers)), ["near_site_id", "obs_date"])
         .select(F.col("node").alias("a"), "b")
     )

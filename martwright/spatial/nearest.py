@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.readings import is_measured
 from martwright.functions.sphere import AXES, distance_km, length, position
-from martwright.operators.inspection import first_per_group
+from martwright.operators.top import first_per_group
 from martwright.spatial.neighbourhoods import locate
 from martwright.workspace import checkpoint
 

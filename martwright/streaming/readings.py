@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.feed.messages import MONTH, latest_changes
-from martwright.operators.inspection import PAGE_ROWS, first_per_group, lowest
+from martwright.operators.inspection import PAGE_ROWS, lowest
+from martwright.operators.top import first_per_group
 from martwright.quality.daily import DAY_KEY
 from martwright.quality.lines import accepted_lines, judge_lines, rejected_lines
 from martwright.streaming.sinks import append_to_table, for_each_batch, merge_into_table

@@ -54,10 +54,23 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 def _fitting_types(text: Column) -> Column:
     decimal = _Fits.DECIMAL | _Fits.DOUBLE
+    digits = F.ltrim(text, F.lit("+-0"))
+
+    def fits_bits(bits: int) -> Column:
+        """Compared as text, since a cast that overflows costs an exception."""
+        limit = str(2 ** (bits - 1))
+        is_below = F.when(text.startswith("-"), digits <= limit).otherwise(digits < limit)
+        width = F.octet_length(digits)
+        return (
+            F.when(F.octet_length(text) < len(limit), True)
+            .when(width == len(limit), is_below)
+            .otherwise(width < len(limit))
+        )
+
     as_integer = (
-        F.when(text.try_cast("int").isNotNull(), (_Fits.INT | _Fits.BIGINT | decimal).value)
-        .when(text.try_cast("bigint").isNotNull(), (_Fits.BIGINT | decimal).value)
-        .when(F.length(F.ltrim(text, F.lit("+-0"))) <= _DECIMAL_DIGITS, decimal.value)
+        F.when(fits_bits(32), (_Fits.INT | _Fits.BIGINT | decimal).value)
+        .when(fits_bits(64), (_Fits.BIGINT | decimal).value)
+        .when(F.octet_length(digits) <= _DECIMAL_DIGITS, decimal.value)
         .otherwise(_Fits.DOUBLE.value)
     )
     day = F.substring(text, 1, len("yyyy-MM-dd"))
