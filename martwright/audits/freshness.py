@@ -15,7 +15,7 @@ def find_stale_tables(runs: DataFrame, files: DataFrame) -> DataFrame:
     Each comes with that ``run_id``, its ``pending_files``, the ``oldest_pending_at`` among them,
     and ``failed_since``, the number of runs that have failed after it.
     """
-    runs = runs.dropna(subset=["db_name", "tbl_name"]).withColumn("qualified_name", qualified_name())
+    runs = runs.withColumn("qualified_name", qualified_name()).dropna(subset="qualified_name")
     last_good = checkpoint(_last_good_runs(runs))
     failures = (
         runs.where(F.col("exit_code") != 0)
@@ -45,8 +45,8 @@ def _last_good_runs(runs: DataFrame) -> DataFrame:
         "run_id",
         without_trailing_slashes(F.col("src")).alias("folder"),
     )
-    latest = runs.where(F.col("exit_code") == 0).groupBy("qualified_name").agg(F.max(run).alias("r"))
-    return latest.select("qualified_name", "r.*")
+    successes = runs.where(F.col("exit_code") == 0).groupBy("qualified_name")
+    return successes.agg(F.max(run).alias("latest")).select("qualified_name", "latest.*")
 
 
 def _later_arrivals(readers: DataFrame, files: DataFrame) -> DataFrame:

@@ -11,5 +11,6 @@ SELECT qualified_name, run_id, count(*) AS pending_files, min(arrived_at) AS old
        (SELECT count(*) FROM runs
         WHERE runs.qualified_name = good.qualified_name
           AND runs.submitted_at > good.submitted_at AND runs.exit_code <> 0) AS failed_since
-FROM good JOIN upload_files ON rtrim(src, '/') = rtrim(src_folder, '/') AND arrived_at > submitted_at
+FROM good
+JOIN upload_files ON rtrim(src, '/') = rtrim(src_folder, '/') AND arrived_at > submitted_at
 GROUP BY qualified_name, run_id, submitted_at

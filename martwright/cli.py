@@ -74,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--schema", help="the files' columns, such as 'id bigint, name string'")
     publish.add_argument("--csv-option", nargs=2, action="append", metavar=("NAME", "VALUE"))
     publish.add_argument("--wall-clock", action="store_true", help="infer times as timestamp_ntz")
+    publish.add_argument("--partition-by", metavar="COLUMN", help="write a folder per value")
     publish.add_argument("--versioned", action="store_true", help="add a version; move no files")
     publish.add_argument("--scheduled-at", type=datetime.fromisoformat, metavar="TIME")
     publish.add_argument("--lowest", metavar="COLUMN", help="also show its 20 lowest readings")
@@ -110,6 +111,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
         schema=args.schema,
         csv_options=dict(args.csv_option or ()),
         wall_clock=args.wall_clock,
+        partition_by=args.partition_by,
         versioned=args.versioned,
         scheduled_at=args.scheduled_at,
     )

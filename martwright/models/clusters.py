@@ -6,6 +6,7 @@ result is at least as tight as that plain classification and is the same on ever
 """
 
 import json
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,12 @@ from martwright.functions.numbers import array_sum
 from martwright.operators.ordering import number_rows
 from martwright.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 CLIMATE_TYPES = 5
 # The search ends when no more than this share of the cities is nearer to another type's mean.
 UNSETTLED_SHARE = 0.01
+MAX_STEPS = 200
 
 Centres = list[list[float]]
 
@@ -38,13 +42,15 @@ def _search(profiles: DataFrame, city_count: int, k: int) -> Centres:
     ranked = number_rows(profiles, "annual_mean", ["city_id"])
     centres, _ = _regroup(ranked, F.floor((F.col("row_no") - 1) * k / city_count), F.lit(0))
     means, _ = _regroup(profiles, _nearest(centres), F.lit(0))
-    while True:
+    for _ in range(MAX_STEPS):
         vacancies = _worst_fitting(profiles, means, k - len(means))
         proposal = means + vacancies
         next_means, moved = _regroup(profiles, _nearest(proposal), _nearest(centres))
         if moved <= UNSETTLED_SHARE * city_count and not vacancies:
             return centres
         centres, means = proposal, next_means
+    log.warning("The clusters had not settled after %d steps", MAX_STEPS)
+    return centres
 
 
 def _regroup(profiles: DataFrame, group: Column, earlier: Column) -> tuple[Centres, int]:
@@ -67,7 +73,8 @@ def _worst_fitting(profiles: DataFrame, centres: Centres, count: int) -> Centres
         return []
     misfits = profiles.select("normals", F.array_min(_distances(centres)).alias("misfit"))
     # A mean of equal profiles may differ from them in the last digits.
-    distinct = misfits.where(F.col("misfit") > 1e-18).distinct()
+    magnitude = array_sum(F.transform("normals", lambda mean: mean * mean))
+    distinct = misfits.where(F.col("misfit") > 1e-20 * magnitude).distinct()
     return [row.normals for row in distinct.orderBy(F.desc("misfit"), "normals").take(count)]
 
 

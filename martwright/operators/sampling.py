@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from martwright.functions.names import named
 from martwright.functions.numbers import array_sum
-from martwright.operators.top import Cutoffs, first_per_group
+from martwright.operators.top import find_cutoffs, first_per_group, within_cutoffs
 
 
 def sample_per_group(df: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
@@ -20,22 +20,20 @@ def sample_per_group(df: DataFrame, key: str, size: int, seed: int = 0) -> DataF
     columns = [named(name) for name in df.columns]
     # The hash skips nulls, so it is also told where they are.
     content = F.xxhash64(F.lit(seed), *columns, *(column.isNull() for column in columns))
-    first, copies = F.lit(1), F.col("_copies")
+    group, one, copies = named(key), F.lit(1), F.col("_copies")
     # Copies only shorten a row's first wait, so cutoffs found as if it had none still hold.
-    lone_wait = _until_next(content, F.lit(1), first)
-    contenders = Cutoffs(df, named(key), lone_wait, content, size).apply(
-        _count_copies(df), _until_next(content, copies, first)
-    )
-    turns = contenders.select(
-        named(key).alias("key"),
+    cutoffs = find_cutoffs(df, group, _until_next(content, one, one), content, size)
+    first_wait = _until_next(content, copies, one)
+    turns = within_cutoffs(_count_copies(df), group, first_wait, cutoffs).select(
+        group.alias("key"),
         F.struct(*columns).alias("row"),
         content.alias("content"),
         copies,
-        F.explode(F.sequence(first, F.least(copies, F.lit(size)).cast("int"))).alias("turn"),
+        F.explode(F.sequence(one, F.least(copies, F.lit(size)).cast("int"))).alias("turn"),
     )
-    gaps = F.transform(F.sequence(first, "turn"), lambda n: _until_next(F.col("content"), copies, n))
-    drawn = first_per_group(turns.withColumn("wait", array_sum(gaps)), ["key"], ["wait", "row"], size)
-    return drawn.select("row.*")
+    gaps = F.transform(F.sequence(one, "turn"), lambda n: _until_next(F.col("content"), copies, n))
+    waits = turns.withColumn("wait", array_sum(gaps))
+    return first_per_group(waits, ["key"], ["wait", "row"], size).select("row.*")
 
 
 def _count_copies(df: DataFrame) -> DataFrame:

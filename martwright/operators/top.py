@@ -17,29 +17,27 @@ def first_per_group(
 
     Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default), Spark cuts every
     group to ``k`` rows in each task before the shuffle, so a huge group costs no more than others.
-    It still sorts each task's rows for that; :class:`Cutoffs` leaves it few to sort.
+    It still sorts each task's rows for that; :func:`within_cutoffs` leaves it few to sort.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("row_no", place).where(F.col("row_no") <= k)
 
 
-class Cutoffs:
+def find_cutoffs(df: DataFrame, key: Column, value: Column, scatter: Column, k: int) -> DataFrame:
     """For each group, a value that its ``k`` lowest are sure not to exceed, found without a sort.
 
     A group's rows are dealt into buckets by the hash ``scatter``. Each bucket's minimum is another
     row, so at least ``k`` rows lie at or below the ``k``-th lowest minimum, and rarely many more.
+    A group that fills fewer buckets gets no cutoff.
     """
+    bucket = F.pmod(scatter, F.lit(_BUCKETS_PER_ROW * k))
+    minima = df.groupBy(key.alias("_group"), bucket).agg(F.min(value).alias("_lowest"))
+    cutoff = F.get(F.sort_array(F.collect_list("_lowest")), k - 1).alias("_cutoff")
+    cutoffs = minima.groupBy("_group").agg(cutoff).where(F.col("_cutoff").isNotNull())
+    return materialize(cutoffs, "cutoffs")
 
-    def __init__(self, df: DataFrame, key: Column, value: Column, scatter: Column, k: int) -> None:
-        self._key = key
-        bucket = F.pmod(scatter, F.lit(_BUCKETS_PER_ROW * k))
-        minima = df.groupBy(key.alias("_group"), bucket).agg(F.min(value).alias("_lowest"))
-        cutoff = F.get(F.sort_array(F.collect_list("_lowest")), k - 1).alias("_cutoff")
-        self._cutoffs = materialize(
-            minima.groupBy("_group").agg(cutoff).where(F.col("_cutoff").isNotNull()), "cutoffs"
-        )
-
-    def apply(self, df: DataFrame, value: Column) -> DataFrame:
-        """Drop the rows whose value is above their group's cutoff, if it has one."""
-        is_beyond = self._key.eqNullSafe(F.col("_group")) & (value > F.col("_cutoff"))
-        return df.join(self._cutoffs, is_beyond, "left_anti")
+
+def within_cutoffs(df: DataFrame, key: Column, value: Column, cutoffs: DataFrame) -> DataFrame:
+    """Drop the rows whose value is above their group's cutoff."""
+    is_beyond = key.eqNullSafe(F.col("_group")) & (value > F.col("_cutoff"))
+    return df.join(cutoffs, is_beyond, "left_anti")

@@ -61,16 +61,17 @@ class Publisher:
         self._sources: dict[tuple, _Source] = {}
 
     def run(self, request: PublishRequest) -> PublishReport:
-        """Refresh one table. If this raises, the table is as it was before."""
+        """Refresh one table. It changes only once the query has been written in full."""
         spark, target = self._spark, request.target
         _check_source_is_outside(spark, request)
         source = self._open(request)
         result = select_from(source.rows, request.select)
         catalog.ensure_database(spark, target.database)
         if request.versioned:
-            written = publish_version(result, target, request.scheduled_at or source.opened_at)
+            scheduled_at = request.scheduled_at or source.opened_at
+            written = publish_version(result, target, scheduled_at, request.partition_by)
         else:
-            replace_table(result, target)
+            replace_table(result, target, request.partition_by)
             written = target
         return PublishReport(
             table=written,

@@ -21,6 +21,7 @@ class PublishRequest:
         schema: The files' columns in DDL form. Declaring them saves the pass that infers them.
         csv_options: Options of Spark's CSV reader, such as ``RFC_4180``.
         wall_clock: Infer times that are written without a zone as ``timestamp_ntz``.
+        partition_by: A column of the query's result that gets one sub-folder per value.
         versioned: Add a version instead of exchanging the table's folder. This suits object
             stores, runs that overlap, and tables that are read during a refresh.
         scheduled_at: The time that decides among overlapping versioned runs: the latest wins.
@@ -37,6 +38,7 @@ class PublishRequest:
     schema: str | None = None
     csv_options: Mapping[str, str] = field(default_factory=dict)
     wall_clock: bool = False
+    partition_by: str | None = None
     versioned: bool = False
     scheduled_at: datetime | None = None
 

@@ -9,7 +9,8 @@ WITH parsed AS (
 )
 SELECT export_id, line_no,
        CASE
-           WHEN NOT regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",]*))+') THEN 'bad_quotes'
+           WHEN NOT regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",]*))+')
+               THEN 'bad_quotes'
            WHEN len(fields) <> 9 THEN 'field_count'
            WHEN fields[1] = 'CityId' THEN 'header'
            WHEN integers[1] IS NULL THEN 'bad_id'

@@ -11,6 +11,7 @@ from martwright.operators.columns import with_computed
 from martwright.sources.csv_lines import data_lines, with_fields
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.write import replace_with_quarantine
+from martwright.workspace import temporary_table
 
 # The fields of an export's line, as its header names them.
 EXPORT_HEADER = "CityId,Region,Country,State,City,Month,Day,Year,AvgTemperature".split(",")
@@ -20,7 +21,7 @@ _READING = ["city_id", "obs_date", "avgtemperature"]
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Give each data line a ``verdict`` and, if that is ``ok``, its parsed reading.
+    """Give each data line a ``verdict``, with its reading if that is ``ok`` and else its text.
 
     Every line is judged alone, without a shuffle, so this also works on a stream.
     """
@@ -45,9 +46,12 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(is_finite(value), "ok")
         .otherwise("bad_value")
     )
-    reading = (F.when(F.col("verdict") == "ok", F.col(name)).alias(name) for name in _READING)
+    is_ok = F.col("verdict") == "ok"
     return with_computed(parsed, verdict=verdict).select(
-        *_LINE_KEY, "line_text", "verdict", *reading
+        *_LINE_KEY,
+        "verdict",
+        F.when(~is_ok, F.col("line_text")).alias("line_text"),
+        *(F.when(is_ok, F.col(name)).alias(name) for name in _READING),
     )
 
 
@@ -63,10 +67,10 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def publish_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Publish the good lines' readings, with all other data lines in the table's quarantine."""
-    judged = judge_lines(lines)
-    return replace_with_quarantine(
-        accepted_lines(judged), rejected_lines(judged), table, data_lines(lines).count()
-    )
+    with temporary_table(judge_lines(lines)) as judged:
+        return replace_with_quarantine(
+            accepted_lines(judged), rejected_lines(judged), table, data_lines(lines).count()
+        )
 
 
 def line_ledger(published: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ SELECT integers[1] AS city_id,
        try_cast(integers[7] AS INTEGER) AS obs_day,
        try_cast(integers[8] AS INTEGER) AS obs_year,
        CASE
-           WHEN regexp_full_match(fields[9], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN')
-           THEN try_cast(fields[9] AS DOUBLE)
+           WHEN regexp_full_match(
+               fields[9], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN'
+           ) THEN try_cast(fields[9] AS DOUBLE)
        END AS avgtemperature
 FROM ({{export_fields}})

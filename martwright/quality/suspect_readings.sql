@@ -1,10 +1,9 @@
 -- Values in a run of five equal days, and values over 30 degrees beyond both adjacent days.
 WITH daily AS ({{daily_values}}),
 runs AS (
-    SELECT *,
-           obs_date - row_number() OVER (PARTITION BY city_id, avgtemperature ORDER BY obs_date)::INT
-               AS run
+    SELECT *, obs_date - (row_number() OVER equal_days)::INTEGER AS run
     FROM daily
+    WINDOW equal_days AS (PARTITION BY city_id, avgtemperature ORDER BY obs_date)
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY city_id, avgtemperature, run) AS run_length FROM runs
 ), compared AS (

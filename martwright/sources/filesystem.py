@@ -8,6 +8,8 @@ from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_OBJECT_STORE_SCHEMES = {"s3", "s3a", "gs", "wasb", "wasbs"}
+
 
 class FileSystem:
     """The file system that holds ``location``. Only names and short notes pass through it."""
@@ -21,6 +23,10 @@ class FileSystem:
     def _hadoop(self, class_name: str) -> JavaClass:
         return getattr(self._jvm, f"org.apache.hadoop.fs.{class_name}")
 
+    def is_object_store(self) -> bool:
+        """Whether a folder can only be moved file by file."""
+        return self._fs.getUri().getScheme() in _OBJECT_STORE_SCHEMES
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme, for comparing it with another."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -31,6 +37,8 @@ class FileSystem:
 
     def modified_at(self, path: str) -> float | None:
         """Seconds since 1970 at which a file was last written; None if it is absent."""
+        if not self.exists(path):
+            return None
         try:
             return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
         except Py4JJavaError as error:

@@ -24,6 +24,8 @@ STAND_INS = 3
 # and the last one has cells of half a metre.
 _TOP_SIDE_KM = 8192.0
 _LAST_LEVEL = 12
+# Up to this level, a grid has at most 8 * 64 * 64 cells, whatever the data.
+_LAST_SMALL_LEVEL = 2
 # Grids are refined until no cell holds more candidates than this.
 _CELL_CAPACITY = 64
 # Distances are ranked in whole metres, so a candidate that is a metre farther may still tie.
@@ -53,11 +55,16 @@ def nearest_cities(seekers: DataFrame, candidates: DataFrame, k: int = STAND_INS
     depth = _finest_level_needed(points)
 
     top_cells = F.array(*(_cell_of(map(F.lit, corner)) for corner in product((-1, 0), repeat=3)))
-    frontier = locate(seekers).select(
-        "city_id", here.alias("here"), F.explode(top_cells).alias("cell")
+    frontier = (
+        locate(seekers)
+        .repartition("city_id")
+        .select("city_id", here.alias("here"), F.explode(top_cells).alias("cell"))
     )
     for level in range(1, depth + 1):
-        frontier = _descend(frontier, _boxes(points, level), wanted)
+        boxes = _boxes(points, level)
+        if level <= _LAST_SMALL_LEVEL:
+            boxes = F.broadcast(boxes)
+        frontier = _descend(frontier, boxes, wanted)
     found = (
         frontier.join(points.withColumn("cell", _cell(F.lit(depth))), "cell")
         .where(F.col("city_id") != F.col("neighbour_id"))

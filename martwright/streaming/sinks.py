@@ -9,6 +9,9 @@ from martwright.session import session_settings
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.merge import merge_rows
+from martwright.warehouse.partitions import partition_values, read_partitions, replace_partitions
+from martwright.warehouse.swap import FolderSwap
+from martwright.workspace import temporary_table
 
 # Defaults for sessions that have not chosen otherwise. With a change log, a batch uploads only
 # the state that it changed.
@@ -41,20 +44,43 @@ def merge_into_table(
     )
 
 
-def for_each_batch(
-    stream: DataFrame, table: Table, write: Callable[[DataFrame, str], object], every: str | None
+def fold_into_table(
+    stream: DataFrame,
+    table: Table,
+    partition_by: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    every: str | None,
+    reach: Callable[[DataFrame], list[str]] | None = None,
 ) -> StreamingQuery:
-    """Call ``write`` with each batch's updated rows and a label that only its reruns share."""
-    spark = stream.sparkSession
+    """Add each batch to running totals, exactly once.
+
+    ``summarize`` turns a batch into rows of the table, and ``combine`` unites those with the stored
+    rows of the partitions that they ``reach``: by default the ones that they belong to. Adding a
+    batch twice would be wrong, so its number is recorded together with the change.
+    """
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        # Even a batch that is skipped must be computed, or the stream's state would not advance.
+        with temporary_table(summarize(batch)) as new:
+            if not FolderSwap(spark, table).was_installed(label):
+                touched = reach(new) if reach else partition_values(new, partition_by)
+                rows = combine(read_partitions(table, touched, like=new).unionByName(new))
+                replace_partitions(rows, table, partition_by, touched, label)
 
-    def write_labelled(batch: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}-{batch_id}")
+    return for_each_batch(stream, table, fold, every)
 
+
+def for_each_batch(
+    stream: DataFrame, table: Table, write: Callable[[DataFrame, int], object], every: str | None
+) -> StreamingQuery:
+    """Start a stream that calls ``write`` with each batch's new or updated rows and its number."""
+    spark = stream.sparkSession
     settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
-    writer = _writer(stream, table, every).outputMode("update").foreachBatch(write_labelled)
     with session_settings(spark, settings):
-        return writer.start()
+        return _writer(stream, table, every).outputMode("update").foreachBatch(write).start()
 
 
 def read_when_done(spark: SparkSession, table: Table, *queries: StreamingQuery) -> DataFrame:

@@ -5,17 +5,17 @@ Instead, each batch's new messages are merged with the stored spells that they c
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import microseconds, month_start
-from martwright.streaming.sinks import for_each_batch
+from martwright.streaming.dedup import first_sightings
+from martwright.streaming.sinks import fold_into_table
 from martwright.warehouse.datamart import Table
-from martwright.warehouse.partitions import read_partitions, replace_partitions, stored_partitions
-from martwright.warehouse.swap import FolderSwap
-from martwright.workspace import temporary_table
+from martwright.warehouse.partitions import stored_partitions
 
 LONGEST_PAUSE = timedelta(hours=48)
 # The table has a folder per month in which spells end, so those that ended long ago are left alone.
@@ -30,7 +30,7 @@ def message_bursts(messages: DataFrame, pause: timedelta = LONGEST_PAUSE) -> Dat
     """
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     elapsed = microseconds(F.col("sent_at") - epoch)
-    slot = elapsed - F.pmod(elapsed, F.lit(pause // timedelta(microseconds=1)))
+    slot = elapsed - F.pmod(elapsed, microseconds(F.lit(pause)))
     return _summarize(
         messages.select(
             "city_id",
@@ -55,22 +55,22 @@ def keep_spells(
 ) -> StreamingQuery:
     """Keep a table with the first and last time and the ``message_count`` of every spell."""
 
-    def update(messages: DataFrame, label: str) -> None:
-        spark = messages.sparkSession
-        with temporary_table(message_bursts(messages, pause)) as bursts:
-            stored = stored_partitions(spark, table)
-            # Counts are added up, so a batch that is run again must not be merged again.
-            if FolderSwap(spark, table).was_installed(label):
-                return
-            earliest = month_start((F.min("first_sent_at") - F.lit(pause)).cast("date"))
-            (first_month,) = bursts.agg(earliest.cast("string")).first()
-            months = [month for month in stored if first_month and month >= first_month]
-            in_reach = read_partitions(table, months, like=bursts)
-            merged = join_spells(in_reach.unionByName(bursts), pause)
-            replace_partitions(merged, table, END_MONTH, months, label)
-
-    messages = feed.select("message_id", "city_id", "sent_at").dropna(subset="city_id")
-    return for_each_batch(messages.dropDuplicates(["message_id"]), table, update, every)
+    def months_in_reach(bursts: DataFrame) -> list[str]:
+        earliest = month_start((F.min("first_sent_at") - F.lit(pause)).cast("date"))
+        (first,) = bursts.agg(earliest.cast("string")).first()
+        stored = stored_partitions(bursts.sparkSession, table)
+        return [month for month in stored if first and month >= first]
+
+    sent = feed.select("message_id", "city_id", "sent_at").dropna(subset="city_id")
+    return fold_into_table(
+        first_sightings(sent, ["message_id"]),
+        table,
+        END_MONTH,
+        summarize=partial(message_bursts, pause=pause),
+        combine=partial(join_spells, pause=pause),
+        every=every,
+        reach=months_in_reach,
+    )
 
 
 def _summarize(parts: DataFrame) -> DataFrame:

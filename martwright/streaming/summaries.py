@@ -2,7 +2,8 @@
 
 A streaming aggregation cannot count distinct values, and collecting them would put a whole group
 into one state entry. So each kind of thing to count is deduplicated on its own, with one small
-entry per thing, and the streams of first sightings are counted together.
+entry per thing, and the streams of first sightings are counted together. In such a union, only the
+rows that stand for a message have a ``message_id``.
 """
 
 from datetime import timedelta
@@ -14,66 +15,77 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.feed.messages import MONTH, stated_temperature
 from martwright.functions.dates import microseconds, month_start
 from martwright.quality.daily import DAY_KEY
-from martwright.streaming.sinks import merge_into_table
+from martwright.streaming.dedup import first_sightings
+from martwright.streaming.sinks import fold_into_table, merge_into_table
 from martwright.warehouse.datamart import Table
 
 UNKNOWN_REGION = "unknown"
 LATE_AFTER = timedelta(hours=1)
 
 
-def region_days(feed: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per world region and date: messages that state a reading, their cities and their extremes."""
-    stating = feed.where(F.col("obs_date").isNotNull() & stated_temperature().isNotNull())
-    messages = stating.select("message_id", *DAY_KEY, "avgtemperature")
-    city_days = stating.select(DAY_KEY).dropna().dropDuplicates()
-    sightings = messages.dropDuplicates(["message_id"]).unionByName(
-        city_days, allowMissingColumns=True
+def keep_region_days(
+    feed: DataFrame, cities: DataFrame, countries: DataFrame, table: Table, every: str | None = None
+) -> StreamingQuery:
+    """Keep, per world region and date: messages with a reading, their cities and their extremes.
+
+    A batch is reduced to one row per city and date before it is joined to the static registers,
+    so a city that sends most of the messages does not weigh on that join.
+    """
+    has_reading = F.col("obs_date").isNotNull() & stated_temperature().isNotNull()
+    stating = feed.where(has_reading).select("message_id", *DAY_KEY, "avgtemperature")
+    messages = first_sightings(stating, ["message_id"])
+    city_days = first_sightings(stating.select(DAY_KEY).dropna(), DAY_KEY)
+    sightings = messages.unionByName(city_days, allowMissingColumns=True).select(
+        *DAY_KEY,
+        F.col("message_id").isNotNull().cast("int").alias("message_count"),
+        F.col("message_id").isNull().cast("int").alias("city_count"),
+        F.col("avgtemperature").alias("lowest"),
+        F.col("avgtemperature").alias("highest"),
     )
     regions = cities.join(countries, "country").select("city_id", "world_region")
-    region = F.coalesce("world_region", F.lit(UNKNOWN_REGION)).alias("world_region")
-    return (
-        sightings.join(regions, "city_id", "left")
-        .groupBy(region, "obs_date")
-        .agg(
-            F.count("message_id").alias("message_count"),
-            F.count_if(F.col("message_id").isNull()).alias("city_count"),
-            F.min("avgtemperature").alias("lowest"),
-            F.max("avgtemperature").alias("highest"),
-        )
+
+    def by_region(parts: DataFrame) -> DataFrame:
+        return _add_up(parts, "world_region").withColumn(MONTH, month_start("obs_date"))
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        placed = _add_up(batch, "city_id").join(regions, "city_id", "left")
+        return by_region(placed.fillna({"world_region": UNKNOWN_REGION}))
+
+    return fold_into_table(sightings, table, MONTH, summarize, by_region, every)
+
+
+def _add_up(parts: DataFrame, place: str) -> DataFrame:
+    return parts.groupBy(place, "obs_date").agg(
+        F.sum("message_count").alias("message_count"),
+        F.sum("city_count").alias("city_count"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
     )
 
 
-def hourly_delays(feed: DataFrame) -> DataFrame:
-    """Per hour of sending: deliveries, distinct messages, late ones, and the greatest delay."""
+def keep_hourly_delays(feed: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+    """Keep, per hour of sending: deliveries, distinct messages, late ones and the greatest delay.
+
+    The current hour is in the table from its first message on.
+    """
     midnight = F.col("sent_at").cast("date").cast("timestamp_ntz")
     deliveries = feed.select(
         "message_id",
         (midnight + F.make_dt_interval(F.lit(0), F.hour("sent_at"))).alias("hour_start"),
-        (F.col("received_at") - F.col("sent_at")).alias("delay"),
+        microseconds(F.col("received_at") - F.col("sent_at")).alias("delay_us"),
     )
-    messages = deliveries.dropDuplicates(["message_id"])
     is_message = F.col("message_id").isNotNull()
-    return (
-        messages.unionByName(deliveries.drop("message_id"), allowMissingColumns=True)
+    is_late = F.col("delay_us") > microseconds(F.lit(LATE_AFTER))
+    hours = (
+        first_sightings(deliveries, ["message_id"])
+        .unionByName(deliveries.drop("message_id"), allowMissingColumns=True)
         .groupBy("hour_start")
         .agg(
             F.count_if(~is_message).alias("delivery_count"),
             F.count_if(is_message).alias("message_count"),
-            F.count_if(is_message & (F.col("delay") > F.lit(LATE_AFTER))).alias("late_messages"),
-            microseconds(F.max("delay")).alias("max_delay_us"),
+            F.count_if(is_message & is_late).alias("late_messages"),
+            F.max("delay_us").alias("max_delay_us"),
         )
+        .withColumn(MONTH, month_start(F.col("hour_start").cast("date")))
     )
-
-
-def keep_region_days(
-    feed: DataFrame, cities: DataFrame, countries: DataFrame, table: Table, every: str | None = None
-) -> StreamingQuery:
-    """Keep :func:`region_days` in a table. The two registers are static."""
-    summary = region_days(feed, cities, countries).withColumn(MONTH, month_start("obs_date"))
-    return merge_into_table(summary, table, ["world_region", "obs_date"], MONTH, every)
-
-
-def keep_hourly_delays(feed: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
-    """Keep :func:`hourly_delays` in a table; the current hour is in it from its first message."""
-    summary = hourly_delays(feed).withColumn(MONTH, month_start(F.col("hour_start").cast("date")))
-    return merge_into_table(summary, table, ["hour_start"], MONTH, every)
+    return merge_into_table(hours, table, ["hour_start"], MONTH, every)

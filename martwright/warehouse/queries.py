@@ -11,7 +11,7 @@ from martwright.sources.local_rows import local_rows
 from martwright.warehouse import catalog
 from martwright.warehouse.health import datamart_health
 from martwright.warehouse.scratch import scratch_datamart, scratch_table
-from martwright.warehouse.write import create_table, replace_table
+from martwright.warehouse.write import create_table, replace_table, restore_previous
 
 # Rows are reduced to one per city, and then to one per country, before they are joined.
 COUNTRY_TOTALS_SELECT = """
@@ -82,6 +82,15 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_rows(spark, stages, "stage string, listed boolean, rows_in_folder bigint")
 
 
+def restore_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the export, refresh it with the wrong rows and columns, and take that back."""
+    export, table = load(spark, data_dir, "city_temps"), scratch_table(spark, "readings")
+    replace_table(export, table)
+    replace_table(export.where(F.col("avgtemperature") == MISSING).select("city_id"), table)
+    restore_previous(spark, table)
+    return catalog.read_table(spark, table)
+
+
 def list_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create two databases twice over, and list them with their numbers of tables."""
     raw = scratch_datamart(spark, "listing_raw")

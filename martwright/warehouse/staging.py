@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from martwright.functions.names import named
 from martwright.sources.filesystem import FileSystem
@@ -28,12 +27,11 @@ class StagedRows:
     spark: SparkSession
     table: Table
     folder: str
-    schema: StructType
     entry: catalog.Entry
 
     def read(self) -> DataFrame:
         """Scan the written files, to check them before they are installed."""
-        return self.spark.read.schema(self.schema).parquet(self.folder)
+        return self.spark.read.schema(self.entry.columns).parquet(self.folder)
 
     def install(self, folders: Collection[str] = (WHOLE_TABLE,), label: str | None = None) -> None:
         """Make the files the contents of the whole table, or of some of its sub-folders."""
@@ -48,12 +46,20 @@ def stage(df: DataFrame, table: Table, partition_by: str | None = None) -> Itera
     spark = df.sparkSession
     FolderSwap(spark, table).recover()
     catalog.check_replaceable(spark, table)
-    if partition_by:
-        order = [name for name in df.columns if name != partition_by] + [partition_by]
-        # Rebalancing gives a small partition one file and splits a large one among tasks.
-        df = df.select(*map(named, order)).hint("rebalance", named(partition_by))
-    entry = catalog.entry_for(df, table, partition_by)
     with FileSystem(spark, table.root).temporary_folder(table.staging_folder) as parent:
         folder = f"{parent}/rows"
-        df.write.parquet(folder, partitionBy=partition_by)
-        yield StagedRows(spark, table, folder, df.schema, entry)
+        yield StagedRows(spark, table, folder, write_files(df, table, folder, partition_by))
+
+
+def write_files(
+    df: DataFrame, table: Table, folder: str, partition_by: str | None
+) -> catalog.Entry:
+    """Write rows to a new folder, and return the entry that the table needs to hold them."""
+    if partition_by:
+        # The catalog lists a partition column last, and the folders must spell it as it does.
+        column = named(partition_by).alias(partition_by)
+        df = df.select(*map(named, df.drop(partition_by).columns), column)
+        # Rebalancing gives a small partition one file and splits a large one among tasks.
+        df = df.hint("rebalance", named(partition_by))
+    df.write.parquet(folder, partitionBy=partition_by)
+    return catalog.entry_for(df, table, partition_by)

@@ -63,6 +63,8 @@ class FolderSwap:
         self, staged: str, entry: catalog.Entry, folders: Sequence[str], label: str | None = None
     ) -> None:
         """Replace sub-folders by their namesakes in ``staged``; one without a namesake goes."""
+        if self._files.is_object_store():
+            log.warning("Moving %s copies its files; consider publishing versions", self._table)
         change = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{label or uuid.uuid4().hex}"
 
         def describe_change() -> _Note:
@@ -87,6 +89,7 @@ class FolderSwap:
 
     def was_installed(self, label: str) -> bool:
         """Whether a change with this label has been completed and not taken back."""
+        self.recover()
         return bool(self._files.names_in(self._table.history_folder, f"*-{label}.json"))
 
     def recover(self) -> None:

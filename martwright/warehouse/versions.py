@@ -18,11 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.functions.names import quote_name
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Datamart, Table
+from martwright.warehouse.staging import write_files
 
 log = logging.getLogger(__name__)
 
 
-def publish_version(df: DataFrame, table: Table, scheduled_at: datetime | None = None) -> Table:
+def publish_version(
+    df: DataFrame,
+    table: Table,
+    scheduled_at: datetime | None = None,
+    partition_by: str | None = None,
+) -> Table:
     """Add ``df`` as a version of the table, and return the external table that holds it.
 
     The version with the latest ``scheduled_at``, by default the time of this call, is the one
@@ -34,10 +40,10 @@ def publish_version(df: DataFrame, table: Table, scheduled_at: datetime | None =
         raise catalog.ForeignTableError(f"{table} exists and is not a versioned table")
     name = f"{table.name.lower()}_{moment:%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
     version = _store_of(table).table(name)
-    df.write.parquet(version.location)
+    entry = write_files(df, version, version.location, partition_by)
     catalog.ensure_database(spark, table.database)
     catalog.ensure_database(spark, version.database)
-    catalog.register(spark, version, catalog.entry_for(df, version))
+    catalog.register(spark, version, entry)
     _show_newest(spark, table)
     return version
 

@@ -17,9 +17,11 @@ WIDE_ID = 2**62
 SKIPPED_TIME = datetime(2024, 3, 10, 2, 30, 0, 123456)
 HEADER = "CityId,Region,Country,State,City,Month,Day,Year,AvgTemperature"
 AWKWARD_TEXT = [
-    "", " ", " padded ", "a,b", '"', 'say "hi", then', "back\\slash\\", '\\"', "two\nlines",
-    "cr\r\nlf\r", "\n\n", "#hash", "\ttab", "nul\x00", "Zhe\u0301", "東京", "null", "x" * 40_000, None,
+    *["", " ", " padded ", "a,b", '"', 'say "hi", then', "back\\slash\\", '\\"'],
+    *["two\nlines", "cr\r\nlf\r", "\n\n", "#hash", "\ttab", "nul\x00"],
+    *["Zhe\u0301", "東京", "null", "x" * 40_000, None],
 ]
+_JSON_TEXT = ['{"k":\n-7}', '{"k": 1, "k": "2"}', '{"k": 1.0}']
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -87,7 +89,7 @@ def write_awkward_data(folder: Path) -> None:
         ],
         events=[
             (n // 2, SKIPPED_TIME if n % 3 else None, None, "", NAN, text)
-            for n, text in enumerate([*AWKWARD_TEXT, '{"k":\n-7}', '{"k": 1, "k": "2"}', '{"k": 1.0}'])
+            for n, text in enumerate(AWKWARD_TEXT + _JSON_TEXT)
         ],
         documents=[(n, text, "", text, -1) for n, text in enumerate(AWKWARD_TEXT)],
     )
@@ -171,7 +173,7 @@ def feed_messages(chance: random.Random) -> list[tuple]:
     tick, hour = timedelta(microseconds=1), timedelta(hours=1)
     messages = []
     for message_id in range(260):
-        sent_at = SKIPPED_TIME + chance.randrange(-20, 20) * 48 * hour + chance.choice([0, 1]) * tick
+        sent_at = SKIPPED_TIME + chance.randrange(-20, 20) * 48 * hour + chance.randrange(2) * tick
         messages.append(
             (
                 message_id,
@@ -191,12 +193,13 @@ def feed_messages(chance: random.Random) -> list[tuple]:
 
 def export_lines() -> list[tuple]:
     """Raw lines, most of them corrupted on purpose."""
-    values = [
-        "1.5", "-99", "-99.0", "-9.9e1", "", '""', "NaN", "nan", "5.25E1", "+7", "007", ".5", "5.",
-        "1e", " 1", "1 ", "1d", '"41,5"', "Infinity", "1e999", "0x10", "٣", "1\n", '"2"', '"2', '2"',
-    ]
-    ids = ["", "+1", "-0", "1.0", " 1", str(2**63 - 1), str(2**63), "0" * 30 + "4", "CityId", '"CityId"']
-    dates = ["2,29,2024", "2,29,2100", "13,1,2024", "+01,002,02024", "1,1,1899", f"1,{2**32 + 1},2024", ",,"]
+    values = ["1.5", "-99", "-99.0", "-9.9e1", "", '""', "NaN", "nan", "5.25E1", "+7", "007"]
+    values += [".5", "5.", "1e", " 1", "1 ", "1d", '"41,5"', "Infinity", "1e999", "0x10", "٣"]
+    values += ["1\n", '"2"', '"2', '2"']
+    ids = ["", "+1", "-0", "1.0", " 1", str(2**63 - 1), str(2**63), "0" * 30 + "4"]
+    ids += ["CityId", '"CityId"']
+    dates = ["2,29,2024", "2,29,2100", "13,1,2024", "+01,002,02024", "1,1,1899"]
+    dates += [f"1,{2**32 + 1},2024", ",,"]
     names = ['"a ""b"", c"', '"a"b', 'a"b', '""""', '"' + 'x"",' * 30_000 + '"', " padded ", "\\"]
     texts = [
         *(f"1,R,C,,Town,1,2,2024,{value}" for value in values),
@@ -230,10 +233,9 @@ _COLUMNS = [
 
 
 def _uploads(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
-    headers = [
-        "", " ", "a,a,,B c", "A,b,a0,a", "a,b", "a,b,c", "A,B,C", "b,a", '"a",É,é,"x,""y""",\uffff,😀',
-        "City,Date,AvgTemperature", "humidity,AVGTEMPERATURE,city,date,City", "city, date,avgtemperature",
-    ]
+    headers = ["", " ", "a,a,,B c", "A,b,a0,a", "a,b", "a,b,c", "A,B,C", "b,a"]
+    headers += ['"a",É,é,"x,""y""",\uffff,😀', "City,Date,AvgTemperature"]
+    headers += ["humidity,AVGTEMPERATURE,city,date,City", "city, date,avgtemperature"]
     contents = []
     for _ in range(90):
         if contents and chance.random() < 0.35:
@@ -243,7 +245,8 @@ def _uploads(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
         else:
             header = chance.choice(headers)
             columns = chance.choices(_COLUMNS, k=header.count(",") + chance.choice([0, 1, 1, 1, 2]))
-            records = [",".join(map(chance.choice, columns)) for _ in range(chance.choice([0, 3, 12]))]
+            size = chance.choice([0, 3, 12])
+            records = [",".join(map(chance.choice, columns)) for _ in range(size)]
             texts = [header, *records, *chance.choice([[], [""], ["  ", "1"]])]
         contents.append(texts)
     files, lines = [], []

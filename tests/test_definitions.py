@@ -25,6 +25,7 @@ DEFINITIONS = {
     warehouse.select_transform: "country_totals",
     warehouse.create_database: "table_health",
     warehouse.drop_table: "stages_of_a_drop",
+    warehouse.restore_table: "all_readings",
     warehouse.list_databases: "database_listing",
     warehouse.list_tables: "table_listing",
     uploads.csv_scan_infer: "inferred_types",

@@ -108,7 +108,8 @@ def test_estimates_exist_wherever_a_neighbour_reports_within_a_citys_span(spark,
     daily = frame("daily_values", awkward_dir)
     spans = daily.groupby("city_id")["obs_date"].agg(first="min", last="max").reset_index()
     heard = frame("neighbour_values", awkward_dir)[DAY_KEY].drop_duplicates().merge(spans)
-    expected = heard.query("first <= obs_date <= last").merge(daily, how="left").sort_values(DAY_KEY)
+    in_span = heard.query("first <= obs_date <= last")
+    expected = in_span.merge(daily, how="left").sort_values(DAY_KEY)
     found = result(queries.estimate_from_neighbours(spark, awkward_dir)).sort_values(DAY_KEY)
     assert found[DAY_KEY].to_numpy().tolist() == expected[DAY_KEY].to_numpy().tolist()
     np.testing.assert_array_equal(found["actual"], expected["avgtemperature"])
@@ -157,7 +158,7 @@ def test_planted_jumps_are_taken_out_of_the_cities_that_made_them(spark):
     hoods = Neighbourhoods.within(register_of(spark, places))
     found = result(homogenize(daily_from(spark, dict(enumerate(series))), hoods))
     assert len(found) == np.isfinite(series).sum()
-    np.testing.assert_allclose(found["adjusted_temp"], found["avgtemperature"] + found["adjustment"])
+    np.testing.assert_allclose(found["adjusted_temp"], found.eval("avgtemperature + adjustment"))
     made = found.pivot(index="city_id", columns="obs_date", values="adjustment").to_numpy()
     assert (np.abs(made - wanted) > 0.5).sum() < 10
     assert set(found.query("adjustment != 0")["city_id"]) == set(planted)

@@ -67,7 +67,7 @@ def test_running_totals_equal_those_of_a_plain_window(lopsided):
     value = F.when(F.col("value") > -200, F.col("value"))
     cases = [(total, side) for total in ("sum", "min", "max") for side in frames]
     running = {f"{total}_{side}": Running(total, value, side) for total, side in cases}
-    plain = {f"{total}_{side}": getattr(F, total)(value).over(frames[side]) for total, side in cases}
+    plain = {name: getattr(F, m.total)(value).over(frames[m.rows]) for name, m in running.items()}
     expected = lopsided.withColumns(plain).fillna(0, [f"sum_{side}" for side in frames])
     assert_same_table(with_running(lopsided, ["key"], ["id"], **running), expected)
 

@@ -30,7 +30,7 @@ def job(tmp_path):
     source = tmp_path / "in"
     source.mkdir()
     (source / "a.csv").write_text(HEADER + "1,2020,2,29,50.0\n1,2020,2,3,-99\n1,2020,2,30,7\n")
-    (source / "b.csv").write_text(HEADER + "1,2020,2,1,-0.25\n1,2020,2,1,-0.25\n2,2020,3,1,NaN\n,,,,\n")
+    (source / "b.csv").write_text(HEADER + "1,2020,2,1,-0.25\n" * 2 + "2,2020,3,1,NaN\n,,,,\n")
     return PublishRequest(str(source), str(tmp_path), "/m//", unique_name("db"), "t", SELECT_ALL)
 
 
@@ -94,9 +94,10 @@ def test_unsafe_names_are_refused(job, parameter, name):
 
 
 @pytest.mark.parametrize(
-    "src", ["{}/m/t", "file:{}//m/t/", "{}/m/t/x.csv", "{}/in/../m/t", "{}/m/*/*.csv", "{}/{{in,m/t}}"]
+    "src",
+    ["{}/m/t", "file:{}//m/t/", "{}/m/t/x.csv", "{}/in/../m/t", "{}/m/*/*.csv", "{}/{{in,m/t}}"],
 )
-def test_a_source_inside_the_target_is_refused_before_anything_is_written(spark, job, tmp_path, src):
+def test_a_source_inside_the_target_is_refused_before_any_write(spark, job, tmp_path, src):
     with pytest.raises(ValueError, match="inside the target"):
         publish_csv(spark, replace(job, src=src.format(tmp_path)))
     assert not (tmp_path / "m").exists() and not spark.catalog.databaseExists(job.database)
@@ -128,6 +129,14 @@ def test_slashes_around_bucket_and_folder_do_not_matter(bucket, folder, root):
     assert storage_root(bucket, folder) == root
 
 
+@pytest.mark.parametrize("versioned", [False, True])
+def test_a_partitioned_table_has_a_folder_per_value_and_keeps_null(spark, job, versioned):
+    report = publish_csv(spark, replace(job, partition_by="Obs_Month", versioned=versioned))
+    assert len({path.split("/")[0] for path in data_files(report.table.location)}) == 3
+    months = spark.table(str(job.target)).groupBy("obs_month").count()
+    assert rows(months) == [(None, 1), (2, 5), (3, 1)]
+
+
 def test_a_datamart_holds_one_table_per_request(spark, job):
     queries = {
         "valid": selects.NOT_MISSING,

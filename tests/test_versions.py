@@ -75,7 +75,8 @@ def test_the_newest_version_can_be_taken_back(spark, table):
     publish_version(spark.range(1), table)
     mistake = publish_version(spark.range(2), table)
     restore_previous(spark, table)
-    assert (read_table(spark, table).count(), spark.read.parquet(mistake.location).count()) == (1, 2)
+    assert read_table(spark, table).count() == 1
+    assert spark.read.parquet(mistake.location).count() == 2
     with pytest.raises(LookupError):
         restore_previous(spark, table)
 

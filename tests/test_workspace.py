@@ -32,4 +32,5 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 def test_a_single_machine_gets_one_temporary_folder():
     session = session_without_shared_folder("local[2]")
-    assert Path(shared_folder(session)).is_dir() and shared_folder(session) == shared_folder(session)
+    folder = shared_folder(session)
+    assert Path(folder).is_dir() and shared_folder(session) == folder
