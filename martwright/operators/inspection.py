@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.names import named
@@ -23,7 +23,7 @@ def count_rows(df: DataFrame) -> DataFrame:
 
 def drop_sentinel(df: DataFrame, column: str, sentinel: float = MISSING) -> DataFrame:
     """Drop the rows whose measure is null or the missing-value marker. NaN stays."""
-    return df.where(named(column) != sentinel)
+    return df.where(_measure(df, column) != sentinel)
 
 
 def lowest(
@@ -35,8 +35,15 @@ def lowest(
 ) -> DataFrame:
     """The ``k`` rows with the lowest measure that is not missing, numbered in ``row_no``.
 
-    Each task keeps its own ``k`` lowest rows, so the table is never sorted.
+    Each task keeps its own ``k`` lowest rows, so the table is never sorted, and the window that
+    numbers them sees ``k`` rows only.
     """
-    order = [named(name) for name in (column, *tiebreak)]
+    order = [_measure(df, column), *map(named, tiebreak)]
     page = drop_sentinel(df, column, sentinel).orderBy(*order).limit(k)
     return page.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+
+
+def _measure(df: DataFrame, column: str) -> Column:
+    """One stray word makes inference take a column of numbers for text; words count as null."""
+    ((_, data_type),) = df.select(named(column)).dtypes
+    return named(column).try_cast("double") if data_type == "string" else named(column)

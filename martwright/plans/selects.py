@@ -28,7 +28,7 @@ _DATED_READINGS = f"""
 """
 
 # All columns of the rows whose temperature is neither null nor the marker.
-NOT_MISSING = f"SELECT * FROM _src_ WHERE avgtemperature != {MISSING}"
+NOT_MISSING = f"SELECT * FROM _src_ WHERE try_cast(avgtemperature AS double) != {MISSING}"
 
 # The source's columns without any row.
 NO_ROWS = "SELECT * FROM _src_ WHERE false"

@@ -6,6 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and put the earlier ones back after it."""

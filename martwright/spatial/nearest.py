@@ -1,33 +1,33 @@
-"""Exact nearest neighbours at any distance, by branch and bound over ever finer grids.
+"""Exact nearest neighbours at any distance, on grids of every size at once.
 
-The candidates are summarized per grid cell by their number and their bounding box. A seeker keeps
-only the cells that can still hold one of its nearest, and exchanges them for their sub-cells on
-the next grid, until cells are small enough to compare their cities one by one. Each step is an
-equi-join with a few rows per seeker, in the densest cluster as well as on a remote island.
+Candidates are summarized per grid cell by their number and bounding box. A cell around a seeker
+that holds enough of them gives its ``reach``: a distance within which the search must succeed. The
+seeker then looks at the few cells of about that size within reach, so it meets a few dozen
+candidates, in the densest cluster as well as on a remote island. Where such a cell is crowded, it
+is first exchanged for those of its sub-cells that can still hold one of the nearest.
 """
 
-from collections.abc import Iterable
-from itertools import product
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.readings import is_measured
-from martwright.functions.sphere import AXES, distance_km, length, position
+from martwright.functions.sphere import AXES, EARTH_RADIUS_KM, distance_km, length, position
+from martwright.operators.joins import never_broadcast
 from martwright.operators.top import first_per_group
 from martwright.spatial.neighbourhoods import locate
 from martwright.workspace import checkpoint
 
 STAND_INS = 3
 
-# Level 0 has the eight cells around the Earth's centre. Each level divides a cell's side by four,
-# and the last one has cells of half a metre.
+# Level 0 has the eight cells around the Earth's centre. Each level halves a cell's side, down to
+# half a metre.
 _TOP_SIDE_KM = 8192.0
-_LAST_LEVEL = 12
-# Up to this level, a grid has at most 8 * 64 * 64 cells, whatever the data.
-_LAST_SMALL_LEVEL = 2
-# Grids are refined until no cell holds more candidates than this.
-_CELL_CAPACITY = 64
+_LAST_LEVEL = 24
+# A cell with more candidates is crowded, and is replaced by its sub-cells this many levels down.
+_CELL_CAPACITY = 256
+_DESCENT = 3
 # Distances are ranked in whole metres, so a candidate that is a metre farther may still tie.
 _TIE_KM = 0.002
 
@@ -44,87 +44,107 @@ def nearest_cities(seekers: DataFrame, candidates: DataFrame, k: int = STAND_INS
     Returns ``city_id``, ``row_no``, ``neighbour_id`` and ``distance_km``. The order is by distance
     in whole metres, then by id.
     """
-    here = position(F.col("latitude"), F.col("longitude"))
+    place = position(F.col("latitude"), F.col("longitude"))
     # One more than k, since a seeker may find itself. Of the candidates on one spot, the others
     # can never rank before those with the lowest ids.
     wanted = k + 1
     eligible = first_per_group(locate(candidates), ["latitude", "longitude"], ["city_id"], wanted)
-    points = checkpoint(
-        eligible.select(F.col("city_id").alias("neighbour_id"), here.alias("there"))
-    )
-    depth = _finest_level_needed(points)
-
-    top_cells = F.array(*(_cell_of(map(F.lit, corner)) for corner in product((-1, 0), repeat=3)))
-    frontier = (
-        locate(seekers)
-        .repartition("city_id")
-        .select("city_id", here.alias("here"), F.explode(top_cells).alias("cell"))
-    )
-    for level in range(1, depth + 1):
-        boxes = _boxes(points, level)
-        if level <= _LAST_SMALL_LEVEL:
-            boxes = F.broadcast(boxes)
-        frontier = _descend(frontier, boxes, wanted)
+    points = eligible.select(F.col("city_id").alias("neighbour_id"), place.alias("there"))
+    filed = _on_every_level(checkpoint(points), "there")
+    boxes = checkpoint(_bounding_boxes(filed))
+    searching = _with_reach(locate(seekers).select("city_id", place.alias("here")), boxes, wanted)
+    here, there = F.col("here"), F.col("there")
     found = (
-        frontier.join(points.withColumn("cell", _cell(F.lit(depth))), "cell")
+        never_broadcast(_cells_to_search(searching, boxes, wanted))
+        .join(filed, "cell")
+        .where(length(here[axis] - there[axis] for axis in AXES) <= F.col("reach"))
         .where(F.col("city_id") != F.col("neighbour_id"))
-        .withColumn("distance_km", distance_km(F.col("here"), F.col("there")))
+        .withColumn("distance_km", distance_km(here, there))
     )
     metres = F.floor(F.col("distance_km") * 1000 + 0.5)
     nearest = first_per_group(found, ["city_id"], [metres, "neighbour_id"], k)
     return nearest.select("city_id", "row_no", "neighbour_id", "distance_km")
 
 
-def _cell_of(places: Iterable[Column]) -> Column:
-    return F.struct(*(place.cast("int").alias(axis) for place, axis in zip(places, AXES)))
+def _side_km(level: Column) -> Column:
+    return _TOP_SIDE_KM / F.pow(F.lit(2), level)
 
 
-def _cell(level: Column) -> Column:
-    """The cell of a candidate on the grid of some level."""
-    side = _TOP_SIDE_KM / F.pow(F.lit(4), level)
-    return _cell_of(F.floor(F.col("there")[axis] / side) for axis in AXES)
+def _grid_index(coordinate: Column) -> Column:
+    return F.floor(coordinate / _side_km(F.col("level"))).cast("int")
 
 
-def _finest_level_needed(points: DataFrame) -> int:
-    levels = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LAST_LEVEL - 1))))
-    sizes = levels.groupBy("level", _cell(F.col("level"))).count()
-    (last_crowded,) = sizes.where(F.col("count") > _CELL_CAPACITY).agg(F.max("level")).first()
-    return (last_crowded or 0) + 1
+def _on_every_level(df: DataFrame, point: str) -> DataFrame:
+    """One row per level, with the ``cell`` that holds the point."""
+    levels = df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LAST_LEVEL))))
+    indices = (_grid_index(F.col(point)[axis]).alias(axis) for axis in AXES)
+    return levels.select(*df.columns, F.struct("level", *indices).alias("cell"))
 
 
-def _boxes(points: DataFrame, level: int) -> DataFrame:
-    """Each occupied ``sub_cell`` of a level, under the ``cell`` that contains it one level up."""
+def _bounding_boxes(filed: DataFrame) -> DataFrame:
     there = F.col("there")
-    return points.groupBy(
-        _cell(F.lit(level - 1)).alias("cell"), _cell(F.lit(level)).alias("sub_cell")
-    ).agg(
+    return filed.groupBy("cell").agg(
         F.count("*").alias("size"),
         F.struct(*(F.min(there[axis]).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(there[axis]).alias(axis) for axis in AXES)).alias("high"),
     )
 
 
-def _descend(frontier: DataFrame, boxes: DataFrame, wanted: int) -> DataFrame:
-    """Replace each seeker's cells by those sub-cells that can hold one of its nearest.
-
-    Taking boxes in order of their farthest corner until they hold enough candidates gives a
-    distance within which the search is sure to succeed. Boxes wholly beyond it are dropped.
-    """
+def _box_distances() -> tuple[Column, Column]:
+    """How far a box's nearest point is from the seeker, and the reach that takes in all of it."""
     below = [F.col("low")[axis] - F.col("here")[axis] for axis in AXES]
     above = [F.col("here")[axis] - F.col("high")[axis] for axis in AXES]
-    measured = frontier.join(boxes, "cell").select(
-        "city_id",
-        "here",
-        F.col("sub_cell").alias("cell"),
-        "size",
-        length(F.greatest(b, a, F.lit(0.0)) for b, a in zip(below, above)).alias("nearest"),
-        length(F.least(b, a) for b, a in zip(below, above)).alias("farthest"),
+    nearest = length(F.greatest(b, a, F.lit(0.0)) for b, a in zip(below, above))
+    return nearest, length(F.least(b, a) for b, a in zip(below, above)) + _TIE_KM
+
+
+def _with_reach(seekers: DataFrame, boxes: DataFrame, wanted: int) -> DataFrame:
+    _, whole_box = _box_distances()
+    whole_globe = F.lit(2 * EARTH_RADIUS_KM + _TIE_KM)
+    return (
+        _on_every_level(seekers, "here")
+        .join(boxes.where(F.col("size") >= wanted), "cell", "left")
+        .groupBy("city_id", "here")
+        .agg(F.least(F.min(whole_box), whole_globe).alias("reach"))
+    )
+
+
+def _cells_in_reach(seekers: DataFrame) -> DataFrame:
+    """The cells around each seeker, on the finest grid whose cells are as wide as its reach."""
+    here, reach = F.col("here"), F.col("reach")
+    level = F.greatest(F.floor(F.log2(_TOP_SIDE_KM / reach)).cast("int"), F.lit(0))
+    cells = seekers.withColumn("level", level)
+    for axis in AXES:
+        span = F.sequence(_grid_index(here[axis] - reach), _grid_index(here[axis] + reach))
+        cells = cells.withColumn(axis, F.explode(span))
+    return cells.select(*seekers.columns, F.struct("level", *AXES).alias("cell"))
+
+
+def _cells_to_search(seekers: DataFrame, boxes: DataFrame, wanted: int) -> DataFrame:
+    """For each seeker, cells that are not crowded and together hold its nearest candidates."""
+    cell, (nearest, _) = F.col("cell"), _box_distances()
+    is_crowded = (F.col("size") > _CELL_CAPACITY) & (cell["level"] + _DESCENT <= _LAST_LEVEL)
+    enclosing = F.struct(
+        (cell["level"] - _DESCENT).alias("level"),
+        *(F.shiftright(cell[axis], _DESCENT).alias(axis) for axis in AXES),
     )
+    frontier = never_broadcast(_cells_in_reach(seekers)).join(boxes, "cell")
+    settled = []
+    while True:
+        frontier = checkpoint(frontier.where(nearest <= F.col("reach")))
+        settled.append(frontier.where(~is_crowded).select(*seekers.columns, cell))
+        crowded = frontier.where(is_crowded).select(*seekers.columns, cell.alias("enclosing"))
+        if crowded.isEmpty():
+            return reduce(lambda a, b: a.union(b), settled)
+        sub_cells = boxes.withColumn("enclosing", enclosing)
+        frontier = _tighten(never_broadcast(crowded).join(sub_cells, "enclosing"), wanted)
+
+
+def _tighten(frontier: DataFrame, wanted: int) -> DataFrame:
+    """Shorten each seeker's reach to what takes in its nearest boxes with enough candidates."""
     seeker = Window.partitionBy("city_id")
-    counted = measured.withColumn("covered", F.sum("size").over(seeker.orderBy("farthest")))
-    sure_reach = F.min(F.when(F.col("covered") >= wanted, F.col("farthest"))).over(seeker)
-    return (
-        counted.withColumn("reach", sure_reach)
-        .where(F.col("reach").isNull() | (F.col("nearest") <= F.col("reach") + _TIE_KM))
-        .select(*frontier.columns)
+    counted = frontier.withColumn("whole_box", _box_distances()[1]).withColumn(
+        "covered", F.sum("size").over(seeker.orderBy("whole_box"))
     )
+    sufficient = F.min(F.when(F.col("covered") >= wanted, F.col("whole_box"))).over(seeker)
+    return counted.withColumn("reach", F.least("reach", sufficient)).select(*frontier.columns)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from martwright.session import session_settings
+from martwright.session import is_single_machine, session_settings
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.merge import merge_rows
@@ -13,14 +13,7 @@ from martwright.warehouse.partitions import partition_values, read_partitions, r
 from martwright.warehouse.swap import FolderSwap
 from martwright.workspace import temporary_table
 
-# Defaults for sessions that have not chosen otherwise. With a change log, a batch uploads only
-# the state that it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def append_to_table(stream: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -77,9 +70,7 @@ def for_each_batch(
     stream: DataFrame, table: Table, write: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
     """Start a stream that calls ``write`` with each batch's new or updated rows and its number."""
-    spark = stream.sparkSession
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
-    with session_settings(spark, settings):
+    with session_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return _writer(stream, table, every).outputMode("update").foreachBatch(write).start()
 
 
@@ -95,6 +86,19 @@ def read_when_done(spark: SparkSession, table: Table, *queries: StreamingQuery)
     return catalog.read_table(spark, table)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a stream keeps its state, wherever the session has not chosen for itself."""
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        # With a change log, a batch uploads only the state that it changed.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Each partition is a store of its own, for good. A cluster may still gain executors.
+        "spark.sql.shuffle.partitions": str(cores if is_single_machine(spark) else max(cores, 200)),
+    }
+    return {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+
+
 def _writer(stream: DataFrame, table: Table, every: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", table.checkpoint_folder)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

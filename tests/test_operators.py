@@ -43,6 +43,11 @@ def test_the_lowest_rows_are_numbered_and_cut(measures):
     assert rows(page.select("row_no", "id")) == [(1, 6), (2, 3), (3, 2)]
 
 
+def test_a_measure_that_was_inferred_as_text_is_compared_as_numbers(spark):
+    df = local_rows(spark, [("10.5",), ("n/a",), ("-99.0",), ("9",), (None,)], "degrees string")
+    assert rows(lowest(df, "Degrees")) == [(1, "9"), (2, "10.5")]
+
+
 def test_a_preview_has_twenty_whole_rows_or_all(lopsided, measures):
     page = rows(preview(lopsided))
     assert len(set(page)) == 20 and set(page) <= set(rows(lopsided))

@@ -39,8 +39,11 @@ def test_neighbours_are_all_pairs_within_the_distance(spark, places, distances):
     np.testing.assert_array_equal(found, np.argwhere(np.triu(distances <= 50, 1)))
 
 
-@pytest.mark.parametrize("candidate_count", [2, 500])
-def test_the_nearest_are_found_however_near_or_far(spark, places, distances, candidate_count):
+@pytest.mark.parametrize(("candidate_count", "cell_capacity"), [(2, 256), (700, 256), (500, 5)])
+def test_the_nearest_are_found_however_near_or_far(
+    spark, places, distances, monkeypatch, candidate_count, cell_capacity
+):
+    monkeypatch.setattr("martwright.spatial.nearest._CELL_CAPACITY", cell_capacity)
     cities = register_of(spark, places)
     found = rows(nearest_cities(cities, cities.where(cities.city_id < candidate_count)))
     expected = []
