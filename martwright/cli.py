@@ -14,7 +14,7 @@ from martwright.plans.publish import publish_csv
 from martwright.plans.request import PublishRequest
 from martwright.sources.datasets import load
 from martwright.streaming import readings, spells, summaries
-from martwright.streaming.sinks import read_when_done
+from martwright.streaming.sinks import wait_for
 from martwright.streaming.sources import feed_stream, line_stream
 from martwright.warehouse.datamart import Table, storage_root
 from martwright.warehouse.write import replace_table, restore_previous
@@ -146,7 +146,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         queries = [summaries.keep_region_days(source, *registers, table, args.every)]
     else:
         queries = [_FEED_STREAMS[args.job](source, table, every=args.every)]
-    read_when_done(spark, table, *queries).show()
+    wait_for(*queries)
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.frames import all_rows, earlier_rows
 from martwright.quality.daily import unbroken_run
 
 HOT_PERCENTILE = 95
@@ -15,10 +16,14 @@ def find_heat_waves(
 ) -> DataFrame:
     """Runs of at least ``min_days`` consecutive dates above the city's exact ``percentile``."""
     value, city = F.col("avgtemperature"), Window.partitionBy("city_id")
-    place = F.row_number().over(city.orderBy(value))
-    ranked = daily.withColumn("reaches", place * 100 >= F.count("*").over(city) * percentile)
-    threshold = F.min(F.when(F.col("reaches"), value)).over(city)
-    hot_days = ranked.withColumn("threshold", threshold).where(value > F.col("threshold"))
+    by_value = city.orderBy(value)
+    days = F.count("*").over(all_rows(by_value))
+    top = daily.withColumn("is_top", F.row_number().over(by_value) * 100 >= days * percentile)
+    hot_days = (
+        top.where("is_top")
+        .withColumn("threshold", F.min(value).over(city))
+        .where(value > F.col("threshold"))
+    )
     return (
         hot_days.withColumn("run", unbroken_run())
         .groupBy("city_id", "run")
@@ -40,11 +45,7 @@ def find_records(daily: DataFrame, min_years: int = YEARS_FOR_A_RECORD) -> DataF
     Each comes with the record that it beat and the earliest year that held that record.
     """
     value, year = F.col("avgtemperature"), F.col("year")
-    earlier = (
-        Window.partitionBy("city_id", "calendar_day")
-        .orderBy("year")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = earlier_rows(Window.partitionBy("city_id", "calendar_day").orderBy("year"))
     compared = daily.withColumns(
         {
             "calendar_day": F.month("obs_date") * 100 + F.dayofmonth("obs_date"),

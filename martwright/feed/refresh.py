@@ -9,7 +9,7 @@ from martwright.quality.daily import DAY_KEY, daily_values
 from martwright.warehouse.catalog import read_table
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.merge import apply_changes, merge_rows
-from martwright.warehouse.partitions import in_partitions, partition_values, replace_partitions
+from martwright.warehouse.partitions import partition_values, replace_partitions
 from martwright.warehouse.write import replace_table
 from martwright.workspace import temporary_table
 
@@ -48,9 +48,7 @@ def refresh_monthly(export: DataFrame, feed: DataFrame, table: Table) -> DataFra
         years = sorted({int(month.rsplit("-", 2)[0]) for month in months})
         # The condition on the year is the one that lets the scan skip files.
         exported = daily_values(export.where(F.col("obs_year").isin(years)))
-        touched = exported.withColumn(MONTH, month_start("obs_date")).where(
-            in_partitions(MONTH, months)
-        )
+        touched = exported.where(month_start("obs_date").isin(months))
         summary = _summarize(apply_changes(touched, changes, DAY_KEY), rewritten=True)
         return replace_partitions(summary, table, MONTH, months)
 

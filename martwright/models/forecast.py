@@ -2,7 +2,7 @@
 
 Weather drifts back to the usual. So the change from yesterday is regressed on how far yesterday
 stood from the city's recent means and from its yearly cycle. The coefficients are shared by all
-cities, which gives new cities a forecast too; those without a known cycle have a set of their own.
+cities, which gives new cities a forecast too; those without a known cycle use a second set.
 """
 
 import datetime
@@ -23,6 +23,9 @@ _MEAN_DAYS = (3, 14)
 _ORDINARY_DEGREES = 20.0
 # No input counts for more than this, so that one absurd value cannot spoil the shared fit.
 _ABSURD_DEGREES = 150.0
+# A ridge penalty, in square degrees, that keeps the coefficients small while cases are few.
+_PENALTY = 100.0
+_CYCLE_FEATURES = ("above_cycle", "cycle_step")
 
 
 def forecast_next_day(daily: DataFrame, test_from: datetime.date = FIRST_TEST_DAY) -> DataFrame:
@@ -34,11 +37,8 @@ def forecast_next_day(daily: DataFrame, test_from: datetime.date = FIRST_TEST_DA
     date, stored = F.col("obs_date"), materialize(daily, "daily")
     training = stored.where(date < F.lit(test_from))
     cycles = checkpoint(fit_cycles(training))
-    features = list(_features())
-    change = F.lit(0.0)
-    for has_cycle, weights in _fit(_cases(training, cycles), features).items():
-        fitted = sum(F.col(name) * float(weight) for name, weight in zip(features, weights))
-        change = F.when(F.col("has_cycle") == has_cycle, fitted).otherwise(change)
+    with_cycle, without_cycle = _fit(_cases(training, cycles))
+    change = F.when(F.col("mean_level").isNotNull(), with_cycle).otherwise(without_cycle)
     recent = stored.where(date >= F.date_sub(F.lit(test_from), max(_MEAN_DAYS)))
     cases = _cases(recent, cycles).where(date >= F.lit(test_from))
     return cases.select(
@@ -63,7 +63,7 @@ def _cases(daily: DataFrame, cycles: DataFrame) -> DataFrame:
         .withColumns(means)
         .dropna(subset="previous_temp")
         .join(cycles, "city_id", "left")
-        .withColumns({"has_cycle": F.col("mean_level").isNotNull(), **_features()})
+        .withColumns(_features())
     )
 
 
@@ -80,16 +80,27 @@ def _features() -> dict[str, Column]:
     return {name: clamp(feature, _ABSURD_DEGREES) for name, feature in features.items()}
 
 
-def _fit(cases: DataFrame, features: list[str]) -> dict[bool, np.ndarray]:
-    """Least-squares weights for cities with and without a cycle; only their sums are collected."""
-    target = clamp(F.col("avgtemperature") - F.col("previous_temp"), _ORDINARY_DEGREES)
+def _fit(cases: DataFrame) -> tuple[Column, Column]:
+    """The expected change for a city with a cycle and for one without, by least squares.
+
+    The second model leaves out the cycle's features, and so can learn from all cases. Only two
+    rows of sums of products are collected.
+    """
+    features = list(_features())
     terms = [*features, "target"]
     upper = np.triu_indices(len(terms))
     sums = F.array(*(F.sum(F.col(terms[i]) * F.col(terms[j])) for i, j in zip(*upper)))
-    totals = cases.withColumn("target", target).groupBy("has_cycle").agg(sums)
-    weights = {}
+    target = clamp(F.col("avgtemperature") - F.col("previous_temp"), _ORDINARY_DEGREES)
+    totals = cases.withColumn("target", target).groupBy(F.col("mean_level").isNotNull()).agg(sums)
+    grams = {has_cycle: np.zeros((len(terms), len(terms))) for has_cycle in (True, False)}
     for has_cycle, products in totals.collect():
-        gram = np.zeros((len(terms), len(terms)))
-        gram[upper] = gram.T[upper] = products
-        weights[has_cycle] = np.linalg.lstsq(gram[:-1, :-1], gram[:-1, -1], rcond=1e-10)[0]
-    return weights
+        grams[has_cycle][upper] = grams[has_cycle].T[upper] = products
+
+    def model(gram: np.ndarray, inputs: list[str]) -> Column:
+        used = [terms.index(name) for name in inputs]
+        penalized = gram[np.ix_(used, used)] + _PENALTY * np.eye(len(used))
+        weights = np.linalg.solve(penalized, gram[used, -1])
+        return sum(F.col(name) * weight for name, weight in zip(inputs, weights.tolist()))
+
+    always_known = [name for name in features if name not in _CYCLE_FEATURES]
+    return model(grams[True], features), model(grams[True] + grams[False], always_known)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.frames import all_rows
 from martwright.functions.numbers import array_sum, clamp
 from martwright.quality.daily import DAY_KEY
 from martwright.spatial.agreement import compare_with_sites, site_totals
@@ -46,7 +47,7 @@ def _whole_spans(blocks: DataFrame) -> DataFrame:
     """Add empty blocks in a city's long gaps, and its ``first_date`` and ``last_date`` to all."""
     start = F.col("block_start")
     in_time = Window.partitionBy("city_id").orderBy(start)
-    city = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    city = all_rows(in_time)
     dates = F.transform("temps", lambda temp, day: F.when(temp.isNotNull(), F.date_add(start, day)))
     spans = blocks.select(
         "*",

@@ -16,6 +16,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.frames import earlier_rows
 from martwright.workspace import checkpoint
 
 _GROUP, _SLICE = "_group", "_slice"
@@ -56,8 +57,7 @@ class Running:
             # Spark recomputes a frame that ends at the last row for every row; reversing the
             # order turns it into one that only grows.
             direction = F.asc if self.rows == "before" else F.desc
-            window = window.orderBy(*map(direction, order))
-            window = window.rowsBetween(Window.unboundedPreceding, -1)
+            window = earlier_rows(window.orderBy(*map(direction, order)))
         return self.aggregate(value).over(window)
 
 

@@ -74,14 +74,20 @@ def for_each_batch(
         return _writer(stream, table, every).outputMode("update").foreachBatch(write).start()
 
 
-def read_when_done(spark: SparkSession, table: Table, *queries: StreamingQuery) -> DataFrame:
-    """Wait for streams to stop, and read the table as they left it."""
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait for streams to stop. If one of them fails, stop the others and raise its error."""
+    running = queries
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
+
+
+def read_when_done(spark: SparkSession, table: Table, *queries: StreamingQuery) -> DataFrame:
+    """Wait for streams to stop, and read the table, which exists from their first batch on."""
+    wait_for(*queries)
     spark.catalog.refreshTable(table.sql_name)
     return catalog.read_table(spark, table)
 

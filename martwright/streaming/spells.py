@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import microseconds, month_start
+from martwright.functions.frames import earlier_rows
 from martwright.streaming.dedup import first_sightings
 from martwright.streaming.sinks import fold_into_table
 from martwright.warehouse.datamart import Table
@@ -45,7 +46,7 @@ def message_bursts(messages: DataFrame, pause: timedelta = LONGEST_PAUSE) -> Dat
 def join_spells(spells: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """Unite a city's spells that overlap or are no more than ``pause`` apart."""
     in_time = Window.partitionBy("city_id").orderBy("first_sent_at")
-    heard_until = F.max("last_sent_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    heard_until = F.max("last_sent_at").over(earlier_rows(in_time))
     marked = spells.withColumn("is_new", F.col("first_sent_at") - heard_until > F.lit(pause))
     return _summarize(marked.withColumn("spell", F.count_if("is_new").over(in_time)))
 

@@ -67,9 +67,9 @@ def write_data(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def write_awkward_data(folder: Path) -> None:
+def write_awkward_data(folder: Path, seed: int = 7) -> None:
     """Write the folder of edge cases."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     cities = _cities(chance)
     files, lines = _uploads(chance)
     write_data(

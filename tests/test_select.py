@@ -27,6 +27,7 @@ def test_any_query_is_accepted(spark, text):
 
 def test_commands_are_refused_before_they_run(spark, table):
     replace_table(spark.range(3), table)
+    # Made-up attempts to smuggle a command into the job.
     for text in [
         f"DROP TABLE {table}",
         f"INSERT INTO {table} VALUES (9)",

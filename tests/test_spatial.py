@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from martwright.spatial.agreement import correlate_neighbours
 from martwright.spatial.frost import find_frost_events
 from martwright.spatial.nearest import nearest_cities
 from martwright.spatial.neighbourhoods import Neighbourhoods
@@ -53,6 +54,13 @@ def test_the_nearest_are_found_however_near_or_far(
     np.testing.assert_allclose(found, expected, atol=1e-6)
 
 
+def test_a_constant_series_has_no_correlation_however_it_is_split(spark, many_partitions):
+    series = {0: np.arange(700.0), **{n: [10 + n / 10] * 700 for n in range(1, 12)}}
+    hoods = Neighbourhoods.within(register_of(spark, [(5.0, 5.0)] * len(series)))
+    pairs = correlate_neighbours(daily_from(spark, series), hoods)
+    assert rows(pairs.groupBy("correlation").count()) == [(None, 66)]
+
+
 def test_frost_travels_along_a_chain_of_cities(spark):
     # Each city is near the next one only, and freezes on one day in common with it.
     count = 30
