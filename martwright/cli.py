@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators.inspection import lowest
 from martwright.plans.publish import publish_csv
 from martwright.plans.request import PublishRequest
-from martwright.sources.datasets import load
+from martwright.sources.datasets import load, save
 from martwright.streaming import readings, spells, summaries
 from martwright.streaming.sinks import wait_for
 from martwright.streaming.sources import feed_stream, line_stream
+from martwright.uploads.index import index_files
 from martwright.warehouse.datamart import Table, storage_root
 from martwright.warehouse.write import replace_table, restore_previous
 
@@ -49,52 +50,60 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--catalog", choices=["hive", "in-memory"], default="hive")
+    target = argparse.ArgumentParser(add_help=False, parents=[session])
+    target.add_argument("--bucket", required=True, help="an S3 bucket's name, or any storage URI")
+    target.add_argument("--datamart-folder", "--datamartFolder", required=True, metavar="FOLDER")
+    target.add_argument("--database", required=True)
+    target.add_argument("--table", required=True)
+
     parser = argparse.ArgumentParser(prog="martwright")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable, epilog: str | None = None) -> argparse.ArgumentParser:
-        sub = commands.add_parser(
-            name,
-            help=command.__doc__,
-            description=command.__doc__,
-            epilog=epilog,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        sub.set_defaults(command=command)
-        sub.add_argument("--bucket", required=True, help="an S3 bucket's name, or any storage URI")
-        sub.add_argument("--datamart-folder", "--datamartFolder", required=True, metavar="FOLDER")
-        sub.add_argument("--database", required=True)
-        sub.add_argument("--table", required=True)
-        sub.add_argument("--catalog", choices=["hive", "in-memory"], default="hive")
+    def add(name: str, run: Callable, shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[shared])
+        sub.set_defaults(command=run)
         return sub
 
-    publish = add("publish", _publish)
-    publish.add_argument("--src", required=True, help="a CSV file, folder or glob pattern")
-    publish.add_argument("--select", required=True, help="a query over the view _src_")
-    publish.add_argument("--schema", help="the files' columns, such as 'id bigint, name string'")
-    publish.add_argument("--csv-option", nargs=2, action="append", metavar=("NAME", "VALUE"))
-    publish.add_argument("--wall-clock", action="store_true", help="infer times as timestamp_ntz")
-    publish.add_argument("--partition-by", metavar="COLUMN", help="write a folder per value")
-    publish.add_argument("--versioned", action="store_true", help="add a version; move no files")
-    publish.add_argument("--scheduled-at", type=datetime.fromisoformat, metavar="TIME")
-    publish.add_argument("--lowest", metavar="COLUMN", help="also show its 20 lowest readings")
-
-    purposes = "\n".join(f"  {name}\n      {job.__doc__}" for name, job in jobs().items())
-    run = add("run", _run, epilog=f"jobs:\n{purposes}")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--data-dir", required=True, help="the folder of the Parquet data sets")
-
-    stream = add("stream", _stream)
-    stream.add_argument("job", choices=["lines", "region_days", *_FEED_STREAMS])
-    stream.add_argument("--src", required=True, help="the folder into which Parquet files arrive")
-    stream.add_argument("--data-dir", help="for region_days, the folder of the two registers")
-    stream.add_argument("--every", help="keep running, with a batch this often: '10 minutes'")
-    stream.add_argument("--batch-bytes", help="how many bytes of new files a batch takes at most")
-
-    add("restore", _restore)
+    _add_publish_options(add("publish", _publish, target))
+    _add_run_options(add("run", _run, target))
+    _add_stream_options(add("stream", _stream, target))
+    add("restore", _restore, target)
+    index = add("index", _index, session)
+    index.add_argument("--src", required=True, help="the folder of the uploaded CSV files")
+    index.add_argument("--data-dir", required=True, help="the data folder to add them to")
     return parser
 
 
+def _add_publish_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--src", required=True, help="a CSV file, folder or glob pattern")
+    parser.add_argument("--select", required=True, help="a query over the view _src_")
+    parser.add_argument("--schema", help="the files' columns, such as 'id bigint, name string'")
+    parser.add_argument("--csv-option", nargs=2, action="append", metavar=("NAME", "VALUE"))
+    parser.add_argument("--wall-clock", action="store_true", help="infer times as timestamp_ntz")
+    parser.add_argument("--partition-by", metavar="COLUMN", help="write a folder per value")
+    parser.add_argument("--versioned", action="store_true", help="add a version; move no files")
+    parser.add_argument("--scheduled-at", type=datetime.fromisoformat, metavar="TIME")
+    parser.add_argument("--lowest", metavar="COLUMN", help="also show its 20 lowest readings")
+
+
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
+    purposes = (f"  {name}\n      {job.__doc__}" for name, job in jobs().items())
+    parser.epilog = "\n".join(["jobs:", *purposes])
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs below")
+    parser.add_argument("--data-dir", required=True, help="the folder of the Parquet data sets")
+
+
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("job", choices=["lines", "region_days", *_FEED_STREAMS])
+    parser.add_argument("--src", required=True, help="the folder into which Parquet files arrive")
+    parser.add_argument("--data-dir", help="for region_days, the folder of the two registers")
+    parser.add_argument("--every", help="keep running, with a batch this often: '10 minutes'")
+    parser.add_argument("--batch-bytes", help="how many bytes of new files a batch takes at most")
+
+
 def _target(args: argparse.Namespace) -> Table:
     return Table(args.database, args.table, storage_root(args.bucket, args.datamart_folder))
 
@@ -152,3 +161,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take back a table's latest refresh."""
     restore_previous(spark, _target(args))
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a folder of uploaded CSV files into the two data sets that the upload checks read."""
+    files, lines = index_files(spark, args.src)
+    save(lines, args.data_dir, "upload_lines")
+    save(files, args.data_dir, "upload_files")

@@ -18,4 +18,13 @@ TEMP_FEED_SCHEMA = (
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a data set, which may be one file or a folder of files."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(_path(data_dir, name))
+
+
+def save(df: DataFrame, data_dir: str, name: str) -> None:
+    """Add a data set to a folder. One that exists already is an error, and is left as it is."""
+    df.write.parquet(_path(data_dir, name))
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"

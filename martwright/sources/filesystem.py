@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
@@ -19,13 +20,14 @@ class FileSystem:
         self._path = self._hadoop("Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(settings)
+        self._scheme = self._fs.getUri().getScheme()
 
     def _hadoop(self, class_name: str) -> JavaClass:
         return getattr(self._jvm, f"org.apache.hadoop.fs.{class_name}")
 
     def is_object_store(self) -> bool:
         """Whether a folder can only be moved file by file."""
-        return self._fs.getUri().getScheme() in _OBJECT_STORE_SCHEMES
+        return self._scheme in _OBJECT_STORE_SCHEMES
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme, for comparing it with another."""
@@ -71,6 +73,13 @@ class FileSystem:
 
     def create_note(self, path: str, compose: Callable[[], str]) -> None:
         """Claim a free path, or raise ``FileExistsError``, and only then compose its text."""
+        if self._scheme == "file":
+            # Hadoop checks for a local file and creates it in two steps, so two runs could win.
+            local = Path(self._fs.pathToFile(self._path(path)).getPath())
+            local.parent.mkdir(parents=True, exist_ok=True)
+            with local.open("x", encoding="utf-8") as note:
+                note.write(compose())
+            return
         try:
             stream = self._fs.create(self._path(path), False)
             try:

@@ -83,7 +83,7 @@ class FolderSwap:
                     self._files.move(_below(staged, name), self._live(name))
             catalog.register(self._spark, self._table, entry)
             self._files.move(self._pending, f"{self._table.history_folder}/{change}.json")
-        except Exception:
+        except (Exception, KeyboardInterrupt):
             self._undo_pending()
             raise
 

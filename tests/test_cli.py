@@ -46,6 +46,16 @@ def test_run_hands_the_table_to_a_job_that_publishes_by_itself(spark, table, cal
     assert rows(reasons) == [("bad_date",), ("no_city",), ("no_value",)]
 
 
+def test_indexed_uploads_can_be_checked(spark, table, call, tmp_path):
+    source, data_dir = tmp_path / "in", tmp_path / "data"
+    source.mkdir()
+    for name, text in {"a": "id\n1\n2\n", "b": "id\n2\n1\n", "c": "id\n1\n2\n"}.items():
+        (source / f"{name}.csv").write_text(text)
+    main(["index", f"--src={source}", f"--data-dir={data_dir}", "--catalog=in-memory"])
+    call("run", "duplicate_uploads", "--data-dir", data_dir)
+    assert rows(read_table(spark, table).drop("src_folder")) == [(3, 1, 3)]
+
+
 def test_stream_catches_up_and_stops(spark, table, call, tmp_path):
     messages = feed_messages(random.Random(1))
     (tmp_path / "inbox").mkdir()

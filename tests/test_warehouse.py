@@ -17,6 +17,7 @@ from martwright import (
     replace_table,
     restore_previous,
 )
+from martwright.session import session_settings
 from martwright.sources.filesystem import FileSystem
 from martwright.sources.local_rows import local_rows
 from martwright.warehouse import catalog, swap
@@ -92,6 +93,20 @@ def test_a_refresh_with_the_same_schema_keeps_the_catalog_entry(spark, table):
     assert rows(describe_table(spark, table)) == [(1, "id", "bigint", "set by a person")]
 
 
+def test_a_refresh_works_through_another_hadoop_file_system(spark, mart, tmp_path):
+    table = Datamart(mart.database, f"viewfs://store{id(mart)}/data/mart").table("target")
+    mount = {f"fs.viewfs.mounttable.store{id(mart)}.link./data": tmp_path.as_uri()}
+    with session_settings(spark, mount):
+        replace_table(spark.range(3), table)
+        assert replace_table(spark.range(5), table).count() == 5
+        restore_previous(spark, table)
+        files = FileSystem(spark, table.root)
+        files.create_note(f"{table.root}/note", lambda: "first")
+        with pytest.raises(FileExistsError):
+            files.create_note(f"{table.root}/note", lambda: "second")
+    assert spark.read.parquet(f"{mart.root}/target").count() == 3
+
+
 def test_a_table_can_move_to_another_root(spark, mart, table):
     replace_table(spark.range(3), table)
     moved = Datamart(mart.database, mart.root + "-new").table(table.name)
