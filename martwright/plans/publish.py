@@ -17,7 +17,7 @@ from martwright.sources.local_rows import local_rows
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.health import log_row_count
-from martwright.warehouse.versions import publish_version
+from martwright.warehouse.versions import is_versioned, publish_version
 from martwright.warehouse.write import replace_table
 
 
@@ -67,7 +67,7 @@ class Publisher:
         source = self._open(request)
         result = select_from(source.rows, request.select)
         catalog.ensure_database(spark, target.database)
-        if request.versioned:
+        if request.versioned or is_versioned(spark, target):
             scheduled_at = request.scheduled_at or source.opened_at
             written = publish_version(result, target, scheduled_at, request.partition_by)
         else:

@@ -23,7 +23,8 @@ class PublishRequest:
         wall_clock: Infer times that are written without a zone as ``timestamp_ntz``.
         partition_by: A column of the query's result that gets one sub-folder per value.
         versioned: Add a version instead of exchanging the table's folder. This suits object
-            stores, runs that overlap, and tables that are read during a refresh.
+            stores, runs that overlap, and tables that are read during a refresh. A table that
+            has versions keeps getting them.
         scheduled_at: The time that decides among overlapping versioned runs: the latest wins.
             By default it is when the run starts.
     """

@@ -137,6 +137,12 @@ def test_a_partitioned_table_has_a_folder_per_value_and_keeps_null(spark, job, v
     assert rows(months) == [(None, 1), (2, 5), (3, 1)]
 
 
+def test_a_versioned_table_stays_versioned(spark, job):
+    first = publish_csv(spark, replace(job, versioned=True))
+    publish_csv(spark, replace(job, select=selects.REPORTING_CITIES))
+    assert (first.rows.count(), spark.table(str(job.target)).count()) == (7, 2)
+
+
 def test_a_datamart_holds_one_table_per_request(spark, job):
     queries = {
         "valid": selects.NOT_MISSING,
