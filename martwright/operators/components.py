@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.workspace import checkpoint
+from martwright.workspace import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, which is one node of the component, for every node that is
     linked to another. Nodes may be of any type that can be ordered.
     """
-    edges = checkpoint(_simple(edges))
+    edges = materialize(_simple(edges), "edges")
     merges = []
     for seed in count():
         if edges.isEmpty():
             break
         merges.append(checkpoint(_merge_targets(edges, seed)))
-        edges = checkpoint(_simple(_rename(_rename(edges, "a", merges[-1]), "b", merges[-1])))
+        contracted = _rename(_rename(edges, "a", merges[-1]), "b", merges[-1])
+        edges = materialize(_simple(contracted), "edges")
     if not merges:
         return edges.toDF("node", "component")
     # Starting from the last and smallest pass keeps the total work linear.

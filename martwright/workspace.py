@@ -45,7 +45,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and return a scan of it.
 
     Unlike a checkpoint, the table is compressed, can be read column by column and has a known
-    size, which lets Spark decide whether it is small enough to broadcast.
+    size, which lets Spark decide whether it is small enough to broadcast. Loops need this for
+    what they carry from pass to pass: a checkpoint keeps the estimated size, which every join
+    multiplies, until planning spends its time on numbers with millions of digits.
     """
     return _written(df, fresh_folder(df.sparkSession, label))
 

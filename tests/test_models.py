@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.models import queries
 from martwright.models.clusters import cluster_cities
 from martwright.models.forecast import forecast_next_day
-from martwright.models.homogenize import homogenize
+from martwright.models.homogenize import find_jumps, homogenize
 from martwright.models.infill import estimate_daily
 from martwright.models.steps import find_steps
 from martwright.quality.daily import DAY_KEY, load_daily
@@ -162,3 +162,12 @@ def test_planted_jumps_are_taken_out_of_the_cities_that_made_them(spark):
     made = found.pivot(index="city_id", columns="obs_date", values="adjustment").to_numpy()
     assert (np.abs(made - wanted) > 0.5).sum() < 10
     assert set(found.query("adjustment != 0")["city_id"]) == set(planted)
+
+
+def test_when_half_of_a_neighbourhood_jumps_at_once_that_half_is_blamed(spark):
+    chance, days = np.random.default_rng(6), np.arange(1826)
+    series = made_up_weather(chance, len(days)) + chance.normal(0, 1, (4, len(days)))
+    series[:2, 900:] += 6
+    hoods = Neighbourhoods.within(register_of(spark, [(10 + n / 20, 10.0) for n in range(4)]))
+    found = rows(find_jumps(daily_from(spark, dict(enumerate(series))), hoods))
+    assert found == [(n, date(2021, 6, 19), pytest.approx(6, abs=0.3)) for n in (0, 1)]

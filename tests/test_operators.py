@@ -147,3 +147,5 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
         [*range(800, 900), 999],
         [5000, 5001],
     ]
+    # An estimate that compounds from pass to pass would stall the planning of longer chains.
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**200
