@@ -10,7 +10,7 @@ from martwright.models.clusters import cluster_cities
 from martwright.models.forecast import forecast_next_day
 from martwright.models.homogenize import find_jumps, homogenize
 from martwright.models.infill import estimate_daily
-from martwright.models.steps import find_steps
+from martwright.models.steps import LASTING_DAYS, find_steps
 from martwright.quality.daily import DAY_KEY, load_daily
 from martwright.spatial.neighbourhoods import Neighbourhoods, load_neighbourhoods
 from tests.support import daily_from, defined, register_of, rows
@@ -133,15 +133,27 @@ def test_steps_are_dated_and_measured():
     np.testing.assert_allclose(found[:, 1], [4, -3], atol=0.3)
 
 
-def test_noise_seasons_short_series_and_constants_have_no_steps():
+def test_noise_seasons_and_constants_have_no_steps():
     days, chance = np.arange(1500), np.random.default_rng(3)
     for _ in range(200):
         season = chance.uniform(0, 8) * np.sin(days * 2 * np.pi / 365.25 + chance.uniform(0, 6))
         assert find_steps(days, chance.normal(0, 1.5, 1500) + season) == []
-    assert find_steps(days[:100], 50.0 * (days[:100] > 50)) == []
     assert find_steps(days, np.full(1500, 0.1)) == []
 
 
+def test_a_level_counts_once_it_has_lasted():
+    days = np.arange(2 * LASTING_DAYS)
+    series = 5.0 * (days >= LASTING_DAYS)
+    assert [step[:2] for step in find_steps(days, series)] == [(LASTING_DAYS, pytest.approx(5))]
+    assert find_steps(days[:-1], series[:-1]) == []
+
+
+def test_spikes_and_a_stuck_fortnight_are_no_steps():
+    series = np.random.default_rng(8).normal(0, 1.5, 600)
+    series[10:24], series[590] = 12.0, -1e6
+    assert find_steps(np.arange(600), series) == []
+
+
 def test_planted_jumps_are_taken_out_of_the_cities_that_made_them(spark):
     chance, days = np.random.default_rng(4), np.arange(1826)
     cluster = [(10.0, 10.0), (10.0, 10.0), (10.1, 10.0), (10.0, 10.1), (10.1, 10.1), (10.2, 10.0)]
