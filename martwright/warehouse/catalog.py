@@ -85,16 +85,20 @@ def read_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, table: Table) -> None:
-    """Unregister an external table if it exists. Its files stay where they are."""
-    check_replaceable(spark, table)
+    """Unregister an external table if it exists. Its files stay where they are.
+
+    A managed table is refused, since dropping it would delete its files.
+    """
+    details = _details(spark, table)
+    if details is None:
+        return
+    if details["type"] != "EXTERNAL":
+        raise ForeignTableError(f"{table} is not an external table")
     spark.sql(f"DROP TABLE IF EXISTS {table.sql_name}")
 
 
 def check_replaceable(spark: SparkSession, table: Table) -> None:
-    """Raise unless the name is free or that of an external Parquet table.
-
-    Above all, dropping a managed table would delete its files.
-    """
+    """Raise unless the name is free or that of an external Parquet table."""
     details = _details(spark, table)
     if details and (details["type"] != "EXTERNAL" or details["provider"].lower() != "parquet"):
         raise ForeignTableError(f"{table} exists and is not an external Parquet table")

@@ -81,6 +81,20 @@ def test_the_latest_message_wins_in_whatever_batch_it_comes(deliver):
     assert deliver(keep_current_readings, FEED[1::2]) == sorted(expected)
 
 
+def test_a_stream_that_keeps_running_takes_up_files_as_they_arrive(spark, table, inbox, tmp_path):
+    query = keep_current_readings(feed_stream(spark, str(inbox)), table, every="200 milliseconds")
+    try:
+        for number, value in enumerate([3.0, 4.0]):
+            write_rows(tmp_path / "new", TEMP_FEED_SCHEMA, [message(number, 1, value, number)])
+            (tmp_path / "new").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+            current = read_table(spark.newSession(), table)
+            assert rows(current.select("avgtemperature")) == [(value,)]
+        assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    finally:
+        query.stop()
+
+
 def test_the_next_lowest_reading_moves_up_and_only_a_newer_message_revives_a_day(deliver, table):
     def cities(*messages):
         listed = deliver(lambda feed, table: keep_lowest_readings(feed, table, k=2), messages)

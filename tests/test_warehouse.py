@@ -1,6 +1,7 @@
 import itertools
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from martwright.sources.filesystem import FileSystem
 from martwright.sources.local_rows import local_rows
 from martwright.warehouse import catalog, swap
 from martwright.warehouse.partitions import replace_partitions
+from martwright.warehouse.staging import stage
 from martwright.warehouse.write import RowsLostError, quarantine_of, replace_with_quarantine
 from tests.support import data_files, rows
 
@@ -61,6 +63,15 @@ def test_dropping_leaves_the_files_and_the_database(spark, table):
     assert spark.read.parquet(table.location).count() == 3
 
 
+def test_an_external_table_of_another_format_can_be_dropped_but_not_replaced(spark, table):
+    ensure_database(spark, table.database)
+    spark.range(3).write.saveAsTable(str(table), format="json", path=table.location)
+    with pytest.raises(ForeignTableError):
+        replace_table(spark.range(1), table)
+    drop_table(spark, table)
+    assert not catalog.table_exists(spark, table) and spark.read.json(table.location).count() == 3
+
+
 def test_a_managed_table_is_neither_dropped_nor_replaced(spark, table):
     ensure_database(spark, table.database)
     spark.range(3).write.saveAsTable(str(table))
@@ -135,10 +146,14 @@ def test_the_next_run_undoes_the_swap_of_a_killed_one(table, parts, monkeypatch,
 
 
 def test_overlapping_refreshes_leave_one_whole_table(spark, table):
+    all_written = Barrier(4, timeout=120)
+
     def refresh(size):
-        replace_table(spark.newSession().range(size).toDF(f"run_{size}"), table)
+        with stage(spark.newSession().range(size).toDF(f"run_{size}"), table) as staged:
+            all_written.wait()
+            staged.install()
 
-    with ThreadPoolExecutor() as launchers:
+    with ThreadPoolExecutor(4) as launchers:
         list(launchers.map(refresh, [1, 2, 3, 4]))
     final = read_table(spark, table).dropna()
     assert final.columns == [f"run_{final.count()}"]
