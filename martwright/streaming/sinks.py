@@ -19,7 +19,6 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def append_to_table(stream: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Append each row exactly once: Spark reads only the files that its sink has committed."""
     spark = stream.sparkSession
-    catalog.ensure_database(spark, table.database)
     entry = catalog.entry_for(stream, table)
     catalog.check_replaceable(spark, table)
     if catalog.look_up(spark, table) not in (None, entry):

@@ -35,7 +35,6 @@ class StagedRows:
 
     def install(self, folders: Collection[str] = (WHOLE_TABLE,), label: str | None = None) -> None:
         """Make the files the contents of the whole table, or of some of its sub-folders."""
-        catalog.ensure_database(self.spark, self.table.database)
         FolderSwap(self.spark, self.table).install(self.folder, self.entry, sorted(folders), label)
         log.info("Published %s at %s", self.table, self.table.location)
 

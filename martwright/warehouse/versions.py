@@ -42,7 +42,6 @@ def publish_version(
     version = _store_of(table).table(name)
     entry = write_files(df, version, version.location, partition_by)
     catalog.ensure_database(spark, table.database)
-    catalog.ensure_database(spark, version.database)
     catalog.register(spark, version, entry)
     _show_newest(spark, table)
     return version

@@ -145,6 +145,16 @@ def test_the_next_run_undoes_the_swap_of_a_killed_one(table, parts, monkeypatch,
     assert rows(after) == [(1, "old", "a"), (2, "old", "b"), (4, "new", "d")]
 
 
+def test_recovery_also_works_in_a_catalog_that_has_never_seen_the_table(spark, table, monkeypatch):
+    replace_table(spark.range(2), table)
+    fail_at_move(monkeypatch, 1, Killed())
+    with pytest.raises(Killed):
+        replace_table(spark.range(5), table)
+    spark.sql(f"DROP DATABASE {table.database} CASCADE")
+    monkeypatch.setattr(swap, "ABANDONED_AFTER_SECONDS", 0)
+    assert rows(create_table(spark.range(9), table)) == [(0,), (1,)]
+
+
 def test_overlapping_refreshes_leave_one_whole_table(spark, table):
     all_written = Barrier(4, timeout=120)
 
