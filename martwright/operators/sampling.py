@@ -6,7 +6,10 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from martwright.functions.names import named
 from martwright.functions.numbers import array_sum
-from martwright.operators.top import find_cutoffs, first_per_group, within_cutoffs
+from martwright.operators.top import FULLEST_BUCKET, find_cutoffs, first_per_group, within_cutoffs
+
+# Of a large group without a flood of copies, about one row in this many is shuffled.
+_BUCKETS_PER_ROW = 20
 
 
 def sample_per_group(df: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
@@ -22,9 +25,11 @@ def sample_per_group(df: DataFrame, key: str, size: int, seed: int = 0) -> DataF
     content = F.xxhash64(F.lit(seed), *columns, *(column.isNull() for column in columns))
     group, one, copies = named(key), F.lit(1), F.col("_copies")
     # Copies only shorten a row's first wait, so cutoffs found as if it had none still hold.
-    cutoffs = find_cutoffs(df, group, _until_next(content, one, one), content, size)
-    first_wait = _until_next(content, copies, one)
-    turns = within_cutoffs(_count_copies(df), group, first_wait, cutoffs).select(
+    lone_wait = _until_next(content, one, one)
+    cutoffs = find_cutoffs(df, group, lone_wait, content, size, _BUCKETS_PER_ROW)
+    # They also share a bucket, so most rows are out of the running before their copies are counted.
+    hopefuls = within_cutoffs(df, group, lone_wait / F.col(FULLEST_BUCKET), cutoffs)
+    turns = within_cutoffs(_count_copies(hopefuls), group, lone_wait / copies, cutoffs).select(
         group.alias("key"),
         F.struct(*columns).alias("row"),
         content.alias("content"),

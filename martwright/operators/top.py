@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.workspace import materialize
 
-_BUCKETS_PER_ROW = 4
+# The column of a table of cutoffs that holds the number of rows in the group's fullest bucket.
+FULLEST_BUCKET = "_fullest_bucket"
 
 
 def first_per_group(
@@ -23,18 +24,23 @@ def first_per_group(
     return df.withColumn("row_no", place).where(F.col("row_no") <= k)
 
 
-def find_cutoffs(df: DataFrame, key: Column, value: Column, scatter: Column, k: int) -> DataFrame:
+def find_cutoffs(
+    df: DataFrame, key: Column, value: Column, scatter: Column, k: int, buckets_per_row: int = 4
+) -> DataFrame:
     """For each group, a value that its ``k`` lowest are sure not to exceed, found without a sort.
 
-    A group's rows are dealt into buckets by the hash ``scatter``. Each bucket's minimum is another
-    row, so at least ``k`` rows lie at or below the ``k``-th lowest minimum, and rarely many more.
-    A group that fills fewer buckets gets no cutoff.
+    A group's rows are dealt into ``k * buckets_per_row`` buckets by the hash ``scatter``. Each
+    bucket's minimum is another row, so at least ``k`` rows lie at or below the ``k``-th lowest
+    minimum, and rarely many more. A group that fills fewer buckets gets no cutoff.
     """
-    bucket = F.pmod(scatter, F.lit(_BUCKETS_PER_ROW * k))
-    minima = df.groupBy(key.alias("_group"), bucket).agg(F.min(value).alias("_lowest"))
-    cutoff = F.get(F.sort_array(F.collect_list("_lowest")), k - 1).alias("_cutoff")
-    cutoffs = minima.groupBy("_group").agg(cutoff).where(F.col("_cutoff").isNotNull())
-    return materialize(cutoffs, "cutoffs")
+    buckets = df.groupBy(key.alias("_group"), F.pmod(scatter, F.lit(k * buckets_per_row))).agg(
+        F.min(value).alias("_lowest"), F.count("*").alias("_rows")
+    )
+    cutoffs = buckets.groupBy("_group").agg(
+        F.get(F.sort_array(F.collect_list("_lowest")), k - 1).alias("_cutoff"),
+        F.max("_rows").alias(FULLEST_BUCKET),
+    )
+    return materialize(cutoffs.where(F.col("_cutoff").isNotNull()), "cutoffs")
 
 
 def within_cutoffs(df: DataFrame, key: Column, value: Column, cutoffs: DataFrame) -> DataFrame:

@@ -19,13 +19,13 @@ DEFINITIONS = {
     operators.filter_sentinel: "readings_not_missing",
     operators.sort_ascending: "readings_in_order",
     operators.column_profile: "column_profile",
-    warehouse.table_scan: "all_readings",
+    warehouse.table_scan: "published_readings",
     warehouse.count_rows: "row_count",
     warehouse.ctas_parquet: "readings_without_names",
     warehouse.select_transform: "country_totals",
     warehouse.create_database: "table_health",
     warehouse.drop_table: "stages_of_a_drop",
-    warehouse.restore_table: "all_readings",
+    warehouse.restore_table: "published_readings",
     warehouse.list_databases: "database_listing",
     warehouse.list_tables: "table_listing",
     uploads.csv_scan_infer: "inferred_types",
