@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from martwright.spatial.agreement import correlate_neighbours
+from martwright.spatial.agreement import correlate_neighbours, find_outliers
 from martwright.spatial.frost import find_frost_events
 from martwright.spatial.nearest import nearest_cities
 from martwright.spatial.neighbourhoods import Neighbourhoods
@@ -40,6 +40,15 @@ def test_neighbours_are_all_pairs_within_the_distance(spark, places, distances):
     np.testing.assert_array_equal(found, np.argwhere(np.triu(distances <= 50, 1)))
 
 
+def test_a_crowd_on_one_spot_costs_a_row_per_city_not_per_pair(spark):
+    crowd = 3000
+    hoods = Neighbourhoods.within(register_of(spark, [(48.0, 11.0)] * crowd))
+    assert hoods.reach().count() == crowd
+    series = {city_id: [99.0 if city_id == 7 else city_id % 3] for city_id in range(crowd)}
+    outliers = find_outliers(daily_from(spark, series), hoods)
+    assert rows(outliers.drop("obs_date")) == [(7, 99.0, crowd - 1, 1.0)]
+
+
 @pytest.mark.parametrize(("candidate_count", "cell_capacity"), [(2, 256), (700, 256), (500, 5)])
 def test_the_nearest_are_found_however_near_or_far(
     spark, places, distances, monkeypatch, candidate_count, cell_capacity

@@ -147,6 +147,14 @@ def test_hours_count_repeated_deliveries_but_not_repeated_batches(deliver, table
     assert deliver(keep_hourly_delays, FEED[1::2]) == expected
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, table, inbox):
+    write_rows(inbox / "0.parquet", TEMP_FEED_SCHEMA, [message(1, 7)] * 50_000)
+    query = keep_spells(feed_stream(spark, str(inbox)), table)
+    assert rows(read_when_done(spark, table, query).select("message_count")) == [(1,)]
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 50
+
+
 def test_spells_do_not_depend_on_batches_or_their_repetition(deliver, table):
     expected = []
     for city_id, sent_at, _ in sorted({(m[1], m[5], m[0]) for m in FEED if m[1] is not None}):
