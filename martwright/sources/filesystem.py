@@ -91,6 +91,17 @@ class FileSystem:
                 raise FileExistsError(path) from error
             raise
 
+    def write_note(self, path: str, text: str = "") -> None:
+        """Write a small text file that no other run writes, or write it anew."""
+        self._write(path, text, overwrite=True)
+
+    def _write(self, path: str, text: str, overwrite: bool) -> None:
+        stream = self._fs.create(self._path(path), overwrite)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def read_note(self, path: str) -> str:
         """Read a small text file."""
         stream = self._fs.open(self._path(path))
