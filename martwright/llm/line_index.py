@@ -115,7 +115,7 @@ class LineIndex:
         writer = typed.repartition(buckets, "line_hash").write.bucketBy(buckets, "line_hash")
         writer.sortBy("line_hash").saveAsTable(name, "parquet", path=f"{self._folder}/{name}")
         self._spark.sql(f"DROP TABLE {name}")
-        self._files.create_note(f"{self._folder}/{name}/_COMPLETE", str)
+        self._files.write_note(f"{self._folder}/{name}/_COMPLETE")
 
     def _read(self, run: Run) -> DataFrame:
         name = f"line_run_{uuid.uuid4().hex}"
