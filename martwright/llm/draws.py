@@ -103,15 +103,15 @@ class Draws:
     def _source_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """How many blocks each source gives to the shards before this one, and to this one.
 
-        The shards are halved again and again, and each time a multinomial draw settles the counts
-        of the first half. The second gets the rest, so chance never changes a source's total.
+        The counts are one multinomial draw per shard, on condition that each source's total is its
+        quota. They are found by halving the shards again and again, so no shard waits for another.
         """
         counts, low, high = self.per_source(), 0, self.shards()
         earlier = np.zeros_like(counts)
         while high - low > 1:
             middle = (low + high) // 2
             random = np.random.default_rng([self.seed, low, high])
-            first_half = _multinomial(random, (middle - low) * self.shard_blocks, counts)
+            first_half = _deal(random, counts, (middle - low) * self.shard_blocks)
             if shard < middle:
                 counts, high = first_half, middle
             else:
@@ -119,10 +119,11 @@ class Draws:
         return earlier, counts
 
 
-def _multinomial(random: np.random.Generator, draws: int, stock: np.ndarray) -> np.ndarray:
-    """Counts in proportion to the stock. Draws beyond a source's stock are drawn again."""
-    counts = np.zeros_like(stock)
-    while missing := draws - counts.sum():
-        left = stock - counts
-        counts += np.minimum(random.multinomial(missing, left / left.sum()), left)
-    return counts
+def _deal(random: np.random.Generator, stock: np.ndarray, wanted: int) -> np.ndarray:
+    """Deal each source's blocks to two hands, and a surplus again, until the first has ``wanted``."""
+    first = np.zeros_like(stock)
+    while missing := wanted - first.sum():
+        giving = stock - first if missing > 0 else first
+        share = abs(missing) / giving.sum()
+        first = first + np.sign(missing) * random.multinomial(giving, [share, 1 - share])[:, 0]
+    return first
