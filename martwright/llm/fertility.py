@@ -36,15 +36,15 @@ class Tolerance(NamedTuple):
 
 # However uniform a language's documents are, these distances from their median are accepted.
 TOLERANCES = {
-    "chars_per_token": Tolerance(0.4, 1.0),
-    "chars_per_piece": Tolerance(0.4, 1.0),
+    "chars_per_token": Tolerance(0.35, 2.5),
+    "chars_per_piece": Tolerance(0.45, 2.5),
     "byte_fallback_share": Tolerance(None, 0.05),
-    "token_entropy": Tolerance(0.15, None),
+    "token_entropy": Tolerance(0.06, None),
 }
 
 # Each distinct word of a slice is tokenised once, so large slices save work.
 _SLICE_BYTES = 1 << 21
-# The entropy of prose stops growing with its length at about that of this many different tokens.
+# The entropy of prose grows with its length, and levels off near that of so many equal chances.
 _ENTROPY_TOKENS = 256
 
 
@@ -54,7 +54,7 @@ def measure_fertility(docs: DataFrame, vocabulary: Vocabulary, piece_model: str
     - ``chars_per_token``: characters in words per token of the byte-level ``vocabulary``.
     - ``chars_per_piece``: the same for the SentencePiece model in the file ``piece_model``.
     - ``byte_fallback_share``: the share of those pieces that are raw bytes for want of better.
-    - ``token_entropy``: their entropy, relative to the most that prose of that length has.
+    - ``token_entropy``: their entropy, scaled so that prose of any length has about the same.
 
     A text without words has counts of zero, and null for the script and the measures.
     """
@@ -79,7 +79,7 @@ def measure_fertility(docs: DataFrame, vocabulary: Vocabulary, piece_model: str
             chars_per_token=_ratio(counts["word_chars"], tokens),
             chars_per_piece=_ratio(counts["word_chars"], pieces),
             byte_fallback_share=_ratio(raw_bytes, pieces),
-            token_entropy=_ratio(entropy, np.log2(np.clip(pieces, 2, _ENTROPY_TOKENS)) * (pieces > 0)),
+            token_entropy=_ratio(entropy, np.log2(1 + pieces / (1 + pieces / _ENTROPY_TOKENS))),
         )
 
     columns = [f"{name} bigint" for name in SURFACE_COUNTS]
