@@ -1,10 +1,14 @@
 """Joins that stay spread over many tasks when one key holds much of the table."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most this many words of 64 bits, and a key sets a few bits in one of them.
+_FILTER_WORDS, _BITS_PER_KEY = 1 << 22, 3
+
 
 def never_broadcast(df: DataFrame) -> DataFrame:
     """Make the next join of these rows a sort-merge join.
@@ -25,6 +29,22 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def semi_join_few(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A semi-join that spares most of the unwanted rows the shuffle, which pays if they are wide.
+
+    They are first held against a Bloom filter of bounded size. Beyond some ten million wanted keys
+    it lets more and more rows through, and the join behind it keeps the result exact.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    places = (F.pmod(F.hash(key, F.lit(number)), F.lit(64)) for number in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    likely = df.join(F.broadcast(words), may_match, "left_semi")
+    return likely.join(wanted.select(key), key, "left_semi")
+
+
 def join_group_summary(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window but without one task per group.
 
