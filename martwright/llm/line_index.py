@@ -105,7 +105,10 @@ class LineIndex:
             return self._spark.range(0).select(
                 *(F.lit(None).cast(kind).alias(name) for name, kind in _COLUMNS.items())
             )
-        by_line = reduce(DataFrame.union, map(self._read, runs)).groupBy("line_hash")
+        # Spark 4.1 plans this union bucket by bucket, but runs it so only on rows, not on the column
+        # batches of bare scans. The filter, which every entry passes, turns those into rows.
+        entries = (self._read(run).where(F.col("n_docs") > 0) for run in runs)
+        by_line = reduce(DataFrame.union, entries).groupBy("line_hash")
         return by_line.agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
 
     def _write(self, entries: DataFrame, level: int, batches: range, buckets: int) -> None:

@@ -65,3 +65,11 @@ def test_an_index_grows_in_levels_and_outlives_its_job(spark, tmp_path):
     assert rows(cleaned.select("doc_id", "n_dropped")) == [(n, int(n < 9)) for n in range(10)]
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
     assert "Python" not in final_plan(cleaned) + final_plan(hashed_lines(docs))
+
+
+def test_counts_from_different_runs_are_added_up(spark, tmp_path):
+    index = LineIndex(spark, str(tmp_path), fanout=2)
+    for doc_id in range(3):
+        index.add(spark.range(50).selectExpr(f"{doc_id} AS doc_id", "binary(string(id)) AS line_hash"))
+    assert [spark.read.parquet(str(tmp_path / run.name)).count() for run in index.runs()] == [50, 50]
+    assert rows(index.repeated_lines().groupBy("keeper").count()) == [(2, 50)]
