@@ -25,3 +25,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which other threads must not get to see."""
+    other = spark.newSession()
+    defaults = other.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(key) != value:
+            other.conf.set(key, value)
+    return other

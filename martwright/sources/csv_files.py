@@ -1,11 +1,18 @@
 """Comma-separated files with a header line."""
 
+import re
+from collections import defaultdict
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from types import MappingProxyType
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.session import session_settings
+from martwright.session import side_session
+from martwright.sources.filesystem import FileSystem
 
 # Spark expects a backslash before a quote inside a field; most other programs double the quote.
 RFC_4180 = MappingProxyType({"escape": '"'})
@@ -20,6 +27,9 @@ _LOSSLESS_EXPORT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# A header up to the first line break outside quotes, which tells how the file's records end.
+_HEADER = re.compile(r'(?:[^"\r\n]|"[^"]*")*(\r\n|\n|\r)')
+_HEADER_BYTES, _HEADERS_AT_ONCE = 1 << 16, 32
 
 
 def read_csv(
@@ -35,16 +45,49 @@ def read_csv(
     Without ``schema``, the header names the columns and their types are inferred from all values,
     which costs one more pass over the files. With ``wall_clock``, times written without a zone
     are inferred as ``timestamp_ntz``, so that no change to summer time can shift them.
-    ``options`` are those of Spark's CSV reader.
+    ``options`` are those of Spark's CSV reader. With ``multiLine``, line breaks inside fields stay
+    as they are, whether a file's records end in LF or in CRLF.
     """
-    reader = spark.read.options(header=True, inferSchema=schema is None).options(**options)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    settings = {"spark.sql.timestampType": "TIMESTAMP_NTZ"} if wall_clock else {}
-    with session_settings(spark, settings):
-        return reader.csv(path)
+    options = {"header": "true", "inferschema": "true"} | {k.lower(): v for k, v in options.items()}
+    if schema is None and wall_clock:
+        inferring = side_session(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"})
+        schema = inferring.read.options(**options).csv(path).schema
+
+    def read(files: str | list[str], **more: str | None) -> DataFrame:
+        given = {name: value for name, value in more.items() if value}
+        return spark.read.options(**given).options(**options).csv(files, schema)
+
+    if str(options.get("multiline")).lower() != "true" or "linesep" in options:
+        return read(path)
+    # Left to guess how records end, Spark would also turn such line breaks in fields into LF.
+    by_ending = _files_by_record_end(spark, path, options)
+    if len(by_ending) < 2:
+        return read(path, linesep=next(iter(by_ending), None))
+    schema = read(path).schema
+    base = path if FileSystem(spark, path).exists(path) else None
+    parts = (read(files, linesep=ending, basepath=base) for ending, files in by_ending.items())
+    return reduce(lambda one, other: one.union(other), parts)
 
 
 def write_csv(df: DataFrame, folder: str, **options: str) -> None:
     """Export rows to a new folder as RFC 4180 files that keep white space and microseconds."""
     df.write.options(**_LOSSLESS_EXPORT).options(**options).csv(folder)
+
+
+def _files_by_record_end(
+    spark: SparkSession, path: str, options: Mapping[str, str]
+) -> dict[str | None, list[str]]:
+    """The files at a path, as patterns that match only them, by the line break after their header."""
+    listed = spark.read.options(**options).format("binaryFile").load(path).inputFiles()
+    names, files = [unquote(uri) for uri in listed], FileSystem(spark, path)
+    encoding = options.get("encoding") or options.get("charset") or "utf-8"
+
+    def record_end(name: str) -> str | None:
+        header = _HEADER.match(files.first_bytes(name, _HEADER_BYTES).decode(encoding, "replace"))
+        return header and header.group(1)
+
+    by_ending = defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as readers:
+        for name, ending in zip(names, readers.map(record_end, names)):
+            by_ending[ending].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name))
+    return by_ending

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from pathlib import Path
 
 from py4j.java_gateway import JavaClass
@@ -71,21 +72,17 @@ class FileSystem:
         if not self._fs.rename(self._path(source), target):
             raise OSError(f"Could not move {source} to {destination}")
 
-    def create_note(self, path: str, compose: Callable[[], str]) -> None:
-        """Claim a free path, or raise ``FileExistsError``, and only then compose its text."""
+    def create_note(self, path: str, text: str = "") -> None:
+        """Write a small text file at a free path. Of several runs, all but one get an error."""
         if self._scheme == "file":
             # Hadoop checks for a local file and creates it in two steps, so two runs could win.
             local = Path(self._fs.pathToFile(self._path(path)).getPath())
             local.parent.mkdir(parents=True, exist_ok=True)
             with local.open("x", encoding="utf-8") as note:
-                note.write(compose())
+                note.write(text)
             return
         try:
-            stream = self._fs.create(self._path(path), False)
-            try:
-                stream.write(compose().encode())
-            finally:
-                stream.close()
+            self._write(path, text, overwrite=False)
         except Py4JJavaError as error:
             if _is_a(error, "FileAlreadyExistsException"):
                 raise FileExistsError(path) from error
@@ -103,22 +100,35 @@ class FileSystem:
             stream.close()
 
     def read_note(self, path: str) -> str:
-        """Read a small text file."""
+        """Read a small text file. One that is absent reads as empty."""
+        if not self.exists(path):
+            return ""
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def first_bytes(self, path: str, count: int) -> bytes:
+        """The start of a file, unpacked if its name says that it is compressed."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
+        codec, stream = codecs.getCodec(self._path(path)), self._fs.open(self._path(path))
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Make a folder with a new name below ``parent``, and remove that folder afterwards."""
-        folder = f"{parent}/{uuid.uuid4().hex}"
+    def temporary_folder(self, parent: str, keep: Callable[[], bool] = bool) -> Iterator[str]:
+        """Make a folder with a new name below ``parent``; remove it afterwards unless ``keep()``."""
+        folder = f"{parent}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._path(folder))
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            if not keep():
+                self._fs.delete(self._path(folder), True)
 
 
 def _is_a(error: Py4JJavaError, class_name: str) -> bool:

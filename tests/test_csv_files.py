@@ -1,8 +1,9 @@
+import gzip
 from datetime import datetime
 
 import pytest
 
-from martwright import RFC_4180, RFC_4180_MULTILINE, read_csv, write_csv
+from martwright import RFC_4180, RFC_4180_MULTILINE, read_csv, replace_table, write_csv
 from martwright.sources.csv_lines import parse_lines
 from martwright.sources.local_rows import local_rows
 from tests.made_up import AWKWARD_TEXT, SKIPPED_TIME
@@ -13,7 +14,7 @@ from tests.support import rows
 def read(spark, tmp_path):
     def read_files(*texts, **options):
         for number, text in enumerate(texts):
-            (tmp_path / f"{number}.csv").write_text(text)
+            (tmp_path / f"{number}.csv").write_bytes(text.encode())
         return read_csv(spark, str(tmp_path), **options)
 
     return read_files
@@ -64,6 +65,21 @@ def test_an_export_reads_back_exactly_except_that_empty_text_is_null(spark, tmp_
     assert rows(back) == [(n, text or None, at, text or None) for n, text, at, _ in records]
 
 
+@pytest.mark.parametrize("endings", [["\n"], ["\r\n"], ["\r\n", "\n", "\r"]], ids=repr)
+def test_line_breaks_in_fields_survive_however_the_records_end(read, table, endings):
+    texts = ["a\r\nb", "a\nb", "a\rb", "\r\n\r\n", "end\r"]
+    records = ["id,text", *(f'{n},"{text}"' for n, text in enumerate(texts)), "5,plain", ""]
+    published = replace_table(read(*(e.join(records) for e in endings), **RFC_4180_MULTILINE), table)
+    assert rows(published) == sorted(list(enumerate([*texts, "plain"])) * len(endings))
+
+
+def test_record_ends_are_also_told_in_packed_and_oddly_named_files(spark, tmp_path):
+    (tmp_path / "100% [new].csv.gz").write_bytes(gzip.compress(b'text\r\n"a\r\nb"\r\n'))
+    (tmp_path / "old.csv").write_bytes(b'text\n"c\r\nd"\n')
+    found = read_csv(spark, str(tmp_path), "text string", **RFC_4180_MULTILINE)
+    assert rows(found) == [("a\r\nb",), ("c\r\nd",)]
+
+
 def test_lines_fill_a_declared_schema_of_any_types(spark):
     texts = ["header", "TRUE,2024-02-29,2024-01-01T10:00:00.5,1.25,127", "yes,2024,10:00,1e9,128"]
     lines = local_rows(spark, enumerate(texts, start=1), "line_no bigint, line_text string")
