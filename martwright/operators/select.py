@@ -1,6 +1,8 @@
 """Evaluating a caller's query text over a source."""
 
+import re
 import threading
+from contextlib import suppress
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 SOURCE_VIEW = "_src_"
 SELECT_ALL = f"SELECT * FROM {SOURCE_VIEW}"
 
+# A semicolon that only white space, comments and more semicolons follow.
+_CLOSING_SEMICOLON = re.compile(r";(?=(?:[\s;]|--[^\n]*(?:\n|\Z)|/\*(?:(?!\*/).)*\*/)*\Z)", re.DOTALL)
 _source_view_in_use = threading.Lock()
 
 
@@ -27,11 +31,16 @@ def transform(spark: SparkSession, select: str = SELECT_ALL) -> DataFrame:
     handed over as a subquery, where only queries parse. Names are bound now: the result keeps
     its source even if the view is replaced before the result is read.
     """
-    query = select.rstrip("; \t\r\n")
     try:
-        return spark.sql(f"SELECT * FROM (\n{query}\n)")
+        # Parsing the text alone, which runs nothing, refuses brackets that would end the subquery.
+        spark._jsparkSession.sessionState().sqlParser().parsePlan(select)
     except ParseException as error:
         raise NotAQueryError(f"Expected a single query: {error.getMessage()}") from error
+    # What looks like a closing semicolon may stand in a string; only the right cut parses.
+    for end in [len(select), *(match.start() for match in _CLOSING_SEMICOLON.finditer(select))]:
+        with suppress(ParseException):
+            return spark.sql(f"SELECT * FROM (\n{select[:end]}\n)")
+    raise NotAQueryError("Expected a query, not a command")
 
 
 def select_from(source: DataFrame, select: str) -> DataFrame:

@@ -14,6 +14,8 @@ from tests.support import rows
     [
         "SELECT max(id) FROM _src_ ;\n",
         "SELECT max(id) FROM _src_ -- the last one",
+        "SELECT max(id) FROM _src_; -- nightly; at two\n/* or later */",
+        "SELECT length('; --') - 2; -- in a string",
         "WITH top AS (SELECT max(id) FROM _src_) SELECT * FROM top",
         "SELECT id FROM _src_ ORDER BY id DESC LIMIT 1",
         "TABLE _src_ EXCEPT VALUES (0), (1)",
@@ -34,6 +36,7 @@ def test_commands_are_refused_before_they_run(spark, table):
         f"WITH x AS (SELECT 9) INSERT INTO {table} TABLE x",
         f"FROM {table} INSERT INTO {table} SELECT id",
         f"SELECT 1); DROP TABLE {table}; --",
+        "SELECT 1) UNION ALL (SELECT 9",
         "SET spark.sql.shuffle.partitions=1",
         "",
     ]:
