@@ -20,10 +20,16 @@ from martwright.warehouse.catalog import (
     list_tables,
     read_table,
 )
+from martwright.warehouse.compaction import compact_table
 from martwright.warehouse.datamart import Datamart, Table
 from martwright.warehouse.merge import merge_rows
-from martwright.warehouse.versions import publish_version
-from martwright.warehouse.write import create_table, replace_table, restore_previous
+from martwright.warehouse.recovery import recover_catalog
+from martwright.warehouse.write import (
+    create_table,
+    publish_version,
+    replace_table,
+    restore_previous,
+)
 
 # The few functions that run in Python workers travel with their tasks, so executors do not need
 # this package to be installed.
@@ -39,6 +45,7 @@ __all__ = [
     "PublishReport",
     "PublishRequest",
     "Table",
+    "compact_table",
     "count_rows",
     "create_table",
     "describe_table",
@@ -57,6 +64,7 @@ __all__ = [
     "publish_version",
     "read_csv",
     "read_table",
+    "recover_catalog",
     "register_source",
     "replace_table",
     "restore_previous",

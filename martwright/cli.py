@@ -14,10 +14,14 @@ from martwright.plans.publish import publish_csv
 from martwright.plans.request import PublishRequest
 from martwright.sources.datasets import load, save
 from martwright.streaming import readings, spells, summaries
+from martwright.streaming.changes import compact_changes, has_changes
 from martwright.streaming.sinks import wait_for
 from martwright.streaming.sources import feed_stream, line_stream
 from martwright.uploads.index import index_files
-from martwright.warehouse.datamart import Table, storage_root
+from martwright.warehouse.compaction import ROWS_PER_FILE, compact_table
+from martwright.warehouse.datamart import Datamart, Table, storage_root
+from martwright.warehouse.health import datamart_health
+from martwright.warehouse.recovery import recover_catalog
 from martwright.warehouse.write import replace_table, restore_previous
 
 _JOB_PACKAGES = "operators uploads audits quality feed climate spatial models".split()
@@ -52,10 +56,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--catalog", choices=["hive", "in-memory"], default="hive")
-    target = argparse.ArgumentParser(add_help=False, parents=[session])
-    target.add_argument("--bucket", required=True, help="an S3 bucket's name, or any storage URI")
-    target.add_argument("--datamart-folder", "--datamartFolder", required=True, metavar="FOLDER")
-    target.add_argument("--database", required=True)
+    mart = argparse.ArgumentParser(add_help=False, parents=[session])
+    mart.add_argument("--bucket", required=True, help="an S3 bucket's name, or any storage URI")
+    mart.add_argument("--datamart-folder", "--datamartFolder", required=True, metavar="FOLDER")
+    mart.add_argument("--database", required=True)
+    target = argparse.ArgumentParser(add_help=False, parents=[mart])
     target.add_argument("--table", required=True)
 
     parser = argparse.ArgumentParser(prog="martwright")
@@ -70,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_run_options(add("run", _run, target))
     _add_stream_options(add("stream", _stream, target))
     add("restore", _restore, target)
+    add("recover", _recover, mart)
+    compact = add("compact", _compact, target)
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     index = add("index", _index, session)
     index.add_argument("--src", required=True, help="the folder of the uploaded CSV files")
     index.add_argument("--data-dir", required=True, help="the data folder to add them to")
@@ -127,7 +135,10 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     report = publish_csv(spark, request)
     for listing in (report.preview, report.tables, report.columns):
         listing.show(listing.count())
-    print(f"{report.table} holds {report.row_count} rows")
+    if report.is_current:
+        print(f"{report.table} holds {report.row_count} rows")
+    else:
+        print(f"{report.row_count} rows were written, but {report.table} shows a newer run")
     if args.lowest:
         lowest(report.rows, args.lowest).show()
 
@@ -163,6 +174,23 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     restore_previous(spark, _target(args))
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register all tables of a datamart's folder in a new or lost database, and count them."""
+    mart = Datamart(args.database, storage_root(args.bucket, args.datamart_folder))
+    recover_catalog(spark, mart)
+    health = datamart_health(spark, mart)
+    health.show(health.count())
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a table's small files, or fold the changes that a stream has appended."""
+    table = _target(args)
+    if has_changes(spark, table):
+        compact_changes(spark, table, args.rows_per_file)
+    else:
+        compact_table(spark, table.database, table.name, args.rows_per_file)
+
+
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of uploaded CSV files into the two data sets that the upload checks read."""
     files, lines = index_files(spark, args.src)

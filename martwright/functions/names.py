@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 _SAFE_NAME = "[A-Za-z0-9_]+"
 
 
+def is_valid_name(name: str) -> bool:
+    """Whether neither a catalog nor a path could misread a database or table name."""
+    return isinstance(name, str) and bool(re.fullmatch(_SAFE_NAME, name))
+
+
 def check_name(name: str, role: str) -> str:
-    """Return a database or table name, or raise if a catalog or a path could misread it."""
-    if not isinstance(name, str) or not re.fullmatch(_SAFE_NAME, name):
+    """Return a database or table name, or raise if it is not valid."""
+    if not is_valid_name(name):
         raise ValueError(f"Invalid {role} name {name!r}: use ASCII letters, digits and underscores")
     return name
 

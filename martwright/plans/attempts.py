@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.names import named
 from martwright.functions.readings import MISSING
-from martwright.plans.publish import Publisher
+from martwright.plans.publish import publish_csv
 from martwright.plans.request import PublishRequest
 from martwright.sources.local_rows import local_rows
 from martwright.warehouse import catalog
@@ -30,15 +30,15 @@ def log_attempts(
 ) -> DataFrame:
     """Run requests in order; one row tells how each ended and what readers saw right after it.
 
+    Each attempt lists its source anew.
     ``sentinel_rows`` counts the table's rows whose ``measure`` is the missing-value marker.
     The counts are null as long as no run has published the table.
     """
-    publisher = Publisher(spark)
     entries = []
     for attempt, request in enumerate(requests, start=1):
         error = None
         try:
-            publisher.run(request)
+            publish_csv(spark, request)
         except _RUN_FAILURES as failure:
             error = str(failure).strip().partition("\n")[0]
             log.warning("Attempt %d to publish %s failed: %s", attempt, request.target, error)

@@ -1,14 +1,14 @@
 """The publishing job: read CSV files, run the caller's query, publish the result and check it."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.operators.columns import conform
-from martwright.operators.inspection import preview
+from martwright.operators.inspection import count_rows, preview
 from martwright.operators.select import select_from
 from martwright.plans.request import PublishRequest
 from martwright.sources.csv_files import read_csv
@@ -16,9 +16,13 @@ from martwright.sources.filesystem import FileSystem
 from martwright.sources.local_rows import local_rows
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Table
-from martwright.warehouse.health import log_row_count
-from martwright.warehouse.versions import is_versioned, publish_version
-from martwright.warehouse.write import replace_table
+from martwright.warehouse.journal import Run
+from martwright.warehouse.staging import stage
+
+log = logging.getLogger(__name__)
+
+# Looks at a run's written rows before they take effect, and stops the run by raising.
+Audit = Callable[[DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -26,15 +30,17 @@ class PublishReport:
     """What a successful run saw.
 
     Attributes:
-        table: The table that holds this run's rows; for a versioned run, its version.
-        rows: A scan of that table.
+        table: The table that was published.
+        is_current: False if the table already showed a newer version, and still does.
+        rows: A scan of the table, or of this run's version of it.
         preview: The first rows of the source, as text.
         tables: The listing of the destination database.
         columns: The table's columns according to the catalog.
-        row_count: The number of rows read back from the table.
+        row_count: The number of rows read back from ``rows``.
     """
 
     table: Table
+    is_current: bool
     rows: DataFrame
     preview: DataFrame
     tables: DataFrame
@@ -46,7 +52,6 @@ class PublishReport:
 class _Source:
     rows: DataFrame
     preview: DataFrame
-    opened_at: datetime
 
 
 class Publisher:
@@ -60,43 +65,48 @@ class Publisher:
         self._spark = spark
         self._sources: dict[tuple, _Source] = {}
 
-    def run(self, request: PublishRequest) -> PublishReport:
+    def run(self, request: PublishRequest, audit: Audit | None = None) -> PublishReport:
         """Refresh one table. It changes only once the query has been written in full."""
         spark, target = self._spark, request.target
+        run = Run(request.versioned, request.scheduled_at and request.scheduled_at.timestamp())
         _check_source_is_outside(spark, request)
         source = self._open(request)
         result = select_from(source.rows, request.select)
         catalog.ensure_database(spark, target.database)
-        if request.versioned or is_versioned(spark, target):
-            scheduled_at = request.scheduled_at or source.opened_at
-            written = publish_version(result, target, scheduled_at, request.partition_by)
-        else:
-            replace_table(result, target, request.partition_by)
-            written = target
+        with stage(result, target, request.partition_by, run) as staged:
+            if audit:
+                audit(staged.read())
+            is_current = staged.install()
+        # By now the name may lead to an overlapping run's version, which this run must not report.
+        rows = staged.read() if staged.run.versioned else catalog.read_table(spark, target)
+        row_count = count_rows(rows).first().row_count
+        log.info("%d rows were published for %s", row_count, target)
         return PublishReport(
-            table=written,
-            rows=catalog.read_table(spark, written),
+            table=target,
+            is_current=is_current,
+            rows=rows,
             preview=source.preview,
             tables=catalog.list_tables(spark, target.database),
-            columns=catalog.describe_table(spark, written),
-            row_count=log_row_count(spark, written),
+            columns=catalog.describe_table(spark, target),
+            row_count=row_count,
         )
 
     def _open(self, request: PublishRequest) -> _Source:
         options = request.csv_options
         key = (request.src, request.schema, request.wall_clock, frozenset(options.items()))
         if key not in self._sources:
-            opened_at = datetime.now(timezone.utc)
             rows = read_csv(
                 self._spark, request.src, request.schema, wall_clock=request.wall_clock, **options
             )
-            self._sources[key] = _Source(rows, _first_page(rows), opened_at)
+            self._sources[key] = _Source(rows, _first_page(rows))
         return self._sources[key]
 
 
-def publish_csv(spark: SparkSession, request: PublishRequest) -> PublishReport:
+def publish_csv(
+    spark: SparkSession, request: PublishRequest, audit: Audit | None = None
+) -> PublishReport:
     """Run the job once. Running it again replaces the table's rows and schema; it never appends."""
-    return Publisher(spark).run(request)
+    return Publisher(spark).run(request, audit)
 
 
 def publish_all(spark: SparkSession, requests: Iterable[PublishRequest]) -> list[PublishReport]:

@@ -22,11 +22,11 @@ class PublishRequest:
         csv_options: Options of Spark's CSV reader, such as ``RFC_4180``.
         wall_clock: Infer times that are written without a zone as ``timestamp_ntz``.
         partition_by: A column of the query's result that gets one sub-folder per value.
-        versioned: Add a version instead of exchanging the table's folder. This suits object
-            stores, runs that overlap, and tables that are read during a refresh. A table that
-            has versions keeps getting them.
-        scheduled_at: The time that decides among overlapping versioned runs: the latest wins.
-            By default it is when the run starts.
+        versioned: Write the files where they stay, below the table's folder, and move nothing.
+            This suits runs that overlap and long queries during a refresh. A table on an object
+            store always gets versions, and one that has them keeps getting them.
+        scheduled_at: The time that decides among versioned runs: the latest wins. Where it is
+            equal or absent, the run that started last wins.
     """
 
     src: str

@@ -42,6 +42,9 @@ CITY_AND_TEMPERATURE = f"SELECT city_id, avgtemperature FROM ({NOT_MISSING})"
 # What the feed's messages say, without how they were delivered.
 MESSAGE_CONTENTS = "SELECT message_id, city_id, obs_date, avgtemperature FROM _src_"
 
+# The same of the messages that are no withdrawals.
+STANDING_MESSAGES = f"{MESSAGE_CONTENTS} WHERE boolean(withdrawn) IS NOT TRUE"
+
 # Usable readings with one date column, in degrees Celsius.
 CELSIUS_READINGS = f"""
     WITH {_DATED_READINGS}

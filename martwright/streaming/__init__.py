@@ -4,6 +4,6 @@ Each job takes a streaming DataFrame and a table, and returns the running query.
 works through what has arrived and stops; given ``every``, such as ``"10 minutes"``, it keeps
 running. Its progress is stored beside the table, so starting it again resumes where it stopped.
 
-No message is dropped for being late, so there is no watermark, and the state holds an entry per
-message or reading ever seen. It is therefore kept in RocksDB, off the executors' heap.
+No message is dropped for being late, so there is no watermark, and a stream that has state holds an
+entry per message or reading ever seen. It is therefore kept in RocksDB, off the executors' heap.
 """

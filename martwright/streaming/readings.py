@@ -1,18 +1,40 @@
 """Tables of readings, from a stream of raw lines or of feed messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.feed.messages import MONTH, latest_changes
-from martwright.operators.inspection import PAGE_ROWS, lowest
-from martwright.operators.top import first_per_group
+from martwright.operators.inspection import PAGE_ROWS
 from martwright.quality.daily import DAY_KEY
 from martwright.quality.lines import accepted_lines, judge_lines, rejected_lines
-from martwright.streaming.sinks import append_to_table, for_each_batch, merge_into_table
+from martwright.sources.local_rows import local_rows
+from martwright.streaming.changes import Folding, append_changes
+from martwright.streaming.sinks import (
+    append_to_table,
+    fold_into_table,
+    for_each_batch,
+    read_live_table,
+)
+from martwright.warehouse.catalog import read_table, table_exists
 from martwright.warehouse.datamart import Table
-from martwright.warehouse.merge import merge_rows
-from martwright.warehouse.partitions import read_partitions, replace_partitions
-from martwright.warehouse.write import quarantine_of, replace_table
+from martwright.warehouse.merge import DELETED
+from martwright.warehouse.write import publish_version, quarantine_of
+from martwright.workspace import temporary_table
+
+# The latest message wins. If it states no reading it stays stored, to overrule older ones.
+_LATEST_MESSAGE = Folding(
+    fold="""
+        SELECT city_id, obs_date, newest.avgtemperature, newest.message_id, newest.sent_at
+        FROM (SELECT city_id, obs_date, max(struct(sent_at, message_id, avgtemperature)) AS newest
+              FROM {changes} GROUP BY city_id, obs_date)
+    """,
+    is_shown="avgtemperature IS NOT NULL",
+)
+# The list of the lowest readings has this many times its length in reserve.
+_RESERVE = 10
+# Dates pass through Python as numbers, since its own end with the year 9999.
+_CONTENDER = "avgtemperature double, city_id bigint, day int"
 
 
 def append_lines(
@@ -31,10 +53,10 @@ def keep_current_readings(
 ) -> StreamingQuery:
     """Keep one row per city and date whose latest message states a reading.
 
-    The state remembers the latest message even of a removed day, so an older message that arrives
-    afterwards neither overwrites a value nor brings the day back.
+    The latest message even of a removed day stays stored, so an older message that arrives
+    afterwards neither overwrites a value nor brings the day back. The stream itself has no state.
     """
-    return merge_into_table(latest_changes(feed), table, DAY_KEY, MONTH, every)
+    return fold_into_table(feed, table, _latest_messages, _LATEST_MESSAGE, every)
 
 
 def keep_lowest_readings(
@@ -42,18 +64,44 @@ def keep_lowest_readings(
 ) -> StreamingQuery:
     """Keep the list of the ``k`` lowest current readings.
 
-    Any reading may have to move up when a listed one is withdrawn, so all of them are kept, in
-    ``<table>_readings``. ``<table>_by_month`` holds each month's lowest, which lets a batch renew
-    the list without reading the months that it has not changed.
+    The stream's state tells whether a message is the latest on its day. ``<table>_reserve`` holds the
+    listed readings and those next in line, and is all that a batch reads. Only when withdrawals have
+    used it up is it refilled from ``<table>_readings``, which has every reading.
     """
-    readings, by_month = table.companion("readings"), table.companion("by_month")
-    order = ["avgtemperature", *DAY_KEY]
+    readings, reserve = table.companion("readings"), table.companion("reserve")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark, lowest = batch.sparkSession, []
+        with temporary_table(batch) as changes:
+            append_changes(changes, batch_id, readings, _LATEST_MESSAGE)
+            if table_exists(spark, reserve):
+                lowest = _lowest(_still_lowest(read_table(spark, reserve), changes), _RESERVE * k)
+        if len(lowest) < k:
+            lowest = _lowest(read_live_table(spark, readings), _RESERVE * k)
+        for target, rows in ((reserve, lowest), (table, lowest[:k])):
+            stored = table_exists(spark, target) and _lowest(read_table(spark, target), len(rows) + 1)
+            if stored != rows:
+                numbered = ((row_no, *row) for row_no, row in enumerate(rows, start=1))
+                listed = local_rows(spark, numbered, f"row_no int, {_CONTENDER}").coalesce(1)
+                dated = listed.withColumn("obs_date", F.date_from_unix_date("day")).drop("day")
+                publish_version(dated, target)
+
+    return for_each_batch(_latest_messages(feed), table, update, every)
+
 
-    def update(changes: DataFrame, _: str) -> None:
-        months = merge_rows(changes, readings, DAY_KEY, MONTH)
-        changed = read_partitions(readings, months, like=changes.select(*order, MONTH))
-        coldest = first_per_group(changed, [MONTH], order, k).select(*order, MONTH)
-        contenders = replace_partitions(coldest, by_month, MONTH, months).drop(MONTH)
-        replace_table(lowest(contenders, "avgtemperature", k, tiebreak=DAY_KEY), table)
+def _latest_messages(feed: DataFrame) -> DataFrame:
+    return latest_changes(feed).drop(DELETED, MONTH)
 
-    return for_each_batch(latest_changes(feed), table, update, every)
+
+def _lowest(readings: DataFrame, count: int) -> list[Row]:
+    contenders = readings.select("avgtemperature", "city_id", F.unix_date("obs_date").alias("day"))
+    return contenders.orderBy(*contenders.columns).take(count)
+
+
+def _still_lowest(reserve: DataFrame, changes: DataFrame) -> DataFrame:
+    """The reserve after some changes. Nothing above its last row joins, as others may lie between."""
+    order = ["avgtemperature", *DAY_KEY]
+    last = reserve.agg(F.max(F.struct(*order))).scalar()
+    joining = changes.dropna(subset="avgtemperature").where(F.struct(*order) <= last)
+    outdated = changes.join(F.broadcast(reserve), DAY_KEY, "left_semi")
+    return reserve.join(outdated, DAY_KEY, "left_anti").select(order).union(joining.select(order))

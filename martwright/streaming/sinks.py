@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.session import is_single_machine, session_settings
+from martwright.streaming.changes import Folding, append_changes, changes_of
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.merge import merge_rows
-from martwright.warehouse.partitions import partition_values, read_partitions, replace_partitions
-from martwright.warehouse.swap import FolderSwap
-from martwright.workspace import temporary_table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -19,8 +17,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def append_to_table(stream: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Append each row exactly once: Spark reads only the files that its sink has committed."""
     spark = stream.sparkSession
-    entry = catalog.entry_for(stream, table)
-    catalog.check_replaceable(spark, table)
+    entry = catalog.entry_for(stream, table.location)
     if catalog.look_up(spark, table) not in (None, entry):
         raise catalog.ForeignTableError(f"{table} exists with other columns or in another folder")
     catalog.register(spark, table, entry)
@@ -39,30 +36,16 @@ def merge_into_table(
 def fold_into_table(
     stream: DataFrame,
     table: Table,
-    partition_by: str,
     summarize: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
+    folding: Folding,
     every: str | None,
-    reach: Callable[[DataFrame], list[str]] | None = None,
 ) -> StreamingQuery:
-    """Add each batch to running totals, exactly once.
+    """Append what ``summarize`` makes of each batch to the changes behind the table."""
 
-    ``summarize`` turns a batch into rows of the table, and ``combine`` unites those with the stored
-    rows of the partitions that they ``reach``: by default the ones that they belong to. Adding a
-    batch twice would be wrong, so its number is recorded together with the change.
-    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_changes(summarize(batch), batch_id, table, folding)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        # Even a batch that is skipped must be computed, or the stream's state would not advance.
-        with temporary_table(summarize(batch)) as new:
-            if not FolderSwap(spark, table).was_installed(label):
-                touched = reach(new) if reach else partition_values(new, partition_by)
-                rows = combine(read_partitions(table, touched, like=new).unionByName(new))
-                replace_partitions(rows, table, partition_by, touched, label)
-
-    return for_each_batch(stream, table, fold, every)
+    return for_each_batch(stream, table, append, every)
 
 
 def for_each_batch(
@@ -87,7 +70,12 @@ def wait_for(*queries: StreamingQuery) -> None:
 def read_when_done(spark: SparkSession, table: Table, *queries: StreamingQuery) -> DataFrame:
     """Wait for streams to stop, and read the table, which exists from their first batch on."""
     wait_for(*queries)
-    spark.catalog.refreshTable(table.sql_name)
+    return read_live_table(spark, table)
+
+
+def read_live_table(spark: SparkSession, table: Table) -> DataFrame:
+    """A stream's table with all batches so far, whatever the session has listed of it before."""
+    catalog.forget_files(spark, changes_of(table))
     return catalog.read_table(spark, table)
 
 

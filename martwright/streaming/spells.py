@@ -1,26 +1,40 @@
 """Each city's unbroken spells of reporting, between which its outages show.
 
 Spark's session windows need a watermark, and would drop the late message that joins two spells.
-Instead, each batch's new messages are merged with the stored spells that they can reach.
+Instead, each batch stores its messages as short spells, and those that touch are joined on reading.
 """
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.dates import microseconds, month_start
-from martwright.functions.frames import earlier_rows
+from martwright.functions.dates import microseconds
+from martwright.streaming.changes import Folding
 from martwright.streaming.dedup import first_sightings
 from martwright.streaming.sinks import fold_into_table
 from martwright.warehouse.datamart import Table
-from martwright.warehouse.partitions import stored_partitions
 
 LONGEST_PAUSE = timedelta(hours=48)
-# The table has a folder per month in which spells end, so those that ended long ago are left alone.
-END_MONTH = "end_month"
+
+# Unites a city's spells that overlap or are no more than a pause apart.
+_JOIN_SPELLS = """
+    WITH marked AS (
+        SELECT *, first_sent_at - max(last_sent_at) OVER (
+                      PARTITION BY city_id ORDER BY first_sent_at
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+                  ) > INTERVAL '{seconds:.6f}' SECOND AS is_new
+        FROM {{changes}}
+    ), numbered AS (
+        SELECT *, count_if(is_new) OVER (PARTITION BY city_id ORDER BY first_sent_at) AS spell
+        FROM marked
+    )
+    SELECT city_id, min(first_sent_at) AS first_sent_at, max(last_sent_at) AS last_sent_at,
+           sum(message_count) AS message_count
+    FROM numbered GROUP BY city_id, spell
+"""
 
 
 def message_bursts(messages: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
@@ -32,56 +46,19 @@ def message_bursts(messages: DataFrame, pause: timedelta = LONGEST_PAUSE) -> Dat
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     elapsed = microseconds(F.col("sent_at") - epoch)
     slot = elapsed - F.pmod(elapsed, microseconds(F.lit(pause)))
-    return _summarize(
-        messages.select(
-            "city_id",
-            slot.alias("spell"),
-            F.col("sent_at").alias("first_sent_at"),
-            F.col("sent_at").alias("last_sent_at"),
-            F.lit(1).alias("message_count"),
-        )
+    bursts = messages.groupBy("city_id", slot.alias("slot")).agg(
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+        F.count("*").alias("message_count"),
     )
-
-
-def join_spells(spells: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """Unite a city's spells that overlap or are no more than ``pause`` apart."""
-    in_time = Window.partitionBy("city_id").orderBy("first_sent_at")
-    heard_until = F.max("last_sent_at").over(earlier_rows(in_time))
-    marked = spells.withColumn("is_new", F.col("first_sent_at") - heard_until > F.lit(pause))
-    return _summarize(marked.withColumn("spell", F.count_if("is_new").over(in_time)))
+    return bursts.drop("slot")
 
 
 def keep_spells(
     feed: DataFrame, table: Table, pause: timedelta = LONGEST_PAUSE, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table with the first and last time and the ``message_count`` of every spell."""
-
-    def months_in_reach(bursts: DataFrame) -> list[str]:
-        earliest = month_start((F.min("first_sent_at") - F.lit(pause)).cast("date"))
-        (first,) = bursts.agg(earliest.cast("string")).first()
-        stored = stored_partitions(bursts.sparkSession, table)
-        return [month for month in stored if first and month >= first]
-
     sent = feed.select("message_id", "city_id", "sent_at").dropna(subset="city_id")
-    return fold_into_table(
-        first_sightings(sent, ["message_id"]),
-        table,
-        END_MONTH,
-        summarize=partial(message_bursts, pause=pause),
-        combine=partial(join_spells, pause=pause),
-        every=every,
-        reach=months_in_reach,
-    )
-
-
-def _summarize(parts: DataFrame) -> DataFrame:
-    return (
-        parts.groupBy("city_id", "spell")
-        .agg(
-            F.min("first_sent_at").alias("first_sent_at"),
-            F.max("last_sent_at").alias("last_sent_at"),
-            F.sum("message_count").alias("message_count"),
-        )
-        .drop("spell")
-        .withColumn(END_MONTH, month_start(F.col("last_sent_at").cast("date")))
-    )
+    folding = Folding(_JOIN_SPELLS.format(seconds=pause.total_seconds()))
+    summarize = partial(message_bursts, pause=pause)
+    return fold_into_table(first_sightings(sent, ["message_id"]), table, summarize, folding, every)

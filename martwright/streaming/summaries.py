@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.feed.messages import MONTH, stated_temperature
 from martwright.functions.dates import microseconds, month_start
 from martwright.quality.daily import DAY_KEY
+from martwright.streaming.changes import Folding
 from martwright.streaming.dedup import first_sightings
 from martwright.streaming.sinks import fold_into_table, merge_into_table
 from martwright.warehouse.datamart import Table
@@ -22,6 +23,12 @@ from martwright.warehouse.datamart import Table
 UNKNOWN_REGION = "unknown"
 LATE_AFTER = timedelta(hours=1)
 
+_REGION_TOTALS = Folding("""
+    SELECT world_region, obs_date, sum(message_count) AS message_count,
+           sum(city_count) AS city_count, min(lowest) AS lowest, max(highest) AS highest
+    FROM {changes} GROUP BY world_region, obs_date
+""")
+
 
 def keep_region_days(
     feed: DataFrame, cities: DataFrame, countries: DataFrame, table: Table, every: str | None = None
@@ -44,14 +51,11 @@ def keep_region_days(
     )
     regions = cities.join(countries, "country").select("city_id", "world_region")
 
-    def by_region(parts: DataFrame) -> DataFrame:
-        return _add_up(parts, "world_region").withColumn(MONTH, month_start("obs_date"))
-
     def summarize(batch: DataFrame) -> DataFrame:
         placed = _add_up(batch, "city_id").join(regions, "city_id", "left")
-        return by_region(placed.fillna({"world_region": UNKNOWN_REGION}))
+        return _add_up(placed.fillna({"world_region": UNKNOWN_REGION}), "world_region")
 
-    return fold_into_table(sightings, table, MONTH, summarize, by_region, every)
+    return fold_into_table(sightings, table, summarize, _REGION_TOTALS, every)
 
 
 def _add_up(parts: DataFrame, place: str) -> DataFrame:

@@ -1,18 +1,31 @@
 """Reading and changing the session's catalog. Nothing here changes a table's files."""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from itertools import takewhile
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from martwright.functions.names import check_name, quote_name, quote_text
+from martwright.session import side_session
 from martwright.sources.filesystem import FileSystem
 from martwright.sources.local_rows import local_rows
-from martwright.warehouse.datamart import Table
+from martwright.warehouse.datamart import VERSIONS, Table, unique_name
+
+PARQUET = "parquet"
+
+# The property by which this library knows the views that it has defined.
+_OWN_VIEW = "martwright.view"
+# What a description calls the classes of a Hive-format table, and what its options call them.
+_HIVE_CLASSES = {
+    "serde_library": "serde",
+    "input_format": "inputFormat",
+    "output_format": "outputFormat",
+}
 
 
 class ForeignTableError(RuntimeError):
@@ -21,17 +34,31 @@ class ForeignTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Entry:
-    """What the catalog records of an external Parquet table."""
+    """What the catalog records of an external table.
+
+    ``using`` is the format of its files with their options and buckets, as in ``CREATE TABLE``.
+    """
 
     location: str
     columns: str
     partition_by: list[str]
+    using: str = PARQUET
+
+    def at(self, location: str) -> "Entry":
+        """The same table over the files in another folder."""
+        return replace(self, location=location)
+
+    def moved(self, folder: str, destination: str) -> "Entry":
+        """The same table after a folder has moved, which may or may not hold its files."""
+        if f"{self.location}/".startswith(f"{folder}/"):
+            return self.at(destination + self.location.removeprefix(folder))
+        return self
 
 
-def entry_for(df: DataFrame, table: Table, partition_by: str | None = None) -> Entry:
-    """The entry that a table has when it holds these rows."""
-    location = FileSystem(df.sparkSession, table.root).qualified(table.location)
-    return Entry(location, _column_list(df), [partition_by] if partition_by else [])
+def entry_for(df: DataFrame, folder: str, partition_by: str | None = None) -> Entry:
+    """The entry of a table that holds these rows as Parquet files in a folder."""
+    location = FileSystem(df.sparkSession, folder).qualified(folder)
+    return Entry(location, _column_list(df.schema), [partition_by] if partition_by else [])
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -52,9 +79,10 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
 
 
 def table_names(spark: SparkSession, database: str) -> list[str]:
-    """The sorted names that a database lists, without the session's temporary views."""
-    stored = list_tables(spark, database).where(~F.col("isTemporary"))
-    return sorted(row.tableName for row in stored.collect())
+    """The sorted names of a database's tables, without its views and those of the session."""
+    listed = {row.tableName for row in list_tables(spark, database).collect() if not row.isTemporary}
+    views = spark.sql(f"SHOW VIEWS IN {quote_name(database)}").collect()
+    return sorted(listed - {row.viewName for row in views if not row.isTemporary})
 
 
 def count_tables(spark: SparkSession, prefix: str = "") -> DataFrame:
@@ -80,71 +108,174 @@ def table_exists(spark: SparkSession, table: Table) -> bool:
 
 
 def read_table(spark: SparkSession, table: Table) -> DataFrame:
-    """Scan a table by its qualified name."""
+    """Scan a table by its qualified name, as it is now and not as the session last saw it."""
+    forget_files(spark, table)
     return spark.table(table.sql_name)
 
 
+def forget_files(spark: SparkSession, table: Table) -> None:
+    """Drop the session's listing of a table. ``REFRESH TABLE`` would list the files twice for it."""
+    _session_catalog(spark).invalidateCachedTable(_identifier(spark, table))
+
+
+def find_table(spark: SparkSession, database: str, name: str) -> Table:
+    """The external table of this name, with the root folder that the catalog reveals."""
+    entry = look_up(spark, Table(database, name, "/"))
+    if entry is None:
+        raise LookupError(f"There is no table {database}.{name}")
+    return Table(database, name, entry.location.split(f"/{VERSIONS}/")[0].rpartition("/")[0])
+
+
 def drop_table(spark: SparkSession, table: Table) -> None:
-    """Unregister an external table if it exists. Its files stay where they are.
+    """Unregister an external table of any format, or a stream's view. All files stay.
 
     A managed table is refused, since dropping it would delete its files.
     """
-    details = _details(spark, table)
-    if details is None:
-        return
-    if details["type"] != "EXTERNAL":
-        raise ForeignTableError(f"{table} is not an external table")
-    spark.sql(f"DROP TABLE IF EXISTS {table.sql_name}")
-
-
-def check_replaceable(spark: SparkSession, table: Table) -> None:
-    """Raise unless the name is free or that of an external Parquet table."""
-    details = _details(spark, table)
-    if details and (details["type"] != "EXTERNAL" or details["provider"].lower() != "parquet"):
-        raise ForeignTableError(f"{table} exists and is not an external Parquet table")
+    if view_properties(spark, table):
+        spark.sql(f"DROP VIEW IF EXISTS {table.sql_name}")
+    elif look_up(spark, table):
+        spark.sql(f"DROP TABLE IF EXISTS {table.sql_name}")
 
 
 def look_up(spark: SparkSession, table: Table) -> Entry | None:
-    """The table's entry as it is now, or None if the name is free."""
+    """The table's entry, or None if the name is free. Anything but an external table is refused."""
     details = _details(spark, table)
-    if details is None:
+    if not details:
         return None
-    spark.catalog.refreshTable(table.sql_name)
-    partition_by = details.get("partition_columns", [])
-    return Entry(details["location"], _column_list(read_table(spark, table)), partition_by)
+    if details["type"] != "EXTERNAL":
+        raise ForeignTableError(f"{table} exists and is not an external table")
+    schema = _session_catalog(spark).getTableMetadata(_identifier(spark, table)).schema()
+    columns = _column_list(StructType.fromJson(json.loads(schema.json())))
+    return Entry(details["location"], columns, details.get("partition_columns", []), _using(details))
+
+
+def point(spark: SparkSession, table: Table, entry: Entry) -> None:
+    """Make the name lead to an entry's files. Whoever looks it up gets all old rows or all new.
+
+    If only the folder differs, comments and properties stay. A Hive metastore cannot exchange a
+    whole definition, so there any other change leaves the name unknown for a moment.
+    """
+    current = look_up(spark, table)
+    if current is None:
+        _create(spark, table, entry)
+    elif current.at(entry.location) != entry or current != entry and entry.partition_by:
+        _redefine(spark, table, entry)
+    elif current != entry:
+        spark.sql(f"ALTER TABLE {table.sql_name} SET LOCATION {quote_text(entry.location)}")
+    forget_files(spark, table)
 
 
 def register(spark: SparkSession, table: Table, entry: Entry) -> None:
-    """Register files as a table unless the name is taken, and make the session see all of them."""
-    ensure_database(spark, table.database)
-    keys = ", ".join(map(quote_name, entry.partition_by))
-    partitioning = f"PARTITIONED BY ({keys})" if keys else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table.sql_name} ({entry.columns}) "
-        f"USING PARQUET {partitioning} LOCATION {quote_text(entry.location)}"
-    )
-    if keys:
-        # The repair opens every partition, so it is saved for when folders have come or gone.
-        known = {name for (name,) in spark.sql(f"SHOW PARTITIONS {table.sql_name}").collect()}
-        if known != set(partition_folders(spark, entry.location).values()):
-            spark.sql(f"REPAIR TABLE {table.sql_name} SYNC PARTITIONS")
+    """:func:`point` for good: also record the partitions, and renew what the session has cached."""
+    point(spark, table, entry)
+    # The repair opens every partition, so it is saved for when folders have come or gone.
+    if entry.partition_by and not _knows_all_partitions(spark, table, entry):
+        spark.sql(f"REPAIR TABLE {table.sql_name} SYNC PARTITIONS")
     spark.catalog.refreshTable(table.sql_name)
 
 
+def define_view(
+    spark: SparkSession, table: Table, select: str, properties: Mapping[str, str] | None = None
+) -> None:
+    """Make the name a view, unless it is just that view already."""
+    known = view_properties(spark, table)
+    if not known and table_exists(spark, table):
+        raise ForeignTableError(f"{table} exists and is not a view of this library")
+    if known.get(_OWN_VIEW) != select:
+        marks = _pairs({_OWN_VIEW: select, **(properties or {})})
+        spark.sql(f"CREATE OR REPLACE VIEW {table.sql_name} TBLPROPERTIES ({marks}) AS {select}")
+
+
+def view_properties(spark: SparkSession, table: Table) -> dict[str, str]:
+    """The properties of a view that :func:`define_view` made; none for anything else."""
+    properties = _details(spark, table).get("table_properties", {})
+    return properties if _OWN_VIEW in properties else {}
+
+
 def partition_folders(spark: SparkSession, location: str) -> dict[str, str]:
     """Map the value of each partition below a folder to the name of its sub-folder."""
     names = FileSystem(spark, location).names_in(location, "*=*")
     return {unquote(name.partition("=")[2]): name for name in names}
 
 
-def _details(spark: SparkSession, table: Table) -> dict | None:
+def _create(spark: SparkSession, table: Table, entry: Entry) -> None:
+    ensure_database(spark, table.database)
+    layout = entry.using
+    if entry.partition_by:
+        layout += f" PARTITIONED BY ({_names(entry.partition_by)})"
+        # Until its partitions are recorded, such a table is read from its folders, not as empty.
+        spark = side_session(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"})
+    spark.sql(
+        f"CREATE TABLE {table.sql_name} ({entry.columns}) "
+        f"USING {layout} LOCATION {quote_text(entry.location)}"
+    )
+
+
+def _redefine(spark: SparkSession, table: Table, entry: Entry) -> None:
+    """SQL cannot replace a table in one step, but Spark's own catalog can adopt a definition."""
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        drop_table(spark, table)
+        _create(spark, table, entry)
+        return
+    tables, name = _session_catalog(spark), _identifier(spark, table)
+    draft = table.companion(unique_name("draft"))
+    _create(spark, draft, entry)
+    definition = tables.getTableRawMetadata(_identifier(spark, draft))
+    spark.sql(f"DROP TABLE {draft.sql_name}")
+    all_but_name = (definition.productElement(at) for at in range(1, definition.productArity()))
+    tables.alterTable(definition.copy(name, *all_but_name))
+    stored, key = tables.externalCatalog(), (name.database().get(), name.table())
+    stale = stored.listPartitions(*key, spark._jvm.scala.Option.empty()).toIndexedSeq()
+    specs = spark._jvm.PythonUtils.toSeq([stale.apply(at).spec() for at in range(stale.size())])
+    ignore_if_absent, purge, retain_data = True, False, True
+    stored.dropPartitions(*key, specs, ignore_if_absent, purge, retain_data)
+
+
+def _knows_all_partitions(spark: SparkSession, table: Table, entry: Entry) -> bool:
+    if _details(spark, table).get("partition_provider") != "Catalog":
+        return False
+    known = {name for (name,) in spark.sql(f"SHOW PARTITIONS {table.sql_name}").collect()}
+    return known == set(partition_folders(spark, entry.location).values())
+
+
+def _using(details: dict) -> str:
+    using, options = details["provider"].lower(), details.get("storage_properties", {})
+    if using == "hive":
+        options |= {option: details[key] for key, option in _HIVE_CLASSES.items() if key in details}
+    # A Hive metastore gives every table this option.
+    if options := {key: value for key, value in options.items() if key != "serialization.format"}:
+        using += f" OPTIONS ({_pairs(options)})"
+    if "num_buckets" in details:
+        keys = _names(details["bucket_columns"])
+        using += f" CLUSTERED BY ({keys}) INTO {details['num_buckets']} BUCKETS"
+    return using
+
+
+def _details(spark: SparkSession, table: Table) -> dict:
     if not table_exists(spark, table):
-        return None
+        return {}
     (answer,) = spark.sql(f"DESCRIBE TABLE EXTENDED {table.sql_name} AS JSON").collect()
     return json.loads(answer[0])
 
 
-def _column_list(df: DataFrame) -> str:
+def _session_catalog(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().catalog()
+
+
+def _identifier(spark: SparkSession, table: Table) -> JavaObject:
+    parsed = spark._jsparkSession.sessionState().sqlParser().parseTableIdentifier(table.sql_name)
+    return _session_catalog(spark).qualifyIdentifier(parsed)
+
+
+def _column_list(schema: StructType) -> str:
     """Names and types as they stand in ``CREATE TABLE``; Parquet columns are always nullable."""
-    bare = StructType([StructField(field.name, field.dataType) for field in df.schema])
+    bare = StructType([StructField(field.name, field.dataType) for field in schema])
     return bare.toNullable().toDDL()
+
+
+def _names(columns: list[str]) -> str:
+    return ", ".join(map(quote_name, columns))
+
+
+def _pairs(values: Mapping[str, str]) -> str:
+    return ", ".join(f"{quote_text(key)} = {quote_text(values[key])}" for key in sorted(values))

@@ -3,8 +3,9 @@
 A datamart is a database together with a folder, which holds one sub-folder per table::
 
     <root>/<table>/               the table's Parquet files
+    <root>/<table>/_versions/     or, where files must not move, one folder of them per refresh
     <root>/.staging/              files that a run is still writing
-    <root>/.history/<table>/      what each change replaced, so that it can be restored
+    <root>/.history/<table>/      the journal of the table's changes, and what they replaced
     <root>/.checkpoints/<table>/  the progress of the stream that maintains the table
 
 A table's folder does not depend on its database, so give each database a root of its own.
@@ -18,6 +19,7 @@ from martwright.functions.names import check_name, quote_name
 
 # A bucket that is given by its name alone is reached through the S3A connector.
 BUCKET_SCHEME = "s3a://"
+VERSIONS, HISTORY = "_versions", ".history"
 
 _URI_START = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/{1,3}|/")
 
@@ -66,6 +68,11 @@ class Table:
         """The folder of the table's files."""
         return self._below_root(self.name)
 
+    @property
+    def versions_folder(self) -> str:
+        """Where versions are written. Whoever reads the table's own folder passes over it."""
+        return f"{self.location}/{VERSIONS}"
+
     @property
     def staging_folder(self) -> str:
         """Where new files are written; on the table's storage, so that they can be moved in."""
@@ -73,8 +80,8 @@ class Table:
 
     @property
     def history_folder(self) -> str:
-        """Where replaced files are kept."""
-        return self._below_root(f".history/{self.name}")
+        """Where the journal and replaced files are kept."""
+        return self._below_root(f"{HISTORY}/{self.name}")
 
     @property
     def checkpoint_folder(self) -> str:

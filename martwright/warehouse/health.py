@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.names import named
 from martwright.operators.inspection import count_rows
 from martwright.sources.local_rows import local_rows
 from martwright.warehouse import catalog
@@ -14,6 +15,10 @@ from martwright.warehouse.datamart import Datamart, Table
 log = logging.getLogger(__name__)
 
 _HEALTH_SCHEMA = "tbl_name string, column_count int, row_count bigint"
+_COLUMN_SCHEMA = (
+    "tbl_name string, col_no int, col_name string, data_type string, "
+    "row_count bigint, value_count bigint"
+)
 
 
 def log_row_count(spark: SparkSession, table: Table) -> int:
@@ -36,3 +41,19 @@ def datamart_health(spark: SparkSession, mart: Datamart) -> DataFrame:
     names = catalog.table_names(spark, mart.database)
     checks = [table_health(spark, mart.table(name)) for name in names]
     return reduce(lambda a, b: a.union(b), checks, local_rows(spark, [], _HEALTH_SCHEMA))
+
+
+def column_health(spark: SparkSession, mart: Datamart) -> DataFrame:
+    """Each column of each listed table, with its type and how many of the rows have a value."""
+
+    def of_table(table: Table) -> DataFrame:
+        described = catalog.describe_table(spark, table).drop("comment").collect()
+        counted = (
+            F.struct(*map(F.lit, column), F.count("*"), F.count(named(column.col_name)))
+            for column in described
+        )
+        totals = catalog.read_table(spark, table).agg(F.array(*counted).alias("columns"))
+        return totals.select(F.lit(table.name), F.inline("columns"))
+
+    checks = [of_table(mart.table(name)) for name in catalog.table_names(spark, mart.database)]
+    return reduce(lambda a, b: a.union(b), checks, local_rows(spark, [], _COLUMN_SCHEMA))

@@ -12,8 +12,9 @@ from martwright.functions.names import named
 from martwright.sources.filesystem import FileSystem
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Table
-from martwright.warehouse.staging import stage
-from martwright.warehouse.swap import FolderSwap
+from martwright.warehouse.staging import staged_files
+from martwright.warehouse.swap import changing, settled_folder
+from martwright.warehouse.write import replace_table
 
 
 def partition_values(df: DataFrame, column: str) -> list[str]:
@@ -24,43 +25,39 @@ def partition_values(df: DataFrame, column: str) -> list[str]:
     return sorted(values)
 
 
-def stored_partitions(spark: SparkSession, table: Table) -> dict[str, str]:
-    """Map the value of each of a table's partitions to the name of its folder."""
-    FolderSwap(spark, table).recover()
-    return catalog.partition_folders(spark, table.location)
-
-
 def read_partitions(table: Table, values: Collection[str], like: DataFrame) -> DataFrame:
     """The stored rows of some partitions, in the columns of ``like``; none if there is no table.
 
     Only those partitions' folders are listed. They are found without the catalog, so a table whose
     entry was dropped loses no rows in its next change.
     """
-    stored = stored_partitions(like.sparkSession, table)
-    folders = [f"{table.location}/{stored[value]}" for value in values if value in stored]
+    base = settled_folder(like.sparkSession, table)
+    stored = catalog.partition_folders(like.sparkSession, base)
+    folders = [f"{base}/{stored[value]}" for value in values if value in stored]
     if not folders:
         return like.limit(0)
-    reader = like.sparkSession.read.schema(like.schema).option("basePath", table.location)
+    reader = like.sparkSession.read.schema(like.schema).option("basePath", base)
     return reader.parquet(*folders).select(*map(named, like.columns))
 
 
 def replace_partitions(
-    df: DataFrame, table: Table, column: str, values: Collection[str], label: str | None = None
+    df: DataFrame, table: Table, column: str, values: Collection[str]
 ) -> DataFrame:
     """Make ``df`` the rows of some partitions, leave all others alone, and return the table.
 
     A partition in ``values`` for which ``df`` has no rows disappears. ``df`` may add partitions,
-    and creates the table if need be. ``label`` names the change for ``FolderSwap.was_installed``.
+    and creates the table if need be.
     """
     spark = df.sparkSession
-    with stage(df, table, column) as staged:
-        if catalog.look_up(spark, table) not in (None, staged.entry):
+    base, listed = settled_folder(spark, table), catalog.look_up(spark, table)
+    if listed is None and not FileSystem(spark, base).exists(base):
+        return replace_table(df, table, column)
+    with staged_files(df, table, column) as staged:
+        if listed not in (None, staged.at(FileSystem(spark, base).qualified(base))):
             raise ValueError(f"The new rows do not have the columns and partitioning of {table}")
-        old, new = stored_partitions(spark, table), catalog.partition_folders(spark, staged.folder)
+        old, new = (catalog.partition_folders(spark, folder) for folder in (base, staged.location))
         if strays := (new.keys() & old.keys()) - set(values):
             raise ValueError(f"The new rows reach into other partitions: {sorted(strays)}")
-        if FileSystem(spark, table.root).exists(table.location):
-            staged.install({*new.values(), *(old[key] for key in values if key in old)}, label)
-        else:
-            staged.install(label=label)
+        with changing(spark, table) as turn:
+            turn.swap_parts(staged, {*new.values(), *(old[key] for key in values if key in old)})
     return catalog.read_table(spark, table)

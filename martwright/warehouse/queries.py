@@ -8,8 +8,9 @@ from martwright.operators import inspection
 from martwright.operators.select import SOURCE_VIEW, register_source, transform
 from martwright.sources.datasets import load
 from martwright.sources.local_rows import local_rows
-from martwright.warehouse import catalog
-from martwright.warehouse.health import datamart_health
+from martwright.warehouse import catalog, recovery
+from martwright.warehouse.datamart import Datamart
+from martwright.warehouse.health import column_health, datamart_health
 from martwright.warehouse.scratch import scratch_datamart, scratch_table
 from martwright.warehouse.write import create_table, replace_table, restore_previous
 
@@ -111,3 +112,22 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_table(source, mart.table("all_readings"))
     listing = catalog.list_tables(spark, mart.database)
     return listing.where(~F.col("isTemporary") | (F.col("tableName") == SOURCE_VIEW))
+
+
+def recover_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish four tables, lose their entries, and check what a new database finds in the folder."""
+    export, mart = load(spark, data_dir, "city_temps"), scratch_datamart(spark)
+    valid = inspection.drop_sentinel(export, "avgtemperature").select("city_id", "avgtemperature")
+    for name, rows in [
+        ("all_readings", export),
+        ("valid_readings", export),
+        ("valid_readings", valid),
+        ("no_readings", export.where(F.lit(False))),
+        ("city_register", load(spark, data_dir, "cities")),
+    ]:
+        replace_table(rows, mart.table(name))
+    for name in catalog.table_names(spark, mart.database):
+        catalog.drop_table(spark, mart.table(name))
+    recovered = Datamart(scratch_datamart(spark).database, mart.root)
+    recovery.recover_catalog(spark, recovered)
+    return column_health(spark, recovered)

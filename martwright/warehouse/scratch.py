@@ -1,19 +1,48 @@
-"""A destination for jobs whose caller has not named one."""
+"""A destination for jobs whose caller has not named one.
+
+Its files lie in the shared folder, which may be cleared once the application has ended. Its names
+should not outlive them in a lasting catalog, and are unregistered when Python exits.
+"""
+
+import atexit
 
 from pyspark.sql import SparkSession
 
-from martwright.warehouse.catalog import ensure_database
+from martwright.functions.names import quote_name
+from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Datamart, Table, unique_name
 from martwright.workspace import fresh_folder
 
+_made: list[Datamart] = []
+
 
 def scratch_datamart(spark: SparkSession, database: str | None = None) -> Datamart:
     """A datamart in a new part of the shared folder, by default with a new database."""
     mart = Datamart(database or unique_name("scratch"), fresh_folder(spark, "datamart"))
-    ensure_database(spark, mart.database, f"{mart.root}/{mart.database}.db")
+    catalog.ensure_database(spark, mart.database, f"{mart.root}/{mart.database}.db")
+    if database is None:
+        _made.append(mart)
     return mart
 
 
 def scratch_table(spark: SparkSession, name: str) -> Table:
     """A table that does not exist yet, in a datamart of its own."""
     return scratch_datamart(spark).table(name)
+
+
+def forget_scratch(spark: SparkSession) -> None:
+    """Unregister the databases that this process has made up. Call it before ``spark.stop()``."""
+    while _made:
+        mart = _made.pop()
+        if spark.catalog.databaseExists(mart.database):
+            for row in catalog.list_tables(spark, mart.database).collect():
+                if not row.isTemporary:
+                    catalog.drop_table(spark, mart.table(row.tableName))
+            spark.sql(f"DROP DATABASE {quote_name(mart.database)}")
+
+
+@atexit.register
+def _forget_scratch_at_exit() -> None:
+    spark = _made and SparkSession.getActiveSession()
+    if spark and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        forget_scratch(spark)

@@ -2,12 +2,16 @@
 
 The table changes only after the write has succeeded, so a failing query, a lost executor or a
 killed run leaves the last good table in place.
+
+The rows become a *version*, which is written where it stays, if the run asks for that, if the table
+has been published so before, and always on an object store, where a move would copy every file.
+A query that is under way then keeps its version even across several refreshes.
 """
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +19,8 @@ from martwright.functions.names import named
 from martwright.sources.filesystem import FileSystem
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Table
-from martwright.warehouse.swap import WHOLE_TABLE, FolderSwap
+from martwright.warehouse.journal import Journal, Run
+from martwright.warehouse.swap import changing
 
 log = logging.getLogger(__name__)
 
@@ -26,34 +31,66 @@ class StagedRows:
 
     spark: SparkSession
     table: Table
-    folder: str
     entry: catalog.Entry
+    run: Run
 
     def read(self) -> DataFrame:
         """Scan the written files, to check them before they are installed."""
-        return self.spark.read.schema(self.entry.columns).parquet(self.folder)
+        return self.spark.read.schema(self.entry.columns).parquet(self.entry.location)
+
+    def install(self) -> bool:
+        """Make the rows the table's. False if they are a version that a newer one has overtaken."""
+        with changing(self.spark, self.table) as turn:
+            shown = catalog.table_exists(self.spark, self.table) and turn.in_effect
+            if not self.run.versioned:
+                turn.swap_table(self.entry, self.run)
+            elif shown and self.run.is_older_than(shown.run):
+                log.warning("%s already shows a newer run than %s", self.table, self.entry.location)
+                return False
+            else:
+                turn.show_version(self.entry, self.run)
+            log.info("Published %s at %s", self.table, turn.folder())
+        return True
 
-    def install(self, folders: Collection[str] = (WHOLE_TABLE,), label: str | None = None) -> None:
-        """Make the files the contents of the whole table, or of some of its sub-folders."""
-        FolderSwap(self.spark, self.table).install(self.folder, self.entry, sorted(folders), label)
-        log.info("Published %s at %s", self.table, self.table.location)
+
+@contextmanager
+def stage(
+    df: DataFrame, table: Table, partition_by: str | None = None, run: Run | None = None
+) -> Iterator[StagedRows]:
+    """Write all rows that a table is to have. A complete version stays even if it isn't installed."""
+    spark, run = df.sparkSession, run or Run()
+    files = FileSystem(spark, table.root)
+    # A name that must not be replaced is refused before anything is written.
+    catalog.look_up(spark, table)
+    earlier = Journal(spark, table).state().in_effect
+    if run.versioned or files.is_object_store() or earlier and earlier.run.versioned:
+        entry = None
+        with files.temporary_folder(table.versions_folder, keep=lambda: bool(entry)) as parent:
+            entry = _write(df, f"{parent}/rows", partition_by)
+        yield StagedRows(spark, table, entry, replace(run, versioned=True))
+    else:
+        with staged_files(df, table, partition_by) as entry:
+            yield StagedRows(spark, table, entry, run)
 
 
 @contextmanager
-def stage(df: DataFrame, table: Table, partition_by: str | None = None) -> Iterator[StagedRows]:
+def staged_files(df: DataFrame, table: Table, partition_by: str | None) -> Iterator[catalog.Entry]:
     """Write rows to a new staging folder, and discard whatever the ``with`` block leaves there."""
-    spark = df.sparkSession
-    FolderSwap(spark, table).recover()
-    catalog.check_replaceable(spark, table)
-    with FileSystem(spark, table.root).temporary_folder(table.staging_folder) as parent:
-        folder = f"{parent}/rows"
-        yield StagedRows(spark, table, folder, write_files(df, table, folder, partition_by))
-
-
-def write_files(
-    df: DataFrame, table: Table, folder: str, partition_by: str | None
-) -> catalog.Entry:
-    """Write rows to a new folder, and return the entry that the table needs to hold them."""
+    spark, entry = df.sparkSession, None
+
+    def has_readers() -> bool:
+        """After an exchange that could be neither finished nor undone, the table may lie here."""
+        if entry is None or Journal(spark, table).state().unfinished is None:
+            return False
+        listed = catalog.look_up(spark, table)
+        return listed is not None and parent.rpartition("/")[2] in listed.location
+
+    with FileSystem(spark, table.root).temporary_folder(table.staging_folder, has_readers) as parent:
+        entry = _write(df, f"{parent}/rows", partition_by)
+        yield entry
+
+
+def _write(df: DataFrame, folder: str, partition_by: str | None) -> catalog.Entry:
     if partition_by:
         # The catalog lists a partition column last, and the folders must spell it as it does.
         column = named(partition_by).alias(partition_by)
@@ -61,4 +98,4 @@ def write_files(
         # Rebalancing gives a small partition one file and splits a large one among tasks.
         df = df.hint("rebalance", named(partition_by))
     df.write.parquet(folder, partitionBy=partition_by)
-    return catalog.entry_for(df, table, partition_by)
+    return catalog.entry_for(df, folder, partition_by)

@@ -1,157 +1,180 @@
-"""Exchanging a table's folders for staged ones in a way that can always be taken back.
+"""Changing which files a table has, in a way that can always be taken back.
 
-Before anything moves, a short note records what is about to change. The replaced folders go to
-the table's history, the staged ones take their place, and filing the note in the history
-completes the change. The same note undoes it: at once after an error, by the next run after a
-crash, or on request. While it is pending, it also keeps other runs from swapping.
+A new *version* stays where it was written, and only the catalog changes. New files that are to lie
+in the table's own folder are exchanged with the old ones by two renames, while the catalog leads
+readers to wherever the new ones are. Either way the name leads to all old rows or all new ones at
+every step, and so also if the run dies at any of them. Only an exchange of single partitions shows
+for a moment some of them old, some new and one absent.
 
-Moving a folder is one metadata operation on HDFS and similar file systems. Object stores copy
-instead; publish there with :mod:`martwright.warehouse.versions`, which moves nothing.
+The journal's note undoes a change: at once after an error, by the next run after a crash, or on
+request. Replaced files go to the table's history and are never removed.
 """
 
-import json
 import logging
-import time
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from datetime import datetime, timezone
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from martwright.sources.filesystem import FileSystem
 from martwright.warehouse import catalog
+from martwright.warehouse.catalog import Entry
 from martwright.warehouse.datamart import Table
+from martwright.warehouse.journal import Change, Journal, Run
 
 log = logging.getLogger(__name__)
 
-# In a list of sub-folders to exchange, this stands for the table's whole folder.
+# Among the folders that a change exchanges, this stands for the table's own.
 WHOLE_TABLE = ""
-# A swap takes moments, so a note that has been pending for this long was left by a dead run.
-ABANDONED_AFTER_SECONDS = 300
-_POLL_SECONDS = 0.2
 
 
-@dataclass(frozen=True)
-class _Note:
-    """One change: where its new files come from, and the table as it was before."""
-
-    change: str
-    staged: str
-    existed: dict[str, bool]
-    entry: catalog.Entry | None
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
+@contextmanager
+def changing(spark: SparkSession, table: Table) -> Iterator["Turn"]:
+    """Have a table to oneself for at most one change, which an error in the block takes back."""
+    journal = Journal(spark, table)
+    with journal.take_turn() as number:
+        turn = Turn(spark, table, journal, number)
+        turn.undo_unfinished()
+        try:
+            yield turn
+            journal.end(number, turn.in_effect)
+        except (Exception, KeyboardInterrupt):
+            turn.undo_unfinished()
+            journal.end(number, turn.in_effect)
+            raise
 
-    @classmethod
-    def from_json(cls, text: str) -> "_Note":
-        fields = json.loads(text)
-        return cls(**{**fields, "entry": fields["entry"] and catalog.Entry(**fields["entry"])})
 
+def settled_folder(spark: SparkSession, table: Table) -> str:
+    """The folder of a table's rows, once a live run has finished or a dead one has been undone."""
+    in_effect, unfinished = Journal(spark, table).state()
+    if unfinished:
+        with changing(spark, table) as turn:
+            in_effect = turn.in_effect
+    return rows_folder(table, in_effect)
 
-class FolderSwap:
-    """Installs staged files as a table's contents, and takes such changes back."""
 
-    def __init__(self, spark: SparkSession, table: Table) -> None:
-        self._spark = spark
-        self._table = table
-        self._files = FileSystem(spark, table.root)
-        self._pending = f"{table.history_folder}/pending"
+def rows_folder(table: Table, change: Change | None) -> str:
+    """Where a table's rows lie while a change is in effect."""
+    return table.location + (change.version if change else "")
 
-    def install(
-        self, staged: str, entry: catalog.Entry, folders: Sequence[str], label: str | None = None
-    ) -> None:
-        """Replace sub-folders by their namesakes in ``staged``; one without a namesake goes."""
-        if self._files.is_object_store():
-            log.warning("Moving %s copies its files; consider publishing versions", self._table)
-        change = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{label or uuid.uuid4().hex}"
 
-        def describe_change() -> _Note:
-            existed = {name: self._files.exists(self._live(name)) for name in folders}
-            return _Note(change, staged, existed, catalog.look_up(self._spark, self._table))
+def replaced_folder(table: Table, change: Change) -> str:
+    """Where a change puts the files that it replaces."""
+    return f"{table.history_folder}/{change.number}"
 
-        note = self._claim(describe_change)
-        try:
-            if note.entry != entry:
-                # Better no table for a moment than new files under the old schema.
-                catalog.drop_table(self._spark, self._table)
-            for name, existed in note.existed.items():
-                if existed:
-                    self._files.move(self._live(name), self._kept(note, name))
-                if self._files.exists(_below(staged, name)):
-                    self._files.move(_below(staged, name), self._live(name))
-            catalog.register(self._spark, self._table, entry)
-            self._files.move(self._pending, f"{self._table.history_folder}/{change}.json")
-        except (Exception, KeyboardInterrupt):
-            self._undo_pending()
-            raise
 
-    def was_installed(self, label: str) -> bool:
-        """Whether a change with this label has been completed and not taken back."""
-        self.recover()
-        return bool(self._files.names_in(self._table.history_folder, f"*-{label}.json"))
+class Turn:
+    """The changes that a run may make while it has a table to itself."""
 
-    def recover(self) -> None:
-        """Wait for another run's swap to end, or undo it if that run has died."""
-        while (written_at := self._files.modified_at(self._pending)) is not None:
-            if time.time() - written_at < ABANDONED_AFTER_SECONDS:
-                time.sleep(_POLL_SECONDS)
-            else:
-                log.warning("Undoing an unfinished change to %s", self._table)
-                self._undo_pending()
+    def __init__(self, spark: SparkSession, table: Table, journal: Journal, number: int) -> None:
+        self._spark, self._journal, self._number = spark, journal, number
+        self._files = FileSystem(spark, table.root)
+        self._table = Table(table.database, table.name, self._files.qualified(table.root))
+        self.in_effect: Change | None = None
+
+    def folder(self) -> str:
+        """Where the table's rows lie now."""
+        return rows_folder(self._table, self.in_effect)
+
+    def show_version(self, entry: Entry, run: Run | None = None) -> None:
+        """Switch to files below the table's folder. Without ``run`` they hold the same rows anew."""
+        self._begin(entry, run, {})
+        self._register(entry)
+
+    def swap_table(self, staged: Entry, run: Run) -> None:
+        """Put staged files in the place of the table's whole folder."""
+        live = self._table.location
+        change = self._begin(staged.at(live), run, {WHOLE_TABLE: self._files.exists(live)})
+        self._exchange(staged.location, replaced_folder(self._table, change), change.after)
+        self._register(change.after)
+
+    def swap_parts(self, staged: Entry, names: Collection[str]) -> None:
+        """Replace sub-folders by their staged namesakes; one without a namesake goes."""
+        if self._files.is_object_store():
+            log.warning("Exchanging partitions of %s copies their files", self._table)
+        live = self.folder()
+        existed = {name: self._files.exists(f"{live}/{name}") for name in sorted(names)}
+        change = self._begin(staged.at(live), None, existed)
+        for name in existed:
+            self._move(f"{live}/{name}", f"{replaced_folder(self._table, change)}/{name}")
+            self._move(f"{staged.location}/{name}", f"{live}/{name}")
+        self._register(change.after)
 
     def restore_previous(self) -> None:
-        """Take back the latest change; its files return to the staging folder."""
-        self.recover()
-        changes = self._files.names_in(self._table.history_folder, "*.json")
-        if not changes:
+        """Take back the change that is in effect."""
+        change = self.in_effect
+        if change is None:
             raise LookupError(f"{self._table} has no change to take back")
-        latest = f"{self._table.history_folder}/{changes[-1]}"
-        note = _Note.from_json(self._files.read_note(latest))
-        replaced = [name for name, existed in note.existed.items() if existed]
-        if not all(self._files.exists(self._kept(note, name)) for name in replaced):
-            raise LookupError(f"The previous files of {self._table} are no longer in its history")
-        self._claim(lambda: note)
-        self._files.move(latest, f"{latest}.restored")
-        self._undo_pending()
-
-    def _claim(self, describe: Callable[[], _Note]) -> _Note:
-        """Wait for the table to be free and write the pending note."""
-        while True:
-            self.recover()
-            try:
-                self._files.create_note(self._pending, lambda: describe().to_json())
-            except FileExistsError:
+        kept = replaced_folder(self._table, change)
+        needed = [f"{kept}/{name}" for name, existed in change.existed.items() if existed]
+        if change.before and not change.existed:
+            needed.append(change.before.location)
+        if not all(map(self._files.exists, needed)):
+            raise LookupError(f"The previous files of {self._table} are no longer there")
+        self._journal.record(self._number, change)
+        self.undo_unfinished()
+
+    def undo_unfinished(self) -> None:
+        """Put back whatever part of an unfinished change has happened. Safe to repeat."""
+        self._journal.check(self._number)
+        self.in_effect, change = self._journal.state()
+        if change is None:
+            return
+        log.warning("Taking back change %d of %s", change.number, self._table)
+        live, kept = rows_folder(self._table, change), replaced_folder(self._table, change)
+        undone = f"{kept}.undone-{uuid.uuid4().hex}"
+        for name, existed in change.existed.items():
+            if existed and not self._files.exists(f"{kept}/{name}"):
                 continue
-            return _Note.from_json(self._files.read_note(self._pending))
-
-    def _undo_pending(self) -> None:
-        """Put back whatever part of the pending change has happened. Safe to repeat."""
-        # An empty note means that its run stopped before it moved anything.
-        if text := self._files.read_note(self._pending):
-            self._put_back(_Note.from_json(text))
-        self._files.move(self._pending, f"{self._table.history_folder}/{uuid.uuid4().hex}.undone")
-
-    def _put_back(self, note: _Note) -> None:
-        if catalog.look_up(self._spark, self._table) != note.entry:
+            if name == WHOLE_TABLE:
+                self._exchange(kept, undone, change.before)
+            else:
+                self._move(f"{live}/{name}", f"{undone}/{name}")
+                self._move(f"{kept}/{name}", f"{live}/{name}")
+        self._register(change.before)
+
+    def _begin(self, after: Entry, run: Run | None, existed: dict[str, bool]) -> Change:
+        earlier = self.in_effect
+        change = Change(
+            number=self._number,
+            previous=earlier.number if earlier else 0,
+            before=catalog.look_up(self._spark, self._table),
+            after=after,
+            version=after.location.removeprefix(self._table.location),
+            run=run or (earlier.run if earlier else Run(started_at=0)),
+            existed=existed,
+        )
+        self._journal.record(self._number, change)
+        self.in_effect = change
+        return change
+
+    def _exchange(self, incoming: str, aside: str, entry: Entry | None) -> None:
+        """Rename the table's folder to ``aside`` and ``incoming`` to it, with readers following."""
+        live, root = self._table.location, self._table.root.rstrip("/") + "/"
+        is_listed = catalog.table_exists(self._spark, self._table)
+
+        def lead_readers_to(folder: str) -> None:
+            self._journal.check(self._number)
+            if entry and is_listed:
+                catalog.point(self._spark, self._table, entry.moved(live, folder))
+
+        if entry is None:
+            self._register(None)
+        lead_readers_to(incoming)
+        self._move(live, aside)
+        # Spark takes a location for a glob pattern, and only one of these two exists at a time.
+        lead_readers_to(f"{root}{{{incoming.removeprefix(root)},{self._table.name}}}")
+        self._move(incoming, live)
+
+    def _move(self, source: str, destination: str) -> None:
+        self._journal.check(self._number)
+        if self._files.exists(source):
+            self._files.move(source, destination)
+
+    def _register(self, entry: Entry | None) -> None:
+        self._journal.check(self._number)
+        if entry:
+            catalog.register(self._spark, self._table, entry)
+        else:
             catalog.drop_table(self._spark, self._table)
-        for name, existed in note.existed.items():
-            if existed and not self._files.exists(self._kept(note, name)):
-                continue
-            if self._files.exists(self._live(name)):
-                self._files.move(self._live(name), _below(note.staged, name))
-            if existed:
-                self._files.move(self._kept(note, name), self._live(name))
-        if note.entry is not None:
-            catalog.register(self._spark, self._table, note.entry)
-
-    def _live(self, name: str) -> str:
-        return _below(self._table.location, name)
-
-    def _kept(self, note: _Note, name: str) -> str:
-        return _below(f"{self._table.history_folder}/{note.change}", name)
-
-
-def _below(folder: str, name: str) -> str:
-    return folder if name == WHOLE_TABLE else f"{folder}/{name}"

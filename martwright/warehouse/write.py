@@ -1,16 +1,19 @@
 """Creating and fully refreshing external Parquet tables. A failure leaves the table as it was."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.warehouse import catalog, versions
+from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Table
+from martwright.warehouse.journal import Run
 from martwright.warehouse.staging import stage
-from martwright.warehouse.swap import FolderSwap
+from martwright.warehouse.swap import changing, settled_folder
 
 
 class RowsLostError(RuntimeError):
-    """The published and the quarantined rows do not add up to the input."""
+    """The rows that were written do not add up to the input."""
 
 
 def replace_table(df: DataFrame, table: Table, partition_by: str | None = None) -> DataFrame:
@@ -20,10 +23,27 @@ def replace_table(df: DataFrame, table: Table, partition_by: str | None = None)
     return catalog.read_table(df.sparkSession, table)
 
 
+def publish_version(
+    df: DataFrame,
+    table: Table,
+    scheduled_at: datetime | None = None,
+    partition_by: str | None = None,
+) -> DataFrame:
+    """Like :func:`replace_table`, but no file moves. Returns a scan of this very version.
+
+    Of runs that overlap, readers get the one with the latest ``scheduled_at``, and otherwise the one
+    that started last. A slow run that finishes after its successor does not displace it.
+    """
+    run = Run(True, scheduled_at and scheduled_at.timestamp())
+    with stage(df, table, partition_by, run) as staged:
+        staged.install()
+    return staged.read()
+
+
 def create_table(df: DataFrame, table: Table, partition_by: str | None = None) -> DataFrame:
     """Publish ``df`` unless the table exists, in which case it is never run. Return the table."""
     spark = df.sparkSession
-    FolderSwap(spark, table).recover()
+    settled_folder(spark, table)
     if catalog.table_exists(spark, table):
         return catalog.read_table(spark, table)
     return replace_table(df, table, partition_by)
@@ -31,10 +51,8 @@ def create_table(df: DataFrame, table: Table, partition_by: str | None = None) -
 
 def restore_previous(spark: SparkSession, table: Table) -> None:
     """Bring back the rows and schema that the table had before its latest change."""
-    if versions.is_versioned(spark, table):
-        versions.withdraw_newest(spark, table)
-    else:
-        FolderSwap(spark, table).restore_previous()
+    with changing(spark, table) as turn:
+        turn.restore_previous()
 
 
 def quarantine_of(table: Table) -> Table:

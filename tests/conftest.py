@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from martwright import Datamart
 from martwright.session import session_settings
+from martwright.warehouse import journal
 from martwright.warehouse.datamart import unique_name
 from tests.made_up import write_awkward_data
 
@@ -55,6 +56,12 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def no_patience(monkeypatch):
+    """Take a run that has not ended for dead at once."""
+    monkeypatch.setattr(journal, "ABANDONED_AFTER_SECONDS", 0)
+
+
 @pytest.fixture
 def mart(tmp_path):
     return Datamart(unique_name("test"), str(tmp_path / "mart"))

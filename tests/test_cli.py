@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from martwright import read_table
+from martwright import drop_table, read_table, replace_table
 from martwright.cli import jobs, main
 from martwright.sources.datasets import TEMP_FEED_SCHEMA
 from martwright.warehouse.write import quarantine_of
@@ -64,6 +64,15 @@ def test_stream_catches_up_and_stops(spark, table, call, tmp_path):
     assert read_table(spark, table).groupBy().sum("delivery_count").first()[0] == len(messages)
 
 
+def test_compact_merges_files_and_recover_finds_them(spark, table, call, capsys):
+    replace_table(spark.range(0, 40, 1, 4), table)
+    call("compact")
+    drop_table(spark, table)
+    mart = [f"--bucket={table.root}", "--datamartFolder=/", f"--database={table.database}"]
+    main(["recover", *mart, "--catalog=in-memory"])
+    assert "40" in capsys.readouterr().out and len(read_table(spark, table).inputFiles()) == 1
+
+
 def test_every_job_has_a_line_for_the_help():
     assert "heat_waves" in jobs() and "load" not in jobs()
     assert all(job.__doc__ and "\n" not in job.__doc__ for job in jobs().values())

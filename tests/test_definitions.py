@@ -28,6 +28,7 @@ DEFINITIONS = {
     warehouse.restore_table: "published_readings",
     warehouse.list_databases: "database_listing",
     warehouse.list_tables: "table_listing",
+    warehouse.recover_catalog: "recovered_columns",
     uploads.csv_scan_infer: "inferred_types",
     uploads.csv_header_names: "column_names",
     uploads.union_uploads_by_name: "uploaded_temperatures",

@@ -20,6 +20,7 @@ from martwright.plans.attempts import log_attempts
 from martwright.plans.request import REQUIRED
 from martwright.warehouse.datamart import storage_root, unique_name
 from martwright.warehouse.health import datamart_health
+from tests.faults import Killed, failing_at
 from tests.support import data_files, rows
 
 HEADER = "city_id,obs_year,obs_month,obs_day,AvgTemperature\n"
@@ -79,6 +80,36 @@ def test_failed_runs_leave_the_last_good_table_and_the_next_run_succeeds(spark,
     assert "made-up fault" in log.collect()[3].error
 
 
+def test_a_retry_publishes_a_file_that_came_after_the_failure(spark, job):
+    def requests():
+        yield replace(job, select="SELECT nothing FROM _src_")
+        Path(job.src, "c.csv").write_text(HEADER + "3,2021,1,1,1.5\n")
+        yield job
+
+    log = log_attempts(spark, requests(), "avgtemperature")
+    assert rows(log.select("succeeded", "row_count")) == [(False, None), (True, 8)]
+
+
+@pytest.mark.usefixtures("no_patience")
+def test_a_restart_passes_over_the_staged_files_of_a_killed_run(spark, job):
+    publish_csv(spark, job)
+    with failing_at(1, Killed(), only="move"):
+        publish_csv(spark, replace(job, select=selects.REPORTING_CITIES))
+    assert data_files(job.target.staging_folder)
+    report = publish_csv(spark, replace(job, select=selects.NOT_MISSING))
+    assert report.row_count == spark.read.parquet(job.target.location).count() == 5
+
+
+def test_an_audit_sees_the_written_rows_and_can_stop_the_run(spark, job):
+    def refuse(written):
+        raise ValueError(f"only {written.count()} rows")
+
+    publish_csv(spark, job)
+    with pytest.raises(ValueError, match="only 2 rows"):
+        publish_csv(spark, replace(job, select=selects.REPORTING_CITIES), refuse)
+    assert spark.table(str(job.target)).count() == 7
+
+
 @pytest.mark.parametrize("parameter", REQUIRED)
 @pytest.mark.parametrize("blank", [None, "", "  "])
 def test_every_parameter_is_required(job, parameter, blank):
@@ -132,7 +163,7 @@ def test_slashes_around_bucket_and_folder_do_not_matter(bucket, folder, root):
 @pytest.mark.parametrize("versioned", [False, True])
 def test_a_partitioned_table_has_a_folder_per_value_and_keeps_null(spark, job, versioned):
     report = publish_csv(spark, replace(job, partition_by="Obs_Month", versioned=versioned))
-    assert len({path.split("/")[0] for path in data_files(report.table.location)}) == 3
+    assert len({Path(path).parent for path in data_files(report.table.location)}) == 3
     months = spark.table(str(job.target)).groupBy("obs_month").count()
     assert rows(months) == [(None, 1), (2, 5), (3, 1)]
 

@@ -6,12 +6,16 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from martwright import read_table
+from martwright import drop_table, read_table
 from martwright.quality.lines import line_ledger
 from martwright.sources.datasets import TEMP_FEED_SCHEMA, TEMP_LINES_SCHEMA
+from martwright.sources.filesystem import FileSystem
 from martwright.sources.local_rows import local_rows
+from martwright.streaming import readings
+from martwright.streaming.changes import changes_of, compact_changes
 from martwright.streaming.readings import append_lines, keep_current_readings, keep_lowest_readings
 from martwright.streaming.sinks import read_when_done
 from martwright.streaming.sources import feed_stream, line_stream
@@ -37,7 +41,7 @@ def deliver(spark, table, inbox):
         if messages:
             write_rows(inbox / f"{len(list(inbox.iterdir()))}.parquet", TEMP_FEED_SCHEMA, messages)
         stored = read_when_done(spark, table, job(feed_stream(spark, str(inbox)), table))
-        return rows(stored.drop("month_start", "end_month"))
+        return rows(stored.drop("month_start"))
 
     return run
 
@@ -90,7 +94,7 @@ def test_a_stream_that_keeps_running_takes_up_files_as_they_arrive(spark, table,
             query.processAllAvailable()
             current = read_table(spark.newSession(), table)
             assert rows(current.select("avgtemperature")) == [(value,)]
-        assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+        assert not query.lastProgress["stateOperators"]
     finally:
         query.stop()
 
@@ -100,14 +104,49 @@ def test_the_next_lowest_reading_moves_up_and_only_a_newer_message_revives_a_day
         listed = deliver(lambda feed, table: keep_lowest_readings(feed, table, k=2), messages)
         return [city_id for _, _, city_id, _ in listed]
 
-    quiet_month = f"{table.companion('readings').location}/month_start=2022-05-01"
     start = [message(1, 1, -5.0), message(2, 2, -4.0), message(3, 3, -3.0, day=date(2022, 5, 5))]
     assert cities(*start) == [1, 2]
-    untouched = data_files(quiet_month)
+    untouched = data_files(table.root)
     assert cities(message(4, 1, hours=2, withdrawn=True), message(5, 2, hours=2, value=None)) == [3]
     forget_last_commit(table)
     assert cities(message(6, 1, -9.0, hours=1), message(7, 2, 8.0, hours=3)) == [3, 2]
-    assert untouched and data_files(quiet_month) == untouched
+    assert untouched and untouched.items() <= data_files(table.root).items()
+
+
+def test_small_batches_write_little_however_old_the_days_they_correct(
+    spark, deliver, table, monkeypatch
+):
+    def rows_written():
+        return sum(pq.read_metadata(Path(table.root, f)).num_rows for f in data_files(table.root))
+
+    days = [date(2022, 1, 1) + timedelta(n) for n in range(700)]
+    deliver(keep_current_readings, [message(n, 1, day=day) for n, day in enumerate(days)])
+    with monkeypatch.context() as patch:
+        patch.delattr(FileSystem, "names_in")
+        for batch in range(10):
+            before = rows_written()
+            late = [message(1000 + n, 1, 2.0, 1, days[n], n < 10) for n in range(batch, 700, 100)]
+            current = deliver(keep_current_readings, late)
+            assert rows_written() - before == len(late)
+    assert Counter(row[2] for row in current) == {1.0: 630, 2.0: 60}
+    compact_changes(spark, table)
+    assert read_table(spark, changes_of(table)).count() == 707
+    drop_table(spark, table)
+    drop_table(spark, changes_of(table))
+    assert deliver(keep_current_readings, [message(0, 1, day=days[0])]) == current
+
+
+def test_the_lowest_readings_come_from_the_reserve_until_it_is_used_up(deliver, monkeypatch):
+    def values(*messages):
+        listed = deliver(lambda feed, table: keep_lowest_readings(feed, table, k=2), messages)
+        return [value for _, value, _, _ in listed]
+
+    assert values(*(message(n, n, float(n), hours=1) for n in range(50))) == [0, 1]
+    with monkeypatch.context() as patch:
+        patch.delattr(readings, "read_live_table")
+        upward = [message(100 + n, n, 90.0, hours=2) for n in range(19)]
+        assert values(*upward, message(200, 40, -1.0), message(201, 41, 5.5, hours=2)) == [5.5, 19]
+    assert values(message(300, 19, 25.5, hours=3)) == [5.5, 20]
 
 
 def test_regions_count_each_message_and_city_once(spark, deliver):
@@ -153,16 +192,19 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, table,
     assert rows(read_when_done(spark, table, query).select("message_count")) == [(1,)]
     (state,) = query.lastProgress["stateOperators"]
     assert state["customMetrics"]["numDroppedDuplicateRows"] < 50
+    assert "rocksdbPutCount" in state["customMetrics"]
 
 
-def test_spells_do_not_depend_on_batches_or_their_repetition(deliver, table):
+def test_spells_do_not_depend_on_batches_or_their_repetition(spark, deliver, table):
     expected = []
     for city_id, sent_at, _ in sorted({(m[1], m[5], m[0]) for m in FEED if m[1] is not None}):
         if expected and expected[-1][0] == city_id and sent_at - expected[-1][2] <= 48 * HOUR:
             expected[-1] = (city_id, expected[-1][1], sent_at, expected[-1][3] + 1)
         else:
             expected.append((city_id, sent_at, sent_at, 1))
-    deliver(keep_spells, FEED[::2])
+    deliver(keep_spells, FEED[::4])
+    deliver(keep_spells, FEED[2::4])
+    compact_changes(spark, table)
     forget_last_commit(table)
     assert deliver(keep_spells, FEED[1::2]) == expected
 

@@ -5,15 +5,18 @@ import pytest
 from pyspark.errors import PySparkException
 
 from martwright import (
-    ForeignTableError,
+    drop_table,
+    merge_rows,
     publish_version,
     read_table,
     replace_table,
     restore_previous,
 )
 from martwright.sources.filesystem import FileSystem
-from martwright.warehouse import catalog, versions
-from tests.support import rows
+from martwright.warehouse import catalog
+from martwright.warehouse.journal import Run
+from martwright.warehouse.staging import stage
+from tests.support import data_files, rows
 
 
 def day(number):
@@ -33,20 +36,22 @@ def test_a_running_query_keeps_its_version_while_new_ones_get_the_next(spark, ta
 def test_a_slow_run_does_not_displace_its_successor(spark, table):
     publish_version(spark.range(2), table, day(2))
     late = publish_version(spark.range(1), table, day(1))
-    assert (read_table(spark, table).count(), read_table(spark, late).count()) == (2, 1)
+    assert (read_table(spark, table).count(), late.count()) == (2, 1)
 
 
-def test_a_run_overtaken_just_before_its_switch_corrects_itself(spark, table, monkeypatch):
-    show = versions._show
+def test_an_overtaken_run_never_touches_the_catalog(spark, table, monkeypatch):
+    with stage(spark.range(1), table, run=Run(versioned=True)) as slow:
+        publish_version(spark.range(2), table)
+        monkeypatch.delattr(catalog, "point")
+        assert not slow.install()
+    assert read_table(spark, table).count() == 2
 
-    def overtaken(*arguments):
-        monkeypatch.undo()
-        publish_version(spark.range(2), table, day(2))
-        show(*arguments)
 
-    monkeypatch.setattr(versions, "_show", overtaken)
-    publish_version(spark.range(1), table, day(1))
-    assert read_table(spark, table).count() == 2
+def test_the_later_run_wins_unless_the_schedules_say_otherwise(spark, table):
+    far_ahead = datetime(2999, 1, 1, tzinfo=timezone.utc)
+    for size, scheduled_at in enumerate([day(1)] * 8 + [far_ahead, None]):
+        publish_version(spark.range(size), table, scheduled_at)
+        assert read_table(spark, table).count() == size
 
 
 def test_readers_see_only_whole_versions_while_runs_overlap(spark, table):
@@ -64,10 +69,11 @@ def test_readers_see_only_whole_versions_while_runs_overlap(spark, table):
 
 
 def test_a_failed_run_adds_no_version(spark, table):
-    good = publish_version(spark.range(2), table)
+    publish_version(spark.range(2), table)
+    files = data_files(table.root)
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
         publish_version(spark.range(4).selectExpr("1 / (3 - id) AS id"), table)
-    assert versions.list_versions(spark, table) == [good]
+    assert data_files(table.root) == files
     assert read_table(spark, table).count() == 2
 
 
@@ -76,15 +82,27 @@ def test_the_newest_version_can_be_taken_back(spark, table):
     mistake = publish_version(spark.range(2), table)
     restore_previous(spark, table)
     assert read_table(spark, table).count() == 1
-    assert spark.read.parquet(mistake.location).count() == 2
+    assert mistake.count() == 2
+    restore_previous(spark, table)
+    assert not catalog.table_exists(spark, table)
     with pytest.raises(LookupError):
         restore_previous(spark, table)
 
 
-def test_the_two_layouts_do_not_mix(spark, mart):
-    publish_version(spark.range(1), mart.table("versioned"))
-    replace_table(spark.range(1), mart.table("plain"))
-    with pytest.raises(ForeignTableError):
-        replace_table(spark.range(1), mart.table("versioned"))
-    with pytest.raises(ForeignTableError):
-        publish_version(spark.range(1), mart.table("plain"))
+def test_on_an_object_store_every_refresh_is_written_once_and_stays(spark, table, monkeypatch):
+    under_way = replace_table(spark.range(1), table)
+    monkeypatch.setattr(FileSystem, "is_object_store", lambda _: True)
+    monkeypatch.delattr(FileSystem, "move")
+    for size in (2, 3):
+        before = data_files(table.location)
+        assert replace_table(spark.range(size), table).count() == size
+        assert before.items() < data_files(table.location).items()
+    assert spark.catalog.getTable(str(table)).tableType == "EXTERNAL" and under_way.count() == 1
+
+
+def test_a_versioned_table_can_be_merged_into_and_dropped(spark, table):
+    version = publish_version(spark.sql("SELECT 1 AS id, 'a' AS part"), table, partition_by="part")
+    merge_rows(spark.sql("SELECT 2 AS id, 'b' AS part"), table, ["id"], "part")
+    assert rows(read_table(spark, table)) == [(1, "a"), (2, "b")]
+    drop_table(spark, table)
+    assert catalog.table_names(spark, table.database) == [] and rows(version) == [(1, "a")]

@@ -1,4 +1,3 @@
-import itertools
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from threading import Barrier
@@ -21,28 +20,15 @@ from martwright import (
 from martwright.session import session_settings
 from martwright.sources.filesystem import FileSystem
 from martwright.sources.local_rows import local_rows
-from martwright.warehouse import catalog, swap
+from martwright.warehouse import catalog, scratch
+from martwright.warehouse.health import datamart_health
 from martwright.warehouse.partitions import replace_partitions
 from martwright.warehouse.staging import stage
 from martwright.warehouse.write import RowsLostError, quarantine_of, replace_with_quarantine
+from tests.faults import failing_at
 from tests.support import data_files, rows
 
 
-class Killed(BaseException):
-    """Stands for the death of the process: no error handler gets to run."""
-
-
-def fail_at_move(monkeypatch, number, error):
-    move, calls = FileSystem.move, itertools.count()
-
-    def faulty_move(self, source, destination):
-        if next(calls) == number:
-            raise error
-        move(self, source, destination)
-
-    monkeypatch.setattr(FileSystem, "move", faulty_move)
-
-
 @pytest.fixture
 def parts(spark):
     return lambda *records: local_rows(spark, records, "id int, value string, part string")
@@ -63,13 +49,46 @@ def test_dropping_leaves_the_files_and_the_database(spark, table):
     assert spark.read.parquet(table.location).count() == 3
 
 
-def test_an_external_table_of_another_format_can_be_dropped_but_not_replaced(spark, table):
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "csv OPTIONS (sep ';', header 'true')",
+        "orc",
+        "parquet PARTITIONED BY (part)",
+        "parquet CLUSTERED BY (id) INTO 2 BUCKETS",
+    ],
+)
+def test_any_external_table_can_be_replaced_restored_and_dropped(spark, table, layout):
     ensure_database(spark, table.database)
-    spark.range(3).write.saveAsTable(str(table), format="json", path=table.location)
-    with pytest.raises(ForeignTableError):
-        replace_table(spark.range(1), table)
+    query = "SELECT id, id AS part FROM range(2)"
+    spark.sql(f"CREATE TABLE {table} USING {layout} LOCATION '{table.location}' AS {query}")
+    old, new = catalog.look_up(spark, table), spark.sql("SELECT 7L AS id, 8L AS part")
+    with failing_at(1, OSError("made-up storage fault"), only="move"):
+        replace_table(new, table)
+    assert rows(read_table(spark, table)) == [(0, 0), (1, 1)]
+    assert rows(replace_table(new, table)) == [(7, 8)]
+    assert catalog.look_up(spark, table) == catalog.entry_for(new, table.location)
+    restore_previous(spark, table)
+    assert (catalog.look_up(spark, table), rows(read_table(spark, table))) == (old, [(0, 0), (1, 1)])
     drop_table(spark, table)
-    assert not catalog.table_exists(spark, table) and spark.read.json(table.location).count() == 3
+    assert not catalog.table_exists(spark, table) and any(Path(table.location).rglob("part-*"))
+
+
+def test_views_are_neither_checked_as_tables_nor_dropped(spark, mart, table):
+    replace_table(spark.range(3), table)
+    view = mart.table("a_view")
+    spark.sql(f"CREATE VIEW {view} AS TABLE {table}")
+    assert rows(datamart_health(spark, mart)) == [(table.name, 1, 3)]
+    with pytest.raises(ForeignTableError):
+        drop_table(spark, view)
+
+
+def test_scratch_databases_can_be_forgotten(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_made", [])
+    table = scratch.scratch_table(spark, "passing")
+    replace_table(spark.range(3), table)
+    scratch.forget_scratch(spark)
+    assert not spark.catalog.databaseExists(table.database)
 
 
 def test_a_managed_table_is_neither_dropped_nor_replaced(spark, table):
@@ -112,9 +131,9 @@ def test_a_refresh_works_through_another_hadoop_file_system(spark, mart, tmp_pat
         assert replace_table(spark.range(5), table).count() == 5
         restore_previous(spark, table)
         files = FileSystem(spark, table.root)
-        files.create_note(f"{table.root}/note", lambda: "first")
+        files.create_note(f"{table.root}/note", "first")
         with pytest.raises(FileExistsError):
-            files.create_note(f"{table.root}/note", lambda: "second")
+            files.create_note(f"{table.root}/note", "second")
     assert spark.read.parquet(f"{mart.root}/target").count() == 3
 
 
@@ -125,36 +144,6 @@ def test_a_table_can_move_to_another_root(spark, mart, table):
     assert spark.read.parquet(table.location).count() == 3
 
 
-@pytest.mark.parametrize("move", range(3))
-def test_an_error_during_the_swap_puts_the_old_table_back(spark, table, monkeypatch, move):
-    replace_table(spark.range(2), table)
-    fail_at_move(monkeypatch, move, OSError("made-up storage fault"))
-    with pytest.raises(OSError, match="made-up"):
-        replace_table(spark.sql("SELECT 'new' AS name"), table)
-    assert rows(read_table(spark, table)) == [(0,), (1,)]
-
-
-@pytest.mark.parametrize("move", range(5))
-def test_the_next_run_undoes_the_swap_of_a_killed_one(table, parts, monkeypatch, move):
-    replace_table(parts((1, "old", "a"), (2, "old", "b")), table, "part")
-    fail_at_move(monkeypatch, move, Killed())
-    with pytest.raises(Killed):
-        replace_partitions(parts((1, "lost", "a"), (3, "lost", "c")), table, "part", ["a", "b"])
-    monkeypatch.setattr(swap, "ABANDONED_AFTER_SECONDS", 0)
-    after = replace_partitions(parts((4, "new", "d")), table, "part", [])
-    assert rows(after) == [(1, "old", "a"), (2, "old", "b"), (4, "new", "d")]
-
-
-def test_recovery_also_works_in_a_catalog_that_has_never_seen_the_table(spark, table, monkeypatch):
-    replace_table(spark.range(2), table)
-    fail_at_move(monkeypatch, 1, Killed())
-    with pytest.raises(Killed):
-        replace_table(spark.range(5), table)
-    spark.sql(f"DROP DATABASE {table.database} CASCADE")
-    monkeypatch.setattr(swap, "ABANDONED_AFTER_SECONDS", 0)
-    assert rows(create_table(spark.range(9), table)) == [(0,), (1,)]
-
-
 def test_overlapping_refreshes_leave_one_whole_table(spark, table):
     all_written = Barrier(4, timeout=120)
 
