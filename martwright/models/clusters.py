@@ -6,7 +6,6 @@ result is at least as tight as that plain classification and is the same on ever
 """
 
 import json
-import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +15,9 @@ from martwright.functions.numbers import array_sum
 from martwright.operators.ordering import number_rows
 from martwright.workspace import checkpoint
 
-log = logging.getLogger(__name__)
-
 CLIMATE_TYPES = 5
 # The search ends when no more than this share of the cities is nearer to another type's mean.
 UNSETTLED_SHARE = 0.01
-MAX_STEPS = 200
 
 Centres = list[list[float]]
 
@@ -38,19 +34,23 @@ def cluster_cities(daily: DataFrame, k: int = CLIMATE_TYPES) -> DataFrame:
 
 
 def _search(profiles: DataFrame, city_count: int, k: int) -> Centres:
-    """Lloyd's iteration. Each step is one aggregation, of which ``k`` rows are collected."""
+    """Lloyd's iteration. Each step is one aggregation, of which ``k`` rows are collected.
+
+    Every step lowers the cost, so none can lead to earlier means and the search must end.
+    """
     ranked = number_rows(profiles, "annual_mean", ["city_id"])
     centres, _ = _regroup(ranked, F.floor((F.col("row_no") - 1) * k / city_count), F.lit(0))
     means, _ = _regroup(profiles, _nearest(centres), F.lit(0))
-    for _ in range(MAX_STEPS):
+    visited = []
+    while (centres, means) not in visited:
+        visited.append((centres, means))
         vacancies = _worst_fitting(profiles, means, k - len(means))
         proposal = means + vacancies
         next_means, moved = _regroup(profiles, _nearest(proposal), _nearest(centres))
         if moved <= UNSETTLED_SHARE * city_count and not vacancies:
             return centres
         centres, means = proposal, next_means
-    log.warning("The clusters had not settled after %d steps", MAX_STEPS)
-    return centres
+    raise RuntimeError("Rounding errors keep the clusters from settling")
 
 
 def _regroup(profiles: DataFrame, group: Column, earlier: Column) -> tuple[Centres, int]:

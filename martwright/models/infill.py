@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.frames import all_rows
 from martwright.functions.numbers import array_sum, clamp
+from martwright.operators.joins import never_broadcast
 from martwright.quality.daily import DAY_KEY
-from martwright.spatial.agreement import compare_with_sites, site_totals
+from martwright.spatial.agreement import beside_sites, means_of_housemates, site_totals
 from martwright.spatial.blocks import BLOCK_DAYS, pack, unpack
 from martwright.spatial.neighbourhoods import Neighbourhoods
 from martwright.workspace import materialize
@@ -26,23 +27,34 @@ def estimate_daily(daily: DataFrame, hoods: Neighbourhoods) -> DataFrame:
     site, and how reliably. The estimate is the mean of the sites' values plus those offsets,
     weighted by the inverse of their variance. ``actual`` is null on the city's missing days.
     """
-    blocks = materialize(pack(daily), "blocks")
-    comparisons = compare_with_sites(
-        _whole_spans(blocks), hoods.neighbouring_sites(), site_totals(blocks, hoods.members)
-    )
-    opinions = unpack(_with_relation(comparisons.repartition("city_id")), "own", "other")
+    comparisons = _with_relation(_compare_with_sites(materialize(pack(daily), "blocks"), hoods))
+    # The opinions on a city's block are gathered while they are still packed.
+    gathered = comparisons.withColumn("block", F.col("block_start")).repartition("city_id", "block")
     weight = F.col("weight")
     return (
-        opinions.dropna(subset="other")
+        unpack(gathered, "own", "other")
+        .dropna(subset="other")
         .where(F.col("obs_date").between(F.col("first_date"), F.col("last_date")))
-        .groupBy(DAY_KEY)
+        .groupBy(*DAY_KEY, "block")
         .agg(
             F.max("own").alias("actual"),
             (F.sum((F.col("other") + F.col("offset")) * weight) / F.sum(weight)).alias("estimate"),
         )
+        .drop("block")
     )
 
 
+def _compare_with_sites(blocks: DataFrame, hoods: Neighbourhoods) -> DataFrame:
+    """Each block of a city's span, as ``own``, beside each near site's means of ``other`` cities."""
+    spans, near = materialize(_whole_spans(blocks), "spans"), hoods.neighbouring_sites()
+    is_home = F.col("near_site_id") == F.col("site_id")
+    away = beside_sites(spans, near.where(~is_home), site_totals(blocks, hoods.members))
+    away = away.withColumn("other", F.zip_with("totals", "counts", lambda a, b: F.try_divide(a, b)))
+    home = never_broadcast(spans).join(near.where(is_home), "city_id")
+    home = home.join(means_of_housemates(spans, hoods.members), ["city_id", "block_start"])
+    return home.unionByName(away.drop("totals", "counts")).withColumnRenamed("temps", "own")
+
+
 def _whole_spans(blocks: DataFrame) -> DataFrame:
     """Add empty blocks in a city's long gaps, and its ``first_date`` and ``last_date`` to all."""
     start = F.col("block_start")

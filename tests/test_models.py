@@ -125,6 +125,14 @@ def test_estimates_of_held_out_days_beat_the_plain_mean_of_the_neighbours(spark,
     assert len(held_out) > 10_000 and errors["estimate"] < 0.88 * errors["other"]
 
 
+def test_a_huge_value_has_no_part_in_its_own_estimate(spark):
+    hoods = Neighbourhoods.within(register_of(spark, [(10.0, 10.0)] * 2 + [(50.0, 50.0)] * 2))
+    series = {0: [50.0] * 9 + [1000], 1: [50.0] * 10, 2: [50.0] * 9 + [1e20], 3: [50.0] * 10}
+    found = estimate_daily(daily_from(spark, series), hoods).where("actual > 50")
+    (one,), (other,) = rows(found.select("estimate"))
+    assert 50 <= one == other < 60
+
+
 def test_steps_are_dated_and_measured():
     days = np.arange(1500)
     series = np.random.default_rng(2).normal(0, 1.5, 1500) + 4 * (days >= 400) - 3 * (days >= 900)
@@ -133,12 +141,26 @@ def test_steps_are_dated_and_measured():
     np.testing.assert_allclose(found[:, 1], [4, -3], atol=0.3)
 
 
-def test_noise_seasons_and_constants_have_no_steps():
-    days, chance = np.arange(1500), np.random.default_rng(3)
+def made_up_differences(chance, days):
+    season = chance.uniform(0, 8) * np.sin(days * 2 * np.pi / 365.25 + chance.uniform(0, 6))
+    return chance.normal(0, 1.5, len(days)) + season
+
+
+@pytest.mark.parametrize("length", [100, 200, 300, 365, 366, 1500])
+def test_noise_seasons_and_constants_have_no_steps(length):
+    days, chance = np.arange(length), np.random.default_rng(3)
     for _ in range(200):
-        season = chance.uniform(0, 8) * np.sin(days * 2 * np.pi / 365.25 + chance.uniform(0, 6))
-        assert find_steps(days, chance.normal(0, 1.5, 1500) + season) == []
-    assert find_steps(days, np.full(1500, 0.1)) == []
+        assert find_steps(days, made_up_differences(chance, days)) == []
+    assert find_steps(days, np.full(length, 0.1)) == []
+
+
+@pytest.mark.parametrize(("length", "least"), [(100, 115), (200, 185), (300, 195), (365, 195)])
+def test_steps_in_short_series_are_found_beside_their_seasons(length, least):
+    days, chance, dated = np.arange(length), np.random.default_rng(5), 0
+    for day in chance.integers(LASTING_DAYS, length - LASTING_DAYS, 200):
+        found = find_steps(days, made_up_differences(chance, days) + 6 * (days >= day))
+        dated += len(found) == 1 and abs(found[0][0] - day) <= 5
+    assert dated >= least
 
 
 def test_a_level_counts_once_it_has_lasted():
@@ -183,3 +205,22 @@ def test_when_half_of_a_neighbourhood_jumps_at_once_that_half_is_blamed(spark):
     hoods = Neighbourhoods.within(register_of(spark, [(10 + n / 20, 10.0) for n in range(4)]))
     found = rows(find_jumps(daily_from(spark, dict(enumerate(series))), hoods))
     assert found == [(n, date(2021, 6, 19), pytest.approx(6, abs=0.3)) for n in (0, 1)]
+
+
+def test_a_ring_in_which_every_other_city_jumps_does_not_flip_for_ever(spark):
+    chance, days = np.random.default_rng(7), np.arange(1826)
+    series = made_up_weather(chance, len(days)) + chance.normal(0, 1, (4, len(days)))
+    series[::2, 900:] += 6
+    ring = register_of(spark, [(0.0, 0.0), (0.0, 0.4), (0.4, 0.4), (0.4, 0.0)])
+    found = find_jumps(daily_from(spark, dict(enumerate(series))), Neighbourhoods.within(ring))
+    assert rows(found) == [(n, date(2021, 6, 19), pytest.approx(6, abs=0.3)) for n in (0, 2)]
+
+
+def test_the_sample_is_adjusted_by_its_jumps_and_has_none_afterwards(spark, sample_dir):
+    adjusted = queries.homogenize_series(spark, sample_dir)
+    jumps = queries.series_jumps(spark, sample_dir).groupBy("city_id").sum("jump")
+    at_first = adjusted.groupBy("city_id").agg(F.min_by("adjustment", "obs_date").alias("total"))
+    expected = dict(jumps.collect())
+    assert expected and dict(at_first.where("total != 0").collect()) == pytest.approx(expected)
+    again = adjusted.select(*DAY_KEY, F.col("adjusted_temp").alias("avgtemperature"))
+    assert find_jumps(again, load_neighbourhoods(spark, sample_dir)).collect() == []
