@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.frames import earlier_rows
-from martwright.workspace import checkpoint
+from martwright.workspace import materialize
 
 _GROUP, _SLICE = "_group", "_slice"
 
@@ -65,9 +65,8 @@ def with_running(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
 ) -> DataFrame:
     """Add one column per measure. No two rows of a group may be equal in ``order``."""
-    sliced = checkpoint(
-        df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    ).withColumn(_GROUP, F.struct(*keys))
+    in_slices = df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced = materialize(in_slices, "slices").withColumn(_GROUP, F.struct(*keys))
     within_slice = {
         name: measure.over(measure.value, [_GROUP, _SLICE], order)
         for name, measure in measures.items()
@@ -87,17 +86,12 @@ def with_running(
 
 
 def _across_slices(sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
-    """For each piece of a group that was cut, the measures over the group's pieces."""
-    pieces = sliced.groupBy(_GROUP, _SLICE).agg(
-        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
-    )
-    others = (
-        measure.over(F.col(name), [_GROUP], [_SLICE]).alias(name)
-        for name, measure in measures.items()
-    )
-    is_cut = F.count("*").over(Window.partitionBy(_GROUP)) > 1
-    return (
-        pieces.select(_GROUP, _SLICE, F.struct(*others).alias("_across"), is_cut.alias("_is_cut"))
-        .where("_is_cut")
-        .drop("_is_cut")
-    )
+    """For each piece of a group that may have been cut, the measures over the group's pieces.
+
+    A group that was cut is the first of some slice, so no other is aggregated or shuffled here.
+    """
+    firsts = sliced.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).drop(_SLICE)
+    pieces = sliced.join(F.broadcast(firsts), _GROUP, "left_semi").groupBy(_GROUP, _SLICE)
+    totals = pieces.agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
+    others = (each.over(F.col(name), [_GROUP], [_SLICE]).alias(name) for name, each in measures.items())
+    return totals.select(_GROUP, _SLICE, F.struct(*others).alias("_across"))

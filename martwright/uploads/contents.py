@@ -41,8 +41,9 @@ def find_copies(files: DataFrame, lines: DataFrame) -> DataFrame:
 def _sequence_digests(lines: DataFrame) -> DataFrame:
     """Per file, a ``digest`` of its lines in order. Line numbers may have gaps; positions don't."""
     position = Running("sum", F.lit(1), "before")
-    placed = with_running(lines, ["file_id"], ["line_no"], position=position)
-    sha = F.sha2(F.concat_ws(":", "position", "line_text"), 256)
+    short = lines.select("file_id", "line_no", F.unhex(F.sha2("line_text", 256)).alias("line"))
+    placed = with_running(short, ["file_id"], ["line_no"], position=position)
+    sha = F.sha2(F.concat_ws(":", "position", F.hex("line")), 256)
     words = (F.bit_xor(_word(F.col("sha"), index)) for index in range(_DIGEST_WORDS))
     hashed = placed.select("file_id", sha.alias("sha"))
     return hashed.groupBy("file_id").agg(F.array(*words).alias("digest"))

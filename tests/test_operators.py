@@ -7,12 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martwright import drop_sentinel, lowest, number_rows, preview, sort_by
+from martwright.operators import queries
 from martwright.operators.components import connected_components
 from martwright.operators.distribution import exact_percentiles, with_rank
 from martwright.operators.joins import join_in_blocks
 from martwright.operators.profile import profile_columns
 from martwright.operators.running import Running, with_running
 from martwright.operators.sampling import sample_per_group
+from martwright.sources.datasets import load
 from martwright.sources.local_rows import local_rows
 from tests.support import assert_same_table, rows
 
@@ -149,3 +151,11 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     ]
     # An estimate that compounds from pass to pass would stall the planning of longer chains.
     assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**200
+
+
+def test_both_previews_of_the_sample_show_its_own_rows(spark, sample_dir):
+    export = load(spark, sample_dir, "city_temps")
+    first, drawn = queries.preview(spark, sample_dir), queries.sample_by_country(spark, sample_dir)
+    assert first.count() == 20 and all(part.exceptAll(export).isEmpty() for part in (first, drawn))
+    expected = export.groupBy("country").agg(F.least(F.count("*"), F.lit(100)))
+    assert rows(drawn.groupBy("country").count()) == rows(expected)

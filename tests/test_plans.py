@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from martwright import count_rows, lowest
 from martwright.climate import queries as climate
+from martwright.feed.history import reading_versions
+from martwright.models import queries as models
 from martwright.operators.distribution import with_rank
-from martwright.operators.joins import join_group_summary
+from martwright.operators.joins import join_group_summary, semi_join_few
 from martwright.quality import queries as quality
 from martwright.quality.lines import accepted_lines, judge_lines
 from martwright.session import session_settings
@@ -16,7 +18,7 @@ from martwright.sources.datasets import load
 from martwright.uploads import queries as uploads
 from martwright.uploads.contents import diff_versions
 from martwright.uploads.union import fields_by_name
-from tests.support import final_plan
+from tests.support import final_plan, rows
 
 
 @pytest.fixture
@@ -58,8 +60,30 @@ def test_counting_reads_no_column(export):
 
 
 def test_each_task_cuts_its_countries_before_the_shuffle(spark, sample_dir):
-    before_shuffle = final_plan(climate.coldest_per_country(spark, sample_dir)).split("Exchange")[1]
-    assert re.search("WindowGroupLimit.*20, Partial", before_shuffle)
+    plan = final_plan(climate.coldest_per_country(spark, sample_dir))
+    assert re.search("WindowGroupLimit.*20, Partial", plan.split("Exchange")[1])
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_running_totals_summarize_only_the_groups_that_start_a_slice(spark, sample_dir):
+    plan = final_plan(reading_versions(load(spark, sample_dir, "temp_feed")))
+    assert re.search(r"partial_sum.*BroadcastHashJoin[^\n]*LeftSemi", plan, re.DOTALL)
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (3, 4)
+
+
+def test_no_shuffle_gathers_all_comparisons_of_a_city(spark, sample_dir):
+    plan = final_plan(models.estimate_from_neighbours(spark, sample_dir))
+    after_the_fan_out = re.sub(r"#\w+", "", plan.split("Union")[0])
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", after_the_fan_out)
+    assert keys == ["city_id, block", "city_id, near_site_id"]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_bloom_filter_comes_before_the_shuffle_of_a_selective_semi_join(lines):
+    wanted = lines.where("file_id % 100 = 7")
+    found = semi_join_few(lines, wanted, "file_id")
+    assert re.search("SortMergeJoin.*Exchange.*BroadcastHashJoin", final_plan(found), re.DOTALL)
+    assert rows(found) == rows(wanted)
 
 
 @pytest.mark.parametrize(
