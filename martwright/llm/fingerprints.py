@@ -3,12 +3,13 @@
 A rolling hash of the last few bytes decides where a text is cut, so an edit moves only the cuts
 next to it. Each piece becomes one character of a signature, and related texts get signatures at a
 small edit distance. A fingerprint reads ``<block size>:<signature>:<signature at twice that size>``
-and has at most about a hundred characters, whatever the length of the text.
+and has some 75 characters and never 300, whatever the length of the text.
 """
 
-import re
+import math
 import string
 import zlib
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,16 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.hashing import scramble
+from martwright.llm.hashing import STEP, scramble
 from martwright.llm.texts import map_texts
 
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 _WINDOW_BYTES = 7
 _SMALLEST_BLOCK = 3
-_SIGNATURE_LENGTH = 64
-# Signatures that share no run of this many characters are alike by chance only.
-_SHARED_RUN = 5
-_LONG_REPEAT = re.compile(r"(.)\1{3,}")
+_USUAL_PIECES = 64
+# Related signatures must share a run so long that unrelated ones would do so less often than this.
+_CHANCE_MATCH = 1e-4
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -54,15 +54,15 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 def fingerprint_of(data: bytes) -> str:
     """Choose the block size at which the text fills a signature, and sign it at that and double."""
-    rolled = _rolling_hashes(data)
+    sign = cache(partial(_signature, data, _rolling_hashes(data)))
     block = _SMALLEST_BLOCK
-    while block * _SIGNATURE_LENGTH < len(data):
+    while block * _USUAL_PIECES < len(data):
         block *= 2
-    while block > _SMALLEST_BLOCK and len(_cuts(rolled, block)) < _SIGNATURE_LENGTH // 4:
+    while block > _SMALLEST_BLOCK and len(sign(block)) < _USUAL_PIECES // 8:
         block //= 2
-    fine = _signature(data, _cuts(rolled, block), _SIGNATURE_LENGTH)
-    coarse = _signature(data, _cuts(rolled, 2 * block), _SIGNATURE_LENGTH // 2)
-    return f"{block}:{fine}:{coarse}"
+    while max(len(sign(block)), len(sign(2 * block))) > 2 * _USUAL_PIECES:
+        block *= 2
+    return f"{block}:{sign(block)}:{sign(2 * block)}"
 
 
 def likeness_of(one: str, other: str) -> float:
@@ -88,28 +88,23 @@ def edit_distance(one: str, other: str) -> int:
 def _rolling_hashes(data: bytes) -> np.ndarray:
     """For each byte, a hash of the window that ends with it, which rolls through a 64-bit word."""
     registers = np.ndarray(len(data), "<u8", buffer=b"\xff" * 7 + data, strides=1)
-    return scramble(registers >> 8 * (8 - _WINDOW_BYTES))
-
-
-def _cuts(rolled: np.ndarray, block: int) -> np.ndarray:
-    """Offsets about ``block`` bytes apart. They include all cuts of every larger block size."""
-    return np.flatnonzero(rolled < 2**64 // block) + 1
+    return scramble((registers >> 8 * (8 - _WINDOW_BYTES)) + STEP)
 
 
-def _signature(data: bytes, cuts: np.ndarray, length: int) -> str:
-    """One character per piece. The last piece always runs to the end of the text."""
-    pieces = pairwise([0, *cuts[: length - 1].tolist(), len(data)])
-    return "".join([_ALPHABET[zlib.crc32(data[a:b]) & 63] for a, b in pieces if a < b])
+def _signature(data: bytes, rolled: np.ndarray, block: int) -> str:
+    """A character per distinct piece of about ``block`` bytes; repeats would drown the rest."""
+    cuts = (np.flatnonzero(rolled < 2**64 // block) + 1).tolist()
+    pieces = [zlib.crc32(data[a:b]) for a, b in pairwise([0, *cuts, len(data)]) if a < b]
+    return "".join([_ALPHABET[piece % len(_ALPHABET)] for piece in dict.fromkeys(pieces)])
 
 
 def _signatures(fingerprint_text: str) -> dict[int, str]:
-    """Signatures by block size. Long repeats say little about a text, and are shortened."""
-    block, *both = fingerprint_text.split(":")
-    return {int(block) << at: _LONG_REPEAT.sub(r"\1\1\1", one) for at, one in enumerate(both)}
+    block, fine, coarse = fingerprint_text.split(":")
+    return {int(block): fine, 2 * int(block): coarse}
 
 
 def _score(one: str, other: str) -> float:
-    runs = (one[at : at + _SHARED_RUN] for at in range(len(one) - _SHARED_RUN + 1))
-    if not any(run in other for run in runs):
+    run = math.ceil(math.log(max(len(one) * len(other), 1) / _CHANCE_MATCH, len(_ALPHABET)))
+    if not any(one[at : at + run] in other for at in range(len(one) - run + 1)):
         return 0.0
     return 1 - edit_distance(one, other) / (len(one) + len(other))

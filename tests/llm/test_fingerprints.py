@@ -52,11 +52,20 @@ def test_the_very_end_of_a_long_text_counts():
     assert len({fingerprint_of(f"{text}{end}".encode()) for end in range(20)}) > 15
 
 
+def test_a_repetitive_start_does_not_hide_what_follows():
+    chance = random.Random(4)
+    for _ in range(20):
+        start, other_start = ((prose(chance, 6) * 200)[:3000] for _ in range(2))
+        text, other_text = prose(chance, 500), prose(chance, 500)
+        assert near(start + text, other_start + text) > 0.7
+        assert near(start + text, start + other_text) < 0.3
+
+
 def test_odd_rows_get_the_fingerprint_of_their_text(odd_docs, no_docs):
     found = fingerprint_documents(odd_docs).collect()
     assert len(found) == len(odd_rows()) and fingerprint_of(b"") == "3::"
     assert all(row.fingerprint == fingerprint_of((row.text or "").encode()) for row in found)
-    assert max(len(row.fingerprint) for row in found) < 110
+    assert max(len(row.fingerprint) for row in found) < 300
     assert fingerprint_documents(no_docs).collect() == []
 
 
