@@ -32,6 +32,9 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class such as "has-sidebar" or "tag-cookies" describes the content and does not name a part.
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
+# An article's own header, unlike the page's, is content.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_TAGS = frozenset(["article", "main"])
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 2 / 3
 
@@ -96,7 +99,7 @@ def _with_surroundings(parts: list[Node]) -> set[Node]:
     article = next((node for node in heart.path() if node.tag == "article"), None)
     if article:
         return {article}
-    declared = [node for node in heart.children if node.tag in ("article", "main") and node.chars]
+    declared = [node for node in heart.children if node.tag in _CONTENT_TAGS and node.chars]
     if declared and heart.tag == "body":
         return set(declared)
     chosen = set(parts)
@@ -117,20 +120,14 @@ def _kind(node: Node) -> tuple[str, str | None] | None:
 
 def _without_furniture(nodes: list[Node]) -> list[Node]:
     """Cut the furniture from the tree, and return the other nodes with their counts renewed."""
-    body = nodes[0]
-    wrappers: set[Node] = set()
-    for node in reversed(nodes):
-        if node.tag in ("article", "main", "h1") and not _labels(node) or node in wrappers:
-            wrappers.add(node.parent)
-    kept, in_article = {body: None}, set()
+    kept, wrappers, in_article = {nodes[0]: None}, _wrappers(nodes), set()
     for node in nodes[1:]:
         if node.parent not in kept:
             continue
-        if node.tag in ("article", "main") or node.parent in in_article:
+        if node.tag in _CONTENT_TAGS or node.parent in in_article:
             in_article.add(node)
         labels = _labels(node) - ({"header"} if node in in_article else set())
-        wraps_the_page = node in wrappers and 2 * node.chars > body.chars and "comments" not in labels
-        if wraps_the_page or not (labels or _is_menu(node)):
+        if node in wrappers or not (labels or _is_menu(node)):
             kept[node] = None
     for node in kept:
         node.children = [child for child in node.children if child in kept]
@@ -138,15 +135,32 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
     return list(kept)
 
 
+def _wrappers(nodes: list[Node]) -> set[Node]:
+    """The nodes that hold the content whatever they are called, such as a form around the page."""
+    titled: set[Node | None] = set()
+    wrappers: set[Node] = set()
+    for node in reversed(nodes):
+        if node.tag == "h1" or node in titled:
+            titled.add(node.parent)
+        is_most = node.tag in ("div", "form") and 2 * node.chars > nodes[0].chars
+        is_content = node.tag == "main" or node in titled and (is_most or node.tag == "article")
+        if is_content or node in wrappers:
+            wrappers.update((node, node.parent or node))
+    return wrappers
+
+
 def _labels(node: Node) -> set[str]:
     """The tag, role and words by which a node declares itself furniture."""
     labels = {node.tag} & _FURNITURE_TAGS
-    if node.attributes:
+    # A heading's id usually repeats its words.
+    if node.attributes and node.tag not in HEADINGS:
         labels |= {node.attributes.get("role")} & _FURNITURE_ROLES
-        for name in f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}".split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if _DESCRIBING_WORDS.isdisjoint(words):
-                labels |= _FURNITURE_WORDS.intersection(words)
+        for name in " ".join(node.attributes.get(key) or "" for key in ("class", "id")).split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            if words & _ARTICLE_WORDS:
+                words.discard("header")
+            if not words & _DESCRIBING_WORDS:
+                labels |= words & _FURNITURE_WORDS
     return labels
 
 

@@ -30,7 +30,9 @@ REMARK = "<p>A reader goes on and on about something else entirely. </p>" * 30
         f"<div><h1>Title</h1><div>{BODY}<p>Short.</p></div></div><div>{LINKS}</div>",
         f'<div class="post has-sidebar">{STORY}</div><div id="userComments">{REMARK}</div>',
         f'<main><article>{STORY}<section class="comments"><article>{REMARK}</article></section>',
-        f'<form><div>{STORY}<form><p>Sign up</p></form></div><div role="dialog">{REMARK}</div></form>',
+        f'<form><div>{STORY}<form><p>Sign up</p></form></div><div role="dialog">{REMARK}</div>',
+        f'<header>Site<article class="sponsored">{STORY}</article><aside><article>{REMARK}',
+        f'<div><div class="post-header"><h1 id="cookies">Title</h1></div>{BODY}<p>Short.</p></div>',
         f"<article><header><h1>Title</h1></header>{BODY}<aside>{REMARK}</aside>{LINKS}<p>Short.",
         f"<div><h1>Title</h1><section>{BODY}</section><section><p>Short.</p></section></div>",
         f'<div>{STORY}<p hidden>x</p><p style="display: none">y</p><button>Like</button></div>',
