@@ -5,6 +5,8 @@ but the last return the columns that they were given. See ``martwright.llm`` for
 make of nulls, empty texts and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on a data folder, and write the token ids to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="has documents and labels as Parquet")
+    parser.add_argument("--out", required=True, help="a folder that does not exist yet")
+    args = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), args.data_dir).write.parquet(args.out)
+
+
 def _with_lengths(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if the documents have it, up to date with their changed texts."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    main()
