@@ -4,7 +4,8 @@ The operators take a table of documents with the columns ``doc_id`` and ``text``
 otherwise, they all treat odd input alike:
 
 - A null text counts as empty, and bytes that are not UTF-8 count as U+FFFD.
-- Texts are processed whole, however long they are.
+- Texts are processed whole, however long they are. A task needs some 50 bytes per byte of the
+  longest one.
 - Every input row gets a result of its own, also if it repeats another or has no id.
 - An empty table gives an empty result.
 - Other columns pass through. One that has the name of a result column is replaced by it.

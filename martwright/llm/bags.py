@@ -14,7 +14,6 @@ from martwright.llm.hashing import (
     STEP,
     places_in_runs,
     scramble,
-    sorted_counts,
     split_words,
     string_hashes,
     window_hashes,
@@ -45,7 +44,7 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
     hashes[places_in_runs(padded) < counts[owner]] = string_hashes(words)
     starts, shingles = window_hashes(owner, hashes, width)
     keys = owner[starts].view(np.uint64) << _SHINGLE_BITS | shingles >> _OWNER_BITS
-    keys, weights = sorted_counts(keys)
+    keys, weights = np.unique(keys, return_counts=True)
     return Bags((keys >> _SHINGLE_BITS).view(np.int64), keys & (1 << _SHINGLE_BITS) - 1, weights)
 
 
@@ -76,7 +75,8 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
         times = clock + np.cumsum(gaps, axis=0)
         leaf, component = bits.view(np.int64) >> 16 & 0xFFFF, bits.view(np.int64) & 0xFFFF
         cells = owner * size + (component * size >> 16)
-        np.minimum.at(earliest.ravel(), cells.ravel(), np.where(leaf < reached, times, np.inf).ravel())
+        counting = np.where(leaf < reached, times, np.inf)
+        np.minimum.at(earliest.ravel(), cells.ravel(), counting.ravel())
         live = np.flatnonzero(times[-1] < earliest.max(axis=1)[owner])
         owner, seed, leaves, reached = owner[live], seed[live], leaves[live], reached[live]
         clock, drawn = times[-1][live], int(numbers[-1])
@@ -109,7 +109,7 @@ def similarities(texts: pa.Array, width: int) -> np.ndarray:
     """The exact similarity of a few texts with each other, as a square matrix."""
     sizes, hashes = occurrences(texts, width)
     order = np.argsort(hashes)
-    _, holders = sorted_counts(hashes[order])
+    _, holders = np.unique(hashes[order], return_counts=True)
     # Only what at least two texts hold gets a column in the matrix of who holds what.
     owner = np.repeat(np.arange(len(texts)), sizes)[order][np.repeat(holders > 1, holders)]
     holders = holders[holders > 1]

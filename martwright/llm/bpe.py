@@ -47,7 +47,7 @@ def encode_documents(
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that ids stand for. They are not made a string, as ids may end inside a character."""
+    """The bytes that ids stand for. They are no string, as ids may end inside a character."""
 
     def decoded(ids: pa.Array) -> pa.Array:
         return vocabulary.decode(ids)

@@ -36,7 +36,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Node:
-    """An element or a block of text. Its subtree is ``nodes[index:end]``, which the counts cover."""
+    """An element or a block of text. The counts cover its subtree, ``nodes[index:end]``."""
 
     tag: str
     index: int

@@ -55,9 +55,9 @@ def permute(indices: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> np.nd
 class Draws:
     """The draws that take ``quotas`` words from sources of ``sizes`` words.
 
-    A source is drawn in epochs. Each takes all its full blocks in a new order and then the short one
-    at its end, so no block is taken twice before all were taken once. The last draw is cut short to
-    meet the quota exactly.
+    A source is drawn in epochs. Each takes all its full blocks in a new order and then the short
+    one at its end, so no block is taken twice before all were taken once. The last draw is cut
+    short to meet the quota exactly.
     """
 
     sizes: np.ndarray
@@ -120,7 +120,7 @@ class Draws:
 
 
 def _deal(random: np.random.Generator, stock: np.ndarray, wanted: int) -> np.ndarray:
-    """Deal each source's blocks to two hands, and a surplus again, until the first has ``wanted``."""
+    """Deal each source's blocks to two hands, and any surplus again, until one has ``wanted``."""
     first = np.zeros_like(stock)
     while missing := wanted - first.sum():
         giving = stock - first if missing > 0 else first

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.hashing import places_in_runs, sorted_counts, split_words
+from martwright.llm.hashing import places_in_runs, split_words
 from martwright.llm.surface import SURFACE_COUNTS, main_scripts, script_table, surface_counts
 from martwright.llm.texts import map_texts, records, unpacked, with_fields
 from martwright.llm.vocabulary import ID_BYTES, Vocabulary
@@ -48,7 +48,9 @@ _SLICE_BYTES = 1 << 21
 _ENTROPY_TOKENS = 256
 
 
-def measure_fertility(docs: DataFrame, vocabulary: Vocabulary, piece_model: str | Path) -> DataFrame:
+def measure_fertility(
+    docs: DataFrame, vocabulary: Vocabulary, piece_model: str | Path
+) -> DataFrame:
     """Add the counts of :func:`surface_counts`, the main ``script`` and four measures.
 
     - ``chars_per_token``: characters in words per token of the byte-level ``vocabulary``.
@@ -64,7 +66,7 @@ def measure_fertility(docs: DataFrame, vocabulary: Vocabulary, piece_model: str
     shared, piece_ids = context.broadcast((model, is_byte, script_table())), vocabulary.piece_ids()
 
     def measure(texts: pa.Array) -> pa.Array:
-        processor, is_raw_byte, scripts = shared.value
+        processor, is_raw, scripts = shared.value
         owner, words = split_words(texts)
         encoded = words.dictionary_encode()
         word_no, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
@@ -72,7 +74,7 @@ def measure_fertility(docs: DataFrame, vocabulary: Vocabulary, piece_model: str
         tokens_of = np.array([len(piece_ids[f" {word}"]) for word in distinct]) // ID_BYTES
         tokens = np.bincount(owner, tokens_of[word_no], len(texts))
         pieces_of = pa.array(processor.encode(distinct, num_threads=1), pa.list_(pa.int32()))
-        pieces, raw_bytes, entropy = _piece_totals(owner, word_no, pieces_of, is_raw_byte, len(texts))
+        pieces, raw_bytes, entropy = _piece_totals(owner, word_no, pieces_of, is_raw, len(texts))
         return records(
             **counts,
             script=main_scripts(texts, scripts),
@@ -92,8 +94,8 @@ def fit_bands(measured: DataFrame, spreads: float = 4.0) -> DataFrame:
 
     There is a row for each ``script`` and ``lang``, and one with a null ``lang`` for each script as
     a whole. A range reaches ``spreads`` interquartile ranges from the median of all documents that
-    pass the base rules, and at least the measure's tolerance. Quartiles are exact to three decimals,
-    which keeps their tallies small in a group of any size.
+    pass the base rules, and at least the measure's tolerance. Quartiles are exact to three
+    decimals, which keeps their tallies small in a group of any size.
     """
     groups = F.explode(F.array_distinct(F.array("lang", F.lit(None)))).alias("lang")
     usable = measured.where(~fails_base_rules() & F.col("script").isNotNull())
@@ -119,7 +121,8 @@ def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
     end of a band is inside it.
     """
     group = F.struct("script", F.col("lang").cast("string")).alias("group")
-    rows = measured.select(group, F.struct("*").alias("row"), fails_base_rules().alias("base_failed"))
+    base_failed = fails_base_rules().alias("base_failed")
+    rows = measured.select(group, F.struct("*").alias("row"), base_failed)
     joined = rows.join(splittable(bands.select(group, *TOLERANCES)), "group", "left")
 
     def outside(name: str) -> Column:
@@ -149,7 +152,7 @@ def _piece_totals(
     lengths = np.diff(offsets)[word_no]
     places = np.repeat(offsets[word_no], lengths) + places_in_runs(lengths)
     ids = pc.list_flatten(pieces_of).to_numpy()[places]
-    keys, counts = sorted_counts(np.repeat(owner, lengths) * len(is_byte) + ids)
+    keys, counts = np.unique(np.repeat(owner, lengths) * len(is_byte) + ids, return_counts=True)
     text, piece = np.divmod(keys, len(is_byte))
     totals = np.bincount(text, counts, texts)
     shares = counts / totals[text]

@@ -29,13 +29,8 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def sorted_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in ascending order, and how often each occurs."""
-    return np.unique(values, return_counts=True)
-
-
 def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings without copying them, and the offsets at which they start and end."""
+    """The bytes of all strings, not copied, and the offsets at which they start and end."""
     _, offsets, data = strings.buffers()
     width = np.int64 if pa.types.is_large_string(strings.type) else np.int32
     bounds = np.frombuffer(offsets, width, len(strings) + 1, strings.offset * width().nbytes)

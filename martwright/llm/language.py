@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.hashing import char_ngrams, enclosed, sorted_counts
+from martwright.llm.hashing import char_ngrams, enclosed
 from martwright.llm.texts import lists, map_texts, records, whole_text, with_fields
 from martwright.operators.sampling import sample_per_group
 from martwright.operators.top import first_per_group
@@ -91,15 +91,16 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def present_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The owners and hashes of each text's distinct n-grams, whatever their case."""
     plain = enclosed(pc.replace_substring(pc.utf8_lower(texts), "\n", " "), " ")
-    keys = [owner << _GRAM_BITS | gram for owner, gram in char_ngrams(plain, _GRAM_SIZES, _GRAM_BITS)]
-    distinct, _ = sorted_counts(np.concatenate(keys))
+    by_size = char_ngrams(plain, _GRAM_SIZES, _GRAM_BITS)
+    keys = np.sort(np.concatenate([owner << _GRAM_BITS | gram for owner, gram in by_size]))
+    distinct = keys[np.append(True, keys[1:] != keys[:-1])]
     return distinct >> _GRAM_BITS, distinct & (1 << _GRAM_BITS) - 1
 
 
 def nystrom_ridge(
     kernels: np.ndarray, is_landmark: np.ndarray, targets: np.ndarray, ridge: float
 ) -> np.ndarray:
-    """Each landmark's coefficient for each target, from all examples' kernels with the landmarks."""
+    """Each landmark's coefficient per target, from the examples' kernels with the landmarks."""
     values, vectors = np.linalg.eigh(kernels[is_landmark])
     # Copies among the landmarks leave directions without variance.
     is_used = values > 1e-6 * values.max()

@@ -59,8 +59,8 @@ def drop_repeated_lines(docs: DataFrame, lines: DataFrame, index: LineIndex) ->
     """Take from ``text`` what the index knows as repeated, and add ``n_lines`` and ``n_dropped``.
 
     ``lines`` are the :func:`hashed_lines` of ``docs``. An empty or null text is one empty line and
-    stays as it is; a text that loses all its lines becomes empty. Rows that share an id count as one
-    document. A row without an id counts as none, but loses the lines that others repeat.
+    stays as it is; a text that loses all its lines becomes empty. Rows that share an id count as
+    one document. A row without an id counts as none, but loses the lines that others repeat.
     """
     repeated = lines.join(splittable(index.repeated_lines()), "line_hash")
     lost = repeated.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))

@@ -10,7 +10,6 @@ so a job that dies halfway leaves the index as it was.
 """
 
 import re
-import uuid
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.names import quote_text
 from martwright.sources.filesystem import FileSystem
+from martwright.warehouse.datamart import unique_name
 
 _COLUMNS = {"line_hash": "binary", "n_docs": "bigint", "keeper": "bigint"}
 _RUN_NAME = re.compile(r"level(\d+)_batches(\d+)to(\d+)_buckets(\d+)_[0-9a-f]+")
@@ -35,13 +35,15 @@ class Run(NamedTuple):
 
 
 class LineIndex:
-    """The index in ``folder``, which may be new or left by an earlier job with the same ``min_docs``.
+    """The index in ``folder``: a new one, or that of an earlier job with the same ``min_docs``.
 
     One job at a time may add to it, and a document must be in one batch only. A new index has as
     many buckets as the session has shuffle partitions, and keeps that number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_docs: int = 3, fanout: int = 3) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, min_docs: int = 3, fanout: int = 3
+    ) -> None:
         if fanout < 2:
             raise ValueError("fanout must be at least 2")
         self._spark, self._files = spark, FileSystem(spark, folder)
@@ -105,15 +107,15 @@ class LineIndex:
             return self._spark.range(0).select(
                 *(F.lit(None).cast(kind).alias(name) for name, kind in _COLUMNS.items())
             )
-        # Spark 4.1 plans this union bucket by bucket, but runs it so only on rows, not on the column
-        # batches of bare scans. The filter, which every entry passes, turns those into rows.
+        # Spark 4.1 plans this union bucket by bucket, but runs it so only on rows, not on the
+        # column batches of bare scans. The filter, which every entry passes, turns those into rows.
         entries = (self._read(run).where(F.col("n_docs") > 0) for run in runs)
         by_line = reduce(DataFrame.union, entries).groupBy("line_hash")
         return by_line.agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
 
     def _write(self, entries: DataFrame, level: int, batches: range, buckets: int) -> None:
         """Spark buckets only what is in its catalog, so a run is listed there for a moment."""
-        name = f"level{level}_batches{batches[0]}to{batches[-1]}_buckets{buckets}_{uuid.uuid4().hex}"
+        name = unique_name(f"level{level}_batches{batches[0]}to{batches[-1]}_buckets{buckets}")
         typed = entries.select(*(F.col(column).cast(kind) for column, kind in _COLUMNS.items()))
         writer = typed.repartition(buckets, "line_hash").write.bucketBy(buckets, "line_hash")
         writer.sortBy("line_hash").saveAsTable(name, "parquet", path=f"{self._folder}/{name}")
@@ -121,7 +123,7 @@ class LineIndex:
         self._files.write_note(f"{self._folder}/{name}/_COMPLETE")
 
     def _read(self, run: Run) -> DataFrame:
-        name = f"line_run_{uuid.uuid4().hex}"
+        name = unique_name("line_run")
         columns = ", ".join(f"{column} {kind}" for column, kind in _COLUMNS.items())
         self._spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet "

@@ -43,7 +43,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
         place = ["source_no", "start", "size"]
         taken = self.pieces.groupBy(*place).agg(F.sum("n_words").alias("taken"))
         account = self.layout.join(taken, place, "left").fillna({"taken": 0})
@@ -61,7 +61,7 @@ class Mix:
         return unpacked(joined.select("row", F.struct(text).alias("result")))
 
     def blocks(self) -> DataFrame:
-        """Per block: ``shard``, ``slot``, ``source``, ``n_words``, and its ``doc_ids`` and ``texts``.
+        """Per block: ``shard``, ``slot``, ``source``, ``n_words``, ``doc_ids`` and ``texts``.
 
         All blocks are full, except those that end an epoch of their source or meet its target.
         """
@@ -91,11 +91,11 @@ def mix_sources(
     shard_blocks: int = 8192,
     seed: int = 0,
 ) -> Mix:
-    """Plan a mix of ``total_factor`` times all words, shared by weight among the values of ``source``.
+    """Plan a mix of ``total_factor`` times all words, shared by weight by ``source``.
 
     No target exceeds ``max_epochs`` times its source, and so no word is taken more often than that;
-    the excess goes to the other sources by weight. Each source gives its target to the nearest word.
-    The plan depends on the rows and the seed, not on their order or partitioning.
+    the excess goes to the other sources by weight. Each source gives its target to the nearest
+    word. The plan depends on the rows and the seed, not on their order or partitioning.
 
     Null is a source like any other, and one that ``weights`` does not name weighs nothing. Nothing
     is taken from a text without words. Repeated rows count as so many documents.
@@ -168,7 +168,8 @@ def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     piles = piled.groupBy(*pile).agg(F.sum("size").alias("size"))
     starts = piles.select(*pile, words_before(["source_no"], ["pile"]).alias("pile_start"))
     start = (F.col("pile_start") + words_before(pile, [lot, "key"])).alias("start")
-    return piled.join(starts, pile).select("key", "size", "source_no", "source_size", "target", start)
+    placed = piled.join(starts, pile)
+    return placed.select("key", "size", "source_no", "source_size", "target", start)
 
 
 def _pieces(layout: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:

@@ -46,10 +46,10 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn ``label`` from the texts of a repeatable sample of at most ``max_examples`` documents.
 
-    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 and those of unknown documents
-    are ignored, and of conflicting ones 0 counts. Without any example, the model scores 0.5 always.
+    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 and those of unknown
+    documents are ignored, and of conflicting ones 0 counts. Without examples, all scores are 0.5.
     """
-    known = labels.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = labels.where(F.col("label").isin(0, 1)).join(docs, "doc_id", "left_semi")
     distinct = known.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     chosen = distinct.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -137,7 +137,8 @@ def _train_pass(
         _descend(QualityModel(embeddings, output), shard.sort_by("doc_id"), pace, seed)
         change = embeddings - start.value[0]
         rows = np.flatnonzero(change.any(axis=1)).astype(np.int32)
-        return pa.table({"rows": [rows], "change": [change[rows].ravel()], "output": [output.ravel()]})
+        arrays = {"rows": rows, "change": change[rows], "output": output}
+        return pa.table({name: [array.ravel()] for name, array in arrays.items()})
 
     sharded = examples.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
     schema = "rows array<int>, change array<float>, output array<float>"
@@ -167,6 +168,6 @@ def _descend(model: QualityModel, shard: pa.Table, pace: float, seed: int) -> No
         error[labels[number]] -= 1
         if len(rows):
             # Dividing by the squared weights lets long and short texts be learned equally fast.
-            step = pace * _EMBEDDING_RATE / (weights @ weights)
-            model.embeddings[rows] = vectors - np.outer(step * weights, error @ model.output[:, :-1])
+            rates = pace * _EMBEDDING_RATE / (weights @ weights) * weights
+            model.embeddings[rows] = vectors - np.outer(rates, error @ model.output[:, :-1])
         model.output[:] -= pace * _OUTPUT_RATE * np.outer(error, hidden)

@@ -28,7 +28,7 @@ def digest(text: Column) -> Column:
 
 
 def row_key() -> Column:
-    """What a document is joined by. Unlike its id, this also serves where ids are null or reused."""
+    """What a document is joined by. Unlike its id, this serves where ids are null or reused."""
     return F.struct("doc_id", digest(whole_text()).alias("digest"))
 
 

@@ -102,7 +102,7 @@ class CountedText:
         last, last_start = self._leaf_at(stop)
         self.text = self.text[:start] + inserted + self.text[stop:]
         region_end = last_start + self.chars[last] + len(inserted) - (stop - start)
-        # The region grows until a new pre-token ends where an old leaf did. All after it still hold.
+        # The region grows until a new pre-token ends where an old leaf did. The rest still hold.
         pieces = []
         for match in PRE_TOKEN.finditer(self.text, region_start):
             if match.start() == region_end:
@@ -118,7 +118,7 @@ class CountedText:
             self._rebuild(leaves, pieces)
 
     def _leaf_at(self, place: int) -> tuple[int, int]:
-        """The leaf that holds a character, or the last one in use, and the place where it starts."""
+        """The leaf that holds a character, or the last one in use, and where it starts."""
         node, start = 1, 0
         while (left := 2 * node) < len(self.chars):
             if place < start + self.chars[left] or not self.chars[left + 1]:
@@ -199,4 +199,5 @@ def _counts(documents: list[CountedText]) -> dict[str, pa.Array]:
 def _batch(edited: list[tuple[int, CountedText]]) -> pa.RecordBatch:
     ids, documents = zip(*edited)
     texts = pa.array([document.text for document in documents], pa.string())
-    return pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "text": texts, **_counts(documents)})
+    columns = {"doc_id": pa.array(ids, pa.int64()), "text": texts}
+    return pa.record_batch(columns | _counts(documents))

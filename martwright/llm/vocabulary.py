@@ -30,12 +30,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class Vocabulary:
-    """A ``.tiktoken`` file of ranks. It is read once and broadcast; executors need no copy of it."""
+    """A ``.tiktoken`` file of ranks. It is read once and broadcast; executors need no copy."""
 
     def __init__(self, spark: SparkSession, path: str | Path) -> None:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        # The pattern takes a piece whole, which leaves only the merging of its bytes to the library.
+        # The pattern takes a piece whole, so the library only merges its bytes.
         merger = tiktoken.Encoding(
             Path(path).stem, pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}
         )

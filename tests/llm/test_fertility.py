@@ -21,7 +21,9 @@ from tests.support import rows
 @pytest.fixture
 def measure(vocabulary):
     model = tokenizer_file("piece_bpe_32k.model")
-    return lambda docs: materialize(measure_fertility(docs.coalesce(1), vocabulary, model), "measured")
+    return lambda docs: materialize(
+        measure_fertility(docs.coalesce(1), vocabulary, model), "measured"
+    )
 
 
 def plain_counts(text):
@@ -55,7 +57,9 @@ def test_the_measures_are_those_of_the_tokenizers_on_the_whole_text(spark, measu
     assert row.chars_per_token == pytest.approx(chars / len(plain_encode(f" {text}")))
     assert row.chars_per_piece == pytest.approx(chars / len(pieces))
     assert 0 < row.byte_fallback_share == sum(map(model.is_byte, pieces)) / len(pieces)
-    assert row.token_entropy == pytest.approx(entropy / math.log2(1 + 1 / (1 / len(pieces) + 1 / 256)))
+    assert row.token_entropy == pytest.approx(
+        entropy / math.log2(1 + 1 / (1 / len(pieces) + 1 / 256))
+    )
 
 
 def test_each_language_and_script_is_held_against_its_own_band(spark, measure):

@@ -70,5 +70,7 @@ def test_odd_rows_get_the_fingerprint_of_their_text(odd_docs, no_docs):
 
 
 def test_likeness_is_one_for_equal_fingerprints_and_null_for_none(spark):
-    pairs = local_rows(spark, [("3::", "3::"), ("3::", "3:a:a"), (None, "3::")], "a string, b string")
+    pairs = local_rows(
+        spark, [("3::", "3::"), ("3::", "3:a:a"), (None, "3::")], "a string, b string"
+    )
     assert rows(pairs.select(likeness("a", "b"))) == [(None,), (0.0,), (1.0,)]

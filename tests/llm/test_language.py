@@ -26,10 +26,14 @@ def presence_kernel(one, other):
 def test_with_all_examples_as_landmarks_it_is_exact_kernel_ridge_regression(spark):
     chance = random.Random(1)
     known, new = ([prose(chance, 25, lang) for lang in LANGUAGES * copies] for copies in (5, 2))
-    labelled = local_rows(spark, [(n, t, LANGUAGES[n % 3], "") for n, t in enumerate(known)], DOCUMENTS)
+    labelled = local_rows(
+        spark, [(n, t, LANGUAGES[n % 3], "") for n, t in enumerate(known)], DOCUMENTS
+    )
     model = train_language_model(labelled, ridge=0.01)
     found = rows(identify_language(documents(spark, new), model).drop("text"))
-    among, towards = ([[presence_kernel(a, b) for b in known] for a in side] for side in (known, new))
+    among, towards = (
+        [[presence_kernel(a, b) for b in known] for a in side] for side in (known, new)
+    )
     outputs = towards @ np.linalg.solve(among + 0.15 * np.eye(15), np.tile(np.eye(3), (5, 1)))
     assert [lang for _, lang, _ in found] == LANGUAGES * 2
     shares = outputs.max(axis=1) / np.maximum(outputs, 0).sum(axis=1)
@@ -55,10 +59,14 @@ def test_only_texts_without_letters_are_undetermined(odd_docs):
 
 def test_without_examples_everything_is_undetermined(odd_docs, no_docs):
     model = train_language_model(no_docs)
-    assert set(rows(identify_language(odd_docs, model).select("lang_pred", "score"))) == {("und", 0)}
+    assert set(
+        rows(identify_language(odd_docs, model).select("lang_pred", "score"))
+    ) == {("und", 0)}
     assert identify_language(no_docs, model).collect() == []
 
 
 def test_more_languages_than_landmarks_are_refused(odd_docs):
     with pytest.raises(ValueError, match="languages"):
-        train_language_model(odd_docs.withColumn("lang", F.col("doc_id").cast("string")), landmarks=4)
+        train_language_model(
+            odd_docs.withColumn("lang", F.col("doc_id").cast("string")), landmarks=4
+        )

@@ -25,7 +25,9 @@ def test_the_sample_matches_the_definition(spark, sample_dir):
 def test_awkward_lines_match_the_definition(spark, tmp_path):
     chance = random.Random(1)
     lines = [FOOTER, FOOTER.upper(), f"\t {FOOTER}\v\f\r", f"\xa0{FOOTER}", "", " " * 30]
-    lines += ["x" * 19, "y" * 20, "😀" * 19, "😀" * 20, "É" * 19 + "A", "É" * 19 + "a", "é" * 19 + "a"]
+    lines += [
+        "x" * 19, "y" * 20, "😀" * 19, "😀" * 20, "É" * 19 + "A", "É" * 19 + "a", "é" * 19 + "a"
+    ]
     lines += [f"a line that few documents have, {n}" for n in range(80)]
     texts = ["\n".join(chance.choices(lines, k=chance.randrange(8))) for _ in range(70)] + ODD_TEXTS
     ids = chance.sample(range(-(10**15), 10**15), len(texts))
@@ -44,7 +46,9 @@ def test_rows_without_an_id_lose_lines_but_do_not_count(spark):
     other = "Another line of enough length"
     texts = [(1, FOOTER), (2, f"{FOOTER}\n{other}"), (3, f"{FOOTER}\n{FOOTER}\n{other}")]
     texts += [(None, f"{other}\n{FOOTER}"), (None, f"{FOOTER}\nown")]
-    cleaned = dedup_lines(local_rows(spark, [(*row, "", "") for row in texts], DOCUMENTS), batches=1)
+    cleaned = dedup_lines(
+        local_rows(spark, [(*row, "", "") for row in texts], DOCUMENTS), batches=1
+    )
     kept = [(None, other), (None, "own"), (1, ""), (2, other), texts[2]]
     assert rows(cleaned.select("doc_id", "text")) == kept
 
@@ -70,6 +74,10 @@ def test_an_index_grows_in_levels_and_outlives_its_job(spark, tmp_path):
 def test_counts_from_different_runs_are_added_up(spark, tmp_path):
     index = LineIndex(spark, str(tmp_path), fanout=2)
     for doc_id in range(3):
-        index.add(spark.range(50).selectExpr(f"{doc_id} AS doc_id", "binary(string(id)) AS line_hash"))
-    assert [spark.read.parquet(str(tmp_path / run.name)).count() for run in index.runs()] == [50, 50]
+        index.add(
+            spark.range(50).selectExpr(f"{doc_id} AS doc_id", "binary(string(id)) AS line_hash")
+        )
+    assert [
+        spark.read.parquet(str(tmp_path / run.name)).count() for run in index.runs()
+    ] == [50, 50]
     assert rows(index.repeated_lines().groupBy("keeper").count()) == [(2, 50)]

@@ -53,7 +53,9 @@ def test_blocks_are_decoded_trimmed_and_joined():
 
 
 def test_links_lower_the_density():
-    body, plain, _, linked, _ = parse("<p>twenty characters ok</p><p>ten chars <a href=x>and a link")
+    body, plain, _, linked, _ = parse(
+        "<p>twenty characters ok</p><p>ten chars <a href=x>and a link"
+    )
     assert (body.chars, body.link_chars, body.tags, body.links) == (40, 10, 3, 1)
     assert composite_density(plain, body) == pytest.approx(77.55, abs=0.01)
     assert composite_density(linked, body) == pytest.approx(11.55, abs=0.01)
@@ -69,7 +71,8 @@ def test_depth_and_length_have_no_limit():
     st.lists(
         st.sampled_from(
             """<p> </p> <div> </div> <a|href> </a> <li> <td> <tr> <h1> </h2> <article> <nav> </nav>
-            <svg> </svg> <b> </b> <br/> <![x[ <!-- --> <script> &# &amp < > <div|class> text""".split()
+            <svg> </svg> <b> </b> <br/> <![x[ <!-- --> <script> &# &amp < >
+            <div|class> text""".split()
         )
     )
 )

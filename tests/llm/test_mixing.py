@@ -21,7 +21,9 @@ def docs(spark):
     chance = random.Random(1)
     sources = ["big"] * 60 + ["small"] * 8 + [None] * 25 + ["unnamed"] * 3
     texts = (" ".join(f"{n}.{at}" for at in range(chance.randrange(60))) for n in range(96))
-    return local_rows(spark, [(n, t, "", s) for n, (t, s) in enumerate(zip(texts, sources))], DOCUMENTS)
+    return local_rows(
+        spark, [(n, t, "", s) for n, (t, s) in enumerate(zip(texts, sources))], DOCUMENTS
+    )
 
 
 def small_mix(docs, seed=0):
@@ -29,7 +31,9 @@ def small_mix(docs, seed=0):
 
 
 def test_what_exceeds_a_cap_is_shared_again_until_nothing_does():
-    assert share_by_weight(100, [3, 1, 2, 2, 0], [6, 500, 30, 500, 9]) == [6, 64 / 3, 30, 128 / 3, 0]
+    assert share_by_weight(
+        100, [3, 1, 2, 2, 0], [6, 500, 30, 500, 9]
+    ) == [6, 64 / 3, 30, 128 / 3, 0]
     assert share_by_weight(100, [1, 1], [0, 40]) == [0, 40]
 
 
@@ -87,6 +91,8 @@ def test_odd_rows_are_each_taken_twice_if_all_are(odd_docs, no_docs):
 
 def test_the_standard_mix_weighs_sources_by_their_order(spark):
     names = ["b", None, "é", "B"]
-    docs = local_rows(spark, [(n, "word " * 90, "", name) for n, name in enumerate(names)], DOCUMENTS)
+    docs = local_rows(
+        spark, [(n, "word " * 90, "", name) for n, name in enumerate(names)], DOCUMENTS
+    )
     found = {row.source: row.taken for row in queries.standard_mix(docs).usage().collect()}
     assert found == {"B": 180, "b": 60, "é": 120, None: 180}

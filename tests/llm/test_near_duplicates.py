@@ -51,7 +51,9 @@ def test_a_signature_does_not_depend_on_the_other_texts():
 def test_similarities_count_repeated_shingles():
     chance = random.Random(2)
     base = prose(chance, 6000)
-    texts = [base, base.upper(), reworded(chance, base, 99), f"{base} {base}", "a " * 9, "a " * 30, ""]
+    texts = [
+        base, base.upper(), reworded(chance, base, 99), f"{base} {base}", "a " * 9, "a " * 30, ""
+    ]
     expected = [[similarity(bag(a), bag(b)) for b in texts] for a in texts]
     assert similarities(pa.array(texts), 5).tolist() == expected
 

@@ -37,13 +37,17 @@ def test_each_stage_acts_on_what_is_planted_for_it(spark, sample_dir, plain_enco
     planted = [(10**6 + n, text, "en", "src0", len(text)) for n, text in enumerate(texts)]
     stages = outputs(spark, docs.union(local_rows(spark, planted, docs.schema)), sample_dir)
     filtered, cleaned, unique = (
-        {row.doc_id - 10**6: row.text for row in stage if row.doc_id >= 10**6} for stage in stages[:3]
+        {
+            row.doc_id - 10**6: row.text for row in stage if row.doc_id >= 10**6
+        } for stage in stages[:3]
     )
     assert filtered == dict(enumerate(texts[:5]))
     assert cleaned == filtered | {2: others[0], 3: others[1]}
     assert unique.keys() == {0, 2, 3, 4}
     before, mixed, encoded = stages[2:]
-    words_before, words_mixed = (sum(len(r.text.split()) for r in stage) for stage in (before, mixed))
+    words_before, words_mixed = (
+        sum(len(r.text.split()) for r in stage) for stage in (before, mixed)
+    )
     assert words_mixed == pytest.approx(1.5 * words_before, abs=10)
     assert max(Counter(row.doc_id for row in mixed).values()) == 2
     assert all(row.n_chars == len(row.text) for stage in stages[:4] for row in stage)

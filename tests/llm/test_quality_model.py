@@ -36,18 +36,24 @@ def model(spark):
     docs = documents(spark, good_and_bad(random.Random(1), 120))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(quality_model, "_SHARD_EXAMPLES", 40)
-        return train_quality_model(docs, local_rows(spark, [(n, n % 2) for n in range(120)], LABELS))
+        return train_quality_model(
+            docs, local_rows(spark, [(n, n % 2) for n in range(120)], LABELS)
+        )
 
 
 def test_averaged_shards_tell_new_junk_from_new_prose(spark, model):
     docs = documents(spark, good_and_bad(random.Random(2), 60))
-    assert rows(keep_good_documents(docs, model).select("doc_id")) == [(n,) for n in range(1, 60, 2)]
+    assert rows(
+        keep_good_documents(docs, model).select("doc_id")
+    ) == [(n,) for n in range(1, 60, 2)]
 
 
 def test_a_score_is_the_softmax_of_the_averaged_embeddings(odd_docs, model):
     found = score_quality(odd_docs, model).collect()
     assert len(found) == len(odd_rows())
-    for row, (used, weights) in zip(found, averaging_weights(pa.array(r.text or "" for r in found))):
+    for row, (used, weights) in zip(
+        found, averaging_weights(pa.array(r.text or "" for r in found))
+    ):
         odds = np.exp(model.output @ np.append(weights @ model.embeddings[used], 1))
         assert row.score == pytest.approx(odds[1] / odds.sum(), abs=1e-4)
 

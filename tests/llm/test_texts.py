@@ -16,7 +16,9 @@ TEXTS = st.lists(st.text(" \t\n\v\f\r\x00\x1c\x85abé😀", max_size=12), min_si
 @given(TEXTS)
 def test_words_and_their_hashes_ignore_the_rest_of_the_batch(kind, texts):
     owner, words = split_words(pa.array(["skipped", *texts], kind)[1:])
-    expected = [(n, word.decode()) for n, text in enumerate(texts) for word in text.encode().split()]
+    expected = [
+        (n, word.decode()) for n, text in enumerate(texts) for word in text.encode().split()
+    ]
     assert list(zip(owner, words.to_pylist())) == expected
     pairs = set(zip(words.to_pylist(), string_hashes(words)))
     assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
@@ -26,7 +28,9 @@ def test_words_and_their_hashes_ignore_the_rest_of_the_batch(kind, texts):
 @given(TEXTS)
 def test_equal_ngrams_get_equal_hashes_and_none_spans_two_texts(texts):
     for size, (owner, hashes) in zip((1, 3), char_ngrams(pa.array(texts), (1, 3), 30)):
-        grams = [(n, t[at : at + size]) for n, t in enumerate(texts) for at in range(len(t) - size + 1)]
+        grams = [
+            (n, t[at : at + size]) for n, t in enumerate(texts) for at in range(len(t) - size + 1)
+        ]
         assert list(owner) == [n for n, _ in grams]
         assert len({(gram, h) for (_, gram), h in zip(grams, hashes)}) == len({g for _, g in grams})
 

@@ -43,7 +43,9 @@ def test_stored_trees_take_one_batch_of_edits_after_another(spark, vocabulary, p
     first = [(0, 2, 2, 0, "'"), (0, 1, 2, 3, None), (1, None, None, None, "new"), (9, 1, 0, 0, "x")]
     second = [(0, 1, -5, 1, "W"), (1, 1, 99, 99, "!"), (1, 1, 99, 99, "!"), (None, 1, 0, 9, "x")]
     for edits in (first, second):
-        counted = apply_edits(materialize(counted, "counts"), local_rows(spark, edits, EDITS), vocabulary)
+        counted = apply_edits(
+            materialize(counted, "counts"), local_rows(spark, edits, EDITS), vocabulary
+        )
     texts = ["We'll go", "new!!", "untouched"]
     expected = [(n, text, len(plain_encode(text)), n < 2) for n, text in enumerate(texts)]
     assert rows(counted.selectExpr("doc_id", "text", "n_tokens", "encoded_chars > 0")) == expected
@@ -58,5 +60,7 @@ def test_odd_rows_are_counted_and_edited(spark, odd_docs, no_docs, vocabulary, p
         new = old if doc_id is None else f"{old[:1]} and {old[3:]}"
         expected.append((new, len(plain_encode(new)), len(plain_encode(old))))
     edited = apply_edits(count_tokens(odd_docs, vocabulary), edits, vocabulary)
-    assert rows(edited.selectExpr("text", "n_tokens", "n_tokens - added_tokens")) == sorted(expected)
+    assert rows(
+        edited.selectExpr("text", "n_tokens", "n_tokens - added_tokens")
+    ) == sorted(expected)
     assert apply_edits(count_tokens(no_docs, vocabulary), edits, vocabulary).collect() == []
