@@ -6,12 +6,12 @@ long chain takes a logarithmic number of passes. A node's neighbours are only ev
 never gathered, so a hub is no problem either.
 """
 
-from itertools import count
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.workspace import checkpoint, materialize
+from martwright.workspace import checkpoint, temporary_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,16 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, which is one node of the component, for every node that is
     linked to another. Nodes may be of any type that can be ordered.
     """
-    edges = materialize(_simple(edges), "edges")
     merges = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merges.append(checkpoint(_merge_targets(edges, seed)))
-        contracted = _rename(_rename(edges, "a", merges[-1]), "b", merges[-1])
-        edges = materialize(_simple(contracted), "edges")
+    with ExitStack() as stored:
+        edges = stored.enter_context(temporary_table(_simple(edges)))
+        while not edges.isEmpty():
+            merges.append(checkpoint(_merge_targets(edges, seed=len(merges))))
+            contracted = _rename(_rename(edges, "a", merges[-1]), "b", merges[-1])
+            edges = stored.enter_context(temporary_table(_simple(contracted)))
     if not merges:
-        return edges.toDF("node", "component")
+        return edges.limit(0).toDF("node", "component")
     # Starting from the last and smallest pass keeps the total work linear.
     labels = merges.pop()
     for earlier in reversed(merges):
