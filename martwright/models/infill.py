@@ -45,7 +45,7 @@ def estimate_daily(daily: DataFrame, hoods: Neighbourhoods) -> DataFrame:
 
 
 def _compare_with_sites(blocks: DataFrame, hoods: Neighbourhoods) -> DataFrame:
-    """Each block of a city's span, as ``own``, beside each near site's means of ``other`` cities."""
+    """Each block of a city's span, as ``own``, beside the ``other`` cities' means at each site."""
     spans, near = materialize(_whole_spans(blocks), "spans"), hoods.neighbouring_sites()
     is_home = F.col("near_site_id") == F.col("site_id")
     away = beside_sites(spans, near.where(~is_home), site_totals(blocks, hoods.members))

@@ -92,6 +92,11 @@ def _across_slices(sliced: DataFrame, measures: dict[str, Running]) -> DataFrame
     """
     firsts = sliced.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).drop(_SLICE)
     pieces = sliced.join(F.broadcast(firsts), _GROUP, "left_semi").groupBy(_GROUP, _SLICE)
-    totals = pieces.agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
-    others = (each.over(F.col(name), [_GROUP], [_SLICE]).alias(name) for name, each in measures.items())
+    totals = pieces.agg(
+        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+    )
+    others = (
+        measure.over(F.col(name), [_GROUP], [_SLICE]).alias(name)
+        for name, measure in measures.items()
+    )
     return totals.select(_GROUP, _SLICE, F.struct(*others).alias("_across"))

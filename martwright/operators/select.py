@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 SOURCE_VIEW = "_src_"
 SELECT_ALL = f"SELECT * FROM {SOURCE_VIEW}"
 
+_COMMENT = r"--[^\n]*(?:\n|\Z)|/\*(?:(?!\*/).)*\*/"
 # A semicolon that only white space, comments and more semicolons follow.
-_CLOSING_SEMICOLON = re.compile(r";(?=(?:[\s;]|--[^\n]*(?:\n|\Z)|/\*(?:(?!\*/).)*\*/)*\Z)", re.DOTALL)
+_CLOSING_SEMICOLON = re.compile(rf";(?=(?:[\s;]|{_COMMENT})*\Z)", re.DOTALL)
 _source_view_in_use = threading.Lock()
 
 

@@ -77,7 +77,7 @@ def write_csv(df: DataFrame, folder: str, **options: str) -> None:
 def _files_by_record_end(
     spark: SparkSession, path: str, options: Mapping[str, str]
 ) -> dict[str | None, list[str]]:
-    """The files at a path, as patterns that match only them, by the line break after their header."""
+    """The files at a path, as patterns that match only them, by how their header ends."""
     listed = spark.read.options(**options).format("binaryFile").load(path).inputFiles()
     names, files = [unquote(uri) for uri in listed], FileSystem(spark, path)
     encoding = options.get("encoding") or options.get("charset") or "utf-8"

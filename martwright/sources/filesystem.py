@@ -120,8 +120,10 @@ class FileSystem:
             stream.close()
 
     @contextmanager
-    def temporary_folder(self, parent: str, keep: Callable[[], bool] = bool) -> Iterator[str]:
-        """Make a folder with a new name below ``parent``; remove it afterwards unless ``keep()``."""
+    def temporary_folder(
+        self, parent: str, keep: Callable[[], bool] = lambda: False
+    ) -> Iterator[str]:
+        """Make a new folder below ``parent``, and remove it afterwards unless ``keep()``."""
         folder = f"{parent}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._path(folder))
         try:

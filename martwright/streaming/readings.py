@@ -1,6 +1,6 @@
 """Tables of readings, from a stream of raw lines or of feed messages."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,9 +64,9 @@ def keep_lowest_readings(
 ) -> StreamingQuery:
     """Keep the list of the ``k`` lowest current readings.
 
-    The stream's state tells whether a message is the latest on its day. ``<table>_reserve`` holds the
-    listed readings and those next in line, and is all that a batch reads. Only when withdrawals have
-    used it up is it refilled from ``<table>_readings``, which has every reading.
+    The stream's state tells whether a message is the latest on its day. ``<table>_reserve`` holds
+    the listed readings and those next in line, and is all that a batch reads. Only when withdrawals
+    have used it up is it refilled from ``<table>_readings``, which has every reading.
     """
     readings, reserve = table.companion("readings"), table.companion("reserve")
 
@@ -78,13 +78,8 @@ def keep_lowest_readings(
                 lowest = _lowest(_still_lowest(read_table(spark, reserve), changes), _RESERVE * k)
         if len(lowest) < k:
             lowest = _lowest(read_live_table(spark, readings), _RESERVE * k)
-        for target, rows in ((reserve, lowest), (table, lowest[:k])):
-            stored = table_exists(spark, target) and _lowest(read_table(spark, target), len(rows) + 1)
-            if stored != rows:
-                numbered = ((row_no, *row) for row_no, row in enumerate(rows, start=1))
-                listed = local_rows(spark, numbered, f"row_no int, {_CONTENDER}").coalesce(1)
-                dated = listed.withColumn("obs_date", F.date_from_unix_date("day")).drop("day")
-                publish_version(dated, target)
+        _store(spark, lowest, reserve)
+        _store(spark, lowest[:k], table)
 
     return for_each_batch(_latest_messages(feed), table, update, every)
 
@@ -98,8 +93,17 @@ def _lowest(readings: DataFrame, count: int) -> list[Row]:
     return contenders.orderBy(*contenders.columns).take(count)
 
 
+def _store(spark: SparkSession, lowest: list[Row], table: Table) -> None:
+    """Make a short list the table's rows, unless it is already."""
+    if table_exists(spark, table) and _lowest(read_table(spark, table), len(lowest) + 1) == lowest:
+        return
+    numbered = ((row_no, *row) for row_no, row in enumerate(lowest, start=1))
+    listed = local_rows(spark, numbered, f"row_no int, {_CONTENDER}").coalesce(1)
+    publish_version(listed.withColumn("obs_date", F.date_from_unix_date("day")).drop("day"), table)
+
+
 def _still_lowest(reserve: DataFrame, changes: DataFrame) -> DataFrame:
-    """The reserve after some changes. Nothing above its last row joins, as others may lie between."""
+    """The reserve after some changes. Nothing above its last row joins: others may be lower."""
     order = ["avgtemperature", *DAY_KEY]
     last = reserve.agg(F.max(F.struct(*order))).scalar()
     joining = changes.dropna(subset="avgtemperature").where(F.struct(*order) <= last)

@@ -80,9 +80,12 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
 
 def table_names(spark: SparkSession, database: str) -> list[str]:
     """The sorted names of a database's tables, without its views and those of the session."""
-    listed = {row.tableName for row in list_tables(spark, database).collect() if not row.isTemporary}
-    views = spark.sql(f"SHOW VIEWS IN {quote_name(database)}").collect()
-    return sorted(listed - {row.viewName for row in views if not row.isTemporary})
+
+    def lasting(listing: DataFrame) -> set[str]:
+        return {name for _, name, is_temporary in listing.collect() if not is_temporary}
+
+    listed = lasting(list_tables(spark, database))
+    return sorted(listed - lasting(spark.sql(f"SHOW VIEWS IN {quote_name(database)}")))
 
 
 def count_tables(spark: SparkSession, prefix: str = "") -> DataFrame:
@@ -114,7 +117,7 @@ def read_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def forget_files(spark: SparkSession, table: Table) -> None:
-    """Drop the session's listing of a table. ``REFRESH TABLE`` would list the files twice for it."""
+    """Drop the session's listing of a table. ``REFRESH TABLE`` would list the files twice."""
     _session_catalog(spark).invalidateCachedTable(_identifier(spark, table))
 
 
@@ -146,7 +149,8 @@ def look_up(spark: SparkSession, table: Table) -> Entry | None:
         raise ForeignTableError(f"{table} exists and is not an external table")
     schema = _session_catalog(spark).getTableMetadata(_identifier(spark, table)).schema()
     columns = _column_list(StructType.fromJson(json.loads(schema.json())))
-    return Entry(details["location"], columns, details.get("partition_columns", []), _using(details))
+    partition_by = details.get("partition_columns", [])
+    return Entry(details["location"], columns, partition_by, _using(details))
 
 
 def point(spark: SparkSession, table: Table, entry: Entry) -> None:

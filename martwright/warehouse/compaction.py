@@ -24,9 +24,9 @@ def compact_table(
 ) -> bool:
     """Rewrite an external Parquet table into files of at most ``rows_per_file`` rows.
 
-    The new files are a version beside the old ones, which stay, so no reader is disturbed. Refreshes
-    wait meanwhile. Returns False and writes nothing if no file is too large and, one per partition
-    aside, they are at least half full on average.
+    The new files are a version beside the old ones, which stay, so no reader is disturbed.
+    Refreshes wait meanwhile. Returns False and writes nothing if no file is too large and, one per
+    partition aside, they are at least half full on average.
     """
     table = catalog.find_table(spark, database, name)
     with changing(spark, table) as turn:
@@ -34,8 +34,9 @@ def compact_table(
         is_a_sink = FileSystem(spark, entry.location).exists(f"{entry.location}/{SINK_LOG}")
         if is_a_sink or entry.using != catalog.PARQUET:
             raise catalog.ForeignTableError(f"{table} is a stream's sink or not plain Parquet")
-        partition, file = [named(key) for key in entry.partition_by], rows.metadataColumn("_metadata")
-        sizes = rows.groupBy(F.struct(*partition).alias("partition"), file["file_path"]).count()
+        partition = [named(key) for key in entry.partition_by]
+        file, row = (rows.metadataColumn("_metadata")[key] for key in ("file_path", "row_index"))
+        sizes = rows.groupBy(F.struct(*partition).alias("partition"), file).count()
         totals = F.sum("count"), F.max("count"), F.count_distinct("partition")
         total, largest, partitions = (value or 0 for value in sizes.agg(*totals).first())
         most_files = max(partitions, 1) + 2 * total // rows_per_file
@@ -44,7 +45,7 @@ def compact_table(
         # Each task leaves at most one file per partition short of the target.
         tasks = max(-(-total // rows_per_file), 1)
         if partition:
-            merged = rows.repartitionByRange(tasks, *partition, file["file_path"], file["row_index"])
+            merged = rows.repartitionByRange(tasks, *partition, file, row)
         else:
             merged = rows.coalesce(tasks)
         rewrite(turn, table, merged, rows_per_file, total)

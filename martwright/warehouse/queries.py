@@ -115,7 +115,7 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish four tables, lose their entries, and check what a new database finds in the folder."""
+    """Publish four tables, lose their entries, and recover them from the folder alone."""
     export, mart = load(spark, data_dir, "city_temps"), scratch_datamart(spark)
     valid = inspection.drop_sentinel(export, "avgtemperature").select("city_id", "avgtemperature")
     for name, rows in [

@@ -1,5 +1,7 @@
 """Rebuilding a lost or new catalog from a datamart's folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from martwright.functions.names import is_valid_name
@@ -50,7 +52,7 @@ def _published_entry(spark: SparkSession, table: Table) -> catalog.Entry | None:
         keys, leaf = [*keys, partitions[0].partition("=")[0]], f"{leaf}/{partitions[0]}"
     if not files.names_in(leaf, "*.parquet"):
         return None
-    return catalog.Entry(folder, catalog.entry_for(spark.read.parquet(folder), folder).columns, keys)
+    return replace(catalog.entry_for(spark.read.parquet(folder), folder), partition_by=keys)
 
 
 def _own_folder(spark: SparkSession, table: Table, unfinished: Change | None) -> str | None:

@@ -57,7 +57,7 @@ class StagedRows:
 def stage(
     df: DataFrame, table: Table, partition_by: str | None = None, run: Run | None = None
 ) -> Iterator[StagedRows]:
-    """Write all rows that a table is to have. A complete version stays even if it isn't installed."""
+    """Write all rows that a table is to have. A complete version stays, installed or not."""
     spark, run = df.sparkSession, run or Run()
     files = FileSystem(spark, table.root)
     # A name that must not be replaced is refused before anything is written.
@@ -77,6 +77,7 @@ def stage(
 def staged_files(df: DataFrame, table: Table, partition_by: str | None) -> Iterator[catalog.Entry]:
     """Write rows to a new staging folder, and discard whatever the ``with`` block leaves there."""
     spark, entry = df.sparkSession, None
+    files = FileSystem(spark, table.root)
 
     def has_readers() -> bool:
         """After an exchange that could be neither finished nor undone, the table may lie here."""
@@ -85,7 +86,7 @@ def staged_files(df: DataFrame, table: Table, partition_by: str | None) -> Itera
         listed = catalog.look_up(spark, table)
         return listed is not None and parent.rpartition("/")[2] in listed.location
 
-    with FileSystem(spark, table.root).temporary_folder(table.staging_folder, has_readers) as parent:
+    with files.temporary_folder(table.staging_folder, has_readers) as parent:
         entry = _write(df, f"{parent}/rows", partition_by)
         yield entry
 

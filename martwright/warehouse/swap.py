@@ -78,7 +78,7 @@ class Turn:
         return rows_folder(self._table, self.in_effect)
 
     def show_version(self, entry: Entry, run: Run | None = None) -> None:
-        """Switch to files below the table's folder. Without ``run`` they hold the same rows anew."""
+        """Switch to files below the table's folder. Without ``run`` they hold the same rows."""
         self._begin(entry, run, {})
         self._register(entry)
 

@@ -31,8 +31,8 @@ def publish_version(
 ) -> DataFrame:
     """Like :func:`replace_table`, but no file moves. Returns a scan of this very version.
 
-    Of runs that overlap, readers get the one with the latest ``scheduled_at``, and otherwise the one
-    that started last. A slow run that finishes after its successor does not displace it.
+    Of runs that overlap, readers get the one with the latest ``scheduled_at``, and otherwise the
+    one that started last. A slow run that finishes after its successor does not displace it.
     """
     run = Run(True, scheduled_at and scheduled_at.timestamp())
     with stage(df, table, partition_by, run) as staged:

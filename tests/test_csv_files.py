@@ -69,7 +69,9 @@ def test_an_export_reads_back_exactly_except_that_empty_text_is_null(spark, tmp_
 def test_line_breaks_in_fields_survive_however_the_records_end(read, table, endings):
     texts = ["a\r\nb", "a\nb", "a\rb", "\r\n\r\n", "end\r"]
     records = ["id,text", *(f'{n},"{text}"' for n, text in enumerate(texts)), "5,plain", ""]
-    published = replace_table(read(*(e.join(records) for e in endings), **RFC_4180_MULTILINE), table)
+    published = replace_table(
+        read(*(e.join(records) for e in endings), **RFC_4180_MULTILINE), table
+    )
     assert rows(published) == sorted(list(enumerate([*texts, "plain"])) * len(endings))
 
 

@@ -39,7 +39,9 @@ OTHER_COLUMNS = "SELECT 'new' AS name, 0.5D AS share, 'a' AS part"
         (publish_version, OTHER_COLUMNS, "part"),
     ],
 )
-def test_a_refresh_killed_at_any_step_leaves_a_whole_table(spark, table, publish, query, partition_by):
+def test_a_refresh_killed_at_any_step_leaves_a_whole_table(
+    spark, table, publish, query, partition_by
+):
     old, new, seen = spark.sql(OLD), spark.sql(query), []
     publish(old, table, partition_by=partition_by)
     for step in itertools.count():
@@ -49,7 +51,9 @@ def test_a_refresh_killed_at_any_step_leaves_a_whole_table(spark, table, publish
         if not stopped_at:
             break
         elsewhere = Datamart(unique_name("recovered"), table.root)
-        assert [rows(read_table(spark, t)) for t in recover_catalog(spark, elsewhere)] == [rows(old)]
+        assert [
+            rows(read_table(spark, t)) for t in recover_catalog(spark, elsewhere)
+        ] == [rows(old)]
         assert rows(create_table(new, table)) == rows(old)
     assert seen == sorted(seen) and seen[0] == 0 and seen.count(1) > 1
     assert catalog.table_names(spark, table.database) == [table.name]
@@ -64,7 +68,9 @@ def test_a_restore_killed_at_any_step_leaves_a_whole_table(spark, table):
         with failing_at(step, Killed()) as stopped_at:
             restore_previous(spark, table)
         assert rows(read_table(spark, table)) in (rows(old), rows(new))
-        assert rows(create_table(new, table)) == rows(spark.read.parquet(table.location)) == rows(old)
+        assert rows(create_table(new, table)) == rows(
+            spark.read.parquet(table.location)
+        ) == rows(old)
         if not stopped_at:
             break
 

@@ -48,7 +48,9 @@ def test_a_compaction_that_loses_rows_changes_nothing(spark, table, scattered, m
     replace_table(scattered, table)
     files, rewrite = data_files(table.root), compaction.rewrite
     monkeypatch.setattr(
-        compaction, "rewrite", lambda turn, table, df, *more: rewrite(turn, table, df.limit(9), *more)
+        compaction, "rewrite", lambda turn, table, df, *more: rewrite(
+            turn, table, df.limit(9), *more
+        )
     )
     with pytest.raises(RowsLostError):
         compact_table(spark, table.database, table.name)

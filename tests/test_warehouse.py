@@ -69,7 +69,9 @@ def test_any_external_table_can_be_replaced_restored_and_dropped(spark, table, l
     assert rows(replace_table(new, table)) == [(7, 8)]
     assert catalog.look_up(spark, table) == catalog.entry_for(new, table.location)
     restore_previous(spark, table)
-    assert (catalog.look_up(spark, table), rows(read_table(spark, table))) == (old, [(0, 0), (1, 1)])
+    assert (
+        catalog.look_up(spark, table), rows(read_table(spark, table))
+    ) == (old, [(0, 0), (1, 1)])
     drop_table(spark, table)
     assert not catalog.table_exists(spark, table) and any(Path(table.location).rglob("part-*"))
 
