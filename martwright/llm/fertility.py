@@ -89,7 +89,7 @@ def measure_fertility(
     return with_fields(docs, map_texts("text", measure, ", ".join(columns), _SLICE_BYTES))
 
 
-def fit_bands(measured: DataFrame, spreads: float = 4.0) -> DataFrame:
+def fit_bands(measured: DataFrame, spreads: float = 3.0) -> DataFrame:
     """The accepted range of each measure, as a struct of ``low`` and ``high``.
 
     There is a row for each ``script`` and ``lang``, and one with a null ``lang`` for each script as
