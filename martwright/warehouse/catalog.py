@@ -126,7 +126,9 @@ def find_table(spark: SparkSession, database: str, name: str) -> Table:
     entry = look_up(spark, Table(database, name, "/"))
     if entry is None:
         raise LookupError(f"There is no table {database}.{name}")
-    return Table(database, name, entry.location.split(f"/{VERSIONS}/")[0].rpartition("/")[0])
+    root, _, folder = entry.location.split(f"/{VERSIONS}/")[0].rpartition("/")
+    # The catalog ignores the case of names, but the storage does not.
+    return Table(database, folder if folder.lower() == name.lower() else name, root)
 
 
 def drop_table(spark: SparkSession, table: Table) -> None:
