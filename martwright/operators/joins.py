@@ -30,10 +30,16 @@ def splittable(lookup: DataFrame) -> DataFrame:
 
 
 def semi_join_few(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """A semi-join that spares most of the unwanted rows the shuffle, which pays if they are wide.
+    """A semi-join that spares most unwanted rows the shuffle, which pays if they are wide."""
+    likely, _ = sift(df, wanted, key)
+    return likely.join(wanted.select(key), key, "left_semi")
+
 
-    They are first held against a Bloom filter of bounded size. Beyond some ten million wanted keys
-    it lets more and more rows through, and the join behind it keeps the result exact.
+def sift(df: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose key may be wanted and those whose key is not.
+
+    The keys must be of one type on both sides. They are held against a Bloom filter of bounded
+    size; beyond some ten million wanted keys, it puts more and more rows among the first.
     """
     word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
     places = (F.pmod(F.hash(key, F.lit(number)), F.lit(64)) for number in range(_BITS_PER_KEY))
@@ -41,8 +47,8 @@ def semi_join_few(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    likely = df.join(F.broadcast(words), may_match, "left_semi")
-    return likely.join(wanted.select(key), key, "left_semi")
+    likely, rest = (df.join(F.broadcast(words), may_match, how) for how in ("semi", "anti"))
+    return likely, rest
 
 
 def join_group_summary(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
