@@ -13,8 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.texts import SLICE_BYTES, map_texts, records, whole_text, with_fields
+from martwright.llm.texts import (
+    SLICE_BYTES,
+    SLICE_ROWS,
+    map_texts,
+    records,
+    whole_text,
+    with_fields,
+)
 from martwright.llm.vocabulary import ID_BYTES, LOOKAHEAD, PRE_TOKEN, PieceIds, Vocabulary
+from martwright.operators.joins import sift
 
 LEAF_PIECES = 32
 
@@ -22,7 +30,6 @@ _COUNTS = (
     "n_tokens bigint, added_tokens bigint, encoded_chars bigint, "
     "char_tree array<int>, token_tree array<int>"
 )
-_ROWS_AT_ONCE = 256
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -46,7 +53,8 @@ def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary) ->
     edits apply in the order of ``edit_no`` (null first, ties by their other columns), each to the
     text as the one before left it. Places count code points from 0 and are clamped to the text;
     nulls mean 0 and no text. An edit applies to every row with its id, and to nothing if there is
-    none or the id is null. Documents without edits are returned as they are.
+    none or the id is null. Documents without edits are returned as they are, and few of them are
+    shuffled.
 
     Edits stream past their document in sorted order, so it may have any number of them.
     """
@@ -56,8 +64,8 @@ def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary) ->
         ready, chars = [], 0
         for doc_id, document in _edited(_rows(batches), piece_ids):
             ready.append((doc_id, document))
-            chars += len(document.text) + 1
-            if chars >= 8 * SLICE_BYTES:
+            chars += len(document.text)
+            if chars >= 8 * SLICE_BYTES or len(ready) >= SLICE_ROWS:
                 yield _batch(ready)
                 ready, chars = [], 0
         if ready:
@@ -72,11 +80,14 @@ def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary) ->
         F.coalesce(F.col("n_deleted").cast("bigint"), F.lit(0)).alias("n_deleted"),
         "edit_no",
     )
+    touched, untouched = sift(documents, changes, "doc_id")
     # A document has neither an edit number nor a start, and so sorts before all of its edits.
-    merged = documents.unionByName(changes, allowMissingColumns=True).repartition("doc_id")
+    merged = touched.unionByName(changes, allowMissingColumns=True).repartition("doc_id")
     ordered = merged.sortWithinPartitions("doc_id", "edit_no", "start", "n_deleted", "text")
     schema = f"doc_id bigint, text string, {_COUNTS}"
-    return ordered.drop("edit_no").mapInArrow(edit_partition, schema)
+    edited = ordered.drop("edit_no").mapInArrow(edit_partition, schema)
+    same = {"n_tokens": F.get("token_tree", 1), "added_tokens": F.lit(0), "encoded_chars": F.lit(0)}
+    return edited.unionByName(untouched.withColumns(same))
 
 
 class CountedText:
@@ -167,8 +178,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         return column.to_numpy(zero_copy_only=False) if is_tree else column.to_pylist()
 
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from zip(*map(values, batch.slice(start, _ROWS_AT_ONCE).columns))
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield from zip(*map(values, batch.slice(start, SLICE_ROWS).columns))
 
 
 def _edited(rows: Iterator[tuple], piece_ids: PieceIds) -> Iterator[tuple[int, CountedText]]:
