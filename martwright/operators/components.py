@@ -6,12 +6,10 @@ long chain takes a logarithmic number of passes. A node's neighbours are only ev
 never gathered, so a hub is no problem either.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.workspace import checkpoint, temporary_table
+from martwright.workspace import checkpoint, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,12 +19,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     linked to another. Nodes may be of any type that can be ordered.
     """
     merges = []
-    with ExitStack() as stored:
-        edges = stored.enter_context(temporary_table(_simple(edges)))
+    with temporary_tables() as store:
+        edges = store(_simple(edges))
         while not edges.isEmpty():
             merges.append(checkpoint(_merge_targets(edges, seed=len(merges))))
             contracted = _rename(_rename(edges, "a", merges[-1]), "b", merges[-1])
-            edges = stored.enter_context(temporary_table(_simple(contracted)))
+            edges = store(_simple(contracted))
     if not merges:
         return edges.limit(0).toDF("node", "component")
     # Starting from the last and smallest pass keeps the total work linear.

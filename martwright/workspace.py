@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,9 @@ from martwright.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once into a table, and returns a scan of it.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for intermediate data.
@@ -60,6 +63,13 @@ def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
         yield _written(df, f"{folder}/rows")
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Store]:
+    """A function that makes any number of :func:`temporary_table`, which all go together."""
+    with ExitStack() as tables:
+        yield lambda df: tables.enter_context(temporary_table(df))
+
+
 def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
