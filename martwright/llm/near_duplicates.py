@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from martwright.llm.bags import band_keys, occurrences, shingle_bags, signatures, similarities
 from martwright.llm.texts import digest, keyed_rows, lists, map_texts, row_key, whole_text
+from martwright.operators.columns import with_computed
 from martwright.operators.components import connected_components
-from martwright.operators.joins import join_group_summary, splittable
+from martwright.operators.joins import join_group_summary, semi_join_few, splittable
 from martwright.workspace import materialize, temporary_table
 
 # A text takes one place in a block for each this many bytes, so long texts make smaller blocks.
@@ -113,8 +114,8 @@ def _neighbourhoods(buckets: DataFrame) -> DataFrame:
 
 def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     """The distinct texts that are in some neighbourhood, with the places that they take."""
-    texts = docs.select(whole_text().alias("text")).withColumn("digest", digest(F.col("text")))
-    wanted = texts.select("*", _member()).join(members.select("member"), "member", "left_semi")
+    texts = with_computed(docs.select(whole_text().alias("text")), digest=digest(F.col("text")))
+    wanted = semi_join_few(texts.select("*", _member()), members, "member")
     places = F.floor(F.octet_length("text") / _BYTES_PER_PLACE) + 1
     return wanted.dropDuplicates(["digest"]).withColumn("places", places)
 
