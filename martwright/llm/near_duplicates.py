@@ -8,9 +8,9 @@ Pairs of documents are never listed, since one group of copies would make billio
    connect what is similar in it. Most neighbourhoods are a single block, and a large group of close
    copies is connected through its overlapping blocks, in linear time.
 3. A large neighbourhood that is still in several classes is a *crowd*, and has pairs that met in no
-   block. Similar texts must share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006),
-   so crowds are regrouped by those, which scatters texts that only have boilerplate in common.
-   In the new neighbourhoods, every block outside the largest class meets every other block.
+   block. Similar texts must share one of their rarest shingles, so crowds are regrouped by those,
+   which scatters texts that only have boilerplate in common. In the new neighbourhoods, every block
+   outside the largest class meets every other block.
 
 The work is quadratic only for many texts that are all nearly, but not quite, similar enough, and
 it is then still spread evenly over the tasks.
@@ -20,10 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.bags import band_keys, occurrences, shingle_bags, signatures, similarities
+from martwright.llm.bags import band_keys, shingle_bags, signatures, similarities
+from martwright.llm.rarity import rarest_shingles
 from martwright.llm.texts import digest, keyed_rows, lists, map_texts, row_key, whole_text
 from martwright.operators.columns import with_computed
 from martwright.operators.components import connected_components
@@ -132,7 +133,9 @@ def _verified_labels(members: DataFrame, texts: DataFrame, nearness: Nearness) -
     crowd = join_group_summary(large, ["pivot"], is_mixed=is_mixed).where("is_mixed")
     crowd = materialize(texts.join(crowd, "digest", "left_semi"), "crowd")
     if not crowd.isEmpty():
-        regrouped = _neighbourhoods(materialize(_rarest_shingles(crowd, nearness), "rarest"))
+        rarest = rarest_shingles(crowd, nearness.shingle_words, nearness.threshold)
+        buckets = materialize(crowd.select(_member(), F.explode(rarest).alias("bucket")), "rarest")
+        regrouped = _neighbourhoods(buckets)
         regrouped = materialize(regrouped.join(classed, "member"), "neighbourhoods")
         classed = _merge_similar(classed, _block_pairs(regrouped, nearness), crowd, nearness)
     return classed.select("digest", "label")
@@ -142,33 +145,17 @@ def _blocks_for(places: Column, nearness: Nearness) -> Column:
     return F.ceil(places / nearness.block_texts)
 
 
-def _one_of(blocks: Column | str, draw: int = 0) -> Column:
+def _one_of(blocks: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("pivot", "digest", F.lit(draw)), blocks)
 
 
 def _own_blocks(sized: DataFrame) -> DataFrame:
     """Put each text into two blocks of its neighbourhood, so that links can join the blocks up."""
-    both = F.array_distinct(F.array(_one_of("blocks", 0), _one_of("blocks", 1)))
+    blocks = 2 * F.col("blocks") - 1
+    both = F.array_distinct(F.array(_one_of(blocks, 0), _one_of(blocks, 1)))
     return sized.select("pivot", "digest", "label", F.explode(both).alias("meeting"))
 
 
-def _rarest_shingles(texts: DataFrame, nearness: Nearness) -> DataFrame:
-    """As ``bucket``, so many of each text's rarest shingles that similar texts must share one."""
-
-    def shingles(part: pa.Array) -> pa.Array:
-        sizes, hashes = occurrences(part, nearness.shingle_words)
-        return lists(hashes, sizes)
-
-    bags = texts.select("digest", map_texts("text", shingles, "array<bigint>").alias("bag"))
-    needed = F.size("bag") - F.floor(F.size("bag") * nearness.threshold) + 1
-    held = bags.select("digest", needed.alias("needed"), "bag")
-    held = held.select("digest", "needed", F.explode("bag").alias("bucket"))
-    counted = join_group_summary(held, ["bucket"], holders=F.count("*"))
-    rarity = F.row_number().over(Window.partitionBy("digest").orderBy("holders", "bucket"))
-    rarest = counted.withColumn("rarity", rarity).where(F.col("rarity") <= F.col("needed"))
-    return rarest.where(F.col("holders") > 1).select("bucket", _member())
-
-
 def _block_pairs(members: DataFrame, nearness: Nearness) -> DataFrame:
     """Let all blocks of a neighbourhood meet in pairs, except two of its largest class."""
     classes = members.groupBy("pivot", "label").agg(F.sum("places").alias("places"))
