@@ -29,7 +29,7 @@ from martwright.llm.texts import digest, keyed_rows, lists, map_texts, row_key,
 from martwright.operators.columns import with_computed
 from martwright.operators.components import connected_components
 from martwright.operators.joins import join_group_summary, semi_join_few, splittable
-from martwright.workspace import materialize, temporary_table
+from martwright.workspace import Store, materialize, temporary_tables
 
 # A text takes one place in a block for each this many bytes, so long texts make smaller blocks.
 _BYTES_PER_PLACE = 1 << 14
@@ -82,12 +82,12 @@ def _classed_rows(docs: DataFrame, nearness: Nearness) -> DataFrame:
     """``doc_id`` and ``digest`` of each row, and as ``label`` one digest of its class."""
     signed = docs.select(row_key().alias("key"), _bands(nearness).alias("buckets"))
     rows = materialize(signed.select("key.*", "buckets"), "signatures")
-    buckets = rows.dropDuplicates(["digest"]).select(_member(), F.explode("buckets").alias("bucket"))
-    with (
-        temporary_table(_neighbourhoods(buckets)) as members,
-        temporary_table(_texts_of(docs, members)) as texts,
-    ):
-        labels = materialize(_verified_labels(members, texts, nearness), "classes")
+    distinct = rows.dropDuplicates(["digest"])
+    buckets = distinct.select(_member(), F.explode("buckets").alias("bucket"))
+    with temporary_tables() as store:
+        members = store(_neighbourhoods(buckets))
+        verified = _verified_labels(members, store(_texts_of(docs, members)), nearness, store)
+        labels = materialize(verified, "classes")
     labelled = rows.join(labels, "digest", "left")
     return labelled.select("doc_id", "digest", F.coalesce("label", "digest").alias("label"))
 
@@ -121,22 +121,22 @@ def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     return wanted.dropDuplicates(["digest"]).withColumn("places", places)
 
 
-def _verified_labels(members: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
+def _verified_labels(
+    members: DataFrame, texts: DataFrame, nearness: Nearness, store: Store
+) -> DataFrame:
     """``digest`` and ``label`` of all texts in a neighbourhood."""
     alone = texts.select("member", "digest", "places", F.col("digest").alias("label"))
     blocks = _blocks_for(F.sum("places"), nearness)
-    sized = join_group_summary(members.join(alone, "member"), ["pivot"], blocks=blocks)
-    sized = materialize(sized, "neighbourhoods")
-    classed = materialize(_merge_similar(alone, _own_blocks(sized), texts, nearness), "classes")
+    sized = store(join_group_summary(members.join(alone, "member"), ["pivot"], blocks=blocks))
+    classed = store(_merge_similar(alone, _own_blocks(sized), texts, nearness))
     large = sized.where(F.col("blocks") > 1).select("pivot", "digest").join(classed, "digest")
     is_mixed = F.min("label") != F.max("label")
-    crowd = join_group_summary(large, ["pivot"], is_mixed=is_mixed).where("is_mixed")
-    crowd = materialize(texts.join(crowd, "digest", "left_semi"), "crowd")
+    unsettled = join_group_summary(large, ["pivot"], is_mixed=is_mixed).where("is_mixed")
+    crowd = store(texts.join(unsettled, "digest", "left_semi"))
     if not crowd.isEmpty():
         rarest = rarest_shingles(crowd, nearness.shingle_words, nearness.threshold)
-        buckets = materialize(crowd.select(_member(), F.explode(rarest).alias("bucket")), "rarest")
-        regrouped = _neighbourhoods(buckets)
-        regrouped = materialize(regrouped.join(classed, "member"), "neighbourhoods")
+        buckets = store(crowd.select(_member(), F.explode(rarest).alias("bucket")))
+        regrouped = store(_neighbourhoods(buckets).join(classed, "member"))
         classed = _merge_similar(classed, _block_pairs(regrouped, nearness), crowd, nearness)
     return classed.select("digest", "label")
 
