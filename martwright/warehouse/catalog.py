@@ -61,6 +61,11 @@ def entry_for(df: DataFrame, folder: str, partition_by: str | None = None) -> En
     return Entry(location, _column_list(df.schema), [partition_by] if partition_by else [])
 
 
+def is_in_memory(spark: SparkSession) -> bool:
+    """Whether the catalog is Spark's own, which ends with the application, and no metastore."""
+    return spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database unless one exists under that name, in whatever case."""
     name = quote_name(check_name(database, "database"))
@@ -149,10 +154,9 @@ def look_up(spark: SparkSession, table: Table) -> Entry | None:
         return None
     if details["type"] != "EXTERNAL":
         raise ForeignTableError(f"{table} exists and is not an external table")
-    schema = _session_catalog(spark).getTableMetadata(_identifier(spark, table)).schema()
-    columns = _column_list(StructType.fromJson(json.loads(schema.json())))
+    schema = StructType.fromJson(json.loads(_definition(spark, table).schema().json()))
     partition_by = details.get("partition_columns", [])
-    return Entry(details["location"], columns, partition_by, _using(details))
+    return Entry(details["location"], _column_list(schema), partition_by, _using(details))
 
 
 def point(spark: SparkSession, table: Table, entry: Entry) -> None:
@@ -164,9 +168,11 @@ def point(spark: SparkSession, table: Table, entry: Entry) -> None:
     current = look_up(spark, table)
     if current is None:
         _create(spark, table, entry)
-    elif current.at(entry.location) != entry or current != entry and entry.partition_by:
+    elif current.at(entry.location) != entry:
         _redefine(spark, table, entry)
     elif current != entry:
+        if entry.partition_by:
+            _adopt(spark, table, _definition(spark, table))
         spark.sql(f"ALTER TABLE {table.sql_name} SET LOCATION {quote_text(entry.location)}")
     forget_files(spark, table)
 
@@ -219,22 +225,34 @@ def _create(spark: SparkSession, table: Table, entry: Entry) -> None:
 
 def _redefine(spark: SparkSession, table: Table, entry: Entry) -> None:
     """SQL cannot replace a table in one step, but Spark's own catalog can adopt a definition."""
-    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+    if is_in_memory(spark):
+        draft = table.companion(unique_name("draft"))
+        _create(spark, draft, entry)
+        definition = _definition(spark, draft)
+        spark.sql(f"DROP TABLE {draft.sql_name}")
+        _adopt(spark, table, definition)
+    else:
         drop_table(spark, table)
         _create(spark, table, entry)
-        return
+
+
+def _adopt(spark: SparkSession, table: Table, definition: JavaObject) -> None:
+    """Give a table a definition, and let it be read from its folder, not by recorded partitions."""
     tables, name = _session_catalog(spark), _identifier(spark, table)
-    draft = table.companion(unique_name("draft"))
-    _create(spark, draft, entry)
-    definition = tables.getTableRawMetadata(_identifier(spark, draft))
-    spark.sql(f"DROP TABLE {draft.sql_name}")
-    all_but_name = (definition.productElement(at) for at in range(1, definition.productArity()))
-    tables.alterTable(definition.copy(name, *all_but_name))
+    places = range(definition.productArity())
+    fields = {definition.productElementName(at): definition.productElement(at) for at in places}
+    fields |= {"identifier": name, "tracksPartitionsInCatalog": False}
+    tables.alterTable(definition.copy(*fields.values()))
     stored, key = tables.externalCatalog(), (name.database().get(), name.table())
     stale = stored.listPartitions(*key, spark._jvm.scala.Option.empty()).toIndexedSeq()
-    specs = spark._jvm.PythonUtils.toSeq([stale.apply(at).spec() for at in range(stale.size())])
-    ignore_if_absent, purge, retain_data = True, False, True
-    stored.dropPartitions(*key, specs, ignore_if_absent, purge, retain_data)
+    if specs := [stale.apply(at).spec() for at in range(stale.size())]:
+        ignore_if_absent, purge, retain_data = True, False, True
+        sequence = spark._jvm.PythonUtils.toSeq(specs)
+        stored.dropPartitions(*key, sequence, ignore_if_absent, purge, retain_data)
+
+
+def _definition(spark: SparkSession, table: Table) -> JavaObject:
+    return _session_catalog(spark).getTableRawMetadata(_identifier(spark, table))
 
 
 def _knows_all_partitions(spark: SparkSession, table: Table, entry: Entry) -> bool:

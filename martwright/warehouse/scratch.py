@@ -44,5 +44,5 @@ def forget_scratch(spark: SparkSession) -> None:
 @atexit.register
 def _forget_scratch_at_exit() -> None:
     spark = _made and SparkSession.getActiveSession()
-    if spark and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+    if spark and not catalog.is_in_memory(spark):
         forget_scratch(spark)

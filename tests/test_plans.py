@@ -9,6 +9,7 @@ from martwright import count_rows, lowest
 from martwright.climate import queries as climate
 from martwright.feed.history import reading_versions
 from martwright.models import queries as models
+from martwright.models.homogenize import _Consulted
 from martwright.operators.distribution import with_rank
 from martwright.operators.joins import join_group_summary, semi_join_few
 from martwright.quality import queries as quality
@@ -18,6 +19,7 @@ from martwright.sources.datasets import load
 from martwright.uploads import queries as uploads
 from martwright.uploads.contents import diff_versions
 from martwright.uploads.union import fields_by_name
+from martwright.workspace import materialize, temporary_tables
 from tests.support import final_plan, rows
 
 
@@ -78,6 +80,17 @@ def test_no_shuffle_gathers_all_comparisons_of_a_city(spark, sample_dir):
     assert keys == ["city_id, block", "city_id, near_site_id"]
 
 
+def test_later_passes_of_the_jump_search_scan_only_the_cities_in_question(spark):
+    blocks = materialize(spark.range(1000).selectExpr("id % 100 AS city_id", "id"), "blocks")
+    with temporary_tables() as store:
+        consulted, sizes = _Consulted(blocks, store), []
+        for cities in (5, 3, 6):
+            stored = consulted.blocks_of(spark.range(cities).toDF("city_id"))
+            sizes.append((stored.count(), final_plan(stored).count("FileScan")))
+            assert not set(stored.inputFiles()) & set(blocks.inputFiles())
+    assert sizes == [(50, 1), (50, 1), (60, 2)]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_bloom_filter_comes_before_the_shuffle_of_a_selective_semi_join(lines):
     wanted = lines.where("file_id % 100 = 7")

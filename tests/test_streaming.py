@@ -54,6 +54,11 @@ def forget_last_commit(table):
         path.unlink()
 
 
+def rows_written(table):
+    """All rows in the files of a table's datamart, from which none is ever removed."""
+    return sum(pq.read_metadata(Path(table.root, file)).num_rows for file in data_files(table.root))
+
+
 def message(number, city_id, value=1.0, hours=0, day=date(2024, 1, 1), withdrawn=None):
     sent_at = datetime(2024, 1, 29) + hours * HOUR
     return number, city_id, day, value, withdrawn, sent_at, sent_at
@@ -116,18 +121,15 @@ def test_the_next_lowest_reading_moves_up_and_only_a_newer_message_revives_a_day
 def test_small_batches_write_little_however_old_the_days_they_correct(
     spark, deliver, table, monkeypatch
 ):
-    def rows_written():
-        return sum(pq.read_metadata(Path(table.root, f)).num_rows for f in data_files(table.root))
-
     days = [date(2022, 1, 1) + timedelta(n) for n in range(700)]
     deliver(keep_current_readings, [message(n, 1, day=day) for n, day in enumerate(days)])
     with monkeypatch.context() as patch:
         patch.delattr(FileSystem, "names_in")
         for batch in range(10):
-            before = rows_written()
+            before = rows_written(table)
             late = [message(1000 + n, 1, 2.0, 1, days[n], n < 10) for n in range(batch, 700, 100)]
             current = deliver(keep_current_readings, late)
-            assert rows_written() - before == len(late)
+            assert rows_written(table) - before == len(late)
     assert Counter(row[2] for row in current) == {1.0: 630, 2.0: 60}
     compact_changes(spark, table)
     assert read_table(spark, changes_of(table)).count() == 707
@@ -136,6 +138,21 @@ def test_small_batches_write_little_however_old_the_days_they_correct(
     assert deliver(keep_current_readings, [message(0, 1, day=days[0])]) == current
 
 
+@pytest.mark.parametrize("job", [keep_lowest_readings, keep_region_days, keep_spells])
+def test_one_late_message_writes_one_row(spark, deliver, table, job):
+    register = spark.sql("SELECT 1L AS city_id, 'A' AS country, 'North' AS world_region")
+    registers = [register.drop("world_region"), register.drop("city_id")]
+
+    def start(feed, table):
+        return job(feed, *(registers if job is keep_region_days else []), table)
+
+    days = [date(2022, 1, 1) + timedelta(n) for n in range(300)]
+    deliver(start, [message(n, n % 30, float(n), 24 * n, day) for n, day in enumerate(days)])
+    before = rows_written(table)
+    deliver(start, [message(999, 20, 500.0, 24 * 291, days[290])])
+    assert before >= 300 and rows_written(table) == before + 1
+
+
 def test_the_lowest_readings_come_from_the_reserve_until_it_is_used_up(deliver, monkeypatch):
     def values(*messages):
         listed = deliver(lambda feed, table: keep_lowest_readings(feed, table, k=2), messages)

@@ -118,11 +118,21 @@ def test_odd_column_names_and_folders_are_published_as_they_are(spark, mart):
     assert [row.col_name for row in describe_table(spark, table).collect()] == df.columns
 
 
-def test_a_refresh_with_the_same_schema_keeps_the_catalog_entry(spark, table):
-    replace_table(spark.range(3), table)
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_refresh_with_the_same_schema_keeps_the_catalog_entry(spark, table, parts, partition_by):
+    replace_table(parts((1, "old", "a"), (2, "old", "b")), table, partition_by)
     spark.sql(f"ALTER TABLE {table} ALTER COLUMN id COMMENT 'set by a person'")
-    assert replace_table(spark.range(5), table).count() == 5
-    assert rows(describe_table(spark, table)) == [(1, "id", "bigint", "set by a person")]
+    new = [(2, "new", "b"), (3, "new", "c")]
+    assert rows(replace_table(parts(*new), table, partition_by)) == new
+    assert rows(describe_table(spark, table))[0] == (1, "id", "int", "set by a person")
+
+
+def test_a_catalog_that_cannot_adopt_a_definition_gets_a_new_one(spark, table, parts, monkeypatch):
+    monkeypatch.setattr(catalog, "is_in_memory", lambda _: False)
+    replace_table(spark.range(2), table)
+    assert rows(replace_table(parts((1, "new", "a")), table, "part")) == [(1, "new", "a")]
+    restore_previous(spark, table)
+    assert rows(read_table(spark, table)) == [(0,), (1,)]
 
 
 def test_a_refresh_works_through_another_hadoop_file_system(spark, mart, tmp_path):
