@@ -86,8 +86,8 @@ def _classed_rows(docs: DataFrame, nearness: Nearness) -> DataFrame:
     buckets = distinct.select(_member(), F.explode("buckets").alias("bucket"))
     with temporary_tables() as store:
         members = store(_neighbourhoods(buckets))
-        verified = _verified_labels(members, store(_texts_of(docs, members)), nearness, store)
-        labels = materialize(verified, "classes")
+        texts = store(_texts_of(docs, members, nearness))
+        labels = materialize(_verified_labels(members, texts, nearness, store), "classes")
     labelled = rows.join(labels, "digest", "left")
     return labelled.select("doc_id", "digest", F.coalesce("label", "digest").alias("label"))
 
@@ -113,11 +113,13 @@ def _neighbourhoods(buckets: DataFrame) -> DataFrame:
     return buckets.join(shared, "bucket").select("pivot", "member").distinct()
 
 
-def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+def _texts_of(docs: DataFrame, members: DataFrame, nearness: Nearness) -> DataFrame:
     """The distinct texts that are in some neighbourhood, with the places that they take."""
     texts = with_computed(docs.select(whole_text().alias("text")), digest=digest(F.col("text")))
     wanted = semi_join_few(texts.select("*", _member()), members, "member")
-    places = F.floor(F.octet_length("text") / _BYTES_PER_PLACE) + 1
+    # However long two texts are, they must fit into one block to be compared.
+    half_a_block = F.lit(max(nearness.block_texts // 2, 1))
+    places = F.least(F.floor(F.octet_length("text") / _BYTES_PER_PLACE) + 1, half_a_block)
     return wanted.dropDuplicates(["digest"]).withColumn("places", places)
 
 

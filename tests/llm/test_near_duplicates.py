@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from martwright.llm import near_duplicates
 from martwright.llm.bags import shingle_bags, signatures, similarities
 from martwright.llm.near_duplicates import Nearness, drop_near_duplicates, near_duplicate_classes
 from tests.llm.made_up import ODD_TEXTS, documents, odd_rows, prose, reworded
@@ -76,6 +77,15 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, block_texts):
     assert rows(found) == plain_classes(texts)
 
 
+def test_a_large_group_of_close_copies_needs_no_block_pairs(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_block_pairs")
+    chance = random.Random(4)
+    short, long = prose(chance, 200), prose(chance, 60_000)
+    texts = [reworded(chance, short, 1) for _ in range(400)] + [long, f"{long} more"]
+    found = near_duplicate_classes(documents(spark, texts), Nearness(block_texts=16))
+    assert rows(found.select("class_id", "class_size").distinct()) == [(0, 400), (400, 2)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(odd_docs):
     blank = {(doc_id, text) for doc_id, text, *_ in odd_rows() if not (text or "").strip()}
     expected = [row for row in rows(odd_docs.distinct()) if row[:2] not in blank - {(0, None)}]
