@@ -7,7 +7,8 @@ corrects the sums above them. The trees are plain array columns, to be stored wi
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,16 +48,16 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Edit counted documents, and return their ``doc_id``, new ``text``, counts and trees.
+    """Return ``doc_id``, the new ``text``, the counts and the trees of each document with edits.
 
     ``edits`` has ``doc_id``, ``edit_no``, ``start``, ``n_deleted`` and ``inserted``. A document's
     edits apply in the order of ``edit_no`` (null first, ties by their other columns), each to the
     text as the one before left it. Places count code points from 0 and are clamped to the text;
     nulls mean 0 and no text. An edit applies to every row with its id, and to nothing if there is
-    none or the id is null. Documents without edits are returned as they are, and few of them are
-    shuffled.
+    none or the id is null.
 
-    Edits stream past their document in sorted order, so it may have any number of them.
+    Documents without edits keep their stored counts, and few of them are even shuffled. Edits
+    stream past their document in sorted order, so it may have any number of them.
     """
     piece_ids = vocabulary.piece_ids()
 
@@ -80,14 +81,12 @@ def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary) ->
         F.coalesce(F.col("n_deleted").cast("bigint"), F.lit(0)).alias("n_deleted"),
         "edit_no",
     )
-    touched, untouched = sift(documents, changes, "doc_id")
+    touched, _ = sift(documents.where(doc_id.isNotNull()), changes, "doc_id")
     # A document has neither an edit number nor a start, and so sorts before all of its edits.
     merged = touched.unionByName(changes, allowMissingColumns=True).repartition("doc_id")
     ordered = merged.sortWithinPartitions("doc_id", "edit_no", "start", "n_deleted", "text")
     schema = f"doc_id bigint, text string, {_COUNTS}"
-    edited = ordered.drop("edit_no").mapInArrow(edit_partition, schema)
-    same = {"n_tokens": F.get("token_tree", 1), "added_tokens": F.lit(0), "encoded_chars": F.lit(0)}
-    return edited.unionByName(untouched.withColumns(same))
+    return ordered.drop("edit_no").mapInArrow(edit_partition, schema)
 
 
 class CountedText:
@@ -184,17 +183,17 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _edited(rows: Iterator[tuple], piece_ids: PieceIds) -> Iterator[tuple[int, CountedText]]:
     """Merge a sorted stream of documents, each followed by its edits."""
-    current_id, current = None, []
-    for doc_id, text, chars, tokens, start, n_deleted in rows:
-        if doc_id is None or doc_id != current_id:
-            yield from ((current_id, document) for document in current)
-            current_id, current = doc_id, []
-        if start is None:
-            current.append(CountedText(text, chars.tolist(), tokens.tolist(), piece_ids))
-        else:
-            for document in current:
-                document.edit(start, n_deleted, text)
-    yield from ((current_id, document) for document in current)
+    for doc_id, own_rows in groupby(rows, key=itemgetter(0)):
+        documents, has_edits = [], False
+        for _, text, chars, tokens, start, n_deleted in own_rows:
+            if start is None:
+                documents.append(CountedText(text, chars.tolist(), tokens.tolist(), piece_ids))
+            else:
+                has_edits = True
+                for document in documents:
+                    document.edit(start, n_deleted, text)
+        if has_edits:
+            yield from ((doc_id, document) for document in documents)
 
 
 def _counts(documents: list[CountedText]) -> dict[str, pa.Array]:

@@ -46,21 +46,21 @@ def test_stored_trees_take_one_batch_of_edits_after_another(spark, vocabulary, p
         counted = apply_edits(
             materialize(counted, "counts"), local_rows(spark, edits, EDITS), vocabulary
         )
-    texts = ["We'll go", "new!!", "untouched"]
-    expected = [(n, text, len(plain_encode(text)), n < 2) for n, text in enumerate(texts)]
-    assert rows(counted.selectExpr("doc_id", "text", "n_tokens", "encoded_chars > 0")) == expected
+    expected = [(n, text, len(plain_encode(text))) for n, text in enumerate(["We'll go", "new!!"])]
+    assert rows(counted.select("doc_id", "text", "n_tokens")) == expected
 
 
 def test_odd_rows_are_counted_and_edited(spark, odd_docs, no_docs, vocabulary, plain_encode):
     ids = {doc_id for doc_id, *_ in odd_rows()}
     edits = local_rows(spark, [(doc_id, 0, 1, 2, " and ") for doc_id in ids], EDITS)
+    counted = count_tokens(odd_docs, vocabulary)
+    sizes = sorted((len(plain_encode(text)),) for _, text, *_ in odd_rows())
+    assert rows(counted.select("n_tokens")) == sizes
     expected = []
-    for doc_id, text, *_ in odd_rows():
-        old = text or ""
-        new = old if doc_id is None else f"{old[:1]} and {old[3:]}"
+    for old in (text or "" for doc_id, text, *_ in odd_rows() if doc_id is not None):
+        new = f"{old[:1]} and {old[3:]}"
         expected.append((new, len(plain_encode(new)), len(plain_encode(old))))
-    edited = apply_edits(count_tokens(odd_docs, vocabulary), edits, vocabulary)
-    assert rows(
-        edited.selectExpr("text", "n_tokens", "n_tokens - added_tokens")
-    ) == sorted(expected)
+    edited = apply_edits(counted, edits, vocabulary)
+    found = edited.selectExpr("text", "n_tokens", "n_tokens - added_tokens")
+    assert rows(found) == sorted(expected)
     assert apply_edits(count_tokens(no_docs, vocabulary), edits, vocabulary).collect() == []
