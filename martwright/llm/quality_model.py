@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.hashing import char_ngrams, enclosed, split_words, string_hashes, window_hashes
 from martwright.llm.texts import map_texts, slices, whole_text
+from martwright.llm.vectors import SEGMENTS, add_up, in_segments
 from martwright.workspace import temporary_table
 
 _BITS = 18
@@ -135,23 +136,14 @@ def _train_pass(
     def train_shard(shard: pa.Table) -> pa.Table:
         embeddings, output = (array.copy() for array in start.value)
         _descend(QualityModel(embeddings, output), shard.sort_by("doc_id"), pace, seed)
-        change = embeddings - start.value[0]
-        rows = np.flatnonzero(change.any(axis=1)).astype(np.int32)
-        arrays = {"rows": rows, "change": change[rows], "output": output}
-        return pa.table({name: [array.ravel()] for name, array in arrays.items()})
+        # The last number counts the shards.
+        return in_segments(np.concatenate([embeddings.ravel(), output.ravel(), np.float32([1])]))
 
     sharded = examples.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-    schema = "rows array<int>, change array<float>, output array<float>"
-    arrived = sharded.applyInArrow(train_shard, schema).toArrow()
+    total = add_up(sharded.applyInArrow(train_shard, SEGMENTS))
     start.destroy()
-    change = np.zeros(model.embeddings.shape)
-    for rows, own in zip(arrived["rows"].to_numpy(), arrived["change"].to_numpy()):
-        change[rows] += own.reshape(-1, change.shape[1])
-    output = np.stack(arrived["output"].to_numpy()).mean(axis=0, dtype=np.float64)
-    return QualityModel(
-        (model.embeddings + change / len(arrived)).astype(np.float32),
-        output.reshape(model.output.shape).astype(np.float32),
-    )
+    embeddings, output = np.split(total[:-1] / total[-1], [model.embeddings.size])
+    return QualityModel(embeddings.reshape(model.embeddings.shape), output.reshape(2, -1))
 
 
 def _descend(model: QualityModel, shard: pa.Table, pace: float, seed: int) -> None:

@@ -10,15 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from martwright.llm.bags import occurrences
-from martwright.llm.texts import lists, map_texts, slices
+from martwright.llm.texts import map_texts, slices
+from martwright.llm.vectors import SEGMENTS, add_up, in_segments
 
-# The sketch is added up in segments, so that no task receives all of it from all others.
-_SEGMENTS, _SEGMENT_CELLS = 1 << 9, 1 << 12
-_CELLS = _SEGMENTS * _SEGMENT_CELLS
+_CELLS = 1 << 21
 
 
 def rarest_shingles(texts: DataFrame, width: int, threshold: float) -> Column:
@@ -47,14 +45,6 @@ def _count_shingles(texts: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for part in slices(batch["text"]):
                 np.add.at(cells, occurrences(part, width)[1] % _CELLS, np.float32(1))
-        counts = lists(cells, [_SEGMENT_CELLS] * _SEGMENTS)
-        yield pa.record_batch({"segment": np.arange(_SEGMENTS), "counts": counts})
+        yield from in_segments(cells).to_batches()
 
-    def add_up(parts: pa.Table) -> pa.Table:
-        counts = pc.list_flatten(parts["counts"]).to_numpy().reshape(len(parts), -1).sum(axis=0)
-        return pa.table({"segment": parts["segment"][:1], "counts": [counts]})
-
-    schema = "segment bigint, counts array<float>"
-    by_segment = texts.select("text").mapInArrow(count, schema).groupBy("segment")
-    totals = by_segment.applyInArrow(add_up, schema).toArrow().sort_by("segment")
-    return pc.list_flatten(totals["counts"]).to_numpy()
+    return add_up(texts.select("text").mapInArrow(count, SEGMENTS))
