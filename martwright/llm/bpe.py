@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.pre_tokens import LOOKAHEAD, pre_token
 from martwright.llm.texts import digest, lists, map_texts, unpacked, whole_text
-from martwright.llm.vocabulary import ID_BYTES, LOOKAHEAD, PRE_TOKEN, Vocabulary
+from martwright.llm.vocabulary import ID_BYTES, Vocabulary
 from martwright.operators.joins import splittable
 
 CHUNK_CHARS = 1 << 15
@@ -57,7 +58,7 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 def sure_boundaries(chunk: str) -> np.ndarray:
     """0 and the ends of those pre-tokens of a chunk that the text after it cannot change."""
-    ends = np.cumsum([len(piece) for piece in PRE_TOKEN.findall(chunk)], dtype=np.int32)
+    ends = np.cumsum([len(piece) for piece in pre_token().findall(chunk)], dtype=np.int32)
     return np.append(np.int32(0), ends[ends <= len(chunk) - LOOKAHEAD])
 
 
@@ -74,8 +75,8 @@ def stitch(text: str, chunks: Iterable[np.ndarray]) -> list[int]:
             if found[at] == boundaries[-1]:
                 boundaries.extend(found[at + 1 :].tolist())
             else:
-                boundaries.append(PRE_TOKEN.match(text, boundaries[-1]).end())
-    boundaries.extend(match.end() for match in PRE_TOKEN.finditer(text, boundaries[-1]))
+                boundaries.append(pre_token().match(text, boundaries[-1]).end())
+    boundaries.extend(match.end() for match in pre_token().finditer(text, boundaries[-1]))
     return boundaries
 
 
@@ -108,7 +109,8 @@ def _encode_whole(vocabulary: Vocabulary) -> Column:
     piece_ids = vocabulary.piece_ids()
 
     def encode(texts: pa.Array) -> pa.Array:
-        return _id_lists([piece_ids.of_all(PRE_TOKEN.findall(text)) for text in texts.to_pylist()])
+        split = pre_token().findall
+        return _id_lists([piece_ids.of_all(split(text)) for text in texts.to_pylist()])
 
     return map_texts("text", encode, "array<int>")
 

@@ -2,10 +2,15 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from martwright.llm.markup import End, Start, scan
+
+# Tells from a tag and its attributes whether an element is a menu, an advert or the like.
+FurnitureTest = Callable[[str, dict[str, str]], bool]
+
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that browsers lay out as blocks. All others only format the text around them.
@@ -36,24 +41,18 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Node:
-    """An element or a block of text. The counts cover its subtree, ``nodes[index:end]``."""
+    """An element or a block of text. The counts cover its subtree."""
 
     tag: str
-    index: int
     parent: "Node | None" = None
-    attributes: dict[str, str | None] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
     text: str = ""
     children: list["Node"] = field(default_factory=list)
-    end: int = 0
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
 
-    def holds(self, other: "Node") -> bool:
-        """Whether ``other`` is this node or lies below it."""
-        return self.index <= other.index < self.end
-
     def path(self) -> list["Node"]:
         """This node and its ancestors, up to the body."""
         nodes = [self]
@@ -62,13 +61,22 @@ class Node:
         return nodes
 
 
-def parse(html: str) -> list[Node]:
-    """All nodes in page order, the body first. Broken markup is mended much as browsers do."""
-    builder = _TreeBuilder()
-    builder.feed(html)
+def parse(html: str, is_furniture: FurnitureTest = lambda tag, attributes: False) -> list[Node]:
+    """All nodes in page order, the body first. Broken markup is mended much as browsers do.
+
+    Inline elements get no node, so ``is_furniture`` is asked about them here. Their text is left
+    out if it is all that a block of text has; within a sentence it stays. A custom element that is
+    furniture becomes a block.
+    """
+    builder = _TreeBuilder(is_furniture)
+    for item in scan(html):
+        if isinstance(item, Start):
+            builder.start(*item)
+        elif isinstance(item, End):
+            builder.end(item.name)
+        else:
+            builder.text(item)
     builder.close()
-    for node in reversed(builder.nodes):
-        node.end = node.children[-1].end if node.children else node.index + 1
     add_up(builder.nodes)
     return builder.nodes
 
@@ -89,81 +97,89 @@ class _OpenElement(NamedTuple):
     tag: str
     block: Node
     block_depth: int
-    is_in_link: bool
-    is_unread: bool
+    is_in_link: bool = False
+    is_unread: bool = False
+    is_aside: bool = False
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Keeps a stack of its own, so that no depth of nesting can exhaust Python's."""
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.nodes = [Node("body", 0)]
-        self._open = [_OpenElement("body", self.nodes[0], 0, False, False)]
+    def __init__(self, is_furniture: FurnitureTest) -> None:
+        self.nodes = [Node("body")]
+        self._is_furniture = is_furniture
+        self._open = [_OpenElement("body", self.nodes[0], 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
-        self._link_chars = self._links = 0
+        self._own_chars = self._link_chars = self._links = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("br", "hr"):
             self._end_text()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        if tag in _BLOCKS:
+        is_marked = tag not in _BLOCKS and self._is_furniture(tag, attributes)
+        is_block = tag in _BLOCKS or is_marked and "-" in tag
+        if is_block:
             self._end_text()
             ended = _ENDED_BY.get(tag, ())
             while (top := self._open[-1]).block.tag == "p" or top.block.tag in ended:
                 self._close_from(top.block_depth)
         elif tag == "a":
-            self.handle_endtag("a")
-        self._push(tag, dict(attrs))
+            self.end("a")
+        self._push(tag, attributes, is_block, is_marked)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if depths := self._depths.get(tag):
             ends_no_block = depths[-1] > self._open[-1].block_depth
-            if ends_no_block or tag in _BLOCKS or tag in _UNREAD:
+            if ends_no_block or self._is_block(depths[-1]) or tag in _UNREAD:
                 self._close_from(depths[-1])
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         if not (top := self._open[-1]).is_unread:
             self._pieces.append(data)
-            if top.is_in_link:
-                self._link_chars += len(data.strip())
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![…>`` as browsers do; the base class fails on a section that it doesn't know."""
-        return self.parse_bogus_comment(i, report)
+            chars = len(data.strip())
+            self._link_chars += chars * top.is_in_link
+            self._own_chars += chars * (not top.is_aside)
 
     def close(self) -> None:
-        super().close()
         self._close_from(1)
         self._end_text()
 
-    def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
-        _, block, block_depth, is_in_link, is_unread = self._open[-1]
+    def _is_block(self, depth: int) -> bool:
+        return self._open[depth].block_depth == depth
+
+    def _push(self, tag: str, attributes: dict[str, str], is_block: bool, is_marked: bool) -> None:
+        _, block, block_depth, is_in_link, is_unread, is_aside = self._open[-1]
         is_link = tag == "a" and "href" in attributes
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         is_unread = is_unread or tag in _UNREAD or bool(is_hidden)
-        if tag in _BLOCKS:
+        # In a listing, a class such as "comment" only colours the code.
+        is_aside = (is_aside or is_marked) and not is_block and not self._depths.get("pre")
+        if is_block:
             block, block_depth = self._add(tag, attributes=attributes), len(self._open)
         self._links += is_link and not is_unread
         self._depths[tag].append(len(self._open))
-        self._open.append(_OpenElement(tag, block, block_depth, is_in_link or is_link, is_unread))
+        self._open.append(
+            _OpenElement(tag, block, block_depth, is_in_link or is_link, is_unread, is_aside)
+        )
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            if self._open[-1].tag in _BLOCKS:
+            if self._is_block(len(self._open) - 1):
                 self._end_text()
             self._depths[self._open.pop().tag].pop()
 
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            node = self._add(TEXT, text=text, chars=len(text), tags=self._links, links=self._links)
-            node.link_chars, self._links = min(self._link_chars, len(text)), 0
-        self._pieces, self._link_chars = [], 0
+            links, self._links = self._links, 0
+            if self._own_chars:
+                node = self._add(TEXT, text=text, chars=len(text), tags=links, links=links)
+                node.link_chars = min(self._link_chars, len(text))
+        self._pieces, self._own_chars, self._link_chars = [], 0, 0
 
     def _add(self, tag: str, **fields) -> Node:
-        node = Node(tag, len(self.nodes), self._open[-1].block, **fields)
+        node = Node(tag, self._open[-1].block, **fields)
         node.parent.children.append(node)
         self.nodes.append(node)
         return node

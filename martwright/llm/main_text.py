@@ -25,18 +25,26 @@ _FURNITURE_ROLES = frozenset(
     search""".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies copyright disqus footer gdpr header masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
+    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes the content and does not name a part.
-_DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
+_DESCRIBING_WORDS = frozenset("category closed has is no open tag with without".split())
 # An article's own header, unlike the page's, is content.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_TAGS = frozenset(["article", "main"])
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 2 / 3
+_FRAME_CHARS, _FRAME_SHARE = 400, 0.9
+_SUBHEADINGS = HEADINGS - {"h1"}
+_DISCUSSION_HEADING = re.compile(
+    r"(readers?'? )?comments( ?\(\d+\))?:?"
+    r"|\d+ (comments?|responses?|reply|replies):?"
+    r"|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text_of(html: str) -> str:
     """The article of one page."""
-    nodes = parse(html)
+    nodes = parse(html, _is_inline_furniture)
     content = _without_furniture(nodes)
     chosen = _with_surroundings(_densest_parts(content))
     for node in content:
@@ -126,8 +134,8 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
             continue
         if node.tag in _CONTENT_TAGS or node.parent in in_article:
             in_article.add(node)
-        labels = _labels(node) - ({"header"} if node in in_article else set())
-        if node in wrappers or not (labels or _is_menu(node)):
+        labels = _labels(node.tag, node.attributes) - ({"header"} if node in in_article else set())
+        if node in wrappers or not (labels or _is_menu(node) or _is_discussion(node)):
             kept[node] = None
     for node in kept:
         node.children = [child for child in node.children if child in kept]
@@ -146,16 +154,23 @@ def _wrappers(nodes: list[Node]) -> set[Node]:
         is_content = node.tag == "main" or node in titled and (is_most or node.tag == "article")
         if is_content or node in wrappers:
             wrappers.update((node, node.parent or node))
-    return wrappers
+    return wrappers or {node for node in nodes if _is_frame(node, nodes[0])}
+
 
+def _is_frame(node: Node, body: Node) -> bool:
+    """Whether a form, or a layout named after its sidebar, holds nearly all of a page of prose."""
+    if node.chars < _FRAME_SHARE * body.chars or node.chars - node.link_chars < _FRAME_CHARS:
+        return False
+    return _labels(node.tag, node.attributes) in ({"form"}, {"sidebar"})
 
-def _labels(node: Node) -> set[str]:
-    """The tag, role and words by which a node declares itself furniture."""
-    labels = {node.tag} & _FURNITURE_TAGS
+
+def _labels(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The tag, role and words by which an element declares itself furniture."""
+    labels = {tag} & _FURNITURE_TAGS
     # A heading's id usually repeats its words.
-    if node.attributes and node.tag not in HEADINGS:
-        labels |= {node.attributes.get("role")} & _FURNITURE_ROLES
-        for name in " ".join(node.attributes.get(key) or "" for key in ("class", "id")).split():
+    if attributes and tag not in HEADINGS:
+        labels |= {attributes.get("role")} & _FURNITURE_ROLES
+        for name in " ".join(attributes.get(key, "") for key in ("class", "id")).split():
             words = {word.lower() for word in _NAME_WORD.findall(name)}
             if words & _ARTICLE_WORDS:
                 words.discard("header")
@@ -164,6 +179,19 @@ def _labels(node: Node) -> set[str]:
     return labels
 
 
+def _is_inline_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """Ids and the word "header" do not count, since the anchors within headings carry them."""
+    marks = {key: attributes[key] for key in ("class", "role") if key in attributes}
+    return bool(marks and _labels(tag, marks) - {"header"})
+
+
+def _is_discussion(node: Node) -> bool:
+    """Whether a node opens with a heading that announces readers' comments."""
+    if not node.children or (first := node.children[0]).tag not in _SUBHEADINGS:
+        return False
+    return any(_DISCUSSION_HEADING.fullmatch(line.text) for line in first.children)
+
+
 def _is_menu(node: Node) -> bool:
     """Whether a node is a list of links in which no part but a heading is plain text."""
 

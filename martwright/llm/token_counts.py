@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.pre_tokens import LOOKAHEAD, pre_token
 from martwright.llm.texts import (
     SLICE_BYTES,
     SLICE_ROWS,
@@ -22,7 +23,7 @@ from martwright.llm.texts import (
     whole_text,
     with_fields,
 )
-from martwright.llm.vocabulary import ID_BYTES, LOOKAHEAD, PRE_TOKEN, PieceIds, Vocabulary
+from martwright.llm.vocabulary import ID_BYTES, PieceIds, Vocabulary
 from martwright.operators.joins import sift
 
 LEAF_PIECES = 32
@@ -101,7 +102,7 @@ class CountedText:
     def of(cls, text: str, piece_ids: PieceIds) -> "CountedText":
         """Encode a whole text."""
         counted = cls(text, [0, 0], [0, 0], piece_ids)
-        counted._rebuild(range(1, 2), PRE_TOKEN.findall(text))
+        counted._rebuild(range(1, 2), pre_token().findall(text))
         return counted
 
     def edit(self, start: int, n_deleted: int, inserted: str) -> None:
@@ -114,7 +115,7 @@ class CountedText:
         region_end = last_start + self.chars[last] + len(inserted) - (stop - start)
         # The region grows until a new pre-token ends where an old leaf did. The rest still hold.
         pieces = []
-        for match in PRE_TOKEN.finditer(self.text, region_start):
+        for match in pre_token().finditer(self.text, region_start):
             if match.start() == region_end:
                 break
             pieces.append(match.group())

@@ -1,4 +1,4 @@
-"""Byte-level BPE vocabularies, and the pre-tokens to which they apply."""
+"""Byte-level BPE vocabularies: from pre-tokens to ids, and from ids to bytes."""
 
 import base64
 import os
@@ -7,18 +7,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark.sql import SparkSession
 
 from martwright.llm.texts import lists
 
-# The split pattern of the GPT-2 family of vocabularies. Each match is a pre-token.
-PRE_TOKEN = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-# Where a pre-token ends depends on nothing before its start, and on this many characters after it.
-LOOKAHEAD = 2
 ID_BYTES = 4
 
 _REMEMBERED_PIECES, _REMEMBERED_LENGTH = 1 << 18, 64

@@ -4,8 +4,9 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from martwright.llm.pre_tokens import SPLIT_PATTERN
 from martwright.llm.queries import standard_vocabulary
-from martwright.llm.vocabulary import PRE_TOKEN, tokenizer_file
+from martwright.llm.vocabulary import tokenizer_file
 from martwright.sources.local_rows import local_rows
 from tests.llm.made_up import CLASHING, DOCUMENTS, odd_rows
 
@@ -32,6 +33,6 @@ def plain_encode():
     lines = tokenizer_file("byte_bpe_50k.tiktoken").read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding(
-        "plain", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={}
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return lambda text: encoding.encode_ordinary(text or "")

@@ -2,13 +2,15 @@ import hashlib
 import struct
 from itertools import pairwise
 
+import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martwright.llm import queries
 from martwright.llm.bpe import decode, encode_documents, stitch, sure_boundaries
-from martwright.llm.vocabulary import PRE_TOKEN
+from martwright.llm.pre_tokens import SPLIT_PATTERN, pre_token
 from martwright.sources.datasets import load
 from martwright.sources.local_rows import local_rows
 from tests.llm.made_up import odd_rows
@@ -20,7 +22,21 @@ from tests.support import rows
 def test_stitched_chunks_give_the_pre_tokens_of_the_whole_text(text, size, overlap):
     starts = range(0, len(text), size)
     chunks = [start + sure_boundaries(text[start : start + size + overlap]) for start in starts]
-    assert [text[a:b] for a, b in pairwise(stitch(text, chunks))] == PRE_TOKEN.findall(text)
+    assert [text[a:b] for a, b in pairwise(stitch(text, chunks))] == pre_token().findall(text)
+
+
+@settings(deadline=None, max_examples=1500)
+@given(st.text("'lrevstmd \n\xa0\x1c1²!é字😀𝐀𝟗\U0010ffff", max_size=40))
+def test_the_spelt_out_pattern_splits_like_the_published_one(text):
+    assert pre_token().findall(text) == regex.findall(SPLIT_PATTERN, text)
+
+
+def test_letters_and_numbers_of_any_unicode_version_encode_like_tiktoken(vocabulary, plain_encode):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    # The apostrophe goes with the s after a letter or number, but with any other character.
+    text = "".join(f"{character}'s" for character in characters)
+    packed = vocabulary.piece_ids().of_all(pre_token().findall(text))
+    np.testing.assert_array_equal(np.frombuffer(packed, "<u4"), plain_encode(text))
 
 
 @pytest.mark.parametrize("chunking", [{}, {"chunk_chars": 50, "overlap_chars": 8}])

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -37,6 +38,12 @@ REMARK = "<p>A reader goes on and on about something else entirely. </p>" * 30
         f"<div><h1>Title</h1><section>{BODY}</section><section><p>Short.</p></section></div>",
         f'<div>{STORY}<p hidden>x</p><p style="display: none">y</p><button>Like</button></div>',
         f"<title>T</title><style>p{{}}</style><script>a='</p><p>x'</script><!-- <p>y -->{STORY}",
+        f"<main><article>{STORY}</article><section><h2>Comments</h2><article>{REMARK}</article>",
+        f"<article>{STORY}<section><h3>3 responses</h3><article>{REMARK}</article></section>",
+        f'<div>{STORY}</div><div id="disqus_thread">{REMARK}</div><ol class=commentlist>{REMARK}',
+        f'<article><span class="ad">Buy</span>{STORY}<a class="sponsored" href=x><b>Buy</b></a>',
+        f'<consent-box class="cookie">{REMARK}</consent-box><div>{STORY}</div>',
+        f"<DIV title='a > b'>{STORY}<textarea></div><p>x</textarea></DIV><a href='cut short",
     ],
     ids=lambda page: page[:30],
 )
@@ -44,6 +51,35 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text_of(page) == WANTED
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<form><div><a href=/>Home</a></div><div>{}</div></form>",
+        '<div class="layout-sidebar-right"><article>{}</article><aside>More</aside></div>',
+        '<article class="post comments-open">{}</article>',
+    ],
+)
+def test_a_frame_is_not_taken_for_furniture_where_the_title_is_a_subheading(frame):
+    assert main_text_of(frame.format(STORY.replace("h1>", "h2>"))) == WANTED
+
+
+def test_marked_inline_text_stays_in_sentences_headings_and_listings():
+    page = """<article><h2><span id="Social_life">Social life</span></h2>
+        <p>See <a class="related" href=/a/>this</a> too.<pre><span class="comment"># sum</span>"""
+    assert main_text_of(page) == "Social life\nSee this too.\n# sum"
+
+
+@pytest.mark.parametrize("damage", ["<a ", "<a b='", '<a b="c" ', "<!--", "<![", "</", "<?"])
+def test_markup_that_is_never_closed_takes_linear_time(damage):
+    started = time.process_time()
+    assert main_text_of(f"<div>{STORY}</div>" + damage * 100_000) == WANTED
+    assert time.process_time() - started < 5
+
+
+def test_character_references_may_have_any_number_of_digits():
+    assert main_text_of(f"&#{'9' * 5000}; &#{'0' * 5000}65; &#0;") == "\ufffd A \ufffd"
+
+
 def test_blocks_are_decoded_trimmed_and_joined():
     page = """<div><h2> A &amp;amp; B &#233;&#x1F600; </h2><p>One <b>bo<i>ld</b></i>
         <a href="x">link</a>&nbsp;end<br>Next<p>  <p>x &lt;y&gt;<script>no</script>z
