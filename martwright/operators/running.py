@@ -1,9 +1,9 @@
 """Running sums and extremes within groups of any size.
 
 A window sends each group to one task, which fails when one country, folder or reading holds a
-third of the rows. Here the table is cut into even slices by group and order, so a large group
-spans many slices. A window runs inside each slice, and what the group's other slices contribute
-is added from one summary row per slice.
+third of the rows. Here a large group is cut into slices at a few pseudorandom rows. A window runs
+inside each slice, and what the group's other slices contribute is added from one summary row per
+slice. Where the cuts fall does not affect the result, and the rows are shuffled only once.
 
 Row numbers are running sums of 1. The previous row is the maximum before this one, and the next
 row the minimum after it, of a struct that starts with the ordering columns.
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from martwright.functions.frames import earlier_rows
 from martwright.workspace import materialize
 
-_GROUP, _SLICE = "_group", "_slice"
+_GROUP, _SLICE, _IS_CUT = "_group", "_slice", "_is_cut"
+# Slices vary in length, and even out if a task gets several.
+_CUTS_PER_PARTITION = 8
 
 # For each kind of total: how to aggregate rows, and how to join two partial results.
 _TOTALS = {
@@ -65,8 +67,7 @@ def with_running(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
 ) -> DataFrame:
     """Add one column per measure. No two rows of a group may be equal in ``order``."""
-    in_slices = df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    sliced = materialize(in_slices, "slices").withColumn(_GROUP, F.struct(*keys))
+    sliced = in_slices(materialize(df, "running"), keys, order)
     within_slice = {
         name: measure.over(measure.value, [_GROUP, _SLICE], order)
         for name, measure in measures.items()
@@ -75,24 +76,39 @@ def with_running(
         name: measure.combine(F.col(name), F.col("_across")[name])
         for name, measure in measures.items()
     }
-    # Only a slice's first and last group can reach beyond it: at most two rows per partition.
-    others = F.broadcast(_across_slices(sliced, measures))
+    # There are at most two such rows per cut, and the number of cuts is bounded.
+    others = F.broadcast(_across_slices(sliced.where(_IS_CUT), measures))
     return (
         sliced.withColumns(within_slice)
         .join(others, [_GROUP, _SLICE], "left")
         .withColumns(whole)
-        .drop(_GROUP, _SLICE, "_across")
+        .drop(_GROUP, _SLICE, _IS_CUT, "_across")
     )
 
 
-def _across_slices(sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
-    """For each piece of a group that may have been cut, the measures over the group's pieces.
+def in_slices(stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``_group``, whether that ``_is_cut``, and its ``_slice`` of the group.
 
-    A group that was cut is the first of some slice, so no other is aggregated or shuffled here.
+    A slice's number is that of the group's cuts up to it, found by binary search without a shuffle.
     """
-    firsts = sliced.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).drop(_SLICE)
-    pieces = sliced.join(F.broadcast(firsts), _GROUP, "left_semi").groupBy(_GROUP, _SLICE)
-    totals = pieces.agg(
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = _CUTS_PER_PARTITION * partitions
+    most, stride = 2 * wanted - 1, stored.count() // wanted + 1
+    grouped, place = stored.withColumn(_GROUP, F.struct(*keys)), F.struct(*order)
+    lots = grouped.select(F.xxhash64(*keys, *order).alias("lot"), _GROUP, place.alias("place"))
+    drawn = lots.where(F.col("lot") % stride == 0).orderBy(*lots.columns).limit(most)
+    cuts = drawn.groupBy(_GROUP).agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
+    sliced = grouped.join(F.broadcast(cuts), _GROUP, "left").withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(most.bit_length())):
+        further = F.col(_SLICE) + (1 << bit)
+        is_reached = F.get("_cuts", further - 1) <= place
+        sliced = sliced.withColumn(_SLICE, F.when(is_reached, further).otherwise(F.col(_SLICE)))
+    return sliced.withColumn(_IS_CUT, F.col("_cuts").isNotNull()).drop("_cuts")
+
+
+def _across_slices(cut: DataFrame, measures: dict[str, Running]) -> DataFrame:
+    """For each slice of the groups that were cut, the measures over the group's slices."""
+    totals = cut.groupBy(_GROUP, _SLICE).agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
     others = (

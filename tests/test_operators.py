@@ -12,11 +12,11 @@ from martwright.operators.components import connected_components
 from martwright.operators.distribution import exact_percentiles, with_rank
 from martwright.operators.joins import join_in_blocks
 from martwright.operators.profile import profile_columns
-from martwright.operators.running import Running, with_running
+from martwright.operators.running import Running, in_slices, with_running
 from martwright.operators.sampling import sample_per_group
 from martwright.sources.datasets import load
 from martwright.sources.local_rows import local_rows
-from tests.support import assert_same_table, rows
+from tests.support import assert_same_table, final_plan, rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -79,6 +79,15 @@ def test_running_totals_equal_those_of_a_plain_window(lopsided):
     assert_same_table(with_running(lopsided, ["key"], ["id"], **running), expected)
 
 
+def test_a_large_group_is_cut_into_ordered_slices_without_a_shuffle(lopsided):
+    sliced = in_slices(lopsided, ["key"], ["id"])
+    assert "partitioning" not in final_plan(sliced)
+    for is_hot in ("key = 0", "key IS NULL"):
+        numbers = [number for _, number in rows(sliced.where(is_hot).select("id", "_slice"))]
+        assert numbers == sorted(numbers)
+        assert max(map(numbers.count, set(numbers))) < len(numbers) / 3
+
+
 def test_ranks_and_percentiles_equal_sparks_own(lopsided):
     df, ascending = lopsided.dropna(), Window.partitionBy("key").orderBy("value")
     plain = {"rank": F.rank().over(ascending).cast("bigint")}

@@ -67,10 +67,11 @@ def test_each_task_cuts_its_countries_before_the_shuffle(spark, sample_dir):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
-def test_running_totals_summarize_only_the_groups_that_start_a_slice(spark, sample_dir):
+def test_running_totals_shuffle_rows_once_and_summarize_only_cut_groups(spark, sample_dir):
     plan = final_plan(reading_versions(load(spark, sample_dir, "temp_feed")))
-    assert re.search(r"partial_sum.*BroadcastHashJoin[^\n]*LeftSemi", plan, re.DOTALL)
-    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (3, 4)
+    assert re.search(r"partial_sum.*BroadcastHashJoin[^\n]*Inner", plan, re.DOTALL)
+    # Two of the exchanges move one row per slice.
+    assert plan.count("Exchange hashpartitioning") == 3 and plan.count("FileScan") == 3
 
 
 def test_no_shuffle_gathers_all_comparisons_of_a_city(spark, sample_dir):
