@@ -49,6 +49,19 @@ def test_a_crowd_on_one_spot_costs_a_row_per_city_not_per_pair(spark):
     assert rows(outliers.drop("obs_date")) == [(7, 99.0, crowd - 1, 1.0)]
 
 
+def test_medians_leave_out_the_own_value_also_among_ties(spark, many_partitions):
+    values = np.random.default_rng(3).choice([0.0, 1.0, 20.0, 50.0, np.nan], (7, 28))
+    hoods = Neighbourhoods.within(register_of(spark, [(48.0, 11 + n % 3 / 99) for n in range(7)]))
+    found = find_outliers(daily_from(spark, dict(enumerate(values))), hoods, 1, degrees=0)
+    expected = []
+    for city_id, day in np.argwhere(~np.isnan(values)):
+        own, others = values[city_id, day], np.delete(values[:, day], city_id)
+        others = others[~np.isnan(others)]
+        if len(others) and own != np.median(others):
+            expected.append((city_id, day + 1, own, len(others), np.median(others)))
+    assert [(city_id, date.day, *rest) for city_id, date, *rest in rows(found)] == expected
+
+
 @pytest.mark.parametrize(("candidate_count", "cell_capacity"), [(2, 256), (700, 256), (500, 5)])
 def test_the_nearest_are_found_however_near_or_far(
     spark, places, distances, monkeypatch, candidate_count, cell_capacity
