@@ -5,8 +5,7 @@ that is long enough and occurs in enough documents keeps its lines only in the d
 largest id among them. A corpus that arrives over time is cleaned batch by batch::
 
     index = LineIndex(spark, folder)
-    index.add(hashed_lines(batch))
-    cleaned = drop_repeated_lines(batch, hashed_lines(batch), index)
+    cleaned = dedup_batch(batch, batch_no, index)
 """
 
 import string
@@ -45,6 +44,19 @@ def dedup_lines(
         return drop_repeated_lines(docs, lines, index)
 
 
+def dedup_batch(
+    docs: DataFrame, batch_no: int, index: LineIndex, min_chars: int = MIN_CHARS
+) -> DataFrame:
+    """Add a batch to the index, and clean it of the lines that are repeated so far.
+
+    Earlier batches are not cleaned again. Repeating the latest batch gives the same rows and leaves
+    the index alone, so this is safe in a retried job.
+    """
+    with temporary_table(hashed_lines(docs, min_chars)) as lines:
+        index.add(lines, batch_no)
+        return drop_repeated_lines(docs, lines, index)
+
+
 def hashed_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id``, ``digest``, ``line_no`` and ``line_hash`` of each line with a long enough key."""
     split = docs.select(row_key().alias("key"), _lines("text").alias("lines"))

@@ -49,14 +49,17 @@ class LineIndex:
         self._spark, self._files = spark, FileSystem(spark, folder)
         self._folder = self._files.qualified(folder)
         self._min_docs, self._fanout = min_docs, fanout
+        # Counting stops once a line is known to be repeated, so the runs serve no other threshold.
+        for run in self.runs()[-1:]:
+            if (built_for := self._files.read_note(self._marker(run.name))) != str(min_docs):
+                raise ValueError(f"The index in {folder} was built with min_docs={built_for}")
 
     def runs(self) -> list[Run]:
         """The runs that count, oldest first."""
         complete = [
             Run(name, *map(int, parts.groups()))
             for name in self._files.names_in(self._folder)
-            if (parts := _RUN_NAME.fullmatch(name))
-            and self._files.exists(f"{self._folder}/{name}/_COMPLETE")
+            if (parts := _RUN_NAME.fullmatch(name)) and self._files.read_note(self._marker(name))
         ]
         live: list[Run] = []
         for run in sorted(complete, key=lambda run: (run.first_batch, -run.last_batch)):
@@ -64,13 +67,22 @@ class LineIndex:
                 live.append(run)
         return live
 
-    def add(self, lines: DataFrame) -> None:
+    def add(self, lines: DataFrame, batch_no: int | None = None) -> None:
         """Add a batch, given as rows of ``doc_id`` and ``line_hash``.
 
         A line is left out if a run already shows it to be repeated and has as large a keeper, since
         the batch can then change nothing about it.
+
+        Batches may be given rising numbers. One whose number the index has reached is passed over,
+        so a job that is run again does not count its documents twice.
         """
         runs = self.runs()
+        first_free = runs[-1].last_batch + 1 if runs else 0
+        batch = first_free if batch_no is None else batch_no
+        if batch < 0:
+            raise ValueError("batch_no must not be negative")
+        if batch < first_free:
+            return
         entries = (
             lines.where(F.col("doc_id").isNotNull())
             .groupBy("line_hash")
@@ -80,7 +92,6 @@ class LineIndex:
         for run in runs:
             settled = self._repeated(self._read(run)).toDF("known", "holder")
             entries = entries.join(settled.hint("merge"), is_settled, "left_anti")
-        batch = runs[-1].last_batch + 1 if runs else 0
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         self._write(entries, 0, range(batch, batch + 1), runs[0].buckets if runs else partitions)
         self._compact()
@@ -89,6 +100,9 @@ class LineIndex:
         """``line_hash`` and ``keeper`` of the lines that at least ``min_docs`` documents hold."""
         return self._repeated(self._merged(self.runs()))
 
+    def _marker(self, name: str) -> str:
+        return f"{self._folder}/{name}/_COMPLETE"
+
     def _repeated(self, entries: DataFrame) -> DataFrame:
         return entries.where(F.col("n_docs") >= self._min_docs).select("line_hash", "keeper")
 
@@ -120,7 +134,7 @@ class LineIndex:
         writer = typed.repartition(buckets, "line_hash").write.bucketBy(buckets, "line_hash")
         writer.sortBy("line_hash").saveAsTable(name, "parquet", path=f"{self._folder}/{name}")
         self._spark.sql(f"DROP TABLE {name}")
-        self._files.write_note(f"{self._folder}/{name}/_COMPLETE")
+        self._files.write_note(self._marker(name), str(self._min_docs))
 
     def _read(self, run: Run) -> DataFrame:
         name = unique_name("line_run")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import queries
-from martwright.llm.line_dedup import dedup_lines, drop_repeated_lines, hashed_lines
+from martwright.llm.line_dedup import dedup_batch, dedup_lines, drop_repeated_lines, hashed_lines
 from martwright.llm.line_index import LineIndex
 from martwright.sources.local_rows import local_rows
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, documents
@@ -81,3 +81,13 @@ def test_counts_from_different_runs_are_added_up(spark, tmp_path):
         spark.read.parquet(str(tmp_path / run.name)).count() for run in index.runs()
     ] == [50, 50]
     assert rows(index.repeated_lines().groupBy("keeper").count()) == [(2, 50)]
+
+
+def test_a_batch_that_is_run_again_counts_once(spark, tmp_path):
+    docs, index = documents(spark, [FOOTER] * 4), LineIndex(spark, str(tmp_path))
+    batches = [(0, "doc_id >= 2"), (0, "doc_id >= 2"), (5, "doc_id < 2")]
+    dropped = [rows(dedup_batch(docs.where(ids), n, index)[["n_dropped"]]) for n, ids in batches]
+    assert dropped == [[(0,), (0,)], [(0,), (0,)], [(1,), (1,)]]
+    assert [run.last_batch for run in index.runs()] == [0, 5]
+    with pytest.raises(ValueError, match="min_docs=3"):
+        LineIndex(spark, str(tmp_path), min_docs=5)
