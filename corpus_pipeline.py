@@ -6,6 +6,7 @@ make of nulls, empty texts and repeated rows.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from martwright.llm.line_dedup import dedup_lines
 from martwright.llm.near_duplicates import drop_near_duplicates
 from martwright.llm.quality_model import keep_good_documents
 from martwright.llm.queries import standard_mix, standard_quality_model, standard_vocabulary
+from martwright.llm.stages import stored_stage
 from martwright.llm.texts import unpacked
 from martwright.sources.datasets import load
 from martwright.workspace import materialize
@@ -56,11 +58,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, with a Parquet table after each."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, with a Parquet table after each.
+
+    The tables go to the shared folder, or to ``work_dir``. Given the ``work_dir`` of a run that was
+    stopped, the pipeline goes on after the last stage that was finished there for the same input.
+    """
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        compute = partial(stage, spark, docs, sf_dir)
+        if work_dir:
+            inputs = [docs, load(spark, sf_dir, "labels")]
+            docs = stored_stage(compute, inputs, f"{work_dir}/{name}")
+        else:
+            docs = materialize(compute(), name)
     return docs
 
 
@@ -69,8 +80,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--data-dir", required=True, help="has documents and labels as Parquet")
     parser.add_argument("--out", required=True, help="a folder that does not exist yet")
+    parser.add_argument("--work-dir", help="keeps finished stages, so that a restart skips them")
     args = parser.parse_args()
-    run(SparkSession.builder.getOrCreate(), args.data_dir).write.parquet(args.out)
+    run(SparkSession.builder.getOrCreate(), args.data_dir, args.work_dir).write.parquet(args.out)
 
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
