@@ -62,3 +62,20 @@ def test_odd_rows_pass_through_all_stages(spark, odd_docs, empty_dir):
 
 def test_an_empty_corpus_gives_no_tokens(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
+
+
+def test_a_restart_goes_on_after_the_last_finished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def halve(spark, docs, data_dir):
+        calls.append(len(calls))
+        if len(calls) == 2:
+            raise RuntimeError("made-up failure")
+        return docs.where("doc_id % 2 = 0").selectExpr("doc_id DIV 2 AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    kept = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).count()
+    assert kept == load(spark, sample_dir, "documents").where("doc_id % 4 = 0").count()
+    assert len(calls) == 3
