@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.frames import earlier_rows
+from martwright.operators.columns import with_computed
 from martwright.workspace import materialize
 
 _GROUP, _SLICE, _IS_CUT = "_group", "_slice", "_is_cut"
@@ -102,7 +103,9 @@ def in_slices(stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     for bit in reversed(range(most.bit_length())):
         further = F.col(_SLICE) + (1 << bit)
         is_reached = F.get("_cuts", further - 1) <= place
-        sliced = sliced.withColumn(_SLICE, F.when(is_reached, further).otherwise(F.col(_SLICE)))
+        # As plain columns, the steps would be inlined into one expression of exponential size.
+        stepped = with_computed(sliced, _next=F.when(is_reached, further).otherwise(F.col(_SLICE)))
+        sliced = stepped.drop(_SLICE).withColumnRenamed("_next", _SLICE)
     return sliced.withColumn(_IS_CUT, F.col("_cuts").isNotNull()).drop("_cuts")
 
 

@@ -1,6 +1,7 @@
 """The shape of the physical plans, on which the behaviour at scale rests."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from martwright.models import queries as models
 from martwright.models.homogenize import _Consulted
 from martwright.operators.distribution import with_rank
 from martwright.operators.joins import join_group_summary, semi_join_few
+from martwright.operators.running import in_slices
 from martwright.quality import queries as quality
 from martwright.quality.lines import accepted_lines, judge_lines
 from martwright.session import session_settings
@@ -74,6 +76,14 @@ def test_running_totals_shuffle_rows_once_and_summarize_only_cut_groups(spark, s
     assert plan.count("Exchange hashpartitioning") == 3 and plan.count("FileScan") == 3
 
 
+def test_running_totals_are_planned_quickly_for_thousands_of_partitions(spark, sample_dir):
+    feed = load(spark, sample_dir, "temp_feed")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        started = time.monotonic()
+        plan = final_plan(in_slices(feed, ["city_id"], ["message_id"]))
+    assert time.monotonic() - started < 60 and plan.count("CASE WHEN") == 16
+
+
 def test_no_shuffle_gathers_all_comparisons_of_a_city(spark, sample_dir):
     plan = final_plan(models.estimate_from_neighbours(spark, sample_dir))
     after_the_fan_out = re.sub(r"#\w+", "", plan.split("Union")[0])
