@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from martwright.models import queries
 from martwright.models.clusters import cluster_cities
 from martwright.models.forecast import forecast_next_day
-from martwright.models.homogenize import find_jumps, homogenize
+from martwright.models.homogenize import _suspicions, find_jumps, homogenize
 from martwright.models.infill import estimate_daily
 from martwright.models.steps import LASTING_DAYS, find_steps
 from martwright.quality.daily import DAY_KEY, load_daily
 from martwright.spatial.neighbourhoods import Neighbourhoods, load_neighbourhoods
+from martwright.workspace import materialize
 from tests.support import daily_from, defined, register_of, rows
 
 
@@ -216,6 +217,29 @@ def test_a_ring_in_which_every_other_city_jumps_does_not_flip_for_ever(spark):
     assert rows(found) == [(n, date(2021, 6, 19), pytest.approx(6, abs=0.3)) for n in (0, 2)]
 
 
+def test_a_step_between_two_lone_neighbours_is_taken_out_of_only_one(spark):
+    chance, days = np.random.default_rng(9), np.arange(1826)
+    wanted = np.array([-7.0 * (days < 900), 9.0 * (days < 1100)])
+    series = made_up_weather(chance, len(days)) + chance.normal(0, 1, wanted.shape) - wanted
+    hoods = Neighbourhoods.within(register_of(spark, [(10.0, 10.0), (10.1, 10.0)]))
+    found = result(homogenize(daily_from(spark, dict(enumerate(series))), hoods))
+    made = found.pivot(index="city_id", columns="obs_date", values="adjustment")
+    np.testing.assert_allclose(made, wanted, atol=0.5)
+
+
+def test_a_jump_that_does_not_shrink_is_logged_and_fails_no_search(spark, monkeypatch, caplog):
+    def never_satisfied(comparisons):
+        seen.append(seen[0] if seen else materialize(_suspicions(comparisons), "suspicions"))
+        return seen[0]
+
+    seen, series = [], {0: [50.0] * 100 + [56.0] * 100, 1: [50.0] * 200, 2: [50.0] * 200}
+    monkeypatch.setattr("martwright.models.homogenize._suspicions", never_satisfied)
+    hoods = Neighbourhoods.within(register_of(spark, [(10 + n / 20, 10.0) for n in range(3)]))
+    found = rows(find_jumps(daily_from(spark, series), hoods))
+    assert found == [(0, date(2019, 4, 11), pytest.approx(6))] and len(seen) == 2
+    assert "city 0 on 2019-04-11" in caplog.text
+
+
 def test_the_sample_is_adjusted_by_its_jumps_and_has_none_afterwards(spark, sample_dir):
     adjusted = queries.homogenize_series(spark, sample_dir)
     jumps = queries.series_jumps(spark, sample_dir).groupBy("city_id").sum("jump")
