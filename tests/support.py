@@ -88,3 +88,17 @@ def data_files(folder: str) -> dict[str, int]:
     """The Parquet files below a local folder, with the times at which they were written."""
     paths = Path(folder).rglob("*.parquet")
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
+
+
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Run a query and return how many rows each of its shuffles moved, the last one first."""
+
+    def below(node) -> list[int]:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        is_shuffle, children = node.nodeName() == "Exchange", node.children()
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if is_shuffle else []
+        return own + [count for at in range(children.size()) for count in below(children.apply(at))]
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())

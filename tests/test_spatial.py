@@ -7,7 +7,7 @@ from martwright.spatial.agreement import correlate_neighbours, find_outliers
 from martwright.spatial.frost import find_frost_events
 from martwright.spatial.nearest import nearest_cities
 from martwright.spatial.neighbourhoods import Neighbourhoods
-from tests.support import daily_from, register_of, rows
+from tests.support import daily_from, register_of, rows, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,29 @@ def test_medians_leave_out_the_own_value_also_among_ties(spark, many_partitions)
     assert [(city_id, date.day, *rest) for city_id, date, *rest in rows(found)] == expected
 
 
+def test_a_series_is_not_shuffled_once_for_each_neighbour(spark):
+    count = 40
+    hoods = Neighbourhoods.within(register_of(spark, [(48 + n / 999, 11.0) for n in range(count)]))
+    series = {n: [99.0 if n == 7 else 50.0] for n in range(count)}
+    outliers = find_outliers(daily_from(spark, series), hoods)
+    assert rows(outliers.drop("obs_date")) == [(7, 99.0, count - 1, 50.0)]
+    stored = [spark.read.parquet(name) for name in outliers.inputFiles()]
+    assert sum(part.count() for part in stored if "city_id" in part.columns) == count
+    # Only the links between sites come in pairs.
+    assert [moved for moved in shuffled_rows(outliers) if moved > 8 * count] == [count * count]
+
+
+def test_crowded_districts_have_the_same_outliers(spark, places, monkeypatch):
+    values = np.random.default_rng(4).choice([0.0, 1.0, 20.0, 50.0, np.nan], (len(places), 5))
+    daily = daily_from(spark, dict(enumerate(values)))
+    hoods, found = Neighbourhoods.within(register_of(spark, places)), []
+    monkeypatch.setattr("martwright.spatial.districts._LARGEST_SITE", len(places))
+    for most_cities in (len(places), 45, 0):
+        monkeypatch.setattr("martwright.spatial.districts._MOST_CITIES", most_cities)
+        found.append(rows(find_outliers(daily, hoods)))
+    assert found[0] and found[0] == found[1] == found[2]
+
+
 @pytest.mark.parametrize(("candidate_count", "cell_capacity"), [(2, 256), (700, 256), (500, 5)])
 def test_the_nearest_are_found_however_near_or_far(
     spark, places, distances, monkeypatch, candidate_count, cell_capacity
