@@ -1,5 +1,6 @@
 """Estimating a city's temperature from its neighbours'."""
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +9,8 @@ from martwright.functions.numbers import array_sum, clamp
 from martwright.operators.joins import never_broadcast
 from martwright.quality.daily import DAY_KEY
 from martwright.spatial.agreement import beside_sites, means_of_housemates, site_totals
-from martwright.spatial.blocks import BLOCK_DAYS, pack, unpack
+from martwright.spatial.blocks import BLOCK_DAYS, unpack
+from martwright.spatial.districts import examine_cities
 from martwright.spatial.neighbourhoods import Neighbourhoods
 from martwright.workspace import materialize
 
@@ -27,7 +29,33 @@ def estimate_daily(daily: DataFrame, hoods: Neighbourhoods) -> DataFrame:
     site, and how reliably. The estimate is the mean of the sites' values plus those offsets,
     weighted by the inverse of their variance. ``actual`` is null on the city's missing days.
     """
-    comparisons = _with_relation(_compare_with_sites(materialize(pack(daily), "blocks"), hoods))
+    columns = "actual double, estimate double"
+    estimates = examine_cities(daily, hoods, columns, _estimate_city, _estimate_crowds)
+    return estimates.withColumn("actual", F.when(~F.isnan("actual"), F.col("actual")))
+
+
+def _estimate_city(
+    own: np.ndarray, others: np.ndarray, sites: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """For each day of one city: whether a neighbour reports, its own value, and the estimate."""
+    means = np.array([_daily_means(others[sites == site]) for site in np.unique(sites)])
+    seen = np.clip(own - means, -_LARGEST_DIFFERENCE, _LARGEST_DIFFERENCE)
+    days = (~np.isnan(seen)).sum(axis=1, keepdims=True) + _PRIOR_DAYS
+    total, squares = (np.nansum(each, axis=1, keepdims=True) for each in (seen, seen * seen))
+    weight = days / (squares - total * total / days + _PRIOR_DAYS * _PRIOR_VARIANCE)
+    reports = ~np.isnan(means)
+    opinions = ((means + total / days) * weight).sum(axis=0, where=reports)
+    return reports.any(axis=0), own, opinions / (weight * reports).sum(axis=0)
+
+
+def _daily_means(series: np.ndarray) -> np.ndarray:
+    is_known = ~np.isnan(series)
+    return series.sum(axis=0, where=is_known) / is_known.sum(axis=0)
+
+
+def _estimate_crowds(blocks: DataFrame, hoods: Neighbourhoods) -> DataFrame:
+    """The same estimates by joins, so that no task needs all of a city's neighbours at once."""
+    comparisons = _with_relation(_compare_with_sites(blocks, hoods))
     # The opinions on a city's block are gathered while they are still packed.
     gathered = comparisons.withColumn("block", F.col("block_start")).repartition("city_id", "block")
     weight = F.col("weight")

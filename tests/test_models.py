@@ -14,7 +14,7 @@ from martwright.models.steps import LASTING_DAYS, find_steps
 from martwright.quality.daily import DAY_KEY, load_daily
 from martwright.spatial.neighbourhoods import Neighbourhoods, load_neighbourhoods
 from martwright.workspace import materialize
-from tests.support import daily_from, defined, register_of, rows
+from tests.support import assert_same_table, daily_from, defined, register_of, rows, shuffled_rows
 
 
 def frame(name, data_dir):
@@ -134,6 +134,28 @@ def test_a_huge_value_has_no_part_in_its_own_estimate(spark):
     assert 50 <= one == other < 60
 
 
+def test_estimates_shuffle_no_series_once_for_each_neighbour(spark):
+    count = 40
+    hoods = Neighbourhoods.within(register_of(spark, [(48 + n / 999, 11.0) for n in range(count)]))
+    estimates = estimate_daily(daily_from(spark, {n: [50.0] * 160 for n in range(count)}), hoods)
+    # The largest shuffle is that of the links between sites, whatever the length of the series.
+    assert max(shuffled_rows(estimates)) == count * count
+
+
+def test_crowded_districts_get_the_same_estimates(spark, monkeypatch):
+    chance = np.random.default_rng(10)
+    places = [(10 + n / 5, 10.0) for n in range(30)] + [(10.0, 10.0)] * 3 + [(15.0, 10.0)]
+    series = chance.normal(50, 9, (len(places), 90))
+    series[chance.random(series.shape) < 0.3] = np.nan
+    series[::3, 20:70], series[0, 5] = np.nan, 1e20
+    daily = daily_from(spark, dict(enumerate(series)))
+    hoods = Neighbourhoods.within(register_of(spark, places))
+    expected = estimate_daily(daily, hoods).toArrow()
+    for largest_site in (3, 0):
+        monkeypatch.setattr("martwright.spatial.districts._LARGEST_SITE", largest_site)
+        assert_same_table(estimate_daily(daily, hoods), expected)
+
+
 def test_steps_are_dated_and_measured():
     days = np.arange(1500)
     series = np.random.default_rng(2).normal(0, 1.5, 1500) + 4 * (days >= 400) - 3 * (days >= 900)

@@ -84,11 +84,16 @@ def test_running_totals_are_planned_quickly_for_thousands_of_partitions(spark, s
     assert time.monotonic() - started < 60 and plan.count("CASE WHEN") == 16
 
 
-def test_no_shuffle_gathers_all_comparisons_of_a_city(spark, sample_dir):
+def test_no_shuffle_gathers_all_comparisons_of_a_city(spark, sample_dir, monkeypatch):
+    def keys(after_the_fan_out):
+        plain = re.sub(r"#\w+", "", after_the_fan_out)
+        return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plain)
+
     plan = final_plan(models.estimate_from_neighbours(spark, sample_dir))
-    after_the_fan_out = re.sub(r"#\w+", "", plan.split("Union")[0])
-    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", after_the_fan_out)
-    assert keys == ["city_id, block", "city_id, near_site_id"]
+    assert keys(plan.split("FlatMapCoGroupsInArrow")[0]) == [] and "Union" not in plan
+    monkeypatch.setattr("martwright.spatial.districts._MOST_CITIES", 0)
+    crowded = final_plan(models.estimate_from_neighbours(spark, sample_dir))
+    assert keys(crowded.split("Union")[-2]) == ["city_id, block", "city_id, near_site_id"]
 
 
 def test_later_passes_of_the_jump_search_scan_only_the_cities_in_question(spark):
