@@ -12,6 +12,7 @@ from martwright.functions.names import named
 from martwright.functions.readings import MISSING
 from martwright.plans.publish import publish_csv
 from martwright.plans.request import PublishRequest
+from martwright.sources.csv_files import InferredTypes
 from martwright.sources.local_rows import local_rows
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Table
@@ -30,15 +31,15 @@ def log_attempts(
 ) -> DataFrame:
     """Run requests in order; one row tells how each ended and what readers saw right after it.
 
-    Each attempt lists its source anew.
+    Each attempt lists its source anew, and infers its types again if the files have changed.
     ``sentinel_rows`` counts the table's rows whose ``measure`` is the missing-value marker.
     The counts are null as long as no run has published the table.
     """
-    entries = []
+    entries, types = [], InferredTypes()
     for attempt, request in enumerate(requests, start=1):
         error = None
         try:
-            publish_csv(spark, request)
+            publish_csv(spark, request, types=types)
         except _RUN_FAILURES as failure:
             error = str(failure).strip().partition("\n")[0]
             log.warning("Attempt %d to publish %s failed: %s", attempt, request.target, error)

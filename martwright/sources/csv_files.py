@@ -9,6 +9,7 @@ from types import MappingProxyType
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.session import side_session
@@ -69,11 +70,46 @@ def read_csv(
     return reduce(lambda one, other: one.union(other), parts)
 
 
+class InferredTypes:
+    """Remembers the types inferred from CSV files, so that a retry need not infer them again.
+
+    Every read lists the files anew. Their types are inferred again if a file has come or gone, if
+    one has another size or modification time, or if the session's settings have changed.
+    """
+
+    def __init__(self) -> None:
+        self._known: dict[tuple, tuple[tuple, StructType]] = {}
+
+    def read_csv(
+        self, spark: SparkSession, path: str, *, wall_clock: bool = False, **options: str
+    ) -> DataFrame:
+        """Like :func:`read_csv` without a schema."""
+        key = (path, wall_clock, frozenset(options.items()))
+        if key in self._known:
+            inferred_from, schema = self._known[key]
+            rows = read_csv(spark, path, schema, wall_clock=wall_clock, **options)
+            # Compared after the listing, so that no file can slip in between the two.
+            if _state_of_source(spark, path, options) == inferred_from:
+                return rows
+        state = _state_of_source(spark, path, options)
+        rows = read_csv(spark, path, wall_clock=wall_clock, **options)
+        self._known[key] = state, rows.schema
+        return rows
+
+
 def write_csv(df: DataFrame, folder: str, **options: str) -> None:
     """Export rows to a new folder as RFC 4180 files that keep white space and microseconds."""
     df.write.options(**_LOSSLESS_EXPORT).options(**options).csv(folder)
 
 
+def _state_of_source(spark: SparkSession, path: str, options: Mapping[str, str]) -> tuple:
+    """The number of files, a digest of their names, sizes and times, and the session's settings."""
+    files = spark.read.options(**options).format("binaryFile").load(path)
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+    digests = files.select(F.xxhash64(*facts).alias("digest"))
+    return *digests.agg(F.count("*"), F.bit_xor("digest")).first(), spark.conf.getAll
+
+
 def _files_by_record_end(
     spark: SparkSession, path: str, options: Mapping[str, str]
 ) -> dict[str | None, list[str]]:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameReader
 
 from martwright import (
     SELECT_ALL,
@@ -35,6 +36,20 @@ def job(tmp_path):
     return PublishRequest(str(source), str(tmp_path), "/m//", unique_name("db"), "t", SELECT_ALL)
 
 
+@pytest.fixture
+def inferences(monkeypatch):
+    """The paths that were read as CSV without a schema, each of which costs a pass of its own."""
+    paths, read = [], DataFrameReader.csv
+
+    def noting(reader, path, schema=None):
+        if schema is None:
+            paths.append(path)
+        return read(reader, path, schema)
+
+    monkeypatch.setattr(DataFrameReader, "csv", noting)
+    return paths
+
+
 def test_the_job_publishes_an_external_table_and_reports_on_it(spark, job, tmp_path):
     report = publish_csv(spark, job)
     assert report.row_count == report.rows.count() == report.preview.count() == 7
@@ -90,6 +105,19 @@ def test_a_retry_publishes_a_file_that_came_after_the_failure(spark, job):
     assert rows(log.select("succeeded", "row_count")) == [(False, None), (True, 8)]
 
 
+def test_retries_infer_types_again_only_after_a_file_has_changed(spark, job, inferences):
+    def requests():
+        yield from (job, replace(job, select="SELECT nothing FROM _src_"), job)
+        assert len(inferences) == 1
+        changed = Path(job.src, "b.csv")
+        changed.write_text(changed.read_text().replace("2,2020", "x,2020"))
+        yield job
+
+    log_attempts(spark, requests(), "avgtemperature")
+    assert len(inferences) == 2
+    assert rows(spark.table(str(job.target)).select("city_id"))[-1] == ("x",)
+
+
 @pytest.mark.usefixtures("no_patience")
 def test_a_restart_passes_over_the_staged_files_of_a_killed_run(spark, job):
     publish_csv(spark, job)
