@@ -10,7 +10,13 @@ from martwright.operators.select import SELECT_ALL, NotAQueryError, register_sou
 from martwright.plans.explore import explore_csv
 from martwright.plans.publish import PublishReport, publish_all, publish_csv
 from martwright.plans.request import PublishRequest
-from martwright.sources.csv_files import RFC_4180, RFC_4180_MULTILINE, read_csv, write_csv
+from martwright.sources.csv_files import (
+    RFC_4180,
+    RFC_4180_MULTILINE,
+    InferredTypes,
+    read_csv,
+    write_csv,
+)
 from martwright.warehouse.catalog import (
     ForeignTableError,
     describe_table,
@@ -41,6 +47,7 @@ __all__ = [
     "SELECT_ALL",
     "Datamart",
     "ForeignTableError",
+    "InferredTypes",
     "NotAQueryError",
     "PublishReport",
     "PublishRequest",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameReader
 from martwright import (
     SELECT_ALL,
     Datamart,
+    InferredTypes,
     NotAQueryError,
     PublishRequest,
     explore_csv,
@@ -128,6 +129,15 @@ def test_a_restart_passes_over_the_staged_files_of_a_killed_run(spark, job):
     assert report.row_count == spark.read.parquet(job.target.location).count() == 5
 
 
+def test_versioned_refreshes_share_their_types_until_a_file_arrives(spark, job, inferences):
+    refresh, types = replace(job, versioned=True), InferredTypes()
+    first, second = (publish_csv(spark, refresh, types=types).rows for _ in range(2))
+    assert (second.dtypes, rows(second), len(inferences)) == (first.dtypes, rows(first), 1)
+    Path(job.src, "c.csv").write_text(HEADER + "3000000000,2021,1,1,1.5\n")
+    third = publish_csv(spark, refresh, types=types).rows
+    assert (rows(third)[-1], len(inferences)) == ((3_000_000_000, 2021, 1, 1, 1.5), 2)
+
+
 def test_an_audit_sees_the_written_rows_and_can_stop_the_run(spark, job):
     def refuse(written):
         raise ValueError(f"only {written.count()} rows")
