@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import is_real_date
 from martwright.functions.readings import is_measured
 from martwright.sources.datasets import load
+from martwright.spatial.blocks import highest_in_blocks, unpack
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.write import replace_with_quarantine
 
@@ -66,8 +67,13 @@ def clean_daily(export: DataFrame) -> DataFrame:
 
 
 def daily_values(export: DataFrame) -> DataFrame:
-    """``city_id``, ``obs_date`` and the highest valid ``avgtemperature`` of that day."""
-    return clean_daily(export).select(*DAY_KEY, "avgtemperature")
+    """``city_id``, ``obs_date`` and the highest valid ``avgtemperature`` of that day.
+
+    The days are reduced in blocks, so a task holds one entry per block instead of one per day. A
+    block's days also stay in one task, which can sum them up into months before the next shuffle.
+    """
+    days = unpack(highest_in_blocks(valid_readings(export)), "temps").dropna(subset="temps")
+    return days.select(*DAY_KEY, F.col("temps").alias("avgtemperature"))
 
 
 def load_daily(spark: SparkSession, data_dir: str) -> DataFrame:

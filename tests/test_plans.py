@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright import count_rows, lowest
 from martwright.climate import queries as climate
+from martwright.climate.monthly import year_on_year
 from martwright.feed.history import reading_versions
 from martwright.models import queries as models
 from martwright.models.homogenize import _Consulted
@@ -15,6 +16,7 @@ from martwright.operators.distribution import with_rank
 from martwright.operators.joins import join_group_summary, semi_join_few
 from martwright.operators.running import in_slices
 from martwright.quality import queries as quality
+from martwright.quality.daily import daily_values
 from martwright.quality.lines import accepted_lines, judge_lines
 from martwright.session import session_settings
 from martwright.sources.datasets import load
@@ -22,7 +24,7 @@ from martwright.uploads import queries as uploads
 from martwright.uploads.contents import diff_versions
 from martwright.uploads.union import fields_by_name
 from martwright.workspace import materialize, temporary_tables
-from tests.support import final_plan, rows
+from tests.support import final_plan, rows, shuffled_rows
 
 
 @pytest.fixture
@@ -53,6 +55,20 @@ def lines(spark):
     )
 
 
+@pytest.fixture
+def two_years(spark):
+    """The daily values of an export in which ten cities report on each of 730 days."""
+    readings = spark.range(7300, numPartitions=2).selectExpr(
+        "id % 10 AS city_id",
+        "date_add(DATE '2021-01-01', int(id DIV 10)) AS measured",
+        "year(measured) AS obs_year",
+        "month(measured) AS obs_month",
+        "day(measured) AS obs_day",
+        "double(obs_year - 2000) AS avgtemperature",
+    )
+    return daily_values(readings)
+
+
 def test_the_lowest_readings_need_no_sort_and_filter_in_the_scan(export):
     plan = final_plan(lowest(export, "avgtemperature"))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
@@ -131,6 +147,12 @@ def test_the_input_is_scanned_once_and_reduced_before_it_moves(spark, sample_dir
     assert "partial_" in plan.split("Exchange")[-1] and "world_region" not in plan
 
 
+def test_monthly_summaries_hold_and_move_no_entry_per_day(two_years):
+    summary = year_on_year(two_years)
+    assert max(shuffled_rows(summary)) < two_years.count() / 8
+    assert rows(summary.agg(F.sum("day_count"), F.avg("mean_year_before"))) == [(7300, 21.0)]
+
+
 def test_a_line_is_split_once_however_many_rules_look_at_it(spark, sample_dir):
     plan = final_plan(accepted_lines(judge_lines(load(spark, sample_dir, "temp_lines"))))
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
