@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright import count_rows, lowest
 from martwright.climate import queries as climate
-from martwright.climate.monthly import year_on_year
+from martwright.climate.monthly import observed_months, year_on_year
 from martwright.feed.history import reading_versions
 from martwright.models import queries as models
 from martwright.models.homogenize import _Consulted
@@ -153,6 +153,12 @@ def test_monthly_summaries_hold_and_move_no_entry_per_day(two_years):
     assert rows(summary.agg(F.sum("day_count"), F.avg("mean_year_before"))) == [(7300, 21.0)]
 
 
+def test_the_months_behind_country_levels_hold_and_move_no_entry_per_day(two_years):
+    months = observed_months(two_years)
+    assert max(shuffled_rows(months)) < two_years.count() / 8
+    assert rows(months.groupBy("mean_temp").count()) == [(21.0, 120), (22.0, 120)]
+
+
 def test_a_line_is_split_once_however_many_rules_look_at_it(spark, sample_dir):
     plan = final_plan(accepted_lines(judge_lines(load(spark, sample_dir, "temp_lines"))))
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
