@@ -20,11 +20,12 @@ from martwright.quality.daily import daily_values
 from martwright.quality.lines import accepted_lines, judge_lines
 from martwright.session import session_settings
 from martwright.sources.datasets import load
+from martwright.spatial.grid import anomaly_grid
 from martwright.uploads import queries as uploads
 from martwright.uploads.contents import diff_versions
 from martwright.uploads.union import fields_by_name
 from martwright.workspace import materialize, temporary_tables
-from tests.support import final_plan, rows, shuffled_rows
+from tests.support import final_plan, register_of, rows, shuffled_rows
 
 
 @pytest.fixture
@@ -159,6 +160,12 @@ def test_the_months_behind_country_levels_hold_and_move_no_entry_per_day(two_yea
     assert rows(months.groupBy("mean_temp").count()) == [(21.0, 120), (22.0, 120)]
 
 
+def test_the_anomaly_grid_holds_and_moves_no_entry_per_day(spark, two_years):
+    grid = anomaly_grid(two_years, register_of(spark, [(48.0, 11.0)] * 10))
+    assert max(shuffled_rows(grid)) < two_years.count() / 8
+    assert rows(grid.groupBy("mean_anomaly").count()) == [(-0.5, 12), (0.5, 12)]
+
+
 def test_a_line_is_split_once_however_many_rules_look_at_it(spark, sample_dir):
     plan = final_plan(accepted_lines(judge_lines(load(spark, sample_dir, "temp_lines"))))
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
