@@ -239,3 +239,20 @@ def test_exploring_finds_the_lowest_readings_with_nan_last(spark, job):
     page = rows(found.lowest.select("row_no", "AvgTemperature"))
     assert page == [(1, -0.25), (2, -0.25), (3, 7.0), (4, 50.0), (5, "NaN")]
     assert (job.database,) in rows(found.databases)
+
+
+def test_a_source_is_parsed_once_while_a_table_holds_all_of_it(spark, job):
+    origin = "SELECT DISTINCT endswith(input_file_name(), '.csv') AS is_csv FROM _src_"
+    queries = [
+        ("from_text", selects.NOT_MISSING),
+        ("whole", SELECT_ALL),
+        ("from_copy", selects.NOT_MISSING),
+        ("origin", origin),
+        ("whole", selects.NO_ROWS),
+        ("later_origin", origin),
+    ]
+    requests = [replace(job, table=name, select=text) for name, text in queries]
+    made = {run.table.name: run.rows for run in publish_all(spark, requests, parse_once=True)}
+    assert made["from_copy"].dtypes == made["from_text"].dtypes
+    assert rows(made["from_copy"]) == rows(made["from_text"])
+    assert (rows(made["origin"]), rows(made["later_origin"])) == ([(False,)], [(True,)])
