@@ -5,6 +5,8 @@ calendar has days. That is why later steps may put a whole city into one window,
 of the export the city held.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,9 +16,13 @@ from martwright.sources.datasets import load
 from martwright.spatial.blocks import highest_in_blocks, unpack
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.write import replace_with_quarantine
+from martwright.workspace import in_tasks
 
 DAY_KEY = ["city_id", "obs_date"]
 
+# A block takes some 200 bytes, so a task stays under 1 GB even if no two readings share a block.
+_READINGS_PER_TASK = 4_000_000
+
 
 def city_timeline() -> WindowSpec:
     """A city's daily values in order of time."""
@@ -71,8 +77,13 @@ def daily_values(export: DataFrame) -> DataFrame:
 
     The days are reduced in blocks, so a task holds one entry per block instead of one per day. A
     block's days also stay in one task, which can sum them up into months before the next shuffle.
+
+    The export is counted first, which in Parquet reads no column, so that a larger one gets more
+    tasks instead of larger ones. If that is more than Spark would use, it is reduced at once.
     """
-    days = unpack(highest_in_blocks(valid_readings(export)), "temps").dropna(subset="temps")
+    tasks = math.ceil(export.count() / _READINGS_PER_TASK)
+    blocks = in_tasks(highest_in_blocks(valid_readings(export)), tasks)
+    days = unpack(blocks, "temps").dropna(subset="temps")
     return days.select(*DAY_KEY, F.col("temps").alias("avgtemperature"))
 
 
