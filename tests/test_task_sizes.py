@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from martwright.models.country_levels import country_levels
 from martwright.quality.daily import daily_values, load_daily
+from martwright.spatial.grid import anomaly_grid
 from martwright.workspace import in_tasks, materialize
-from tests.support import rows
+from tests.support import register_of, rows, shuffled_rows
 
 
 @pytest.fixture
@@ -42,6 +43,17 @@ def test_country_levels_of_more_cities_take_no_larger_tasks(spark, cities):
     assert rows(found) == [(cities, 21.0, 12), (cities, 22.0, 12)]
 
 
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("cities", [10, 40])
+def test_the_anomaly_grid_of_more_cities_forms_its_months_in_more_tasks(spark, cities):
+    daily = daily_values(export_of(spark, cities))
+    assert daily.rdd.getNumPartitions() == cities
+    grid = anomaly_grid(daily, register_of(spark, [(48.0, 11.0)] * cities))
+    assert max(shuffled_rows(grid)) < 730 * cities / 8
+    found = grid.groupBy("cell_south", "cell_west", "city_count", "mean_anomaly").count()
+    assert rows(found) == [(45, 10, cities, -0.5, 12), (45, 10, cities, 0.5, 12)]
+
+
 def test_a_dirty_export_has_the_same_daily_values_in_many_tasks(spark, awkward_dir, monkeypatch):
     expected = rows(load_daily(spark, awkward_dir))
     readings = spark.read.parquet(f"{awkward_dir}/city_temps.parquet").count()
