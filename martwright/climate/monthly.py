@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_number, month_start
+from martwright.workspace import in_tasks, regroup, task_count
 
 # A month with fewer daily values has no mean that could stand for the whole month.
 DAYS_FOR_A_MONTH = 20
@@ -21,9 +22,12 @@ def monthly_summary(daily: DataFrame) -> DataFrame:
 
 
 def observed_months(daily: DataFrame, min_days: int = DAYS_FOR_A_MONTH) -> DataFrame:
-    """``city_id``, ``month_start`` and ``mean_temp`` of the months with enough daily values."""
+    """``city_id``, ``month_start`` and ``mean_temp`` of the months with enough daily values.
+
+    Daily values that lie in more partitions than there are cores are reduced at once, in as many.
+    """
     months = monthly_summary(daily).where(F.col("day_count") >= min_days)
-    return months.select("city_id", "month_start", "mean_temp")
+    return in_tasks(months.select("city_id", "month_start", "mean_temp"), task_count(daily))
 
 
 def year_on_year(daily: DataFrame) -> DataFrame:
@@ -31,9 +35,8 @@ def year_on_year(daily: DataFrame) -> DataFrame:
     year_before = (
         Window.partitionBy("city_id").orderBy(month_number("month_start")).rangeBetween(-12, -12)
     )
-    return monthly_summary(daily).withColumn(
-        "mean_year_before", F.first("mean_temp").over(year_before)
-    )
+    months = regroup(in_tasks(monthly_summary(daily), task_count(daily)), "city_id")
+    return months.withColumn("mean_year_before", F.first("mean_temp").over(year_before))
 
 
 def monthly_normals(daily: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.climate.monthly import observed_months
 from martwright.spatial.neighbourhoods import locate
+from martwright.workspace import regroup
 
 CELL_DEGREES = 5
 
@@ -16,10 +17,12 @@ def anomaly_grid(
 
     A city's anomaly is its month's mean minus the average of its means for that calendar month,
     of which there must be at least two. Cells are named by their south-west corner.
+
+    The months move once, by city, for both the window and the join, and keep their number of tasks.
     """
     same_month = Window.partitionBy("city_id", "month")
     anomalies = (
-        observed_months(daily)
+        regroup(observed_months(daily), "city_id")
         .withColumn("month", F.month("month_start"))
         .select(
             "city_id",

@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.climate.monthly import observed_months, year_on_year
 from martwright.models.country_levels import country_levels
 from martwright.quality.daily import daily_values, load_daily
+from martwright.session import session_settings
 from martwright.spatial.grid import anomaly_grid
+from martwright.spatial.queries import gridded_anomaly
 from martwright.workspace import in_tasks, materialize
-from tests.support import register_of, rows, shuffled_rows
+from tests.support import assert_same_table, defined, register_of, rows, shuffled_rows
 
 
 @pytest.fixture
@@ -54,6 +57,64 @@ def test_the_anomaly_grid_of_more_cities_forms_its_months_in_more_tasks(spark, c
     assert rows(found) == [(45, 10, cities, -0.5, 12), (45, 10, cities, 0.5, 12)]
 
 
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("files", [16, 64])
+def test_files_with_one_day_of_many_cities_are_scanned_in_small_tasks(spark, files):
+    one_day = spark.range(180 * files, numPartitions=files).selectExpr(
+        "id AS city_id", "2021 AS obs_year", "1 AS obs_month", "1 AS obs_day"
+    )
+    # Each reading takes a block of its own, and has the number of its scan task as its value.
+    scan_task = F.spark_partition_id().cast("double")
+    daily = daily_values(materialize(one_day, "export").withColumn("avgtemperature", scan_task))
+    blocks_by_task = daily.groupBy("avgtemperature").count()
+    most, total = blocks_by_task.agg(F.max("count"), F.sum("count")).first()
+    assert most <= 730 / 4 and total == 180 * files
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("cities", [10, 40])
+def test_the_months_of_more_cities_are_summed_up_in_no_larger_tasks(spark, cities):
+    months = observed_months(daily_values(export_of(spark, cities)))
+    assert most_rows_in_a_task(months) < 2 * 24
+    assert rows(months.groupBy("mean_temp").count()) == [(21.0, 12 * cities), (22.0, 12 * cities)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("cities", [10, 40])
+def test_more_cities_are_compared_with_the_year_before_in_more_tasks(spark, cities):
+    summary = year_on_year(daily_values(export_of(spark, cities)))
+    assert summary.rdd.getNumPartitions() == cities
+    found = summary.groupBy("mean_temp", "mean_year_before").count()
+    assert rows(found) == [(21.0, None, 12 * cities), (22.0, 21.0, 12 * cities)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("cities", [10, 40])
+def test_the_anomalies_of_more_cities_take_more_tasks_and_one_shuffle(spark, cities):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        register = register_of(spark, [(48.0, 11.0)] * cities)
+        grid = anomaly_grid(daily_values(export_of(spark, cities)), register)
+        partial_sums, *earlier = shuffled_rows(grid)
+    # A task that has cities sends one sum for each of the cell's 24 months.
+    assert partial_sums / 24 >= cities / 2
+    assert sorted(earlier) == [cities, 24 * cities]
+
+
+def test_the_anomaly_grid_of_a_small_export_is_planned_without_running_it(spark):
+    daily, register = daily_values(export_of(spark, 2)), register_of(spark, [(48.0, 11.0)] * 2)
+    unreadable = daily.where(F.assert_true(F.col("city_id") < 0).isNull())
+    settings = spark.conf.getAll
+    assert anomaly_grid(unreadable, register).columns == anomaly_grid(daily, register).columns
+    assert spark.conf.getAll == settings
+    assert daily.rdd.getNumPartitions() == 1
+
+
+def test_a_dirty_export_has_the_defined_anomaly_grid_in_many_tasks(spark, awkward_dir, monkeypatch):
+    readings = spark.read.parquet(f"{awkward_dir}/city_temps.parquet").count()
+    monkeypatch.setattr("martwright.quality.daily._READINGS_PER_TASK", readings // 20)
+    assert_same_table(gridded_anomaly(spark, awkward_dir), defined("anomaly_grid", awkward_dir))
+
+
 def test_a_dirty_export_has_the_same_daily_values_in_many_tasks(spark, awkward_dir, monkeypatch):
     expected = rows(load_daily(spark, awkward_dir))
     readings = spark.read.parquet(f"{awkward_dir}/city_temps.parquet").count()
