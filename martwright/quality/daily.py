@@ -1,6 +1,6 @@
 """One value per city and day: the input of every job on time series.
 
-The reduction happens in each task before the shuffle, and leaves a city no more rows than the
+The reduction happens in each task before a city's rows meet, and leaves it no more rows than the
 calendar has days. That is why later steps may put a whole city into one window, however many rows
 of the export the city held.
 """
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import is_real_date
 from martwright.functions.readings import is_measured
 from martwright.sources.datasets import load
-from martwright.spatial.blocks import highest_in_blocks, unpack
+from martwright.spatial.blocks import approx_block_count, highest_in_blocks, spread_by_block, unpack
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.write import replace_with_quarantine
-from martwright.workspace import in_tasks
+from martwright.workspace import in_tasks, largest_scan_task
 
 DAY_KEY = ["city_id", "obs_date"]
 
@@ -75,6 +75,14 @@ def clean_daily(export: DataFrame) -> DataFrame:
     )
 
 
+def _overfills_a_task(export: DataFrame, scan_tasks: int) -> bool:
+    """Whether a scan task would hold too many blocks. Reads no column unless one has many rows."""
+    if largest_scan_task(export, F.count("*"), scan_tasks) <= _READINGS_PER_TASK:
+        return False
+    blocks = largest_scan_task(valid_readings(export), approx_block_count(), scan_tasks)
+    return blocks > _READINGS_PER_TASK
+
+
 def daily_values(export: DataFrame) -> DataFrame:
     """``city_id``, ``obs_date`` and the highest valid ``avgtemperature`` of that day.
 
@@ -83,13 +91,16 @@ def daily_values(export: DataFrame) -> DataFrame:
 
     The export is counted first, which in Parquet reads no column, so that a larger one gets more
     tasks instead of larger ones. If that is more than Spark would use, it is reduced at once.
+
+    A scan cannot split a Parquet row group. If one holds more blocks than a task should, the
+    readings are spread over the tasks first.
     """
-    tasks = export.count() / _READINGS_PER_TASK
-    blocks = in_tasks(
-        highest_in_blocks(valid_readings(export)),
-        math.ceil(tasks),
-        scan_tasks=math.ceil(tasks * _SCAN_SPLIT),
-    )
+    shares = export.count() / _READINGS_PER_TASK
+    tasks, scan_tasks = math.ceil(shares), math.ceil(shares * _SCAN_SPLIT)
+    readings = valid_readings(export)
+    if tasks > 1 and _overfills_a_task(export, scan_tasks):
+        readings = spread_by_block(readings, tasks)
+    blocks = in_tasks(highest_in_blocks(readings), tasks, scan_tasks)
     days = unpack(blocks, "temps").dropna(subset="temps")
     return days.select(*DAY_KEY, F.col("temps").alias("avgtemperature"))
 

@@ -30,6 +30,17 @@ def highest_in_blocks(readings: DataFrame) -> DataFrame:
     )
 
 
+def approx_block_count() -> Column:
+    """An aggregate of readings: about how many blocks they fill."""
+    return F.approx_count_distinct(F.xxhash64("city_id", _block_number()))
+
+
+def spread_by_block(readings: DataFrame, tasks: int) -> DataFrame:
+    """Send each block's readings to one of ``tasks`` tasks; Spark may split one that is flooded."""
+    numbered = readings.withColumn("block", _block_number())
+    return numbered.hint("rebalance", tasks, "city_id", "block").drop("block")
+
+
 def per_day(array: str, aggregate: Callable[[Column], Column]) -> Column:
     """Aggregate blocks day by day, into an array of their length."""
     return F.array(*(aggregate(F.get(array, day)) for day in range(BLOCK_DAYS)))
@@ -41,3 +52,7 @@ def unpack(blocks: DataFrame, *arrays: str) -> DataFrame:
     elements = {name: F.get(name, "slot") for name in arrays}
     dated = days.withColumns({"obs_date": F.date_add("block_start", "slot"), **elements})
     return dated.drop("block_start", "slot")
+
+
+def _block_number() -> Column:
+    return F.floor(F.unix_date("obs_date") / BLOCK_DAYS)

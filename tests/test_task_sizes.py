@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from martwright.climate.monthly import observed_months, year_on_year
 from martwright.models.country_levels import country_levels
-from martwright.quality.daily import daily_values, load_daily
+from martwright.quality.daily import clean_daily, daily_values, load_daily
 from martwright.session import session_settings
+from martwright.spatial.blocks import highest_in_blocks
 from martwright.spatial.grid import anomaly_grid
 from martwright.spatial.queries import gridded_anomaly
 from martwright.workspace import in_tasks, materialize
-from tests.support import assert_same_table, defined, register_of, rows, shuffled_rows
+from tests.support import assert_same_table, defined, final_plan, register_of, rows, shuffled_rows
 
 
 @pytest.fixture
@@ -20,6 +21,19 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr("martwright.quality.daily._READINGS_PER_TASK", 730)
 
 
+@pytest.fixture
+def packed(monkeypatch, many_partitions):
+    """Collect the readings that get packed into blocks, partitioned as they are at that point."""
+    seen = []
+
+    def pack(readings):
+        seen.append(readings)
+        return highest_in_blocks(readings)
+
+    monkeypatch.setattr("martwright.quality.daily.highest_in_blocks", pack)
+    return seen
+
+
 def export_of(spark: SparkSession, cities: int) -> DataFrame:
     """Made-up readings: each city has 21 degrees all through 2021, and 22 all through 2022."""
     return spark.range(730 * cities, numPartitions=2).selectExpr(
@@ -71,6 +85,38 @@ def test_files_with_one_day_of_many_cities_are_scanned_in_small_tasks(spark, fil
     assert most <= 730 / 4 and total == 180 * files
 
 
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("cities", [20, 80])
+def test_a_row_group_with_more_cities_is_packed_in_no_larger_tasks(spark, packed, cities):
+    one_row_group = materialize(export_of(spark, cities).coalesce(1), "export")
+    grid = anomaly_grid(daily_values(one_row_group), register_of(spark, [(48.0, 11.0)] * cities))
+    assert most_rows_in_a_task(*packed) < 2 * 730
+    found = grid.groupBy("cell_south", "cell_west", "city_count", "mean_anomaly").count()
+    assert rows(found) == [(45, 10, cities, -0.5, 12), (45, 10, cities, 0.5, 12)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_large_row_group_with_few_blocks_is_packed_where_it_is_read(spark, packed):
+    one_row_group = materialize(export_of(spark, 10).coalesce(1), "export")
+    assert daily_values(one_row_group).count() == 7300
+    assert "Exchange" not in final_plan(*packed)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_flood_of_one_day_beside_a_large_row_group_is_shared_among_tasks(spark, packed):
+    one_row_group = materialize(export_of(spark, 20).drop("measured").coalesce(1), "export")
+    flood = spark.range(20_000, numPartitions=20).selectExpr("0", "2021", "1", "1", "double(id)")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        daily = daily_values(one_row_group.union(flood))
+        # Spark splits by bytes, and a plain count would leave the values out of the shuffle.
+        size = F.count_if(F.col("avgtemperature") >= 0).alias("size")
+        by_task = packed[0].groupBy(F.spark_partition_id()).agg(size)
+        most, total = by_task.agg(F.max("size"), F.sum("size")).first()
+    assert most < 20_000 / 4 and total == 20 * 730 + 20_000
+    found = daily.groupBy("avgtemperature").count()
+    assert rows(found) == [(21.0, 7299), (22.0, 7300), (19_999.0, 1)]
+
+
 @pytest.mark.usefixtures("small_tasks")
 @pytest.mark.parametrize("cities", [10, 40])
 def test_the_months_of_more_cities_are_summed_up_in_no_larger_tasks(spark, cities):
@@ -123,6 +169,16 @@ def test_a_dirty_export_has_the_same_daily_values_in_many_tasks(spark, awkward_d
     assert daily.rdd.getNumPartitions() >= 20 and rows(daily) == expected
 
 
+def test_a_dirty_row_group_has_the_same_daily_values_when_spread(
+    spark, awkward_dir, packed, monkeypatch
+):
+    export = spark.read.parquet(f"{awkward_dir}/city_temps.parquet").coalesce(1)
+    monkeypatch.setattr("martwright.quality.daily._READINGS_PER_TASK", export.count() // 50)
+    daily = daily_values(materialize(export, "export"))
+    assert "Exchange" in final_plan(*packed)
+    assert rows(daily) == rows(clean_daily(export).select(daily.columns))
+
+
 def test_the_scan_is_spread_too_and_the_session_is_left_as_it_was(spark):
     files = materialize(spark.range(4000, numPartitions=40), "numbers")
     settings = spark.conf.getAll
