@@ -8,7 +8,7 @@ from martwright.operators.inspection import count_rows, drop_sentinel, lowest, p
 from martwright.operators.ordering import number_rows, sort_by
 from martwright.operators.select import SELECT_ALL, NotAQueryError, register_source, transform
 from martwright.plans.explore import explore_csv
-from martwright.plans.publish import PublishReport, publish_all, publish_csv
+from martwright.plans.publish import ParsedSources, PublishReport, publish_all, publish_csv
 from martwright.plans.request import PublishRequest
 from martwright.sources.csv_files import (
     RFC_4180,
@@ -49,6 +49,7 @@ __all__ = [
     "ForeignTableError",
     "InferredTypes",
     "NotAQueryError",
+    "ParsedSources",
     "PublishReport",
     "PublishRequest",
     "Table",

publish_object_store: parse an unchanged source once

Symptom: Every refresh parsed and previewed the same CSV files again, although the first run had already published all their rows as Parquet.
Evidence: On 10.7 million readings the two later writes each read 639 MB of CSV and together took 127 of 294 task CPU seconds.
Fix: Runs that share the new ParsedSources read that Parquet copy, in as many tasks as the text took, until a file of the source or of the copy changes. Each run still writes its own result in full.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1752 -> 1656 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.87 -> 16.60 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10783 -> 9148 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 178.97 -> 102.69 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1839 -> 1727 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.47 -> 16.39 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -44,8 +44,16 @@ def transform(spark: SparkSession, select: str = SELECT_ALL) -> DataFrame:
     raise NotAQueryError("Expected a query, not a command")
 
 
-def select_from(source: DataFrame, select: str) -> DataFrame:
-    """Make ``source`` the source view and resolve a query over it, as one step among threads."""
+def select_from(source: DataFrame, select: str, copy: DataFrame | None = None) -> DataFrame:
+    """Make ``source`` the source view and resolve a query over it, as one step among threads.
+
+    Given a ``copy`` of the source's rows, the query reads that. The view is still left on
+    ``source``, since it may outlast the copy's files.
+    """
     with _source_view_in_use:
-        register_source(source)
-        return transform(source.sparkSession, select)
+        register_source(source if copy is None else copy)
+        try:
+            return transform(source.sparkSession, select)
+        finally:
+            if copy is not None:
+                register_source(source)

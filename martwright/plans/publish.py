@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -11,6 +11,7 @@ from martwright.operators.columns import conform
 from martwright.operators.inspection import count_rows, preview
 from martwright.operators.select import SELECT_ALL, select_from
 from martwright.plans.request import PublishRequest
+from martwright.session import session_settings
 from martwright.sources.csv_files import InferredTypes, read_csv
 from martwright.sources.filesystem import FileSystem
 from martwright.sources.local_rows import local_rows
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 # Looks at a run's written rows before they take effect, and stops the run by raising.
 Audit = Callable[[DataFrame], object]
 
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -54,6 +57,43 @@ class _Source:
     preview: DataFrame
     # The run that has published these rows as they are, for later runs to read.
     copy: PublishReport | None = None
+    scan_settings: dict[str, str] = field(default_factory=dict)
+
+
+class ParsedSources(InferredTypes):
+    """Inferred types that also spare later runs the parsing of a source.
+
+    Once a run has published a source unpartitioned by ``SELECT_ALL``, with inferred types, later
+    runs of the session read its Parquet files and share its preview. They parse the source again
+    if one of its files or of those Parquet files has come, gone or changed. The limits are those
+    of ``parse_once`` in :class:`Publisher`.
+    """
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._copies: dict[tuple, tuple[PublishReport, str, tuple]] = {}
+
+    def keep(
+        self, spark: SparkSession, request: PublishRequest, copy: PublishReport, folder: str
+    ) -> None:
+        """Note that a run has put all rows of the source that it has just read into a folder."""
+        state = self._state(spark, request, folder)
+        self._copies[spark, _source_key(request)] = copy, folder, state
+
+    def find(self, spark: SparkSession, request: PublishRequest, rows: DataFrame) -> _Source | None:
+        """The source that has just been read as ``rows``, if its copy is still good."""
+        if not (kept := self._copies.get((spark, _source_key(request)))):
+            return None
+        copy, folder, state = kept
+        if self._state(spark, request, folder) != state:
+            return None
+        # Spark sizes tasks by bytes, and would give each the compressed rows of many CSV splits.
+        file_count, *_ = state
+        return _Source(rows, copy.preview, copy, {_SCAN_TASKS: str(max(file_count, 1))})
+
+    def _state(self, spark: SparkSession, request: PublishRequest, folder: str) -> tuple:
+        source = self.last_seen(request.src, **_read_settings(request))
+        return *FileSystem(spark, folder).fingerprint(folder, "*.parquet"), source
 
 
 class Publisher:
@@ -72,6 +112,7 @@ class Publisher:
         self, spark: SparkSession, types: InferredTypes | None = None, parse_once: bool = False
     ) -> None:
         self._spark, self._types, self._parse_once = spark, types, parse_once
+        self._parsed = types if isinstance(types, ParsedSources) else None
         self._sources: dict[tuple, _Source] = {}
 
     def run(self, request: PublishRequest, audit: Audit | None = None) -> PublishReport:
@@ -80,10 +121,14 @@ class Publisher:
         run = Run(request.versioned, request.scheduled_at and request.scheduled_at.timestamp())
         _check_source_is_outside(spark, request)
         source = self._open(request)
+        # The copy may lie in the target itself, whose files stay until the new ones are written.
+        result = select_from(source.rows, request.select, source.copy and source.copy.rows)
         self._forget_copies_in(target)
-        result = select_from((source.copy or source).rows, request.select)
         catalog.ensure_database(spark, target.database)
-        with stage(result, target, request.partition_by, run) as staged:
+        with (
+            session_settings(spark, source.scan_settings),
+            stage(result, target, request.partition_by, run) as staged,
+        ):
             if audit:
                 audit(staged.read())
             is_current = staged.install()
@@ -100,8 +145,11 @@ class Publisher:
             columns=catalog.describe_table(spark, target),
             row_count=row_count,
         )
-        if self._parse_once and request.select == SELECT_ALL and not request.partition_by:
+        is_copy = request.select == SELECT_ALL and not request.partition_by
+        if is_copy and self._parse_once:
             source.copy = report
+        if is_copy and self._parsed and request.schema is None and (folder := staged.folder()):
+            self._parsed.keep(spark, request, report, folder)
         return report
 
     def _forget_copies_in(self, table: Table) -> None:
@@ -111,15 +159,15 @@ class Publisher:
                 source.copy = None
 
     def _open(self, request: PublishRequest) -> _Source:
-        options = request.csv_options
-        key = (request.src, request.schema, request.wall_clock, frozenset(options.items()))
+        key = _source_key(request)
         if key not in self._sources:
-            settings = {"wall_clock": request.wall_clock, **options}
+            settings, parsed = _read_settings(request), None
             if request.schema is None and self._types:
                 rows = self._types.read_csv(self._spark, request.src, **settings)
+                parsed = self._parsed and self._parsed.find(self._spark, request, rows)
             else:
                 rows = read_csv(self._spark, request.src, request.schema, **settings)
-            self._sources[key] = _Source(rows, _first_page(rows))
+            self._sources[key] = parsed or _Source(rows, _first_page(rows))
         return self._sources[key]
 
 
@@ -132,6 +180,7 @@ def publish_csv(
     """Run the job once. Running it again replaces the table's rows and schema; it never appends.
 
     Runs that share their ``types`` infer them once for as long as the source's files stay the same.
+    If those are :class:`ParsedSources`, the runs share the parsed rows too.
     """
     return Publisher(spark, types).run(request, audit)
 
@@ -147,6 +196,14 @@ def publish_all(
     return [publisher.run(request) for request in requests]
 
 
+def _source_key(request: PublishRequest) -> tuple:
+    return request.src, request.schema, request.wall_clock, frozenset(request.csv_options.items())
+
+
+def _read_settings(request: PublishRequest) -> dict:
+    return {"wall_clock": request.wall_clock, **request.csv_options}
+
+
 def _check_source_is_outside(spark: SparkSession, request: PublishRequest) -> None:
     """Refuse a source in the table's folder, since the refresh would take the source away."""
     location = request.target.location

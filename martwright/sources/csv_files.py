@@ -96,6 +96,10 @@ class InferredTypes:
         self._known[key] = state, rows.schema
         return rows
 
+    def last_seen(self, path: str, *, wall_clock: bool = False, **options: str) -> tuple:
+        """The state in which the latest :meth:`read_csv` found the files and the settings."""
+        return self._known[path, wall_clock, frozenset(options.items())][0]
+
 
 def write_csv(df: DataFrame, folder: str, **options: str) -> None:
     """Export rows to a new folder as RFC 4180 files that keep white space and microseconds."""

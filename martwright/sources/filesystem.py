@@ -56,6 +56,14 @@ class FileSystem:
         items = self._fs.listStatus(self._path(folder), self._hadoop("GlobFilter")(pattern))
         return sorted(item.getPath().getName() for item in items)
 
+    def fingerprint(self, folder: str, pattern: str = "*") -> tuple[int, int]:
+        """The number of matching files in a folder, and a hash of their names, sizes and times."""
+        if not self.exists(folder):
+            return 0, 0
+        items = self._fs.listStatus(self._path(folder), self._hadoop("GlobFilter")(pattern))
+        facts = ((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in items)
+        return len(items), sum(map(hash, facts))
+
     def reaches_into(self, pattern: str, folder: str) -> bool:
         """Whether a path or glob pattern can name a qualified ``folder`` or anything below it."""
         depth = folder.count("/") + 1

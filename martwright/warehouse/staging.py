@@ -20,7 +20,7 @@ from martwright.sources.filesystem import FileSystem
 from martwright.warehouse import catalog
 from martwright.warehouse.datamart import Table
 from martwright.warehouse.journal import Journal, Run
-from martwright.warehouse.swap import changing
+from martwright.warehouse.swap import WHOLE_TABLE, changing
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,14 @@ class StagedRows:
             log.info("Published %s at %s", self.table, turn.folder())
         return True
 
+    def folder(self) -> str | None:
+        """Where the installed rows lie; None if another change may have taken their place."""
+        if self.run.versioned:
+            return self.entry.location
+        change, unfinished = Journal(self.spark, self.table).state()
+        is_own = change and change.run == self.run and WHOLE_TABLE in change.existed
+        return self.table.location if is_own and not unfinished else None
+
 
 @contextmanager
 def stage(
