publish_object_store: count a new version once

Symptom: After each successful run the job counted the new rows, and its caller then scanned them again for the same total and the missing-value markers.
Evidence: On 10.7 million readings, three runs made five counting scans; the two repeats were 21.0 of 105.9 million rows read.
Fix: publish_csv takes a tally, which reads the table by its qualified name and also supplies the job's row count. A run that another has overtaken still counts its own version, and the table is still read after the interrupted run.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1752 -> 1656 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.87 -> 16.60 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10783 -> 9148 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 178.97 -> 102.69 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1839 -> 1727 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.47 -> 16.39 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,9 +16,13 @@ def preview(df: DataFrame, n: int = PAGE_ROWS) -> DataFrame:
     return df.limit(n)
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    """One row with ``row_count``. On Parquet, no column is read for it."""
-    return df.agg(F.count("*").alias("row_count"))
+def count_rows(df: DataFrame, **conditions: Column) -> DataFrame:
+    """One row with ``row_count``. On Parquet, no column is read for it.
+
+    Each of ``conditions`` adds a column that counts, in the same scan, the rows that meet it.
+    """
+    matching = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    return df.agg(F.count("*").alias("row_count"), *matching)
 
 
 def drop_sentinel(df: DataFrame, column: str, sentinel: float = MISSING) -> DataFrame:

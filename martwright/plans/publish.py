@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.operators.columns import conform
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 # Looks at a run's written rows before they take effect, and stops the run by raising.
 Audit = Callable[[DataFrame], object]
+# Reduces a table to one row, with its ``row_count`` and whatever else the caller wants to know.
+Tally = Callable[[DataFrame], DataFrame]
 
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
@@ -39,7 +41,8 @@ class PublishReport:
         preview: The first rows of the source, as text.
         tables: The listing of the destination database.
         columns: The table's columns according to the catalog.
-        row_count: The number of rows read back from ``rows``.
+        row_count: The number of rows read back from the files of ``rows``.
+        totals: What the caller's tally, if any, found under the table's name right after the run.
     """
 
     table: Table
@@ -49,6 +52,7 @@ class PublishReport:
     tables: DataFrame
     columns: DataFrame
     row_count: int
+    totals: Row | None = None
 
 
 @dataclass
@@ -115,7 +119,9 @@ class Publisher:
         self._parsed = types if isinstance(types, ParsedSources) else None
         self._sources: dict[tuple, _Source] = {}
 
-    def run(self, request: PublishRequest, audit: Audit | None = None) -> PublishReport:
+    def run(
+        self, request: PublishRequest, audit: Audit | None = None, tally: Tally | None = None
+    ) -> PublishReport:
         """Refresh one table. It changes only once the query has been written in full."""
         spark, target = self._spark, request.target
         run = Run(request.versioned, request.scheduled_at and request.scheduled_at.timestamp())
@@ -134,7 +140,11 @@ class Publisher:
             is_current = staged.install()
         # By now the name may lead to an overlapping run's version, which this run must not report.
         rows = staged.read() if staged.run.versioned else catalog.read_table(spark, target)
-        row_count = count_rows(rows).first().row_count
+        totals = tally(catalog.read_table(spark, target)).first() if tally else None
+        if totals and (not staged.run.versioned or staged.is_shown_version()):
+            row_count = totals.row_count
+        else:
+            row_count = count_rows(rows).first().row_count
         log.info("%d rows were published for %s", row_count, target)
         report = PublishReport(
             table=target,
@@ -144,6 +154,7 @@ class Publisher:
             tables=catalog.list_tables(spark, target.database),
             columns=catalog.describe_table(spark, target),
             row_count=row_count,
+            totals=totals,
         )
         is_copy = request.select == SELECT_ALL and not request.partition_by
         if is_copy and self._parse_once:
@@ -176,13 +187,15 @@ def publish_csv(
     request: PublishRequest,
     audit: Audit | None = None,
     types: InferredTypes | None = None,
+    tally: Tally | None = None,
 ) -> PublishReport:
     """Run the job once. Running it again replaces the table's rows and schema; it never appends.
 
     Runs that share their ``types`` infer them once for as long as the source's files stay the same.
-    If those are :class:`ParsedSources`, the runs share the parsed rows too.
+    If those are :class:`ParsedSources`, the runs share the parsed rows too. A ``tally`` gets
+    further figures from the scan that counts the published table.
     """
-    return Publisher(spark, types).run(request, audit)
+    return Publisher(spark, types).run(request, audit, tally)
 
 
 def publish_all(

@@ -52,6 +52,11 @@ class StagedRows:
             log.info("Published %s at %s", self.table, turn.folder())
         return True
 
+    def is_shown_version(self) -> bool:
+        """Whether the table's name now leads to the very folder that the rows were written to."""
+        listed = catalog.look_up(self.spark, self.table)
+        return listed is not None and listed.location == self.entry.location
+
     def folder(self) -> str | None:
         """Where the installed rows lie; None if another change may have taken their place."""
         if self.run.versioned:

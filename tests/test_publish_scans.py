@@ -1,11 +1,19 @@
 """What a series of runs reads, and that reading less changes none of its tables."""
 
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from martwright import SELECT_ALL, ParsedSources, PublishRequest, publish_csv, replace_table
+from martwright import (
+    SELECT_ALL,
+    ParsedSources,
+    PublishRequest,
+    count_rows,
+    publish_csv,
+    replace_table,
+)
 from martwright.plans import publish, selects
 from martwright.session import session_settings
 from martwright.warehouse.datamart import unique_name
@@ -43,6 +51,25 @@ def formats(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def counted(spark, monkeypatch):
+    """One entry for each aggregate over Parquet files: the folders that those lie in."""
+    seen, frame = [], type(spark.range(0))
+    agg = frame.agg
+
+    def noting(df, *totals):
+        files = [Path(path) for path in df.inputFiles() if path.endswith(".parquet")]
+        seen.extend({file.parent.name for file in files})
+        return agg(df, *totals)
+
+    monkeypatch.setattr(frame, "agg", noting)
+    return seen
+
+
+def with_markers(table):
+    return count_rows(table, markers=table.AvgTemperature == -99)
+
+
 @pytest.mark.parametrize("versioned", [False, True])
 def test_a_refresh_from_the_parsed_copy_equals_one_from_the_text(spark, job, formats, versioned):
     job, parsed, settings = replace(job, versioned=versioned), ParsedSources(), spark.conf.getAll
@@ -107,3 +134,19 @@ def test_the_copy_is_read_in_as_many_tasks_as_the_text(spark, job, formats):
             publish_csv(spark, job, types=parsed)
             assert len(data_files(job.target.location)) == 2
     assert formats == [".csv", ".parquet"]
+
+
+@pytest.mark.parametrize("versioned", [False, True])
+@pytest.mark.parametrize(("select", "totals"), [(SELECT_ALL, (10, 2)), (selects.NO_ROWS, (0, 0))])
+def test_a_tally_and_the_row_count_share_one_scan(spark, job, counted, versioned, select, totals):
+    request = replace(job, select=select, versioned=versioned)
+    report = publish_csv(spark, request, tally=with_markers)
+    assert (report.totals, report.row_count, len(counted)) == (totals, totals[0], 1)
+
+
+def test_an_overtaken_run_counts_its_own_version_and_tallies_the_table(spark, job):
+    job = replace(job, versioned=True)
+    publish_csv(spark, replace(job, scheduled_at=datetime(2020, 1, 2)))
+    late = replace(job, select=selects.NOT_MISSING, scheduled_at=datetime(2020, 1, 1))
+    report = publish_csv(spark, late, tally=with_markers)
+    assert (report.is_current, report.row_count, report.totals) == (False, 5, (10, 2))
