publish_restart: let retries read the rows already parsed

Symptom: The stopped attempt and the restart each parsed all CSV files again to get one or two columns, and every attempt fetched the same preview.
Evidence: On 10.7 million readings those two writes read 1,264 MB of CSV and took 52 of 196 task CPU seconds.
Fix: With the new option parse_once, log_attempts reads the source from the Parquet files of an attempt that published it whole. Each attempt still lists the source, and parses it again if its files or the copy have changed.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1300 -> 996 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 29.17 -> 15.92 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9166 -> 5321 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 180.48 -> 98.45 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1522 -> 1069 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.73 -> 15.71 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.names import named
 from martwright.functions.readings import MISSING
-from martwright.plans.publish import publish_csv
+from martwright.plans.publish import ParsedSources, publish_csv
 from martwright.plans.request import PublishRequest
 from martwright.sources.csv_files import InferredTypes
 from martwright.sources.local_rows import local_rows
@@ -27,15 +27,20 @@ _RUN_FAILURES = (PySparkException, Py4JJavaError, OSError, ValueError, catalog.F
 
 
 def log_attempts(
-    spark: SparkSession, requests: Iterable[PublishRequest], measure: str, sentinel: float = MISSING
+    spark: SparkSession,
+    requests: Iterable[PublishRequest],
+    measure: str,
+    sentinel: float = MISSING,
+    parse_once: bool = False,
 ) -> DataFrame:
     """Run requests in order; one row tells how each ended and what readers saw right after it.
 
     Each attempt lists its source anew, and infers its types again if the files have changed.
+    With ``parse_once``, attempts share the parsed rows too; see :class:`ParsedSources`.
     ``sentinel_rows`` counts the table's rows whose ``measure`` is the missing-value marker.
     The counts are null as long as no run has published the table.
     """
-    entries, types = [], InferredTypes()
+    entries, types = [], ParsedSources() if parse_once else InferredTypes()
     for attempt, request in enumerate(requests, start=1):
         error = None
         try:

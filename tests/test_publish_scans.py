@@ -15,6 +15,7 @@ from martwright import (
     replace_table,
 )
 from martwright.plans import publish, selects
+from martwright.plans.attempts import log_attempts
 from martwright.session import session_settings
 from martwright.warehouse.datamart import unique_name
 from martwright.warehouse.staging import StagedRows
@@ -27,6 +28,13 @@ ODD_FILES = {
     "a.csv": '1, Oslo ,5.5\n1, Oslo ,5.5\n,Nowhere,-0.0\n2,,-99\n3,"",\n,,\n\n4\n5,Rome,7,extra\n',
     "b.csv": "6,Lima,-99\n6,Lima,NaN\n",
 }
+# A first run, two made-up faults and a restart, each with the entry that it should get in the log.
+ATTEMPTS = {
+    SELECT_ALL: (1, True, 3, 10, 2),
+    "SELECT nothing FROM _src_": (2, False, 3, 10, 2),
+    "SELECT if(city_id = 6, raise_error('stop'), city_id) AS id FROM _src_": (3, False, 3, 10, 2),
+    selects.CITY_AND_TEMPERATURE: (4, True, 2, 5, 0),
+}
 
 
 @pytest.fixture
@@ -150,3 +158,13 @@ def test_an_overtaken_run_counts_its_own_version_and_tallies_the_table(spark, jo
     late = replace(job, select=selects.NOT_MISSING, scheduled_at=datetime(2020, 1, 1))
     report = publish_csv(spark, late, tally=with_markers)
     assert (report.is_current, report.row_count, report.totals) == (False, 5, (10, 2))
+
+
+@pytest.mark.parametrize(("parse_once", "retried_from"), [(False, ".csv"), (True, ".parquet")])
+def test_retries_can_read_what_the_first_run_parsed(spark, job, formats, parse_once, retried_from):
+    requests = [replace(job, select=text) for text in ATTEMPTS]
+    log = log_attempts(spark, requests, "avgtemperature", parse_once=parse_once)
+    assert formats == [".csv", retried_from, retried_from]
+    assert rows(log.drop("error")) == list(ATTEMPTS.values())
+    readings = [(None, -0.0), (1, 5.5), (1, 5.5), (5, 7.0), (6, "NaN")]
+    assert rows(spark.table(str(job.target))) == readings
