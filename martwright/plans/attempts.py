publish_restart: count the table once per attempt

Symptom: A successful attempt had its table counted by the job, and at once again for the log of attempts.
Evidence: On 10.7 million readings, four attempts made six counting scans; the two repeats were 21.0 of 127.2 million rows read.
Fix: log_attempts takes its figures from the scan in which the job counts the table. After a failed attempt it still reads the table itself.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1300 -> 996 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 29.17 -> 15.92 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9166 -> 5321 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 180.48 -> 98.45 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1522 -> 1069 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.73 -> 15.71 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.names import named
 from martwright.functions.readings import MISSING
-from martwright.plans.publish import ParsedSources, publish_csv
+from martwright.operators.inspection import count_rows
+from martwright.plans.publish import ParsedSources, Tally, publish_csv
 from martwright.plans.request import PublishRequest
 from martwright.sources.csv_files import InferredTypes
 from martwright.sources.local_rows import local_rows
@@ -41,22 +43,28 @@ def log_attempts(
     The counts are null as long as no run has published the table.
     """
     entries, types = [], ParsedSources() if parse_once else InferredTypes()
+    tally = partial(_tally, measure=measure, sentinel=sentinel)
     for attempt, request in enumerate(requests, start=1):
         error = None
         try:
-            publish_csv(spark, request, types=types)
+            counts = publish_csv(spark, request, types=types, tally=tally).totals
         except _RUN_FAILURES as failure:
             error = str(failure).strip().partition("\n")[0]
             log.warning("Attempt %d to publish %s failed: %s", attempt, request.target, error)
-        counts = _counts(spark, request.target, measure, sentinel)
+            counts = _counts(spark, request.target, tally)
         entries.append((attempt, error is None, error, *counts))
     return local_rows(spark, entries, _LOG_SCHEMA)
 
 
-def _counts(spark: SparkSession, table: Table, measure: str, sentinel: float) -> tuple:
+def _counts(spark: SparkSession, table: Table, tally: Tally) -> tuple:
+    """Read the table after a failure: that it is still whole is to be seen, not assumed."""
     if not catalog.table_exists(spark, table):
         return None, None, None
-    rows = catalog.read_table(spark, table)
+    return tally(catalog.read_table(spark, table)).first()
+
+
+def _tally(rows: DataFrame, measure: str, sentinel: float) -> DataFrame:
     has_measure = measure.lower() in map(str.lower, rows.columns)
     is_marker = named(measure).try_cast("double") == sentinel if has_measure else F.lit(False)
-    return len(rows.columns), *rows.agg(F.count("*"), F.count_if(is_marker)).first()
+    counts = count_rows(rows, sentinel_rows=is_marker)
+    return counts.select(F.lit(len(rows.columns)).alias("column_count"), "*")

@@ -168,3 +168,9 @@ def test_retries_can_read_what_the_first_run_parsed(spark, job, formats, parse_o
     assert rows(log.drop("error")) == list(ATTEMPTS.values())
     readings = [(None, -0.0), (1, 5.5), (1, 5.5), (5, 7.0), (6, "NaN")]
     assert rows(spark.table(str(job.target))) == readings
+
+
+def test_the_table_is_counted_once_after_every_attempt(spark, job, counted):
+    log = log_attempts(spark, [replace(job, select=text) for text in ATTEMPTS], "avgtemperature")
+    assert counted == [job.table] * len(ATTEMPTS)
+    assert rows(log.drop("error")) == list(ATTEMPTS.values())
