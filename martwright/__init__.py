@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from martwright.operators.inspection import count_rows, drop_sentinel, lowest, preview
 from martwright.operators.ordering import number_rows, sort_by
 from martwright.operators.select import SELECT_ALL, NotAQueryError, register_source, transform
+from martwright.plans.datamart import DatamartReport, build_datamart
 from martwright.plans.explore import explore_csv
 from martwright.plans.publish import ParsedSources, PublishReport, publish_all, publish_csv
 from martwright.plans.request import PublishRequest
@@ -46,6 +47,7 @@ __all__ = [
     "RFC_4180_MULTILINE",
     "SELECT_ALL",
     "Datamart",
+    "DatamartReport",
     "ForeignTableError",
     "InferredTypes",
     "NotAQueryError",
@@ -53,6 +55,7 @@ __all__ = [
     "PublishReport",
     "PublishRequest",
     "Table",
+    "build_datamart",
     "compact_table",
     "count_rows",
     "create_table",

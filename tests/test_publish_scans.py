@@ -8,8 +8,10 @@ import pytest
 
 from martwright import (
     SELECT_ALL,
+    Datamart,
     ParsedSources,
     PublishRequest,
+    build_datamart,
     count_rows,
     publish_csv,
     replace_table,
@@ -174,3 +176,31 @@ def test_the_table_is_counted_once_after_every_attempt(spark, job, counted):
     log = log_attempts(spark, [replace(job, select=text) for text in ATTEMPTS], "avgtemperature")
     assert counted == [job.table] * len(ATTEMPTS)
     assert rows(log.drop("error")) == list(ATTEMPTS.values())
+
+
+def test_a_datamart_counts_each_table_once_for_its_reports_and_its_health(spark, job, counted):
+    mart = Datamart(job.database, job.target.root)
+    replace_table(spark.range(3), mart.table("older"))
+    queries = {"Whole": SELECT_ALL, "ids": selects.REPORTING_CITIES, "nothing": selects.NO_ROWS}
+    requests = [replace(job, table=name, select=text) for name, text in queries.items()]
+    built = build_datamart(spark, mart, requests, parse_once=True)
+    assert sorted(counted) == ["Whole", "ids", "nothing", "older"]
+    assert [run.row_count for run in built.runs] == [10, 6, 0]
+    health = [("ids", 1, 6), ("nothing", 3, 0), ("older", 1, 3), ("whole", 3, 10)]
+    assert rows(built.health) == health
+
+
+def test_an_overtaken_run_of_a_datamart_reports_its_own_version(spark, job):
+    job = replace(job, versioned=True)
+    publish_csv(spark, replace(job, scheduled_at=datetime(2020, 1, 2)))
+    late = replace(job, select=selects.NOT_MISSING, scheduled_at=datetime(2020, 1, 1))
+    built = build_datamart(spark, Datamart(job.database, job.target.root), [late])
+    assert (built.runs[0].row_count, rows(built.health)) == (5, [("t", 3, 10)])
+
+
+@pytest.mark.parametrize("second", [{"table": "T"}, {"table": "u", "database": "elsewhere"}])
+def test_a_datamart_refuses_a_repeated_or_foreign_table_before_any_write(spark, job, second):
+    mart = Datamart(job.database, job.target.root)
+    with pytest.raises(ValueError, match="a different table"):
+        build_datamart(spark, mart, [job, replace(job, **second)])
+    assert not spark.catalog.databaseExists(job.database)
